@@ -1,44 +1,48 @@
 """Compare a Spark result with what DuckDB computes from the same tables."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with every table of the folder as a view."""
-    connection = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-    return connection
-
-
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    with connect(data_dir) as connection:
+    """Run a statement in an in-process DuckDB that sees every table of the folder as a view."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(data_dir: str, sql: str) -> list[dict]:
+    return run_sql(data_dir, sql).to_pylist()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Same column names, types and rows, in any row order. Only doubles may differ, in their last digits."""
-    found, expected = result.toArrow(), run_sql(data_dir, sql)
-    assert found.column_names == expected.column_names
-    for field, other in zip(found.schema, expected.schema):
-        assert pa.types.is_nested(field.type) or field.type == other.type, field.name
-    assert found.num_rows == expected.num_rows
-    for row, other in zip(_sorted_rows(found), _sorted_rows(expected)):
-        assert row == other or all(map(_close, row, other)), f"{row} != {other}"
+    assert_same_table(result.toArrow(), run_sql(data_dir, sql))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
+def assert_same_rows(found: DataFrame, expected: DataFrame) -> None:
+    assert_same_table(found.toArrow(), expected.toArrow())
 
 
-def _close(value: object, other: object) -> bool:
-    if isinstance(value, float) and isinstance(other, float):
-        return math.isclose(value, other, rel_tol=1e-11, abs_tol=1e-11)
-    return value == other
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
+    """Same names, types and rows, in any row order. Only doubles may differ, in their last digits."""
+    assert found.column_names == expected.column_names
+    assert found.num_rows == expected.num_rows
+    for name, ours, theirs in zip(found.column_names, _sorted(found).columns, _sorted(expected).columns):
+        assert ours.type == theirs.type, name
+        if pa.types.is_floating(ours.type):
+            assert ours.is_null() == theirs.is_null(), name
+            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-11, atol=1e-11, err_msg=name)
+        elif ours != theirs:
+            assert ours.to_pylist() == theirs.to_pylist(), name
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    with duckdb.connect() as connection:
+        return connection.from_arrow(table).order(", ".join(f'"{f.name}"' for f in exact_first)).to_arrow_table()
