@@ -1,32 +1,14 @@
 """Where the layers, marts and reports lie under one base folder."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.plans.customers import build_dim_customers
-from tillhouse.plans.invoices import build_fact_invoices
-from tillhouse.plans.products import build_dim_products
-from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.jobs.marts import MARTS, Mart
 from tillhouse.sources.layers import Stored, read_layer, replace_layer
 
-
-class Mart(NamedTuple):
-    schema: StructType
-    keys: list[str]
-    build: Callable[[DataFrame], DataFrame]
-
-
 LAYERS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GOLD}
-MARTS = {
-    "fact_invoices": Mart(schemas.FACT_INVOICES, ["invoice_id"], build_fact_invoices),
-    "dim_customers": Mart(schemas.DIM_CUSTOMERS, ["customer_id"], build_dim_customers),
-    "dim_products": Mart(schemas.DIM_PRODUCTS, schemas.PRODUCT_KEY, build_dim_products),
-}
 
 
 @dataclass(frozen=True)
@@ -43,5 +25,5 @@ class Lake:
     def replace(self, layer: str, rows: DataFrame) -> Stored:
         return replace_layer(rows, self.path(layer), LAYERS[layer])
 
-    def mart(self, name: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.path("marts", name), MARTS[name].schema, MARTS[name].keys)
+    def mart(self, name: str) -> Mart:
+        return MARTS[name](self.spark, self.path("marts", name))

@@ -11,7 +11,7 @@ from tillhouse.errors import verify_equal
 from tillhouse.functions.json_fields import DOCUMENT_FORMAT
 from tillhouse.functions.money import total
 from tillhouse.jobs.concurrency import in_parallel
-from tillhouse.jobs.lake import MARTS
+from tillhouse.jobs.marts import MARTS
 from tillhouse.operators.ranking import with_position
 from tillhouse.plans import dashboard, reports
 from tillhouse.plans.reports import most_first

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.errors import verify_equal
 from tillhouse.functions.money import total
 from tillhouse.jobs.concurrency import in_parallel
-from tillhouse.jobs.lake import LAYERS, MARTS, Lake
+from tillhouse.jobs.lake import LAYERS, Lake
+from tillhouse.jobs.marts import MARTS
 from tillhouse.plans import bronze, gold, markets, silver
 from tillhouse.schemas import BRONZE, LINE_COLUMNS, TOTAL, conform
 from tillhouse.sources.csv_files import read_export_lines, write_report
@@ -83,14 +84,9 @@ def store_gold(lake: Lake, silver_rows: DataFrame) -> Stored:
     return stored
 
 
-def store_mart(lake: Lake, name: str, lines: DataFrame) -> Stored:
-    stored = lake.mart(name).replace(MARTS[name].build(lines))
-    logger.info("%s: %d documents", name, stored.row_count)
-    return stored
-
-
 def store_marts(lake: Lake, lines: DataFrame) -> dict[str, Stored]:
-    return dict(zip(MARTS, in_parallel(lake.spark, lambda name: store_mart(lake, name, lines), MARTS)))
+    """Replace the three marts, side by side, from stored or cached Gold lines."""
+    return dict(zip(MARTS, in_parallel(lake.spark, lambda name: lake.mart(name).rebuild(lines), MARTS)))
 
 
 def inventory(lake: Lake) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ways to turn one row into many, or to compute a costly value once."""
+"""Ways to turn one row into many, and to keep costly work per row even and unrepeated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ def count_up(frame: DataFrame, last: Column, name: str, page_rows: int = PAGE_RO
     starts = F.sequence(F.lit(1).cast("long"), last, F.lit(page_rows).cast("long"))
     pages = frame.filter(last >= 1).withColumn("_start", F.explode(starts))
     # An explicit count keeps Spark from merging the still tiny pages into one task.
-    spread = pages.repartition(shuffle_partitions(frame), *pages.columns)
+    scattered = pages.repartition(shuffle_partitions(frame), *pages.columns)
     numbers = F.sequence("_start", F.least(last, F.col("_start") + (page_rows - 1)))
-    return spread.withColumn(name, F.explode(numbers)).drop("_start")
+    return scattered.withColumn(name, F.explode(numbers)).drop("_start")
 
 
 def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -30,5 +30,14 @@ def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Share a stored table among all cores by its unique `key`, ahead of costly work on each row.
+
+    A table in fewer files than there are cores may be read by a single task. Any other is left alone.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if len(table.inputFiles()) < cores else table
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

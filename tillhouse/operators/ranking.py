@@ -45,8 +45,8 @@ def with_ntiles(frame: DataFrame, key: str, measures: Mapping[str, Column], buck
     Nulls come first; negate a measure to order it downwards. Measures have at most two decimals.
     All of them share one sort of narrow rows, which only serves to find the last row of each
     bucket. Comparing with those few rows then scores the frame with no join back.
+    `frame` is read three times, so pass a stored or checkpointed one.
     """
-    frame = materialize(frame)
     values = [measure.cast(_ORDER_VALUE) for measure in measures.values()]
     stacked = frame.select(F.posexplode(F.array(*values)).alias("_measure", "_value"), key)
     rows = _sorted_slices(stacked, ["_measure", "_value", key])

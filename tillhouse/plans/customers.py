@@ -9,38 +9,54 @@ from tillhouse.operators.ranking import with_ntiles, with_running_total
 from tillhouse.plans.gold import dated, sales
 from tillhouse.plans.invoices import first_line_by
 from tillhouse.schemas import DIM_CUSTOMERS
-from tillhouse.sources.scratch import materialize, materialize_measured
+from tillhouse.sources.scratch import materialize_measured
 
 RFM_BUCKETS = 5
 SCORE_COLUMNS = ["r_score", "f_score", "m_score"]
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
-    """The mart columns that depend on a customer's own sales alone.
+def customer_tallies(lines: DataFrame) -> DataFrame:
+    """Counts, sums and extremes of each customer's sales, from which their mart row follows.
 
     The distinct count makes Spark group by customer and invoice first, which spreads a reseller's
     lines over all tasks.
     """
-    revenue, line_count = F.sum("revenue"), F.count("*")
     return (
         sales(lines)
         .groupBy("customer_id")
         .agg(
             first_line_by("invoice_date", "country")["country"].alias("country"),
-            F.count_distinct("invoice").alias("frequency"),
-            F.sum("quantity").alias("total_items_purchased"),
-            revenue.alias("total_revenue"),
-            ratio(revenue, line_count).alias("average_basket_value"),
-            ratio(F.sum("quantity"), line_count).alias("average_basket_size"),
             F.min("invoice_date").alias("first_purchase_date"),
             F.max("invoice_date").alias("last_purchase_date"),
-            revenue.alias("monetary"),
+            F.count_distinct("invoice").alias("frequency"),
+            F.count("*").alias("line_count"),
+            F.sum("quantity").alias("total_items_purchased"),
+            F.sum("revenue").alias("total_revenue"),
         )
     )
 
 
+def combine_tallies(tallies: DataFrame) -> DataFrame:
+    """Merge `customer_tallies` taken over different invoices into one row per customer."""
+    return tallies.groupBy("customer_id").agg(
+        first_line_by("first_purchase_date", "country")["country"].alias("country"),
+        F.min("first_purchase_date").alias("first_purchase_date"),
+        F.max("last_purchase_date").alias("last_purchase_date"),
+        *[F.sum(name).alias(name) for name in ("frequency", "line_count", "total_items_purchased")],
+        total("total_revenue").alias("total_revenue"),
+    )
+
+
+def customer_totals(lines: DataFrame) -> DataFrame:
+    """The mart columns that depend on a customer's own sales alone."""
+    return _with_means(customer_tallies(lines))
+
+
 def with_recency(totals: DataFrame) -> DataFrame:
-    """Add the calendar days from each customer's last purchase to the latest of anyone."""
+    """Add the calendar days from each customer's last purchase to the latest of anyone.
+
+    The totals are checkpointed on the way, so the result is cheap to read several times.
+    """
     totals, found = materialize_measured(totals, latest=F.unix_date(F.to_date(F.max("last_purchase_date"))))
     latest = F.date_from_unix_date(F.lit(found["latest"]).cast("int"))
     return totals.withColumn("recency_days", F.datediff(latest, "last_purchase_date"))
@@ -52,44 +68,47 @@ def rfm_measures(lines: DataFrame) -> DataFrame:
     return with_recency(totals).select("customer_id", "recency_days", "frequency", "monetary")
 
 
-def with_rfm_buckets(customers: DataFrame) -> DataFrame:
-    """Cut customers into equal fifths by each measure, 1 being the best; ties go by id."""
-    return with_ntiles(customers, "customer_id", _smaller_is_better(), RFM_BUCKETS)
+def with_rfm_scores(customers: DataFrame, best_is_high: bool = False) -> DataFrame:
+    """Cut customers into equal fifths by each measure, ties by id, and add the mean as `rfm_score`.
+
+    The best fifth scores 1, or 5 with `best_is_high`. The mean is rounded down.
+    """
+    scored = with_ntiles(customers, "customer_id", _smaller_is_better(), RFM_BUCKETS)
+    if best_is_high:
+        scored = scored.withColumns({name: RFM_BUCKETS + 1 - F.col(name) for name in SCORE_COLUMNS})
+    return scored.withColumn("rfm_score", F.floor(sum(map(F.col, SCORE_COLUMNS)) / len(SCORE_COLUMNS)).cast("int"))
 
 
-def with_segment(customers: DataFrame) -> DataFrame:
-    """Add the mart's `rfm_score`, the mean bucket rounded down, and its `customer_segment`.
+def with_segment(customers: DataFrame, best_is_high: bool = False) -> DataFrame:
+    """Add the RFM scores and the mart's `customer_segment`, which is 'High Value' for a high score.
 
-    The best customers fall into bucket 1, yet the mart's readers expect a *high* mean bucket under
-    the name 'High Value'. The labels are kept for them; `lifecycle_segments` scores the intuitive
-    way round.
+    The mart's readers are used to scores on which the best customers come lowest, so that is the
+    default. With `best_is_high` the labels mean what they say.
     """
     score = F.col("rfm_score")
     segment = F.when(score >= 4, "High Value").when(score == 3, "Medium Value").otherwise("Low Value")
-    return with_rfm_buckets(customers).withColumn("rfm_score", _mean_score()).withColumn("customer_segment", segment)
+    return with_rfm_scores(customers, best_is_high).withColumn("customer_segment", segment)
 
 
-def score_customers(totals: DataFrame) -> DataFrame:
-    """Complete `customer_totals` to mart rows with the columns that compare customers."""
-    return with_segment(with_recency(totals)).select(*DIM_CUSTOMERS.fieldNames())
+def finish_mart(tallies: DataFrame, best_is_high: bool = False) -> DataFrame:
+    """Complete tallies to mart rows with their means and the columns that compare customers."""
+    return with_segment(with_recency(_with_means(tallies)), best_is_high).select(*DIM_CUSTOMERS.fieldNames())
 
 
-def build_dim_customers(lines: DataFrame) -> DataFrame:
-    return score_customers(customer_totals(lines))
+def build_dim_customers(lines: DataFrame, best_is_high: bool = False) -> DataFrame:
+    return finish_mart(customer_tallies(lines), best_is_high)
 
 
 def lifecycle_segments(measures: DataFrame) -> DataFrame:
     """RFM scores where 5 is best, with a label for whom to reward and whom to win back."""
-    scores = with_rfm_buckets(measures).select(
-        "customer_id", *[(RFM_BUCKETS + 1 - F.col(name)).alias(name) for name in SCORE_COLUMNS]
-    )
     segment = (
         F.when(F.col("r_score") == 1, "Churned")
         .when(F.col("r_score") == 2, "At-Risk")
-        .when(_mean_score() >= 4, "High-Value")
+        .when(F.col("rfm_score") >= 4, "High-Value")
         .otherwise("Regular")
     )
-    return scores.withColumns({"rfm_score": _mean_score(), "segment": segment})
+    scored = with_rfm_scores(measures, best_is_high=True)
+    return scored.select("customer_id", *SCORE_COLUMNS, "rfm_score", segment.alias("segment"))
 
 
 def with_approximate_scores(measures: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -147,5 +166,12 @@ def _smaller_is_better() -> dict[str, Column]:
     return dict(zip(SCORE_COLUMNS, [F.col("recency_days"), -F.col("frequency"), -F.col("monetary")]))
 
 
-def _mean_score() -> Column:
-    return F.floor(sum(map(F.col, SCORE_COLUMNS)) / len(SCORE_COLUMNS)).cast("int")
+def _with_means(tallies: DataFrame) -> DataFrame:
+    """The "basket" means are taken over lines, not over invoices."""
+    return tallies.withColumns(
+        {
+            "average_basket_value": ratio("total_revenue", "line_count"),
+            "average_basket_size": ratio("total_items_purchased", "line_count"),
+            "monetary": F.col("total_revenue"),
+        }
+    )

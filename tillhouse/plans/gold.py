@@ -7,6 +7,7 @@ from tillhouse.functions.dates import day_name, month_name
 from tillhouse.functions.money import line_revenue
 from tillhouse.operators.joins import HOT_KEY_ROWS, join_back
 from tillhouse.operators.ranking import with_position
+from tillhouse.plans.silver import is_return
 from tillhouse.schemas import GOLD, MONTH_KEY, MONTHLY_GOLD, PRODUCT_KEY
 from tillhouse.sources.scratch import materialize
 
@@ -25,6 +26,11 @@ def dated(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("invoice_date").isNotNull())
 
 
+def with_amounts(lines: DataFrame) -> DataFrame:
+    """Add `revenue` and `is_return`, the only features that the marts are built from."""
+    return lines.withColumns({"revenue": line_revenue(), "is_return": is_return()})
+
+
 def with_line_features(silver: DataFrame) -> DataFrame:
     """The features that need no other row. Marts and reports ask for nothing more than these."""
     return silver.withColumns(

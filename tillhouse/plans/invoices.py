@@ -82,21 +82,6 @@ def monthly_load_gaps(lines: DataFrame) -> DataFrame:
     return compared.select("invoice_id", finding.alias("finding"), *compared.columns[1:]).dropna(subset="finding")
 
 
-def snapshot_difference(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The summaries that only one of two snapshots holds, with its `side`: 'old' or 'new'.
-
-    This is EXCEPT in both directions, done with one grouping instead of two anti joins.
-    """
-    columns = ["invoice_id", "total_items", "total_revenue", "has_returns"]
-    both = old.select(F.lit(False).alias("is_new"), *columns).union(new.select(F.lit(True), *columns))
-    return (
-        both.groupBy(*columns)
-        .agg(F.bool_and("is_new").alias("only_new"), F.bool_or("is_new").alias("in_new"))
-        .filter(F.col("only_new") == F.col("in_new"))
-        .select(F.when(F.col("in_new"), "new").otherwise("old").alias("side"), *columns)
-    )
-
-
 def with_change(before: DataFrame, after: DataFrame) -> DataFrame:
     """The summaries after an upsert, each marked 'inserted', 'updated' or 'unchanged'."""
     earlier = before.select("invoice_id", F.col("total_items").alias("earlier_items"))

@@ -30,44 +30,64 @@ def product_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_totals(lines: DataFrame) -> DataFrame:
-    """The mart columns that depend on an article's own lines alone: all but the rank.
+def product_tallies(lines: DataFrame) -> DataFrame:
+    """Counts, sums and countries of each product, also of one that was only ever returned."""
 
-    Returns are counted per article, so they repeat across its descriptions.
-    """
-    # Sales are picked inside the aggregates rather than by a filter. The three groupings then have
+    # Sales are picked inside the aggregates rather than by a filter. The two groupings then have
     # the very same input, and Spark runs any shuffle beneath it once.
     def sold(name: str) -> Column:
         return F.when(F.col("quantity") >= 0, F.col(name))
 
     figures = lines.groupBy(*PRODUCT_KEY).agg(
         F.sum(sold("quantity")).alias("total_quantity_sold"),
-        F.sum(sold("revenue")).alias("total_revenue"),
+        F.sum(F.greatest(-F.col("quantity"), F.lit(0))).alias("quantity_returned"),
         F.count_distinct(sold("invoice")).alias("total_orders"),
-        ratio(F.sum(sold("price")), F.count(sold("price"))).alias("average_price"),
-        F.sum(F.greatest(-F.col("quantity"), F.lit(0))).alias("returned"),
-    )
-    countries = (
-        lines.select(*PRODUCT_KEY, sold("country").alias("country"))
-        .distinct()
-        .groupBy(*PRODUCT_KEY)
-        .agg(F.sort_array(F.collect_list("country")).alias("countries_sold"))
-    )
-    products = materialize(null_safe_join(figures, countries, PRODUCT_KEY))
-    articles = products.groupBy("stock_code").agg(
-        F.sum(F.when(F.col("stock_code").isNotNull(), F.col("returned")).otherwise(0)).alias("total_returns"),
-        F.count("*").alias("weight"),
+        F.count(sold("price")).alias("line_count"),
+        F.sum(sold("revenue")).alias("total_revenue"),
+        F.sum(sold("price")).alias("price_sum"),
     )
-    moved = F.col("total_quantity_sold") + F.col("total_returns")
-    return (
-        join_back(products.dropna(subset="total_quantity_sold"), articles, ["stock_code"])
-        .withColumns({"return_rate": percent("total_returns", moved), "country_count": F.size("countries_sold")})
-        .select(*[name for name in DIM_PRODUCTS.fieldNames() if name != "popularity_rank"])
+    countries = lines.select(*PRODUCT_KEY, sold("country").alias("country")).distinct()
+    listed = countries.select(*PRODUCT_KEY, F.array("country").alias("countries_sold"))
+    return combine_tallies(figures.unionByName(listed, allowMissingColumns=True))
+
+
+def combine_tallies(tallies: DataFrame) -> DataFrame:
+    """Merge `product_tallies` taken over different invoices into one row per product."""
+    counts = ("total_quantity_sold", "quantity_returned", "total_orders", "line_count")
+    countries = F.array_compact(F.array_distinct(F.flatten(F.collect_list("countries_sold"))))
+    return tallies.groupBy(*PRODUCT_KEY).agg(
+        *[F.sum(name).alias(name) for name in counts],
+        *[total(name).alias(name) for name in ("total_revenue", "price_sum")],
+        F.sort_array(countries).alias("countries_sold"),
     )
 
 
-def build_dim_products(lines: DataFrame) -> DataFrame:
-    return with_popularity_rank(product_totals(lines))
+def finish_mart(tallies: DataFrame, returns_per_product: bool = False) -> DataFrame:
+    """Complete tallies to mart rows, one for each product with sales.
+
+    Returns are counted per article and so repeat across its descriptions, unless
+    `returns_per_product` is set.
+    """
+    # Products without sales sort last, where they take no rank from the others.
+    products = with_popularity_rank(tallies)
+    if returns_per_product:
+        products = products.withColumn("total_returns", F.col("quantity_returned"))
+    else:
+        returned = F.when(F.col("stock_code").isNotNull(), F.col("quantity_returned")).otherwise(0)
+        articles = products.groupBy("stock_code").agg(
+            F.sum(returned).alias("total_returns"), F.count("*").alias("weight")
+        )
+        products = join_back(products, articles, ["stock_code"])
+    derived = {
+        "average_price": ratio("price_sum", "line_count"),
+        "return_rate": percent("total_returns", F.col("total_quantity_sold") + F.col("total_returns")),
+        "country_count": F.size("countries_sold"),
+    }
+    return products.filter(F.col("line_count") > 0).withColumns(derived).select(*DIM_PRODUCTS.fieldNames())
+
+
+def build_dim_products(lines: DataFrame, returns_per_product: bool = False) -> DataFrame:
+    return finish_mart(product_tallies(lines), returns_per_product)
 
 
 def category_revenue(products: DataFrame) -> DataFrame:

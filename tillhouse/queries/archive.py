@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import archive
+from tillhouse.operators.expand import spread
+from tillhouse.queries.inputs import table
 from tillhouse.sources.scratch import new_workspace
-from tillhouse.sources.tables import read_table
 
 
 def _whole_sql(text: str, kind: str) -> str:
@@ -23,7 +24,7 @@ DOCUMENTS_SQL = f"""(
 
 def document_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the stored documents back into invoice lines."""
-    return archive.flatten_documents(read_table(spark, data_dir, "invoice_documents"))
+    return archive.flatten_documents(_dump(spark, data_dir))
 
 
 DOCUMENT_LINE_ITEMS_SQL = f"""
@@ -40,7 +41,7 @@ FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS item_num
 
 def document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every document for being readable, having a key and agreeing with its own items."""
-    return archive.audit_documents(read_table(spark, data_dir, "invoice_documents"))
+    return archive.audit_documents(_dump(spark, data_dir))
 
 
 DOCUMENT_AUDIT_SQL = f"""
@@ -56,8 +57,7 @@ FROM {DOCUMENTS_SQL}"""
 
 def document_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a collection that reruns appended to, keeping each invoice's latest document."""
-    dump = read_table(spark, data_dir, "invoice_documents")
-    return archive.compact_documents(dump, new_workspace(spark, "compaction")).drop("json_body")
+    return archive.compact_documents(_dump(spark, data_dir), new_workspace(spark, "compaction")).drop("json_body")
 
 
 DOCUMENT_COMPACTION_SQL = f"""
@@ -65,3 +65,7 @@ SELECT invoice_id, document_id, loaded_at, total_items, total_revenue,
     count(*) OVER (PARTITION BY invoice_id) - 1 AS versions_dropped
 FROM {DOCUMENTS_SQL} WHERE invoice_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at DESC, document_id DESC) = 1"""
+
+
+def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(table(spark, data_dir, "invoice_documents"), "document_id")

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import publish, stages
 from tillhouse.plans import customers, dashboard, gold, invoices, products, search
-from tillhouse.queries.inputs import gold_lines, over_clean_lines
+from tillhouse.queries.inputs import gold_lines, over_clean_lines, table
 from tillhouse.sources.scratch import cached, new_workspace
-from tillhouse.sources.tables import read_table
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,4 +179,4 @@ def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "search_requests")
+    return table(spark, data_dir, "search_requests")

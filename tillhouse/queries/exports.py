@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import quarantine, stages
+from tillhouse.operators.expand import spread
 from tillhouse.plans import bronze
-from tillhouse.queries.inputs import LINE_SQL, MONTH_SQL, new_lake, over_clean_lines
+from tillhouse.queries.inputs import LINE_SQL, MONTH_SQL, new_lake, over_clean_lines, table
 from tillhouse.sources.replay import restore_exports
 from tillhouse.sources.scratch import new_workspace
-from tillhouse.sources.tables import read_table
 
 FIELDS_SQL = r"""(
     SELECT *, list_transform(
@@ -57,7 +57,7 @@ FULL_REFRESH_SQL = over_clean_lines(
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the CSV lines that do not fit the declared schema, each with the reason."""
-    exports = read_table(spark, data_dir, "csv_exports")
+    exports = spread(table(spark, data_dir, "csv_exports"), "line_id")
     stored = quarantine.quarantine_faulty_lines(exports, new_workspace(spark, "quarantine"))
     return stored.select("line_id", "file_name", "reason", "csv_line")
 
@@ -75,7 +75,7 @@ FROM {PARSED_SQL} WHERE reason IS NOT NULL"""
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each export's column types from all its lines, to spot files whose schema drifts."""
-    return bronze.infer_types(read_table(spark, data_dir, "csv_exports"))
+    return bronze.infer_types(spread(table(spark, data_dir, "csv_exports"), "line_id"))
 
 
 CSV_TYPE_INFERENCE_SQL = rf"""
@@ -92,5 +92,5 @@ GROUP BY file_name, field_number"""
 def _export_files(spark: SparkSession, data_dir: str) -> str:
     """Write the archived exports out as CSV files again and return their folder."""
     folder = new_workspace(spark, "exports")
-    restore_exports(read_table(spark, data_dir, "csv_exports"), folder)
+    restore_exports(table(spark, data_dir, "csv_exports"), folder)
     return folder

@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.lake import Lake
 from tillhouse.plans import bronze, gold, silver
-from tillhouse.schemas import FEED, LINE, LINE_COLUMNS, conform
+from tillhouse.schemas import LINE_COLUMNS
+from tillhouse.session import TUNING, fill_in_settings
 from tillhouse.sources.scratch import new_workspace
 from tillhouse.sources.tables import read_table
 
 
-def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform(read_table(spark, data_dir, "invoice_lines"), LINE)
+def table(spark: SparkSession, data_dir: str, name: str, check: bool = False) -> DataFrame:
+    """Open an input table. Every query starts here, so this is also where a plain session is tuned."""
+    fill_in_settings(spark, TUNING)
+    return read_table(spark, data_dir, name, check)
 
 
-def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conform(read_table(spark, data_dir, "invoice_feed"), FEED)
+def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "invoice_lines")
 
 
-def lines_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_lines(spark, data_dir).unionByName(feed(spark, data_dir).select(*LINE_COLUMNS))
+def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "invoice_feed")
 
 
 def bronze_lines(spark: SparkSession, data_dir: str) -> DataFrame:

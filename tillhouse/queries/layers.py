@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import drills, stages
-from tillhouse.plans import gold, silver
-from tillhouse.queries.inputs import LINE_SQL, MONTH_SQL, bronze_lines, new_lake, over_clean_lines, raw_lines
+from tillhouse.plans import bronze, gold, silver
+from tillhouse.queries.inputs import LINE_SQL, MONTH_SQL, bronze_lines, new_lake, over_clean_lines, raw_lines, table
 from tillhouse.schemas import BRONZE, LINE_COLUMNS
 from tillhouse.sources.scratch import cached, materialize
 
@@ -20,7 +20,8 @@ TIME_FEATURES_SQL = """hour(invoice_date)::INT AS hour, (dayofweek(invoice_date)
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the lines, store Silver with its quality report, and return the stored rows."""
-    return stages.store_silver(new_lake(spark), bronze_lines(spark, data_dir)).rows
+    lines = table(spark, data_dir, "invoice_lines", check=True)
+    return stages.store_silver(new_lake(spark), bronze.with_month(lines)).rows
 
 
 SILVER_CLEAN_SQL = over_clean_lines("SELECT * EXCLUDE (revenue) FROM clean")

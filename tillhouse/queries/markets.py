@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import verify_equal
 from tillhouse.plans import markets
-from tillhouse.queries.inputs import LINE_SQL, gold_lines, over_clean_lines, raw_lines
+from tillhouse.queries.inputs import LINE_SQL, gold_lines, over_clean_lines, raw_lines, table
 from tillhouse.schemas import LINE_COLUMNS
 from tillhouse.sources.scratch import cached, materialize
-from tillhouse.sources.tables import read_table
 
 HOME_MARKET = "Norvessa"
 
@@ -41,7 +40,7 @@ FROM (
 def country_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean line with its country's code and sales region."""
     lines = gold_lines(spark, data_dir).select(*LINE_COLUMNS, "revenue")
-    return markets.with_region(lines, read_table(spark, data_dir, "country_regions"))
+    return markets.with_region(lines, table(spark, data_dir, "country_regions"))
 
 
 COUNTRY_ENRICH_SQL = over_clean_lines(f"""
@@ -66,7 +65,7 @@ COUNTRY_FILTER_SQL = over_clean_lines(f"""
 
 def region_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales region's monthly revenue against the month before and the year before."""
-    return markets.region_growth(gold_lines(spark, data_dir), read_table(spark, data_dir, "country_regions"))
+    return markets.region_growth(gold_lines(spark, data_dir), table(spark, data_dir, "country_regions"))
 
 
 REGION_REVENUE_GROWTH_SQL = over_clean_lines("""

@@ -10,7 +10,7 @@ from tillhouse.sources.scratch import cached, new_workspace
 
 def fact_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the invoice mart: one document per invoice with its totals and embedded line items."""
-    return stages.store_mart(new_lake(spark), "fact_invoices", gold_lines(spark, data_dir)).rows
+    return new_lake(spark).mart("fact_invoices").rebuild(gold_lines(spark, data_dir)).rows
 
 
 FACT_INVOICES_SQL = over_clean_lines("""
@@ -23,7 +23,7 @@ FACT_INVOICES_SQL = over_clean_lines("""
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer mart: purchase totals, RFM score and segment."""
-    return stages.store_mart(new_lake(spark), "dim_customers", gold_lines(spark, data_dir)).rows
+    return new_lake(spark).mart("dim_customers").rebuild(gold_lines(spark, data_dir)).rows
 
 
 DIM_CUSTOMERS_SQL = over_clean_lines("SELECT * FROM customers")
@@ -31,7 +31,7 @@ DIM_CUSTOMERS_SQL = over_clean_lines("SELECT * FROM customers")
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the product mart: sales, returns, countries sold and popularity rank."""
-    return stages.store_mart(new_lake(spark), "dim_products", gold_lines(spark, data_dir)).rows
+    return new_lake(spark).mart("dim_products").rebuild(gold_lines(spark, data_dir)).rows
 
 
 DIM_PRODUCTS_SQL = over_clean_lines("""

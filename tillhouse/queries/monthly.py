@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import drills
 from tillhouse.jobs.monthly import MonthlyLoad, store_monthly_features
 from tillhouse.plans import invoices, load_history
-from tillhouse.queries.inputs import MONTH_SQL, bronze_lines, gold_lines, over_clean_lines
+from tillhouse.queries.inputs import MONTH_SQL, bronze_lines, gold_lines, over_clean_lines, table
 from tillhouse.queries.layers import TIME_FEATURES_SQL
 from tillhouse.sources.scratch import new_workspace
-from tillhouse.sources.tables import read_table
 
 
 def monthly_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ ATTEMPTS_SQL = """(
 
 def batch_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each past run of the monthly load from its log."""
-    return load_history.run_summaries(read_table(spark, data_dir, "batch_runs"))
+    return load_history.run_summaries(table(spark, data_dir, "batch_runs"))
 
 
 BATCH_RUN_SUMMARY_SQL = f"""
@@ -89,7 +88,7 @@ FROM {ATTEMPTS_SQL} GROUP BY run_id"""
 
 def batch_monitor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts for past batches that failed, do not add up, or were unusually slow."""
-    return load_history.alerts(read_table(spark, data_dir, "batch_runs"))
+    return load_history.alerts(table(spark, data_dir, "batch_runs"))
 
 
 BATCH_MONITOR_ALERTS_SQL = f"""

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import verify_equal
-from tillhouse.jobs import refresh, stages
+from tillhouse.jobs import refresh
 from tillhouse.operators.joins import null_safe_join
-from tillhouse.plans import invoices, silver
+from tillhouse.plans import deliveries, invoices, silver
 from tillhouse.queries import inputs
 from tillhouse.queries.inputs import LINE_SQL, LINES_WITH_FEED_SQL, MONTH_SQL, VALID_SQL, over_clean_lines
 from tillhouse.schemas import MERGED_SILVER, PRODUCT_KEY, SILVER
@@ -80,7 +80,7 @@ LEFT JOIN ({over_clean_lines("SELECT * FROM products")}) o
 
 def snapshot_except(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the invoice summaries that differ between the mart before and after the deliveries."""
-    return refresh.preview_invoice_changes(inputs.raw_lines(spark, data_dir), inputs.feed(spark, data_dir))
+    return deliveries.changed_summaries(inputs.raw_lines(spark, data_dir), inputs.feed(spark, data_dir))
 
 
 _SUMMARIES_SQL = "SELECT invoice_id, total_items, total_revenue, has_returns FROM invoices"
@@ -92,10 +92,10 @@ UNION ALL SELECT 'new', * FROM (FROM later EXCEPT FROM earlier)"""
 
 
 def _before_and_after(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
-    lake, feed, lines = inputs.new_lake(spark), inputs.feed(spark, data_dir), inputs.lines_with_feed(spark, data_dir)
-    before = stages.store_mart(lake, name, inputs.gold_lines(spark, data_dir)).rows
-    _apply_twice(lambda: refresh.REFRESHERS[name](lake.mart(name), lines, feed))
-    return before, lake.mart(name).read()
+    mart, history = inputs.new_lake(spark).mart(name), inputs.raw_lines(spark, data_dir)
+    before = mart.rebuild(inputs.refine(history)).rows
+    _apply_twice(lambda: mart.refresh(history, inputs.feed(spark, data_dir)))
+    return before, mart.read()
 
 
 def _apply_twice(update: Callable[[], int]) -> None:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.queries.exports import PARSED_SQL
-from tillhouse.queries.inputs import LINE_SQL, MONTH_SQL, VALID_SQL, feed, over_clean_lines
+from tillhouse.queries.inputs import LINE_SQL, MONTH_SQL, VALID_SQL, feed, over_clean_lines, table
 from tillhouse.sources.replay import replay_exports, replay_feed
 from tillhouse.sources.scratch import new_workspace
-from tillhouse.sources.tables import read_table
 from tillhouse.streaming.base import Stream
 from tillhouse.streaming.ingest import BronzeStream, SilverStream
 from tillhouse.streaming.lateness import LateLinesStream
@@ -24,7 +23,7 @@ WAVES = 3
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
     """Ingest CSV exports into Bronze as they arrive, and count the stored rows per file and month."""
     stream = BronzeStream(spark, *_folders(spark))
-    for _ in replay_exports(read_table(spark, data_dir, "csv_exports"), stream.landing, waves):
+    for _ in replay_exports(table(spark, data_dir, "csv_exports"), stream.landing, waves):
         stream.catch_up()
     return stream.read().groupBy("file_name", "year", "month").agg(F.count("*").alias("record_count"))
 
@@ -69,7 +68,7 @@ STREAM_CUSTOMER_TOTALS_SQL = over_clean_lines(
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Keep daily revenue per sales region current, accepting lines up to one day late."""
-    regions = read_table(spark, data_dir, "country_regions")
+    regions = table(spark, data_dir, "country_regions")
     return _replayed(DailyRevenueStream(spark, *_folders(spark), regions), data_dir, waves)
 
 

@@ -112,6 +112,19 @@ DIM_PRODUCTS = record(
     popularity_rank=LONG,
 )
 
+EXPORT_ARCHIVE = record(line_id=LONG, file_name=TEXT, csv_line=TEXT)
+DOCUMENT_DUMP = record(document_id=LONG, loaded_at=TIME, json_body=TEXT)
+SEARCH_REQUESTS = record(request_id=LONG, requested_at=TIME, search_by=TEXT, search_text=TEXT)
+COUNTRY_REGIONS = record(country=TEXT, country_code=TEXT, sales_region=TEXT)
+
+BATCH_COUNTS = record(records_extracted=LONG, records_cleaned=LONG, records_removed=LONG, records_loaded=LONG)
+BATCH_TIMES = record(extract_time=DOUBLE, clean_time=DOUBLE, feature_time=DOUBLE, load_time=DOUBLE, total_time=DOUBLE)
+BATCH_ATTEMPTS = record(
+    record(run_id=LONG, batch_number=INT, batch_year=INT, batch_month=INT, started_at=TIME, outcome=TEXT),
+    BATCH_COUNTS,
+    BATCH_TIMES,
+)
+
 
 def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns in order; fail if one is missing or has another type."""
@@ -123,4 +136,4 @@ def conform(frame: DataFrame, schema: T.StructType) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatchError("; ".join(problems))
-    return frame.select(*schema.fieldNames())
+    return frame if frame.columns == schema.fieldNames() else frame.select(*schema.fieldNames())

@@ -2,18 +2,42 @@
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These take effect only when the session is created.
+STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These change speed, never results.
+TUNING = {
+    # Compressed lines are dense: a few megabytes of them are already worth a task of their own.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Most groupings here have about as many keys as rows, so a small first-level map only misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A task writes only a few months, which it can keep open at once instead of sorting by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tillhouse").config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    fill_in_settings(spark, TUNING)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Set those of `defaults` that the session leaves open, and return their names."""
+    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, defaults[key])
+    return open_keys

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from tillhouse.errors import IncompleteDatasetError
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -20,6 +22,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def require_complete(spark: SparkSession, folder: str) -> None:
+    if not is_complete(spark, folder):
+        raise IncompleteDatasetError(f"{folder} is missing, or the job that writes it did not finish")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, ascending; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

@@ -40,14 +40,18 @@ class KeyedTable:
         verify_equal(f"rows in {self.path}", written, stored.count())
         return Stored(stored, written)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace `rows`, which hold each key once. Doing it twice equals doing it once."""
+    def upsert(self, rows: DataFrame) -> int:
+        """Insert or replace `rows`, which hold each key once, and return how many rows were written.
+
+        Doing it twice equals doing it once.
+        """
         rows = conform(rows, self.schema)
         base, changes, last_number = self._live_folders()
         kind = _CHANGES
         if len(changes) >= self.max_changes:
             kind, rows = _SNAPSHOT, self._merge(base, [*map(self._scan, changes), rows])
-        rows.write.parquet(f"{self.path}/_versions/{last_number + 1:010d}-{kind}", "overwrite")
+        folder = f"{self.path}/_versions/{last_number + 1:010d}-{kind}"
+        return write_counted(rows, lambda out: out.parquet(folder, "overwrite"))
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing this state when later upserts arrive."""

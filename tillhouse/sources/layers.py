@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.errors import IncompleteDatasetError, verify_equal
+from tillhouse.errors import verify_equal
 from tillhouse.schemas import MONTH_KEY, conform
 from tillhouse.sources import files
 
@@ -69,8 +69,8 @@ def append_rows(frame: DataFrame, path: str) -> int:
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Open a finished layer. A missing or half-written one, or one of another schema, is refused."""
     names = files.list_names(spark, path)
-    if files.SUCCESS_MARKER not in names and _STREAM_LOG not in names:
-        raise IncompleteDatasetError(f"{path} is missing, or the stage that writes it did not finish")
+    if _STREAM_LOG not in names:
+        files.require_complete(spark, path)
     if any(name.startswith("year=") for name in names):
         conform(spark.read.parquet(path), StructType([f for f in schema if f.name not in MONTH_KEY]))
     return read_months(spark, path, schema)

@@ -7,9 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+from tillhouse import schemas
+
+TABLES = {
+    "invoice_lines": schemas.LINE,
+    "invoice_feed": schemas.FEED,
+    "csv_exports": schemas.EXPORT_ARCHIVE,
+    "invoice_documents": schemas.DOCUMENT_DUMP,
+    "batch_runs": schemas.BATCH_ATTEMPTS,
+    "search_requests": schemas.SEARCH_REQUESTS,
+    "country_regions": schemas.COUNTRY_REGIONS,
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, check: bool = False) -> DataFrame:
+    """Read a table under its declared schema. With `check`, first compare that with the stored one."""
+    path = f"{data_dir}/{name}.parquet"
+    if check:
+        return schemas.conform(spark.read.parquet(path), TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.schemas import FEED
+from tillhouse.session import fill_in_settings
 
 # RocksDB keeps state on disk rather than on the heap, and its changelog uploads only what changed.
 _STATE_DEFAULTS = {
@@ -61,11 +62,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     per core rather than Spark's 200.
     """
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    filled_in = fill_in_settings(spark, defaults)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled_in:
             spark.conf.unset(key)
