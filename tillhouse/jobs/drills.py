@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import IncompleteDatasetError, VerificationError, verify_equal
-from tillhouse.functions.dates import month_index
 from tillhouse.jobs.lake import Lake
 from tillhouse.jobs.monthly import MonthlyLoad
 from tillhouse.jobs.stages import run_stages
@@ -45,9 +44,9 @@ def rehearse_monthly_resume(load: MonthlyLoad, bronze: DataFrame, completed: int
 
 
 def _stop_gold_midway(lake: Lake) -> None:
-    """Leave what a job killed while it publishes its files leaves: some months, and no success marker."""
+    """Leave a Gold stage that got no further than the first month: its files, and no success marker."""
     silver = lake.read("silver")
-    month = month_index("invoice_date")
-    published = build_gold(silver).filter(month == silver.agg(F.min(month)).scalar())
+    month = F.col("year") * 12 + F.col("month")
+    published = build_gold(silver.filter(month == silver.agg(F.min(month)).first()[0]))
     unmarked = by_month(published).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(lake.path("gold"), "overwrite", MONTH_KEY)

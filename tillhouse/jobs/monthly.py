@@ -10,6 +10,7 @@ import logging
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,24 +22,17 @@ from tillhouse.errors import verify_equal
 from tillhouse.functions.money import sum_or_zero, total
 from tillhouse.jobs.concurrency import in_parallel
 from tillhouse.plans import gold, invoices, profiling, silver
-from tillhouse.schemas import DOUBLE, INT, LONG, MONTH_KEY, record
+from tillhouse.schemas import BATCH_COUNTS, BATCH_TIMES, INT, MONTH_KEY, record
 from tillhouse.sources import files
 from tillhouse.sources.csv_files import read_report
 from tillhouse.sources.layers import month_folder, read_months, replace_months, write_counted
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
-COUNT_COLUMNS = ["records_extracted", "records_cleaned", "records_removed", "records_loaded"]
-TIME_COLUMNS = ["extract_time", "clean_time", "feature_time", "load_time", "total_time"]
-LOG = record(
-    run=INT,
-    batch_number=INT,
-    year=INT,
-    month=INT,
-    **dict.fromkeys(COUNT_COLUMNS, LONG),
-    **dict.fromkeys(TIME_COLUMNS, DOUBLE),
-)
+COUNT_COLUMNS, TIME_COLUMNS = BATCH_COUNTS.fieldNames(), BATCH_TIMES.fieldNames()
+LOG = record(record(run=INT, batch_number=INT, year=INT, month=INT), BATCH_COUNTS, BATCH_TIMES)
 
 COLLECTION = "fact_invoices_incremental"
 
@@ -120,7 +114,7 @@ class MonthlyLoad:
         """Take one extracted month through cleaning, features and loading."""
         steps = [
             ("bronze", schemas.BRONZE, silver.clean, "silver"),
-            ("silver", schemas.SILVER, gold.build_monthly_gold, "gold"),
+            ("silver", schemas.SILVER, partial(gold.build_monthly_gold, row_bound=batch.rows), "gold"),
             ("gold", schemas.MONTHLY_GOLD, invoices.monthly_summaries, COLLECTION),
         ]
         rows, seconds = {}, [extract_seconds]
@@ -164,7 +158,8 @@ class MonthlyLoad:
 
 def store_monthly_features(bronze: DataFrame, folder: str) -> DataFrame:
     """Replace the Gold folders of the months in `bronze` in one pass, and return all stored months."""
-    replace_months(gold.build_monthly_gold(silver.clean(bronze)), folder)
+    with cached(silver.clean(gold.dated(bronze))) as lines:
+        replace_months(gold.build_monthly_gold(lines), folder)
     return read_months(bronze.sparkSession, folder, schemas.MONTHLY_GOLD)
 
 

@@ -2,10 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tillhouse.errors import verify_equal
 from tillhouse.plans import bronze, silver
+from tillhouse.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -19,8 +21,12 @@ def quarantine_rejected_rows(
     lines: DataFrame, folder: str, max_quantity: int = silver.MAX_QUANTITY
 ) -> DataFrame:
     """Store the rows that cleaning removes, and check that they and the clean ones make up the input."""
-    stored = _store_by_reason(silver.rejected_rows(lines, max_quantity), folder)
-    rejected, kept = stored.count(), silver.clean(lines, max_quantity).count()
+    survivors = Observation()
+    admitted = silver.admitted_lines(lines, max_quantity).observe(
+        survivors, F.count_if(F.col("verdict") == silver.CLEAN).alias("rows")
+    )
+    stored = _store_by_reason(silver.rejected_rows(lines, materialize(admitted.filter(silver.loses_rows()))), folder)
+    rejected, kept = stored.count(), survivors.get["rows"]
     logger.info("%d rows rejected, %d kept", rejected, kept)
     verify_equal("rejected and clean rows together", lines.count(), rejected + kept)
     return stored

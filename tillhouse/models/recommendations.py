@@ -5,6 +5,7 @@ articles they own, topped up with best sellers, so the work grows with the purch
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,16 @@ from tillhouse.operators.ranking import top_per_group, with_position
 from tillhouse.plans.baskets import basket_contents, likely_partners
 from tillhouse.plans.gold import purchases
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import union_all
 
 _CHOICE = ["customer_id", "stock_code"]
 
 
+class Hits(NamedTuple):
+    model: int
+    best_sellers: int
+
+
 class Recommender:
     """Learns from the purchases before `cutoff`; later ones serve only to count hits."""
 
@@ -66,9 +73,12 @@ class Recommender:
         """The baseline: for each customer, the articles with most buyers that they have not bought."""
         return self._best_sellers
 
-    def hits(self, recommendations: DataFrame) -> int:
-        """How many recommended articles their customer went on to buy after the cutoff."""
-        return recommendations.join(self._held_out.select(*_CHOICE).distinct(), _CHOICE, "left_semi").count()
+    def hits(self, recommendations: DataFrame) -> Hits:
+        """How many listed articles their customer went on to buy after the cutoff."""
+        lists = [recommendations, self._best_sellers]
+        listed = union_all(rows.select(*_CHOICE, F.lit(name).alias("list")) for name, rows in zip(Hits._fields, lists))
+        bought = listed.join(self._held_out.select(*_CHOICE).distinct(), _CHOICE, "left_semi")
+        return Hits(*bought.agg(*[F.count_if(F.col("list") == name) for name in Hits._fields]).first())
 
     def _unowned_best_sellers(self) -> DataFrame:
         """Whoever owns n articles finds enough new ones among the first n + limit of the chart."""

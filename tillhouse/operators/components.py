@@ -2,8 +2,14 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). It
 never adds edges, and a chain of n nodes takes a number of passes that grows with log n.
+Before the first pass, each task joins up what its own share of the edges connects.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +22,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its smallest node. That node itself gets no row.
     """
-    first, second = edges.columns
-    edges = _tidy(edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other")))
+    edges = edges.toDF("node", "other").filter(F.col("node") != F.col("other"))
+    edges = _tidy(_contract_partitions(edges.hint("rebalance")))
     while not _forms_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges.withColumnRenamed("other", "component")
 
 
+def _contract_partitions(edges: DataFrame) -> DataFrame:
+    """Replace each partition's edges by links from its nodes to the smallest node they reach there."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        ends = pa.concat_arrays([batch[end] for end in ("node", "other") for batch in batches])
+        names = ends.unique().sort()
+        links = pc.index_in(ends, names).to_numpy().reshape(2, -1)
+        root = np.arange(len(names))
+        while (root[links[0]] != root[links[1]]).any():
+            np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": names, "other": names.take(root)})
+
+    return edges.mapInArrow(contract, edges.schema.toNullable())
+
+
 def _tidy(edges: DataFrame) -> DataFrame:
     """Every edge points from its larger `node` to its smaller `other` end, and occurs once."""
     return materialize(edges.filter(F.col("node") != F.col("other")).distinct())

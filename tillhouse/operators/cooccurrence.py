@@ -1,16 +1,18 @@
 """Each item's most frequent basket partners, counted exactly, with no row per pair of a basket.
 
-This is the "stripes" method (Lin and Dyer, "Data-Intensive Text Processing with MapReduce", 2010):
-an item receives the contents of its baskets as arrays, tallies them inside one task, and passes on
-only the partners that can still make its top list. Two measures keep the tasks even:
+This is the "stripes" method (Lin and Dyer, "Data-Intensive Text Processing with MapReduce", 2010).
+Items are dealt to tallies of bounded size. A tally receives each basket of its items once, as an
+array, counts inside one task, and passes on only the partners that can still make an item's top
+list. Two measures keep the tallies even:
 
-* A best seller's baskets are split over several tasks, whose tallies Spark adds up.
+* A best seller's baskets are split over several tallies, which Spark adds up.
 * A long basket travels in pieces. Besides, a partner has to share at least `min_shared` baskets, so
   it still shows up when the item's `min_shared - 1` longest ones are left unopened. Those are only
   probed afterwards for the few contenders, so one giant basket costs its size, not its square.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.expand import shuffle_partitions
 from tillhouse.operators.joins import join_back
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.schemas import LONG, TEXT, record
@@ -65,64 +68,69 @@ def _count_around_long_baskets(members: DataFrame, limit: int, min_shared: int)
 
 def _contenders(members: DataFrame, limit: int, min_shared: int) -> DataFrame:
     """Shared counts over the opened baskets, for every partner that may reach an item's top list."""
-    entries = F.sum(F.when(F.col("opened"), F.col("size")).otherwise(0))
-    items, found = materialize_measured(
-        members.groupBy("item").agg(
-            entries.alias("entries"), F.count_if(~F.col("opened")).alias("unopened"), F.count("*").alias("weight")
-        ),
-        entries=F.sum("entries"),
+    per_item = members.groupBy("item").agg(
+        F.sum(F.when(F.col("opened"), F.col("size")).otherwise(0)).alias("entries"),
+        F.count_if(~F.col("opened")).alias("unopened"),
+        F.count("*").alias("weight"),
     )
+    items, found = materialize_measured(per_item, entries=F.sum("entries"))
     cores = members.sparkSession.sparkContext.defaultParallelism
     tallies = max(cores, math.ceil((found["entries"] or 0) / TALLY_ENTRIES))
+    tasks = min(tallies, max(cores, shuffle_partitions(members)))
+
+    def piece_name(number: Column) -> Column:
+        return F.concat_ws(":", number, "basket")
 
     piece_count = F.ceil(F.col("size") / PIECE_ITEMS)
-    pieces = members.groupBy("basket", F.pmod(F.xxhash64("item"), piece_count).alias("piece")).agg(
-        F.collect_list("item").alias("partners")
-    )
+    own_piece = piece_name(F.pmod(F.xxhash64("item"), piece_count))
+    pieces = members.groupBy(own_piece.alias("piece")).agg(F.collect_list("item").alias("partners"))
+
     splits = F.ceil(F.col("entries") / (TALLY_ENTRIES / 2))
-    split = F.pmod(F.xxhash64("basket", "piece"), splits)
-    stripes = (
+    tally = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("piece"), splits)), F.lit(tallies)).cast("int")
+    claims = (
         join_back(members.filter("opened"), items, ["item"])
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), piece_count - 1)))
-        .join(pieces.hint("merge"), ["basket", "piece"])
-        .select(
-            F.pmod(F.xxhash64("item", split), F.lit(tallies)).cast("int").alias("tally"),
-            "item",
-            "unopened",
-            (splits > 1).alias("is_split"),
-            "partners",
-        )
+        .withColumn("number", F.explode(F.sequence(F.lit(0), piece_count - 1)))
+        .withColumn("piece", piece_name(F.col("number")))
+        .select(tally.alias("tally"), "piece", "item", "unopened", (splits > 1).alias("is_split"))
     )
+    # toDF gives the columns an identity of their own, which the two sides of a cogroup need.
+    supplies = claims.select("tally", "piece").toDF("tally", "piece").distinct().join(pieces.hint("merge"), "piece")
+    left, right = (side.repartitionById(tasks, "tally").groupBy("tally") for side in (claims, supplies))
     return (
-        stripes.repartitionById(tallies, "tally")
-        .groupBy("tally")
+        left.cogroup(right)
         .applyInArrow(_tally(limit, min_shared), record(item=TEXT, partner=TEXT, shared=LONG))
         .groupBy("item", "partner")
         .agg(F.sum("shared").alias("shared"))
     )
 
 
-def _tally(limit: int, min_shared: int):
-    def tally(stripes: pa.Table) -> pa.Table:
-        partners = stripes["partners"].combine_chunks()
-        encoded = pa.concat_arrays([*stripes["item"].chunks, partners.flatten()]).dictionary_encode()
+def _tally(limit: int, min_shared: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def tally(claims: pa.Table, supplies: pa.Table) -> pa.Table:
+        """`claims` says which item is to count which piece; `supplies` holds each such piece once."""
+        partners = supplies["partners"].combine_chunks()
+        encoded = pa.concat_arrays([*claims["item"].chunks, partners.flatten()]).dictionary_encode()
         names, width = encoded.dictionary, len(encoded.dictionary)
-        stripe_items, entries = np.split(encoded.indices.to_numpy().astype(np.int64), [len(stripes)])
-        owners = np.repeat(stripe_items, pc.list_value_length(partners).to_numpy())
+        claimants = encoded.indices[: len(claims)].to_numpy().astype(np.int64)
+        coded_pieces = pa.LargeListArray.from_arrays(partners.offsets, encoded.indices[len(claims) :])
+        stripes = coded_pieces.take(pc.index_in(claims["piece"], supplies["piece"]).combine_chunks())
+
+        owners, entries = np.repeat(claimants, stripes.value_lengths()), stripes.flatten().to_numpy()
         cells, counts = np.unique((owners * width + entries)[owners != entries], return_counts=True)
         item, partner = np.divmod(cells, width)
 
-        # The count that a partner needs: that of the item's last listed partner, less what unopened
-        # baskets may yet add. A split item is seen only in part, so all its partners go on.
+        # Unopened baskets may yet add to a count. A split item is seen only in part, so its counts
+        # may yet grow by any amount.
+        slack = np.zeros(width)
+        slack[claimants] = np.where(claims["is_split"].to_numpy(), np.inf, claims["unopened"].to_numpy())
+        viable = counts + slack[item] >= min_shared
+        item, partner, counts = item[viable], partner[viable], counts[viable]
+
+        # A contender must be able to draw level with the item's last listed partner.
         ranked = counts[np.lexsort((-counts, item))]
         present, starts, lengths = np.unique(item, return_index=True, return_counts=True)
-        needed = np.full(width, min_shared)
-        full = lengths >= limit
-        needed[present[full]] = np.maximum(min_shared, ranked[starts[full] + limit - 1])
-        relaxed = needed[stripe_items] - stripes["unopened"].to_numpy()
-        needed[stripe_items] = np.where(stripes["is_split"].to_numpy(), 0, relaxed)
-
-        keep = counts >= needed[item]
+        last_listed = np.zeros(width)
+        last_listed[present[lengths >= limit]] = ranked[starts[lengths >= limit] + limit - 1]
+        keep = counts + slack[item] >= last_listed[item]
         return pa.table({"item": names.take(item[keep]), "partner": names.take(partner[keep]), "shared": counts[keep]})
 
     return tally

@@ -30,13 +30,13 @@ def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(table: DataFrame, key: str) -> DataFrame:
-    """Share a stored table among all cores by its unique `key`, ahead of costly work on each row.
+def spread(table: DataFrame) -> DataFrame:
+    """Share a stored table among all cores, ahead of costly work on each row.
 
     A table in fewer files than there are cores may be read by a single task. Any other is left alone.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if len(table.inputFiles()) < cores else table
+    return table.repartition(cores) if len(table.inputFiles()) < cores else table
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

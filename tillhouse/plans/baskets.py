@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.cooccurrence import top_partners
+from tillhouse.operators.expand import shuffle_partitions
 from tillhouse.operators.joins import join_lookup, keep_keys
 from tillhouse.plans.gold import purchases
 from tillhouse.schemas import DOUBLE, INT, LONG, TEXT, record
@@ -56,8 +57,11 @@ def frequent_bundles(lines: DataFrame, min_support: float = 0.005, min_baskets:
     basket_count = _basket_count(contents)
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * basket_count))
     frequent = contents.groupBy("item").count().filter(F.col("count") >= needed)
+    # Growing trees costs far more than the baskets' bytes suggest, so Spark must not merge partitions.
+    partitions = max(shuffle_partitions(lines), lines.sparkSession.sparkContext.defaultParallelism)
     baskets, found = materialize_measured(
         keep_keys(contents, frequent, ["item"])
+        .repartition(partitions, "basket")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .filter(F.size("items") > 1)

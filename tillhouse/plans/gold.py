@@ -1,6 +1,6 @@
 """Gold: features of each clean line, from the line itself and from its invoice, customer and product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_name, month_name
@@ -11,6 +11,9 @@ from tillhouse.plans.silver import is_return
 from tillhouse.schemas import GOLD, MONTH_KEY, MONTHLY_GOLD, PRODUCT_KEY
 from tillhouse.sources.scratch import materialize
 
+# About as many lines as an ordinary shuffle partition holds.
+TASK_ROWS = 1_000_000
+
 
 def sales(lines: DataFrame) -> DataFrame:
     """The lines that are not returns; quantity 0 counts as a sale."""
@@ -89,10 +92,18 @@ def build_gold(silver: DataFrame) -> DataFrame:
     return with_line_features(gold).select(*GOLD.fieldNames())
 
 
-def build_monthly_gold(silver: DataFrame) -> DataFrame:
-    """The Gold features that need no other month, so that a month can be built or rebuilt alone."""
-    gold = with_line_features(with_basket_size(dated(silver), per_month=True))
-    return gold.select(*MONTHLY_GOLD.fieldNames())
+def build_monthly_gold(silver: DataFrame, row_bound: int | None = None) -> DataFrame:
+    """The Gold features that need no other month, so that a month can be built or rebuilt alone.
+
+    If `row_bound` shows that even all of `silver` would fit one task, no invoice can be too long
+    for a plain window, which spares a pass.
+    """
+    if row_bound is not None and row_bound <= TASK_ROWS:
+        own_basket = Window.partitionBy("invoice", *MONTH_KEY)
+        gold = dated(silver).withColumn("basket_size", F.count("*").over(own_basket))
+    else:
+        gold = with_basket_size(dated(silver), per_month=True)
+    return with_line_features(gold).select(*MONTHLY_GOLD.fieldNames())
 
 
 def with_rank_by_code(lines: DataFrame) -> DataFrame:

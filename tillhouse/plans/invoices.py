@@ -47,9 +47,15 @@ def invoice_summaries(lines: DataFrame) -> DataFrame:
 
 
 def build_fact_invoices(lines: DataFrame) -> DataFrame:
-    """One document per invoice, with all its lines embedded in ascending order, from one shuffle."""
+    """One document per invoice, with all its lines embedded in ascending order.
+
+    A document is one row, so an invoice has to fit one task; whatever needs only its totals uses
+    `invoice_summaries`. Gathering lists before the shuffle would not shrink it, so lines travel as
+    they are.
+    """
     items = F.sort_array(F.collect_list(F.struct(*LINE_ITEM.fieldNames()))).alias("line_items")
-    invoices = lines.groupBy(F.col("invoice").alias("invoice_id")).agg(*summary_measures(), items)
+    by_invoice = lines.repartition("invoice").groupBy(F.col("invoice").alias("invoice_id"))
+    invoices = by_invoice.agg(*summary_measures(), items)
     return _with_calendar(invoices).select(*FACT_INVOICES.fieldNames())
 
 

@@ -88,26 +88,48 @@ def with_silver_columns(lines: DataFrame) -> DataFrame:
     return with_month(lines).withColumn("is_return", is_return())
 
 
-def rejected_rows(lines: DataFrame, max_quantity: int = MAX_QUANTITY) -> DataFrame:
-    """Every row that cleaning removes, with the first step that removes it as `reason`."""
-    lines = lines.select(*LINE_COLUMNS)
-    at_entry = lines.withColumn("reason", _verdict(entry_rules())).filter(F.col("reason") != CLEAN)
+def admitted_lines(lines: DataFrame, max_quantity: int = MAX_QUANTITY) -> DataFrame:
+    """Each distinct line that passes the entry rules, with its `copies` and the later rules' `verdict`."""
+    groups = lines.filter(passes(entry_rules())).groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    return groups.withColumn("verdict", _verdict(content_rules(max_quantity)))
+
+
+def loses_rows() -> Column:
+    """Whether cleaning removes any copy of one of the `admitted_lines`."""
+    return (F.col("copies") > 1) | (F.col("verdict") != CLEAN)
+
+
+def rejected_rows(lines: DataFrame, admitted: DataFrame) -> DataFrame:
+    """Every row that cleaning removes, with the first step that removes it as `reason`.
+
+    `admitted` holds the `admitted_lines` of `lines`, or at least those that lose rows. Equal rows
+    travel in it as one row and a count, and are only written out again here.
+    """
 
     def charge(reason: Column, rows: Column) -> Column:
         return F.struct(reason.alias("reason"), rows.cast("long").alias("rows"))
 
-    # Equal rows travel as one row and a count, and are only written out again afterwards.
-    charges = F.array(
-        charge(F.lit(DUPLICATE), F.col("count") - 1), charge(_verdict(content_rules(max_quantity)), F.lit(1))
-    )
-    later = (
-        lines.filter(passes(entry_rules()))
-        .groupBy(*LINE_COLUMNS)
-        .count()
-        .select(*LINE_COLUMNS, F.inline(charges))
-        .filter(F.col("reason") != CLEAN)
+    at_entry = lines.select(*LINE_COLUMNS, _verdict(entry_rules()).alias("reason"))
+    charges = F.array(charge(F.lit(DUPLICATE), F.col("copies") - 1), charge(F.col("verdict"), F.lit(1)))
+    later = count_up(admitted.select(*LINE_COLUMNS, F.inline(charges)), F.col("rows"), "copy")
+    return at_entry.unionByName(later.drop("rows", "copy")).filter(F.col("reason") != CLEAN)
+
+
+def monthly_quality(lines: DataFrame, max_quantity: int = MAX_QUANTITY) -> DataFrame:
+    """Per month: its rows, how many each cleaning step removes, and the percentage that survives."""
+    verdict, copies = F.col("verdict"), F.col("count")
+    later = [*content_rules(), CLEAN]
+    return (
+        _count_copies(with_month(lines), max_quantity, later, *MONTH_KEY)
+        .groupBy(*MONTH_KEY)
+        .agg(
+            F.sum(copies).alias("record_count"),
+            *[sum_or_zero(F.when(verdict == reason, copies)).alias(reason) for reason in entry_rules()],
+            sum_or_zero(F.when(verdict.isin(later), copies - 1)).alias(DUPLICATE),
+            *[F.count_if(verdict == reason).alias(reason) for reason in later],
+        )
+        .withColumn("quality_pct", rounded_percent(CLEAN, "record_count"))
     )
-    return at_entry.unionByName(count_up(later, F.col("rows"), "copy").drop("rows", "copy"))
 
 
 def quality_report(
@@ -115,17 +137,12 @@ def quality_report(
 ) -> DataFrame:
     """Ten rows (position, metric, count): the rows each step removes and the share that survives.
 
-    One scan serves all steps. Rows are compared for repeats only where that affects a figure; the
-    others are blanked and so collapse before the shuffle. A caller that has just stored Silver
-    passes its `silver_count`, which spares the comparison of the clean rows too.
+    One scan serves all steps. A caller that has just stored Silver passes its `silver_count`, which
+    spares comparing the clean rows for repeats again.
     """
     compared = [*content_rules(max_quantity), *([CLEAN] if silver_count is None else [])]
     verdict = F.col("verdict")
-    groups = (
-        lines.withColumn("verdict", _verdict(entry_rules() | content_rules(max_quantity)))
-        .groupBy("verdict", *[F.when(verdict.isin(compared), F.col(name)) for name in LINE_COLUMNS])
-        .count()
-    )
+    groups = _count_copies(lines, max_quantity, compared)
 
     figures = {"bronze": sum_or_zero("count")}
     figures |= {reason: sum_or_zero(F.when(verdict == reason, F.col("count"))) for reason in entry_rules()}
@@ -147,6 +164,19 @@ def quality_report(
     )
 
 
+def _count_copies(lines: DataFrame, max_quantity: int, compared: list[str], *keys: str) -> DataFrame:
+    """Count rows per `verdict`, and per distinct line within the `compared` verdicts.
+
+    The other rows are blanked, so they collapse before the shuffle.
+    """
+    is_compared = F.col("verdict").isin(compared)
+    return (
+        lines.withColumn("verdict", _verdict(entry_rules() | content_rules(max_quantity)))
+        .groupBy(*keys, "verdict", *[F.when(is_compared, F.col(name)) for name in LINE_COLUMNS])
+        .count()
+    )
+
+
 def _verdict(rules: dict[str, Column]) -> Column:
     """The reason of the first rule that a row fails, or 'clean'."""
     failures = (F.when(~rule.eqNullSafe(True), reason) for reason, rule in rules.items())

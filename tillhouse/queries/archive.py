@@ -68,4 +68,4 @@ QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at DESC, docu
 
 
 def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(table(spark, data_dir, "invoice_documents"), "document_id")
+    return spread(table(spark, data_dir, "invoice_documents"))

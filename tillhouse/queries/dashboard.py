@@ -4,10 +4,12 @@ The marts are described here rather than stored, so Spark computes only the colu
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.jobs import publish, stages
+from tillhouse.operators.joins import narrow_to_keys
 from tillhouse.plans import customers, dashboard, gold, invoices, products, search
-from tillhouse.queries.inputs import gold_lines, over_clean_lines, table
+from tillhouse.queries.inputs import gold_lines, over_clean_lines, refine, table, valid_lines
 from tillhouse.sources.scratch import cached, new_workspace
 
 
@@ -147,8 +149,11 @@ LOOKUP_CUSTOMER_SQL = over_clean_lines(r"""
 
 
 def lookup_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request for an invoice by id."""
-    return search.lookup_invoices(_requests(spark, data_dir), _invoices(spark, data_dir))
+    """Answer every request for an invoice by id. Invoices that nobody asks for are not summarized."""
+    requests = _requests(spark, data_dir)
+    asked = requests.select(F.col("search_text").alias("invoice"))
+    lines = refine(narrow_to_keys(valid_lines(spark, data_dir), asked, ["invoice"]))
+    return search.lookup_invoices(requests, invoices.invoice_summaries(lines))
 
 
 LOOKUP_INVOICE_SQL = over_clean_lines("""

@@ -57,7 +57,7 @@ FULL_REFRESH_SQL = over_clean_lines(
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the CSV lines that do not fit the declared schema, each with the reason."""
-    exports = spread(table(spark, data_dir, "csv_exports"), "line_id")
+    exports = spread(table(spark, data_dir, "csv_exports"))
     stored = quarantine.quarantine_faulty_lines(exports, new_workspace(spark, "quarantine"))
     return stored.select("line_id", "file_name", "reason", "csv_line")
 
@@ -75,7 +75,7 @@ FROM {PARSED_SQL} WHERE reason IS NOT NULL"""
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each export's column types from all its lines, to spot files whose schema drifts."""
-    return bronze.infer_types(spread(table(spark, data_dir, "csv_exports"), "line_id"))
+    return bronze.infer_types(spread(table(spark, data_dir, "csv_exports")))
 
 
 CSV_TYPE_INFERENCE_SQL = rf"""

@@ -94,8 +94,7 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = d
     """Ten articles for each customer that they have not bought; logs held-out hits beside the baseline's."""
     recommender = Recommender(valid_lines(spark, data_dir), cutoff)
     recommended = materialize(recommender.recommend())
-    hits, baseline = recommender.hits(recommended), recommender.hits(recommender.best_sellers())
-    logger.info("recommendations: %d held-out hits, against %d for best sellers", hits, baseline)
+    logger.info("recommendations: %d held-out hits, against %d for best sellers", *recommender.hits(recommended))
     return recommended
 
 

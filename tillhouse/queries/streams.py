@@ -7,6 +7,7 @@ also exercises resuming from saved progress.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.expand import spread
 from tillhouse.queries.exports import PARSED_SQL
 from tillhouse.queries.inputs import LINE_SQL, MONTH_SQL, VALID_SQL, feed, over_clean_lines, table
 from tillhouse.sources.replay import replay_exports, replay_feed
@@ -115,7 +116,7 @@ def stream_progress_monitor(spark: SparkSession, data_dir: str, waves: int = WAV
     """Run the invoice stream under a monitor, and return its log of batches, failures and stalls."""
     stream = InvoiceStream(spark, *_folders(spark))
     monitor = StreamMonitor(spark, f"{stream.home}/events")
-    for _ in replay_feed(feed(spark, data_dir), stream.landing, waves):
+    for _ in replay_feed(spread(feed(spark, data_dir)), stream.landing, waves):
         monitor.watch(stream.start())
     return monitor.events()
 
@@ -127,6 +128,6 @@ def _folders(spark: SparkSession) -> tuple[str, str]:
 
 
 def _replayed(stream: Stream, data_dir: str, waves: int) -> DataFrame:
-    for _ in replay_feed(feed(stream.spark, data_dir), stream.landing, waves):
+    for _ in replay_feed(spread(feed(stream.spark, data_dir)), stream.landing, waves):
         stream.catch_up()
     return stream.read()

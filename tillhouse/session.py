@@ -22,6 +22,8 @@ TUNING = {
     # Join by hashing instead of sorting where every partition is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Rows are cached for one job only, where compressing them costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A task writes only a few months, which it can keep open at once instead of sorting by them.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import as_instant, utc_day
-from tillhouse.functions.money import line_revenue, total
+from tillhouse.functions.money import total
 from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.repeats import drop_repeats, fingerprint
 from tillhouse.plans import gold, invoices, markets, silver
 from tillhouse.schemas import DATE, FACT_INVOICES, INT, LINE_COLUMNS, LONG, TEXT, TIME, TOTAL, record
 from tillhouse.sources.keyed_table import KeyedTable
@@ -31,8 +32,7 @@ class SummaryStream(Stream):
         """The streaming aggregation. `rows` pass the cleaning rules but may repeat."""
 
     def writer(self) -> DataStreamWriter:
-        rows = silver.valid_rows(watch_feed(self.spark, self.landing))
-        rows = rows.withColumns({"revenue": line_revenue(), "is_return": silver.is_return()})
+        rows = gold.with_amounts(silver.valid_rows(watch_feed(self.spark, self.landing)))
         return self.summarize(rows).writeStream.outputMode("update").foreachBatch(self.store)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
@@ -72,10 +72,11 @@ class CustomerStream(SummaryStream):
         # A stream cannot count distinct values. So a sale also states the fact "this customer has
         # this order", and the step that drops repeated lines drops the repeats of that fact too.
         sale = ~F.col("is_return")
-        facts = F.array(_fingerprint(LINE_COLUMNS), F.when(sale, _fingerprint(["customer_id", "invoice"])))
-        stated = rows.select("customer_id", "invoice_date", "revenue", "is_return", F.posexplode(facts))
-        new_facts = _first_of_each(stated.dropna(subset="col"), ["col"])
-        is_line = F.col("pos") == 0
+        facts = F.array(fingerprint(LINE_COLUMNS), F.when(sale, fingerprint(["customer_id", "invoice"])))
+        values = ["customer_id", "invoice_date", "revenue", "is_return"]
+        stated = rows.select(*values, F.posexplode(facts).alias("kind", "fact")).dropna(subset="fact")
+        new_facts = drop_repeats(stated, "fact")
+        is_line = F.col("kind") == 0
         sale_date = F.when(is_line & sale, F.col("invoice_date"))
         return new_facts.groupBy("customer_id").agg(
             total(F.when(is_line, F.col("revenue"))).alias("customer_total_spend"),
@@ -103,11 +104,12 @@ class DailyRevenueStream(SummaryStream):
     def summarize(self, rows: DataFrame) -> DataFrame:
         on_time = (
             rows.filter(is_on_time())
-            .withColumns({"entered": as_instant("invoice_date"), "line": _fingerprint(LINE_COLUMNS)})
+            .withColumns({"entered": as_instant("invoice_date"), "line": fingerprint(LINE_COLUMNS)})
+            .select("line", "entered", "country", "quantity", "revenue")
             .withWatermark("entered", f"{ALLOWED_DELAY_HOURS + self.disorder_hours} hours 1 second")
         )
         return (
-            markets.with_region(_first_of_each(on_time, ["line", "entered"]), self.regions)
+            markets.with_region(drop_repeats(on_time, "line", event_time="entered"), self.regions)
             .groupBy(F.window("entered", "1 day"), "sales_region")
             .agg(
                 F.count("*").alias("line_count"),
@@ -150,16 +152,6 @@ class TrendingStream(SummaryStream):
         table.upsert(top_per_group(contenders, ["window_start"], [F.desc("quantity_sold"), "stock_code"], self.limit))
 
 
-def _fingerprint(columns: list[str]) -> Column:
-    """32 bytes that stand for the given values, however long their texts are."""
-    exact = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact), 256))
-
-
 def _each_line_once(rows: DataFrame) -> DataFrame:
     """A copy may come any time later, so the state keeps one fingerprint per line for good."""
-    return _first_of_each(rows.withColumn("line", _fingerprint(LINE_COLUMNS)).drop("description"), ["line"])
-
-
-def _first_of_each(rows: DataFrame, identity: list[str]) -> DataFrame:
-    return rows.dropDuplicates(identity)
+    return drop_repeats(rows.withColumn("line", fingerprint(LINE_COLUMNS)).drop("description"), "line")
