@@ -1,8 +1,11 @@
 """The export format: how one CSV line splits into fields and how each field gets its type."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import parse_time
 from tillhouse.functions.text import customer_number, matches
 from tillhouse.schemas import INT, LINE_COLUMNS, PRICE, TEXT, record
 
@@ -41,12 +44,15 @@ def export_time(text: Column) -> Column:
     return F.when(matches(text, _EXPORT_TIME), time)
 
 
-def typed_fields(fields: Column) -> dict[str, Column]:
-    """The eight line columns of a `RAW_FIELDS` struct. A value outside its form or range is null."""
-    quantity, price = fields["quantity"], fields["price"]
+def typed_fields(fields: Column, date_formats: Sequence[str] = ()) -> dict[str, Column]:
+    """The eight line columns of a `RAW_FIELDS` struct. A value outside its form or range is null.
+
+    `date_formats` are Spark datetime patterns to try, in order, on a date that is not an `export_time`.
+    """
+    quantity, time, price = fields["quantity"], fields["invoice_date"], fields["price"]
     converted = {
         "quantity": F.when(matches(quantity, WHOLE_NUMBER), quantity.try_cast(INT)),
-        "invoice_date": export_time(fields["invoice_date"]),
+        "invoice_date": F.coalesce(export_time(time), *[parse_time(time, pattern) for pattern in date_formats]),
         "price": F.when(matches(price, _PRICE), price.try_cast(PRICE)),
         "customer_id": customer_number(fields["customer_id"]),
     }

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
 
 def _nth(names: list[str], number: Column) -> Column:
     return F.elt(number, *map(F.lit, names))
@@ -38,9 +40,18 @@ def microseconds_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
+def parse_time(text: Column, pattern: str) -> Column:
+    """A wall-clock time in one of Spark's datetime patterns, or null.
+
+    It is read as UTC, so that an hour which the session's zone skips still comes out as written.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+
+
 def as_instant(time: Column | str) -> Column:
     """A wall-clock time read as UTC, whatever the session's zone. Watermarks need an instant."""
-    return F.timestamp_micros(microseconds_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), time))
+    return F.timestamp_micros(microseconds_between(F.expr(_EPOCH), time))
 
 
 def utc_day(instant: Column | str) -> Column:

@@ -5,6 +5,7 @@ run alone, and after a failure it is simply started again.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ def run_stages(
     csv_path: str | None = None,
     stage: str = "all",
     max_quantity: int = silver.MAX_QUANTITY,
+    date_formats: Sequence[str] = (),
 ) -> Lake:
     """Run one named stage, or all of them in order, on the lake under `base`."""
     if stage not in (*STAGES, "all"):
@@ -43,7 +45,7 @@ def run_stages(
 
     lake = Lake(spark, base)
     if "bronze" in chosen:
-        ingest_bronze(lake, csv_path)
+        ingest_bronze(lake, csv_path, date_formats)
     if "silver" in chosen:
         store_silver(lake, lake.read("bronze"), max_quantity)
     if "gold" in chosen:
@@ -53,9 +55,9 @@ def run_stages(
     return lake
 
 
-def ingest_bronze(lake: Lake, csv_path: str) -> Stored:
+def ingest_bronze(lake: Lake, csv_path: str, date_formats: Sequence[str] = ()) -> Stored:
     """Replace Bronze by the typed lines of the CSV exports, and log what came in."""
-    stored = lake.replace("bronze", bronze.parse_exports(read_export_lines(lake.spark, csv_path)))
+    stored = lake.replace("bronze", bronze.parse_exports(read_export_lines(lake.spark, csv_path), date_formats))
     undated = stored.rows.filter(F.col("year").isNull()).count()
     countries = {row.country: row.transactions for row in markets.line_shares(stored.rows).collect()}
     logger.info("bronze: %d rows, %d null dates, largest countries %s", stored.row_count, undated, countries)

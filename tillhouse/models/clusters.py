@@ -20,7 +20,9 @@ def with_clusters(customers: DataFrame, clusters: int = 5, seed: int = 7) -> Dat
     if count == 0:
         return customers.withColumn("cluster", F.lit(0))
 
-    scaled = [(log - mean) / spread if spread > 1e-12 else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)]
+    scaled = [
+        (log - mean) / spread if spread > 1e-12 else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)
+    ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points)
 

@@ -52,7 +52,9 @@ def forecast_demand(lines: DataFrame, cutoff: date, training_months: int = 6) ->
     if found["outcomes"] >= 10 * len(blend):
         # Counts vary more where they are larger; unweighted, a few best sellers would decide the fit.
         weight = 1 / (10 + weighted_sum("shares", blend))
-        examples = cases.filter(past).select(array_to_vector("shares").alias("features"), "label", weight.alias("weight"))
+        examples = cases.filter(past).select(
+            array_to_vector("shares").alias("features"), "label", weight.alias("weight")
+        )
         blend = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal").fit(examples).coefficients
     forecast = F.greatest(weighted_sum("shares", blend), F.lit(0.0))
     return cases.filter(~past).select("stock_code", "previous_units", "actual_units", forecast.alias("forecast_units"))

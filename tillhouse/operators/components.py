@@ -23,16 +23,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its smallest node. That node itself gets no row.
     """
     edges = edges.toDF("node", "other").filter(F.col("node") != F.col("other"))
-    edges = _tidy(_contract_partitions(edges.hint("rebalance")))
+    edges = _tidy(_collapse_partitions(edges.hint("rebalance")))
     while not _forms_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges.withColumnRenamed("other", "component")
 
 
-def _contract_partitions(edges: DataFrame) -> DataFrame:
+def _collapse_partitions(edges: DataFrame) -> DataFrame:
     """Replace each partition's edges by links from its nodes to the smallest node they reach there."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
@@ -46,7 +46,7 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
                 root = root[root]
         yield pa.record_batch({"node": names, "other": names.take(root)})
 
-    return edges.mapInArrow(contract, edges.schema.toNullable())
+    return edges.mapInArrow(collapse, edges.schema.toNullable())
 
 
 def _tidy(edges: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 Every function takes a frame with a `csv_line` column and passes its other columns through.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,13 @@ def with_month(lines: DataFrame) -> DataFrame:
     return lines.withColumns(month_columns("invoice_date"))
 
 
-def parse_exports(export_lines: DataFrame) -> DataFrame:
-    """One Bronze row per record. A field that does not convert becomes null; the row stays."""
-    records = _records(export_lines)
-    return with_month(records.withColumns(typed_fields(F.col("fields"))).drop("csv_line", "fields"))
+def parse_exports(export_lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """One Bronze row per record. A field that does not convert becomes null; the row stays.
+
+    Dates are written M/d/yy H:mm, or in one of the further `date_formats`.
+    """
+    typed = _records(export_lines).withColumns(typed_fields(F.col("fields"), date_formats))
+    return with_month(typed.drop("csv_line", "fields"))
 
 
 def faulty_lines(export_lines: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Cancellations, which cleaning discards, traced back to the purchases they undo."""
+"""Cancellations, which cleaning discards: the purchases they undo and the revenue they take back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import percent, total
 from tillhouse.operators.asof import asof_join
-from tillhouse.plans.gold import purchases
-from tillhouse.plans.silver import is_cancellation, valid_rows
-from tillhouse.schemas import LINE_COLUMNS
+from tillhouse.plans.bronze import with_month
+from tillhouse.plans.gold import purchases, with_amounts
+from tillhouse.plans.silver import content_rules, entry_rules, is_cancellation, passes, valid_rows
+from tillhouse.schemas import LINE_COLUMNS, MONTH_KEY, TOTAL
 from tillhouse.sources.scratch import materialize
 
 
@@ -23,3 +25,26 @@ def match_cancellations(bronze: DataFrame) -> DataFrame:
         F.col("matched_time").alias("matched_date"),
         F.datediff("invoice_date", "matched_time").alias("days_between"),
     )
+
+
+def revenue_bridge(bronze: DataFrame) -> DataFrame:
+    """Per month, from the sales that reports show to what is left after returns and cancellations.
+
+    Cleaning drops a cancellation but keeps the sale that it undoes, so reports overstate revenue.
+    Here a cancelled line counts if it passes all other rules, and always lowers its own month.
+    """
+    rules = {reason: rule for reason, rule in (entry_rules() | content_rules()).items() if reason != "cancelled"}
+    lines = with_amounts(with_month(bronze.filter(passes(rules)).select(*LINE_COLUMNS).distinct()))
+
+    def amount(condition: Column) -> Column:
+        return total(F.when(condition, F.abs("revenue")))
+
+    months = lines.groupBy(*MONTH_KEY).agg(
+        amount(~is_cancellation() & ~F.col("is_return")).alias("sales_revenue"),
+        amount(~is_cancellation() & F.col("is_return")).alias("returned_revenue"),
+        amount(is_cancellation()).alias("cancelled_revenue"),
+    )
+    lost = F.col("returned_revenue") + F.col("cancelled_revenue")
+    return months.withColumns(
+        {"net_revenue": (F.col("sales_revenue") - lost).cast(TOTAL), "lost_pct": percent(lost, "sales_revenue")}
+    )

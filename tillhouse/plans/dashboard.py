@@ -59,6 +59,16 @@ def peak_hours(invoices: DataFrame) -> DataFrame:
     )
 
 
+def weekday_hours(invoices: DataFrame) -> DataFrame:
+    """Orders and net revenue for each hour of each weekday, with the hour's share of that day's orders."""
+    whole_day = F.sum("total_orders").over(Window.partitionBy("day_of_week"))
+    return (
+        invoices.groupBy(F.dayofweek("invoice_date").alias("day_of_week"), "day_name", "hour")
+        .agg(F.count("*").alias("total_orders"), total("total_revenue").alias("total_revenue"))
+        .withColumn("share_of_day_pct", percent("total_orders", whole_day))
+    )
+
+
 def basket_by_country(invoices: DataFrame, limit: int = 10) -> DataFrame:
     """The countries with the most valuable average invoice."""
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_name, month_name
-from tillhouse.functions.money import line_revenue
+from tillhouse.functions.money import line_revenue, percent, total
 from tillhouse.operators.joins import HOT_KEY_ROWS, join_back
 from tillhouse.operators.ranking import with_position
 from tillhouse.plans.silver import is_return
@@ -106,6 +106,11 @@ def build_monthly_gold(silver: DataFrame, row_bound: int | None = None) -> DataF
     return with_line_features(gold).select(*MONTHLY_GOLD.fieldNames())
 
 
+def build_legacy_gold(silver: DataFrame) -> DataFrame:
+    """Gold as older tables hold it, with the lines multiplied by `with_rank_by_code`."""
+    return with_rank_by_code(materialize(build_gold(silver).drop("popularity_rank"))).select(*GOLD.fieldNames())
+
+
 def with_rank_by_code(lines: DataFrame) -> DataFrame:
     """Attach popularity ranks by stock code alone, as older Gold tables did.
 
@@ -131,3 +136,30 @@ def with_rank_by_code(lines: DataFrame) -> DataFrame:
     )
     joined = sliced_lines.join(sliced_ranks, ["stock_code", "slice"], "left")
     return joined.select(*lines.columns, "popularity_rank")
+
+
+def legacy_inflation(lines: DataFrame) -> DataFrame:
+    """Per month, the true lines and revenue beside what `with_rank_by_code` turns them into.
+
+    The multiplied lines are never built: each article's monthly sums are weighted by its copies.
+    """
+    sums = materialize(
+        lines.groupBy(*PRODUCT_KEY, *MONTH_KEY).agg(
+            F.count("*").alias("lines"), F.sum("revenue").alias("revenue"), F.max("quantity").alias("most")
+        )
+    )
+    ranked = F.when(F.col("stock_code").isNotNull() & (F.col("most") > 0), F.col("description"))
+    articles = sums.groupBy("stock_code").agg(
+        F.greatest(F.count_distinct(ranked), F.lit(1)).alias("copies"), F.count("*").alias("weight")
+    )
+    return (
+        join_back(sums, articles, ["stock_code"])
+        .groupBy(*MONTH_KEY)
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum(F.col("lines") * F.col("copies")).alias("legacy_line_count"),
+            total("revenue").alias("total_revenue"),
+            total(F.col("revenue") * F.col("copies")).alias("legacy_revenue"),
+        )
+        .withColumn("inflation_pct", percent(F.col("legacy_revenue") - F.col("total_revenue"), "total_revenue"))
+    )

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import percent, sum_or_zero, total
+from tillhouse.functions.money import percent, rounded_ratio, sum_or_zero, total
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import top_ranked
 from tillhouse.plans.gold import dated, sales
 from tillhouse.plans.reports import most_first
-from tillhouse.schemas import MONTH_KEY
+from tillhouse.schemas import MONTH_KEY, PRODUCT_KEY
+from tillhouse.sources.scratch import materialize
 
 
 def with_region(rows: DataFrame, regions: DataFrame) -> DataFrame:
@@ -50,6 +51,37 @@ def market_totals(lines: DataFrame, country: str) -> DataFrame:
     )
 
 
+def market_map(invoices: DataFrame, regions: DataFrame) -> DataFrame:
+    """Every country with invoices: its code and region, orders, net revenue and revenue per order."""
+    countries = materialize(
+        invoices.groupBy("country").agg(
+            F.count("*").alias("total_orders"), total("total_revenue").alias("total_revenue")
+        )
+    )
+    return with_region(countries, regions).select(
+        "country",
+        "country_code",
+        "sales_region",
+        "total_orders",
+        "total_revenue",
+        rounded_ratio("total_revenue", "total_orders").alias("revenue_per_order"),
+        percent("total_orders", countries.agg(F.sum("total_orders")).scalar()).alias("share_pct"),
+    )
+
+
+def product_markets(lines: DataFrame) -> DataFrame:
+    """Units, revenue and orders of each product in each country where it sold."""
+    return (
+        sales(lines)
+        .groupBy(*PRODUCT_KEY, "country")
+        .agg(
+            F.sum("quantity").alias("total_quantity_sold"),
+            total("revenue").alias("total_revenue"),
+            F.count_distinct("invoice").alias("total_orders"),
+        )
+    )
+
+
 def region_growth(lines: DataFrame, regions: DataFrame) -> DataFrame:
     """Monthly sales per region against the month before and the same month a year before."""
     by_country = dated(sales(lines)).groupBy("country", *MONTH_KEY).agg(F.sum("revenue").alias("revenue"))

@@ -76,7 +76,7 @@ def quality_assessment(lines: DataFrame) -> DataFrame:
 
 
 def quantity_summary(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """The distribution of quantities as the outlier rule meets them, to judge its threshold."""
+    """The distribution of quantities as the outlier rule meets them, for choosing its threshold."""
     quantities = lines.filter(passes(entry_rules())).select(*LINE_COLUMNS).distinct()
     quartiles = F.percentile_approx("quantity", [0.25, 0.5, 0.75], accuracy)
     return quantities.agg(

@@ -1,4 +1,4 @@
-"""Answers to dashboard searches, all requests at once.
+"""Answers to dashboard searches, one at a time or a whole table of requests at once.
 
 A request has a `request_id`, what to `search_by` and the `search_text` as typed. Every request gets
 one row, with nulls if nothing is found. Each distinct question is answered once and the answer is
@@ -19,9 +19,25 @@ BY_CUSTOMER, BY_INVOICE = "Customer ID", "Invoice ID"
 _CUSTOMER_CARD = ["customer_id", "frequency", "total_revenue", "average_basket_value", "recency_days"]
 
 
+def find_customer(customers: DataFrame, text: str) -> DataFrame:
+    """The whole record of the customer with this number, if any. The filter reaches the files."""
+    return customers.filter(F.col("customer_id") == _typed_number(F.lit(text)))
+
+
+def find_invoice(invoices: DataFrame, text: str) -> DataFrame:
+    """The whole document of the invoice with exactly this id, if any."""
+    return invoices.filter(F.col("invoice_id") == text)
+
+
+def find_containing(mart: DataFrame, key: str, text: str) -> DataFrame:
+    """The record with the smallest `key` that contains the text, ignoring outer spaces and letter case."""
+    identifier = F.col(key).cast("string")
+    return mart.filter(ascii_upper(identifier).contains(_fragment(F.lit(text)))).orderBy(identifier).limit(1)
+
+
 def lookup_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
-    """Find customers by number: outer spaces, leading zeros and a trailing '.0' do not matter."""
-    number = customer_number(F.trim("search_text"), digits="[0-9]{1,18}")
+    """Find customers by number."""
+    number = _typed_number(F.col("search_text"))
     return _lookup(requests, BY_CUSTOMER, number, customers.select(*_CUSTOMER_CARD), "customer_id")
 
 
@@ -39,7 +55,7 @@ def search_fragments(requests: DataFrame, customers: DataFrame, invoices: DataFr
 
     question = ["scope", "fragment"]
     asked = requests.select(
-        "request_id", F.col("search_by").alias("scope"), ascii_upper(F.trim("search_text")).alias("fragment")
+        "request_id", F.col("search_by").alias("scope"), _fragment(F.col("search_text")).alias("fragment")
     )
     questions = materialize(asked.groupBy(*question).agg(F.count("*").alias("weight")))
     candidates = ids(BY_CUSTOMER, customers, "customer_id").union(ids(BY_INVOICE, invoices, "invoice_id"))
@@ -47,6 +63,15 @@ def search_fragments(requests: DataFrame, customers: DataFrame, invoices: DataFr
     return join_back(asked, answers, question).select("request_id", F.col("id").alias("matched_id"))
 
 
+def _typed_number(text: Column) -> Column:
+    """Outer spaces, leading zeros and a trailing '.0' do not matter."""
+    return customer_number(F.trim(text), digits="[0-9]{1,18}")
+
+
+def _fragment(text: Column) -> Column:
+    return ascii_upper(F.trim(text))
+
+
 def _lookup(requests: DataFrame, scope: str, wanted: Column, mart: DataFrame, key: str) -> DataFrame:
     asked = requests.filter(F.col("search_by") == scope).select("request_id", wanted.alias("wanted"))
     questions = asked.groupBy("wanted").agg(F.count("*").alias("weight"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import rounded_percent, sum_or_zero
 from tillhouse.operators.expand import count_up
 from tillhouse.plans.bronze import with_month
-from tillhouse.schemas import LINE_COLUMNS
+from tillhouse.schemas import LINE_COLUMNS, MONTH_KEY
 
 MAX_QUANTITY = 10_000
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import churn, clusters
 from tillhouse.plans import cancellations, customers, gold
-from tillhouse.queries.inputs import gold_lines, over_clean_lines, raw_lines, valid_lines
+from tillhouse.queries.inputs import gold_lines, raw_lines, valid_lines
+from tillhouse.queries.shared_sql import over_clean_lines
 
 logger = logging.getLogger(__name__)
 

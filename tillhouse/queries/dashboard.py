@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.jobs import publish, stages
 from tillhouse.operators.joins import narrow_to_keys
 from tillhouse.plans import customers, dashboard, gold, invoices, products, search
-from tillhouse.queries.inputs import gold_lines, over_clean_lines, refine, table, valid_lines
+from tillhouse.queries.inputs import gold_lines, refine, table, valid_lines
+from tillhouse.queries.shared_sql import over_clean_lines
 from tillhouse.sources.scratch import cached, new_workspace
 
 
@@ -49,6 +50,18 @@ PEAK_HOURS_SQL = over_clean_lines("""
     FROM invoices GROUP BY hour""")
 
 
+def weekday_hour_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue by weekday and hour, for planning staff and campaigns."""
+    return dashboard.weekday_hours(_invoices(spark, data_dir))
+
+
+WEEKDAY_HOUR_SALES_SQL = over_clean_lines("""
+    SELECT *, 100 * total_orders / sum(total_orders) OVER (PARTITION BY day_of_week) AS share_of_day_pct FROM (
+        SELECT (dayofweek(invoice_date) + 1)::INT AS day_of_week, day_name, hour, count(*) AS total_orders,
+            sum(total_revenue)::DECIMAL(28,2) AS total_revenue
+        FROM invoices GROUP BY ALL)""")
+
+
 def basket_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with the most valuable average basket."""
     return dashboard.basket_by_country(_invoices(spark, data_dir))

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import quarantine, stages
 from tillhouse.operators.expand import spread
 from tillhouse.plans import bronze
-from tillhouse.queries.inputs import LINE_SQL, MONTH_SQL, new_lake, over_clean_lines, table
+from tillhouse.queries.inputs import new_lake, table
+from tillhouse.queries.shared_sql import LINE_SQL, MONTH_SQL, over_clean_lines
 from tillhouse.sources.replay import restore_exports
 from tillhouse.sources.scratch import new_workspace
 
@@ -23,7 +24,8 @@ PARSED_SQL = rf"""(
             THEN try_strptime(regexp_replace(f[5], '/([0-9][0-9]) ', '/20\1 '), '%m/%d/%Y %H:%M')
         END AS invoice_date,
         CASE WHEN regexp_full_match(f[6], '-?[0-9]+(\.[0-9][0-9]?)?') THEN try_cast(f[6] AS DECIMAL(12,2)) END AS price,
-        CASE WHEN regexp_full_match(f[7], '[0-9]+(\.0)?') THEN try_cast(split_part(f[7], '.', 1) AS BIGINT) END AS customer_id,
+        CASE WHEN regexp_full_match(f[7], '[0-9]+(\.0)?')
+            THEN try_cast(split_part(f[7], '.', 1) AS BIGINT) END AS customer_id,
         f[8] AS country
     FROM {FIELDS_SQL})"""
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs import drills, stages
 from tillhouse.plans import bronze, gold, silver
-from tillhouse.queries.inputs import LINE_SQL, MONTH_SQL, bronze_lines, new_lake, over_clean_lines, raw_lines, table
+from tillhouse.queries.inputs import bronze_lines, gold_lines, new_lake, raw_lines, table
+from tillhouse.queries.shared_sql import LINE_SQL, MONTH_SQL, over_clean_lines
 from tillhouse.schemas import BRONZE, LINE_COLUMNS
 from tillhouse.sources.scratch import cached, materialize
 
@@ -59,6 +60,21 @@ POPULARITY_JOIN_BY_CODE_SQL = over_clean_lines(f"""
     FROM clean LEFT JOIN (SELECT stock_code, popularity_rank FROM {POPULARITY_SQL}) USING (stock_code)""")
 
 
+def legacy_gold_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much older Gold tables overstate each month, for a team that reconciles with them."""
+    return gold.legacy_inflation(gold_lines(spark, data_dir))
+
+
+LEGACY_GOLD_INFLATION_SQL = over_clean_lines(f"""
+    SELECT c.year, c.month, count(*) AS line_count, legacy_line_count, sum(revenue)::DECIMAL(28,2) AS total_revenue,
+        legacy_revenue, 100 * (legacy_revenue - total_revenue) / nullif(total_revenue, 0) AS inflation_pct
+    FROM clean c JOIN (
+        SELECT year, month, count(*) AS legacy_line_count, sum(revenue)::DECIMAL(28,2) AS legacy_revenue
+        FROM clean LEFT JOIN {POPULARITY_SQL} USING (stock_code) GROUP BY ALL
+    ) l ON c.year IS NOT DISTINCT FROM l.year AND c.month IS NOT DISTINCT FROM l.month
+    GROUP BY c.year, c.month, legacy_line_count, legacy_revenue""")
+
+
 def partition_slice(spark: SparkSession, data_dir: str, year: int = 2011, month: int = 12) -> DataFrame:
     """Store all clean lines by month, then read one month without opening the others' files."""
     stored = new_lake(spark).replace("silver", silver.clean(raw_lines(spark, data_dir))).rows

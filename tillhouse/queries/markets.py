@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import verify_equal
-from tillhouse.plans import markets
-from tillhouse.queries.inputs import LINE_SQL, gold_lines, over_clean_lines, raw_lines, table
+from tillhouse.plans import invoices, markets
+from tillhouse.queries.inputs import gold_lines, raw_lines, table
+from tillhouse.queries.shared_sql import LINE_SQL, over_clean_lines
 from tillhouse.schemas import LINE_COLUMNS
 from tillhouse.sources.scratch import cached, materialize
 
@@ -63,6 +64,31 @@ COUNTRY_FILTER_SQL = over_clean_lines(f"""
     FROM clean WHERE clean.country = '{HOME_MARKET}'""")
 
 
+def market_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures behind a world map: all markets with their codes and true revenue per order."""
+    summaries = invoices.invoice_summaries(gold_lines(spark, data_dir))
+    return markets.market_map(summaries, table(spark, data_dir, "country_regions"))
+
+
+MARKET_MAP_SQL = over_clean_lines("""
+    SELECT country, country_code, sales_region, count(*) AS total_orders,
+        sum(total_revenue)::DECIMAL(28,2) AS total_revenue,
+        (round(100 * sum(total_revenue) / count(*)) / 100)::DECIMAL(28,2) AS revenue_per_order,
+        100 * count(*) / (SELECT count(*) FROM invoices) AS share_pct
+    FROM invoices LEFT JOIN country_regions USING (country) GROUP BY country, country_code, sales_region""")
+
+
+def product_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's sales per country: the figures behind the product mart's list of countries."""
+    return markets.product_markets(gold_lines(spark, data_dir))
+
+
+PRODUCT_COUNTRY_SALES_SQL = over_clean_lines("""
+    SELECT stock_code, description, country, sum(quantity)::BIGINT AS total_quantity_sold,
+        sum(revenue)::DECIMAL(28,2) AS total_revenue, count(DISTINCT invoice) AS total_orders
+    FROM sales GROUP BY ALL""")
+
+
 def region_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales region's monthly revenue against the month before and the year before."""
     return markets.region_growth(gold_lines(spark, data_dir), table(spark, data_dir, "country_regions"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import publish, stages
-from tillhouse.queries.inputs import gold_lines, new_lake, over_clean_lines
+from tillhouse.queries.inputs import gold_lines, new_lake
+from tillhouse.queries.shared_sql import over_clean_lines
 from tillhouse.sources.documents import FolderStore
 from tillhouse.sources.scratch import cached, new_workspace
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import drills
 from tillhouse.jobs.monthly import MonthlyLoad, store_monthly_features
 from tillhouse.plans import invoices, load_history
-from tillhouse.queries.inputs import MONTH_SQL, bronze_lines, gold_lines, over_clean_lines, table
+from tillhouse.queries.inputs import bronze_lines, gold_lines, table
 from tillhouse.queries.layers import TIME_FEATURES_SQL
+from tillhouse.queries.shared_sql import MONTH_SQL, over_clean_lines
 from tillhouse.sources.scratch import new_workspace
 
 

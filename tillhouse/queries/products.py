@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import forecast
 from tillhouse.models.recommendations import Recommender
 from tillhouse.plans import baskets, products
-from tillhouse.queries.inputs import gold_lines, over_clean_lines, valid_lines
+from tillhouse.queries.inputs import gold_lines, valid_lines
+from tillhouse.queries.shared_sql import over_clean_lines
 from tillhouse.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import quarantine, stages
 from tillhouse.plans import profiling, silver
-from tillhouse.queries.inputs import LINE_SQL, MONTH_SQL, bronze_lines, new_lake, over_clean_lines, raw_lines
+from tillhouse.queries.inputs import bronze_lines, new_lake, raw_lines
+from tillhouse.queries.shared_sql import LINE_SQL, MONTH_SQL, over_clean_lines
 from tillhouse.sources.scratch import new_workspace
 
 VERDICTS_SQL = f"""(
@@ -33,6 +34,21 @@ SELECT unnest(range(1, 11))::INT AS position, unnest({list(silver.REPORT_METRICS
 FROM {VERDICTS_SQL}"""
 
 
+def monthly_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report month by month, which shows when a source began to degrade."""
+    return silver.monthly_quality(raw_lines(spark, data_dir))
+
+
+MONTHLY_QUALITY_TREND_SQL = f"""
+SELECT {MONTH_SQL}, count(*) AS record_count, count(*) FILTER (reason = 'null_customer') AS null_customer,
+    count(*) FILTER (reason = 'cancelled') AS cancelled, count(*) FILTER (reason = 'invalid_price') AS invalid_price,
+    count(*) FILTER (reason = 'duplicate') AS duplicate,
+    count(*) FILTER (reason = 'quantity_outlier') AS quantity_outlier,
+    count(*) FILTER (reason = 'null_description') AS null_description, count(*) - count(reason) AS clean,
+    (round(10000 * clean / record_count) / 100)::DECIMAL(5,2) AS quality_pct
+FROM {VERDICTS_SQL} GROUP BY year, month"""
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every row that cleaning removes, with the step that removed it."""
     return quarantine.quarantine_rejected_rows(raw_lines(spark, data_dir), new_workspace(spark, "quarantine"))
@@ -79,8 +95,7 @@ RECORDS_PER_MONTH_SQL = f"SELECT {MONTH_SQL}, count(*) AS record_count FROM invo
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per column before and after cleaning."""
-    lines = bronze_lines(spark, data_dir)
-    return profiling.null_profile(lines)
+    return profiling.null_profile(bronze_lines(spark, data_dir))
 
 
 NULL_PROFILE_SQL = over_clean_lines(f"""

@@ -13,7 +13,7 @@ from tillhouse.jobs import refresh
 from tillhouse.operators.joins import null_safe_join
 from tillhouse.plans import deliveries, invoices, silver
 from tillhouse.queries import inputs
-from tillhouse.queries.inputs import LINE_SQL, LINES_WITH_FEED_SQL, MONTH_SQL, VALID_SQL, over_clean_lines
+from tillhouse.queries.shared_sql import LINE_SQL, LINES_WITH_FEED_SQL, MONTH_SQL, VALID_SQL, over_clean_lines
 from tillhouse.schemas import MERGED_SILVER, PRODUCT_KEY, SILVER
 from tillhouse.sources.layers import read_months
 

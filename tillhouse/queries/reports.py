@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import publish
-from tillhouse.plans import reports
+from tillhouse.plans import cancellations, reports
 from tillhouse.queries import layers
-from tillhouse.queries.inputs import gold_lines, over_clean_lines
+from tillhouse.queries.inputs import gold_lines, raw_lines
+from tillhouse.queries.shared_sql import MONTH_SQL, over_clean_lines
 from tillhouse.sources.scratch import new_workspace
 
 
@@ -21,6 +22,25 @@ MONTHLY_REVENUE_SQL = over_clean_lines("""
     FROM sales GROUP BY ALL""")
 
 
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's reported sales, and what remains of them after returns and cancellations."""
+    return cancellations.revenue_bridge(raw_lines(spark, data_dir))
+
+
+MONTHLY_REVENUE_BRIDGE_SQL = f"""
+SELECT {MONTH_SQL},
+    coalesce(sum(amount) FILTER (NOT cancelled AND quantity >= 0), 0)::DECIMAL(28,2) AS sales_revenue,
+    coalesce(sum(amount) FILTER (NOT cancelled AND quantity < 0), 0)::DECIMAL(28,2) AS returned_revenue,
+    coalesce(sum(amount) FILTER (cancelled), 0)::DECIMAL(28,2) AS cancelled_revenue,
+    (sales_revenue - returned_revenue - cancelled_revenue)::DECIMAL(28,2) AS net_revenue,
+    100 * (returned_revenue + cancelled_revenue) / nullif(sales_revenue, 0) AS lost_pct
+FROM (
+    SELECT DISTINCT *, invoice LIKE 'C%' AS cancelled, abs(quantity) * price::DECIMAL(28,2) AS amount
+    FROM invoice_lines WHERE invoice IS NOT NULL AND customer_id IS NOT NULL AND description IS NOT NULL
+        AND price > 0 AND quantity BETWEEN -10000 AND 10000)
+GROUP BY year, month"""
+
+
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who spent most, per country they bought from."""
     return reports.top_customers(gold_lines(spark, data_dir))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.expand import spread
 from tillhouse.queries.exports import PARSED_SQL
-from tillhouse.queries.inputs import LINE_SQL, MONTH_SQL, VALID_SQL, feed, over_clean_lines, table
+from tillhouse.queries.inputs import feed, table
+from tillhouse.queries.shared_sql import LINE_SQL, MONTH_SQL, VALID_SQL, over_clean_lines
 from tillhouse.sources.replay import replay_exports, replay_feed
 from tillhouse.sources.scratch import new_workspace
 from tillhouse.streaming.base import Stream

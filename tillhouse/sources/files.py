@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    file_system, _ = _resolve(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote the folder ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

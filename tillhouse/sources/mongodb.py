@@ -1,6 +1,7 @@
-"""MongoDB as a document store. Needs the optional `pymongo` package on every node."""
+"""MongoDB as a document store. Needs this package and the optional `pymongo` on every node."""
 
 import json
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import Any
@@ -39,22 +40,27 @@ class MongoStore:
     batch_documents: int = BATCH_DOCUMENTS
 
     def replace(self, collection: str, rows: DataFrame, keys: list[str]) -> int:
-        loading = f"{collection}_loading"
+        with self.connect(self.uri) as client:
+            staging = client[self.database].create_collection(f"{collection}_loading_{uuid.uuid4().hex}")
+            try:
+                sent = self.append(staging.name, rows, keys)
+                for path in ACCESS_PATHS:
+                    if path.mart == collection:
+                        staging.create_index([(path.column, -1 if path.descending else 1)])
+            except Exception:
+                staging.drop()
+                raise
+            staging.rename(collection, dropTarget=True)
+        return sent
+
+    def append(self, collection: str, rows: DataFrame, keys: list[str]) -> int:
+        """Insert the rows whose key the collection lacks. Returns how many rows were sent."""
         encoded = rows.select(
             F.sha2(F.to_json(F.struct(*keys), DOCUMENT_FORMAT), 256).alias("id"),
             F.to_json(F.struct("*"), DOCUMENT_FORMAT).alias("body"),
         )
-        with self.connect(self.uri) as client:
-            database = client[self.database]
-            database.drop_collection(loading)
-            target = database.create_collection(loading)
-            sent = encoded.mapInArrow(lambda batches: self._insert(loading, batches), "sent long")
-            total = sent.agg(sum_or_zero("sent")).first()[0]
-            for path in ACCESS_PATHS:
-                if path.mart == collection:
-                    target.create_index([(path.column, -1 if path.descending else 1)])
-            target.rename(collection, dropTarget=True)
-        return total
+        sent = encoded.mapInArrow(lambda batches: self._insert(collection, batches), "sent long")
+        return sent.agg(sum_or_zero("sent")).first()[0]
 
     def count(self, collection: str) -> int:
         with self.connect(self.uri) as client:

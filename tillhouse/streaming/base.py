@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.schemas import FEED
 from tillhouse.session import fill_in_settings
+from tillhouse.sources import files
 
 # RocksDB keeps state on disk rather than on the heap, and its changelog uploads only what changed.
 _STATE_DEFAULTS = {
@@ -18,6 +19,12 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# On a local disk both managers commit by an atomic rename, but the default one forks for each.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class Stream(ABC):
@@ -42,7 +49,7 @@ class Stream(ABC):
         """Run a batch every `interval`, or without one, process what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", f"{self.home}/progress").trigger(**trigger)
-        with _state_defaults(self.spark):
+        with _state_defaults(self.spark, self.home):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -55,13 +62,15 @@ def watch_feed(spark: SparkSession, landing: str) -> DataFrame:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession, home: str) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A stream copies them when it starts.
 
     State keeps its number of partitions for good and Spark does not adapt it, so the default is one
     per core rather than Spark's 200.
     """
     defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if files.is_local(spark, home):
+        defaults |= _LOCAL_DEFAULTS
     filled_in = fill_in_settings(spark, defaults)
     try:
         yield
