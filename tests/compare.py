@@ -1,5 +1,7 @@
-"""Compare a Spark result with what DuckDB computes from the same tables."""
+"""Compare a Spark result with what DuckDB computes from the same tables, and look at its plan."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,6 +44,12 @@ def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
             assert ours.to_pylist() == theirs.to_pylist(), name
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     with duckdb.connect() as connection:

@@ -67,3 +67,10 @@ def as_if_huge(monkeypatch, configure, many_partitions) -> None:
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 500)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(params=["small", "huge"])
+def at_either_size(request) -> None:
+    """Run a test once as it is and once `as_if_huge`."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")

@@ -1,16 +1,17 @@
 """Builders for the small inputs of the tests. All names and numbers in them are made up."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.plans import bronze
 from tillhouse.schemas import LINE
 from tillhouse.sources.tables import TABLES
 
@@ -51,6 +52,18 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: StructType
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def bronze_frame(spark: SparkSession, lines: Iterable[dict]) -> DataFrame:
+    return bronze.with_month(frame(spark, lines))
+
+
+def evaluate(
+    spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, kind: str = "string"
+) -> list:
+    """What a column expression gives for each of the values, in their order."""
+    rows = frame(spark, ((value,) for value in values), f"value {kind}")
+    return [row[0] for row in rows.select(expression(rows.value)).collect()]
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the given columns of them, in ascending order with nulls first."""
     found = map(tuple, rows.select(*(columns or ["*"])).collect())

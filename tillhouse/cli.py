@@ -1,4 +1,4 @@
-"""Build, update and publish a lake of invoice data."""
+"""Build, update, query and publish a lake of invoice data."""
 
 import argparse
 import logging
@@ -15,7 +15,8 @@ from tillhouse.jobs import publish, refresh, stages
 from tillhouse.jobs.lake import Lake
 from tillhouse.jobs.marts import MARTS
 from tillhouse.jobs.monthly import COLLECTION, MonthlyLoad
-from tillhouse.plans import search, silver
+from tillhouse.plans import gold, load_history, search, silver
+from tillhouse.queries.catalog import all_queries
 from tillhouse.session import build_session
 from tillhouse.sources.documents import FolderStore
 from tillhouse.sources.mongodb import MongoStore
@@ -47,25 +48,28 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
-        args.command(Lake(build_session(args.master), args.base), args)
+        args.command(args)
     except (IncompleteDatasetError, SchemaMismatchError, VerificationError) as error:
         logger.error("%s", error)
         return 1
     return 0
 
 
-def _run(lake: Lake, args: argparse.Namespace) -> None:
+def _run(args: argparse.Namespace) -> None:
     """Refine CSV exports through Bronze, Silver and Gold into the marts."""
+    lake = _lake(args)
     stages.run_stages(lake.spark, lake.base, args.csv, args.stage, args.max_quantity, args.date_format)
 
 
-def _deliver(lake: Lake, args: argparse.Namespace) -> None:
+def _deliver(args: argparse.Namespace) -> None:
     """Merge new and late lines into Silver and the marts."""
+    lake = _lake(args)
     refresh.apply_deliveries(lake, schemas.conform(lake.spark.read.parquet(args.feed), schemas.FEED))
 
 
-def _monthly(lake: Lake, args: argparse.Namespace) -> None:
+def _monthly(args: argparse.Namespace) -> None:
     """Load Bronze month by month, going on where the last run stopped."""
+    lake = _lake(args)
     load = MonthlyLoad(lake.spark, lake.path("monthly"))
     load.run(lake.read("bronze"), args.max_batches)
     if args.mongo_database:
@@ -73,15 +77,23 @@ def _monthly(lake: Lake, args: argparse.Namespace) -> None:
     _print_row(load.summary())
 
 
-def _report(lake: Lake, args: argparse.Namespace) -> None:
+def _alerts(args: argparse.Namespace) -> None:
+    """List the failed, inconsistent and unusually slow batches of past monthly loads."""
+    lake = _lake(args)
+    _hand_over(load_history.alerts(MonthlyLoad(lake.spark, lake.path("monthly")).attempts()), args)
+
+
+def _report(args: argparse.Namespace) -> None:
     """Write the business reports as CSV and the dashboard's overview as JSON."""
+    lake = _lake(args)
     publish.write_report_pack(lake.read("gold"), lake.path("reports")).show(truncate=False)
     marts = (lake.mart(name).read() for name in ("fact_invoices", "dim_customers", "dim_products"))
     publish.write_dashboard_snapshot(*marts, lake.path("reports", "dashboard"))
 
 
-def _publish(lake: Lake, args: argparse.Namespace) -> None:
+def _publish(args: argparse.Namespace) -> None:
     """Publish the marts to MongoDB with indexes, or as JSON folders with sorted Parquet copies."""
+    lake = _lake(args)
     marts = {name: lake.mart(name).read() for name in MARTS}
     if args.mongo_database:
         publish.publish_marts(marts, _mongo(args))
@@ -90,8 +102,9 @@ def _publish(lake: Lake, args: argparse.Namespace) -> None:
         publish.write_access_paths(marts, lake.path("access_paths"))
 
 
-def _find(lake: Lake, args: argparse.Namespace) -> None:
+def _find(args: argparse.Namespace) -> None:
     """Print one customer or invoice as JSON, or null if there is none."""
+    lake = _lake(args)
     name, find_exactly = {
         "customer": ("dim_customers", search.find_customer),
         "invoice": ("fact_invoices", search.find_invoice),
@@ -103,14 +116,48 @@ def _find(lake: Lake, args: argparse.Namespace) -> None:
         _print_row(find_exactly(mart.read(), args.text))
 
 
-def _stream(lake: Lake, args: argparse.Namespace) -> None:
+def _stream(args: argparse.Namespace) -> None:
     """Run a stream over a landing folder, logging its batches and failures."""
+    lake = _lake(args)
     home = lake.path("streams", args.name)
     options = {"regions": lake.spark.read.parquet(args.regions)} if args.name == "daily-revenue" else {}
     stream = STREAMS[args.name](lake.spark, args.landing, home, **options)
     StreamMonitor(lake.spark, f"{home}/events").watch(stream.start(args.interval))
 
 
+def _sql(args: argparse.Namespace) -> None:
+    """Run Spark SQL over Gold, as the view `transactions`, and over the marts under their names."""
+    lake = _lake(args)
+    lines = gold.with_legacy_names(lake.read("gold")) if args.legacy_names else lake.read("gold")
+    lines.createOrReplaceTempView(publish.GOLD_VIEW)
+    for mart in map(lake.mart, MARTS):
+        if mart.exists():
+            mart.read().createOrReplaceTempView(mart.name)
+    _hand_over(lake.spark.sql(args.statement), args)
+
+
+def _query(args: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of input tables."""
+    _hand_over(all_queries()[args.name](build_session(args.master), args.data), args)
+
+
+def _queries(args: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
+def _lake(args: argparse.Namespace) -> Lake:
+    return Lake(build_session(args.master), args.base)
+
+
+def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def _mongo(args: argparse.Namespace) -> MongoStore:
     return MongoStore(os.environ[MONGO_URI_VARIABLE], args.mongo_database)
 
@@ -136,9 +183,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command: Callable[[Lake, argparse.Namespace], None]) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.add_argument("--base", required=True, help="folder that holds the lake")
+    in_lake, with_result = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    in_lake.add_argument("--base", required=True, help="folder that holds the lake")
+    with_result.add_argument("--out", help="new folder to write the whole result to, as Parquet")
+    with_result.add_argument("--rows", type=int, default=50, help="how many rows to print without --out")
+
+    def add(
+        name: str, command: Callable[[argparse.Namespace], None], shared: Sequence[argparse.ArgumentParser] = (in_lake,)
+    ) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=shared)
         options.add_argument("--master", help="Spark master, unless spark-submit names it")
         options.set_defaults(command=command)
         return options
@@ -155,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("--max-batches", type=int, help="stop after this many months")
     monthly.add_argument("--mongo-database", help="also append the summaries to this MongoDB database")
 
+    add("alerts", _alerts, [in_lake, with_result])
     add("report", _report)
     add("publish", _publish).add_argument("--mongo-database", help="MongoDB database to publish to")
 
@@ -168,4 +222,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which the files arrive")
     stream.add_argument("--interval", help="for example '5 minutes'; without it, catch up and stop")
     stream.add_argument("--regions", help="Parquet list of countries and their sales regions")
+
+    sql = add("sql", _sql, [in_lake, with_result])
+    sql.add_argument("statement")
+    sql.add_argument("--legacy-names", action="store_true", help="spell Gold's columns StockCode, IsReturn and so on")
+
+    query = add("query", _query, [with_result])
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `queries` lists")
+    query.add_argument("--data", required=True, help="folder that holds the input tables")
+    add("queries", _queries, [])
     return parser

@@ -37,8 +37,10 @@ def rehearse_stage_restart(lake: Lake, bronze: DataFrame) -> None:
 def rehearse_monthly_resume(load: MonthlyLoad, bronze: DataFrame, completed: int = 3) -> None:
     """Stop after `completed` months with the next one stored but not logged, then run twice more."""
     load.run(bronze, max_batches=completed)
-    for entry in load.load(bronze, load.pending(bronze)[:1]):
-        logger.info("stopping before batch %d is recorded as done", entry["batch_number"])
+    for attempt in load.load(bronze, load.pending(bronze)[:1]):
+        if attempt.error:
+            raise attempt.error
+        logger.info("stopping before batch %d is recorded as done", attempt.batch.number)
     load.run(bronze)
     verify_equal("batches left after the resumed run", [], load.run(bronze))
 

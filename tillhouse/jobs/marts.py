@@ -49,6 +49,9 @@ class Mart(ABC):
     def _changed_rows(self, touched: DataFrame) -> DataFrame:
         """The rows to insert or replace, given all lines of the touched invoices."""
 
+    def exists(self) -> bool:
+        return files.is_complete(self.spark, self.folder)
+
     def read(self) -> DataFrame:
         files.require_complete(self.spark, self.folder)
         return self._table.read()

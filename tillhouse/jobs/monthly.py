@@ -1,30 +1,31 @@
 """The monthly load: each calendar month goes through its own Bronze, Silver and Gold folder into an
 incremental collection of invoice summaries.
 
-Every step replaces a folder that belongs to one month, so redoing a month doubles nothing. A month
-is done once its row is in the log, which makes the log the load's memory between runs. Undated
-lines belong to no month.
+Every step replaces a folder that belongs to one month, so redoing a month doubles nothing. Every
+attempt at a month is logged once it has ended, which makes the log the load's memory between runs.
+Undated lines belong to no month.
 """
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.errors import verify_equal
 from tillhouse.functions.money import sum_or_zero, total
 from tillhouse.jobs.concurrency import in_parallel
-from tillhouse.plans import gold, invoices, profiling, silver
-from tillhouse.schemas import BATCH_COUNTS, BATCH_TIMES, INT, MONTH_KEY, record
+from tillhouse.operators.ranking import top_per_group
+from tillhouse.plans import gold, invoices, silver
+from tillhouse.schemas import BATCH_ATTEMPTS, BATCH_COUNTS, BATCH_TIMES, INT, MONTH_KEY
 from tillhouse.sources import files
-from tillhouse.sources.csv_files import read_report
 from tillhouse.sources.layers import month_folder, read_months, replace_months, write_counted
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import empty_table
@@ -32,9 +33,9 @@ from tillhouse.sources.tables import empty_table
 logger = logging.getLogger(__name__)
 
 COUNT_COLUMNS, TIME_COLUMNS = BATCH_COUNTS.fieldNames(), BATCH_TIMES.fieldNames()
-LOG = record(record(run=INT, batch_number=INT, year=INT, month=INT), BATCH_COUNTS, BATCH_TIMES)
 
 COLLECTION = "fact_invoices_incremental"
+_LAYERS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.MONTHLY_GOLD}
 
 
 class Batch(NamedTuple):
@@ -44,6 +45,15 @@ class Batch(NamedTuple):
     rows: int
 
 
+class Attempt(NamedTuple):
+    """One try at a batch. After a failure, `figures` lacks the counts and seconds from that step on."""
+
+    batch: Batch
+    started_at: datetime
+    figures: dict[str, float]
+    error: Exception | None = None
+
+
 @dataclass(frozen=True)
 class MonthlyLoad:
     """Months are started and logged oldest first; up to `months_at_once` of them are under way."""
@@ -53,34 +63,41 @@ class MonthlyLoad:
     months_at_once: int = 8
 
     def run(self, bronze: DataFrame, max_batches: int | None = None) -> list[Batch]:
-        """Load the months that are not done yet, and check the collection against the log."""
-        batches = self.pending(bronze)[:max_batches]
+        """Load the pending months and check the collection against the log.
+
+        The first month that fails is logged too, and ends the run with its error.
+        """
+        latest = self._latest_by_month()
+        batches = _not_done(bronze, latest)[:max_batches]
+        run_id = max((attempt.run_id for attempt in latest.values()), default=0) + 1
+        # Closing waits for the months still under way, so that none of them overlaps the next run.
+        with closing(self.load(bronze, batches)) as attempts:
+            for attempt in attempts:
+                self._record(run_id, attempt)
+                if attempt.error:
+                    raise attempt.error
         if batches:
-            run = (self.log().agg(F.max("run")).first()[0] or 0) + 1
-            for entry in self.load(bronze, batches):
-                self._record({"run": run, **entry})
             self._verify()
         return batches
 
     def pending(self, bronze: DataFrame) -> list[Batch]:
-        """The months of `bronze` that the log lacks, oldest first."""
-        months = profiling.records_per_month(bronze.dropna(subset=MONTH_KEY)).collect()
-        batches = [Batch(number, *month) for number, month in enumerate(months, start=1)]
-        done = set(files.list_names(self.spark, self._path("log")))
-        return [batch for batch in batches if _log_name(batch.year, batch.month) not in done]
+        """The months that are not loaded, or whose row count has changed since, oldest first."""
+        return _not_done(bronze, self._latest_by_month())
 
-    def load(self, bronze: DataFrame, batches: Sequence[Batch]) -> Iterator[dict]:
-        """Store the given months, done before or not, and yield their counts and seconds.
+    def load(self, bronze: DataFrame, batches: Sequence[Batch]) -> Iterator[Attempt]:
+        """Store the given months, done before or not, without logging them.
 
         One scan extracts them all, and each is charged that scan's time by its share of the rows.
         """
+        if not batches:
+            return
         started = time.perf_counter()
         chosen = (F.col("year") * 100 + F.col("month")).isin([b.year * 100 + b.month for b in batches])
         rows = replace_months(schemas.conform(bronze, schemas.BRONZE).filter(chosen), self._path("bronze"))
         verify_equal("extracted rows", sum(batch.rows for batch in batches), rows)
         seconds = time.perf_counter() - started
-        return in_parallel(
-            self.spark, lambda b: self._refine(b, seconds * b.rows / rows), batches, self.months_at_once
+        yield from in_parallel(
+            self.spark, lambda batch: self._refine(batch, seconds * batch.rows / rows), batches, self.months_at_once
         )
 
     def collection(self) -> DataFrame:
@@ -88,21 +105,33 @@ class MonthlyLoad:
             return empty_table(self.spark, schemas.MONTHLY_INVOICES)
         return read_months(self.spark, self._path(COLLECTION), schemas.MONTHLY_INVOICES)
 
-    def log(self) -> DataFrame:
+    def attempts(self) -> DataFrame:
+        """The whole CSV log, failures included, as `load_history` takes it. Times are UTC."""
         if not files.exists(self.spark, self._path("log")):
-            return empty_table(self.spark, LOG)
-        return read_report(self.spark, self._path("log"), LOG)
+            return empty_table(self.spark, BATCH_ATTEMPTS)
+        return self.spark.read.csv(self._path("log"), BATCH_ATTEMPTS, header=True, mode="FAILFAST")
+
+    def log(self) -> DataFrame:
+        """Per completed month: the run that completed it, its row counts and its seconds."""
+        return self._latest_attempts().filter(F.col("outcome") == "ok").select(
+            F.col("run_id").cast(INT).alias("completed_in_run"),
+            "batch_number",
+            F.col("batch_year").alias("year"),
+            F.col("batch_month").alias("month"),
+            *COUNT_COLUMNS,
+            *TIME_COLUMNS,
+        )
 
     def progress(self) -> DataFrame:
         """Per completed month: the run that completed it, and the summaries and revenue now stored."""
         stored = self.collection().groupBy(*MONTH_KEY).agg(
             F.count("*").alias("documents"), total("total_revenue").alias("total_revenue")
         )
-        done = self.log().select(*MONTH_KEY, F.col("run").alias("completed_in_run"))
+        done = self.log().select(*MONTH_KEY, "completed_in_run")
         return done.join(stored, MONTH_KEY, "left").fillna(0, ["documents", "total_revenue"])
 
     def summary(self) -> DataFrame:
-        """One row over all logged batches: their number, row counts and seconds."""
+        """One row over all completed months: their number, row counts and seconds."""
         return self.log().agg(
             F.count("*").alias("batches_processed"),
             *[sum_or_zero(name).alias(name) for name in COUNT_COLUMNS],
@@ -110,51 +139,64 @@ class MonthlyLoad:
             F.avg("total_time").alias("average_seconds"),
         )
 
-    def _refine(self, batch: Batch, extract_seconds: float) -> dict:
+    def _refine(self, batch: Batch, extract_seconds: float) -> Attempt:
         """Take one extracted month through cleaning, features and loading."""
-        steps = [
-            ("bronze", schemas.BRONZE, silver.clean, "silver"),
-            ("silver", schemas.SILVER, partial(gold.build_monthly_gold, row_bound=batch.rows), "gold"),
-            ("gold", schemas.MONTHLY_GOLD, invoices.monthly_summaries, COLLECTION),
-        ]
-        rows, seconds = {}, [extract_seconds]
-        for source, schema, transform, target in steps:
+        started_at = datetime.now(UTC).replace(tzinfo=None)
+        figures = {"records_extracted": batch.rows, "extract_time": extract_seconds}
+
+        def step(timer: str, source: str, transform: Callable[[DataFrame], DataFrame], target: str) -> int:
             started = time.perf_counter()
-            rows[target] = self._write(transform(self._read(source, schema, batch)), target, batch)
-            seconds.append(time.perf_counter() - started)
-        counts = [batch.rows, rows["silver"], batch.rows - rows["silver"], rows[COLLECTION]]
-        return {
+            rows = read_months(self.spark, self._path(source), _LAYERS[source], self._folder(source, batch))
+            result, folder = transform(rows).drop(*MONTH_KEY), self._folder(target, batch)
+            written = write_counted(result, lambda out: out.parquet(folder, "overwrite"))
+            figures[timer] = time.perf_counter() - started
+            return written
+
+        try:
+            figures["records_cleaned"] = step("clean_time", "bronze", silver.clean, "silver")
+            figures["records_removed"] = batch.rows - figures["records_cleaned"]
+            step("feature_time", "silver", partial(gold.build_monthly_gold, row_bound=batch.rows), "gold")
+            figures["records_loaded"] = step("load_time", "gold", invoices.monthly_summaries, COLLECTION)
+        except Exception as error:
+            return Attempt(batch, started_at, figures, error)
+        figures["total_time"] = sum(figures.get(timer, 0) for timer in TIME_COLUMNS)
+        return Attempt(batch, started_at, figures)
+
+    def _record(self, run_id: int, attempt: Attempt) -> None:
+        batch, columns = attempt.batch, BATCH_ATTEMPTS.fieldNames()
+        entry = {
+            "run_id": run_id,
             "batch_number": batch.number,
-            "year": batch.year,
-            "month": batch.month,
-            **dict(zip(COUNT_COLUMNS, counts)),
-            **{name: round(value, 3) for name, value in zip(TIME_COLUMNS, [*seconds, sum(seconds)])},
+            "batch_year": batch.year,
+            "batch_month": batch.month,
+            "started_at": attempt.started_at.isoformat(timespec="milliseconds"),
+            "outcome": "failed" if attempt.error else "ok",
+            **{name: round(value, 3) for name, value in attempt.figures.items()},
         }
-
-    def _read(self, name: str, schema: StructType, batch: Batch) -> DataFrame:
-        path = self._path(name)
-        return read_months(self.spark, path, schema, month_folder(path, batch.year, batch.month))
-
-    def _write(self, rows: DataFrame, name: str, batch: Batch) -> int:
-        folder = month_folder(self._path(name), batch.year, batch.month)
-        return write_counted(rows.drop(*MONTH_KEY), lambda out: out.parquet(folder, "overwrite"))
-
-    def _record(self, entry: dict) -> None:
-        header, values = ",".join(LOG.fieldNames()), ",".join(str(entry[name]) for name in LOG.fieldNames())
-        name = _log_name(entry["year"], entry["month"])
+        header, values = ",".join(columns), ",".join(str(entry.get(name, "")) for name in columns)
+        name = f"{batch.year:04d}-{batch.month:02d}-run-{run_id}.csv"
         files.create_text(self.spark, self._path("log"), name, f"{header}\n{values}\n")
         logger.info("monthly load: %s", entry)
 
+    def _latest_attempts(self) -> DataFrame:
+        return top_per_group(self.attempts(), ["batch_year", "batch_month"], [F.desc("run_id")], 1)
+
+    def _latest_by_month(self) -> dict[tuple[int, int], Row]:
+        return {(row.batch_year, row.batch_month): row for row in self._latest_attempts().collect()}
+
     def _verify(self) -> None:
-        """Months that were stored but never logged are left out; their next run replaces them."""
-        logged = self.log().select(*MONTH_KEY, "records_loaded").collect()
-        stored = {(year, month): n for year, month, n in self.collection().groupBy(*MONTH_KEY).count().collect()}
-        for year, month, loaded in logged:
-            verify_equal(f"summaries of {year}-{month:02d}", loaded, stored.get((year, month), 0))
+        """Months that were stored but never completed are left out; their next run replaces them."""
+        stored = _rows_per_month(self.collection())
+        for month, attempt in self._latest_by_month().items():
+            if attempt.outcome == "ok":
+                verify_equal(f"summaries of month {month}", attempt.records_loaded, stored.get(month, 0))
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _folder(self, name: str, batch: Batch) -> str:
+        return month_folder(self._path(name), batch.year, batch.month)
+
 
 def store_monthly_features(bronze: DataFrame, folder: str) -> DataFrame:
     """Replace the Gold folders of the months in `bronze` in one pass, and return all stored months."""
@@ -163,5 +205,12 @@ def store_monthly_features(bronze: DataFrame, folder: str) -> DataFrame:
     return read_months(bronze.sparkSession, folder, schemas.MONTHLY_GOLD)
 
 
-def _log_name(year: int, month: int) -> str:
-    return f"{year:04d}-{month:02d}.csv"
+def _rows_per_month(rows: DataFrame) -> dict[tuple[int, int], int]:
+    counts = rows.dropna(subset=MONTH_KEY).groupBy(*MONTH_KEY).count()
+    return {(year, month): count for year, month, count in counts.collect()}
+
+
+def _not_done(bronze: DataFrame, latest: dict[tuple[int, int], Row]) -> list[Batch]:
+    loaded = {month: attempt.records_extracted for month, attempt in latest.items() if attempt.outcome == "ok"}
+    months = enumerate(sorted(_rows_per_month(bronze).items()), start=1)
+    return [Batch(number, *month, rows) for number, (month, rows) in months if loaded.get(month) != rows]

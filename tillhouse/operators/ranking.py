@@ -13,6 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_back
 from tillhouse.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -29,6 +30,15 @@ def with_position(frame: DataFrame, order: Order, name: str) -> DataFrame:
     return rows.withColumn(name, _position(counts)).drop("_id")
 
 
+def with_position_in_group(frame: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Add each row's `position` in its group, from 1, and the `group_size`. A group may span many tasks."""
+    rows = with_position(frame, [*group, *order], "position")
+    groups = rows.groupBy(*group).agg(
+        F.min("position").alias("_first"), F.count("*").alias("group_size"), F.count("*").alias("weight")
+    )
+    return join_back(rows, groups, group).withColumn("position", F.col("position") - F.col("_first") + 1).drop("_first")
+
+
 def with_running_total(frame: DataFrame, order: Order, value: str, position: str, total: str) -> DataFrame:
     """Add each row's position and the sum of the non-null money column `value` up to that row."""
     rows = _sorted_slices(frame, order)

@@ -111,6 +111,12 @@ def build_legacy_gold(silver: DataFrame) -> DataFrame:
     return with_rank_by_code(materialize(build_gold(silver).drop("popularity_rank"))).select(*GOLD.fieldNames())
 
 
+def with_legacy_names(layer: DataFrame) -> DataFrame:
+    """Spell the columns in the style of the CSV header, such as `StockCode`, as older SQL expects."""
+    names = {name: name.title().replace("_", "") for name in layer.columns}
+    return layer.withColumnsRenamed(names | {"customer_id": "Customer ID"})
+
+
 def with_rank_by_code(lines: DataFrame) -> DataFrame:
     """Attach popularity ranks by stock code alone, as older Gold tables did.
 

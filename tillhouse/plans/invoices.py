@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_name, month_columns
 from tillhouse.functions.money import sum_or_zero, total
+from tillhouse.operators.joins import join_back
+from tillhouse.operators.ranking import with_position_in_group
 from tillhouse.schemas import FACT_INVOICES, LINE_ITEM, MONTH_KEY, MONTHLY_INVOICES
 
 SUMMARY_COLUMNS = [
@@ -16,6 +18,8 @@ SUMMARY_COLUMNS = [
     "total_revenue",
     "has_returns",
 ]
+# Even with descriptions of 4,000 characters, a page stays far below a document store's 16 MB.
+PAGE_ITEMS = 500
 
 
 def first_line_by(*names: str) -> Column:
@@ -49,16 +53,37 @@ def invoice_summaries(lines: DataFrame) -> DataFrame:
 def build_fact_invoices(lines: DataFrame) -> DataFrame:
     """One document per invoice, with all its lines embedded in ascending order.
 
-    A document is one row, so an invoice has to fit one task; whatever needs only its totals uses
-    `invoice_summaries`. Gathering lists before the shuffle would not shrink it, so lines travel as
-    they are.
+    A document is one row, so an invoice has to fit one task. `invoice_summaries` and `invoice_pages`
+    together hold the same data without that limit. Gathering lists before the shuffle would not
+    shrink it, so lines travel as they are.
     """
-    items = F.sort_array(F.collect_list(F.struct(*LINE_ITEM.fieldNames()))).alias("line_items")
     by_invoice = lines.repartition("invoice").groupBy(F.col("invoice").alias("invoice_id"))
-    invoices = by_invoice.agg(*summary_measures(), items)
+    invoices = by_invoice.agg(*summary_measures(), _line_items())
     return _with_calendar(invoices).select(*FACT_INVOICES.fieldNames())
 
 
+def invoice_pages(lines: DataFrame, page_items: int = PAGE_ITEMS) -> DataFrame:
+    """Each invoice's ascending line items, cut into numbered pages of at most `page_items`.
+
+    No task ever gathers more than a page. Only the invoices that need several pages are sorted, and
+    by all tasks together. `lines` is read three times, so pass a stored or checkpointed frame.
+    """
+    items = lines.select(F.col("invoice").alias("invoice_id"), *LINE_ITEM.fieldNames())
+    long_invoices = (
+        items.groupBy("invoice_id")
+        .agg(F.ceil(F.count("*") / page_items).alias("page_count"), F.count("*").alias("weight"))
+        .filter(F.col("page_count") > 1)
+    )
+    items = join_back(items, long_invoices, ["invoice_id"]).fillna({"page_count": 1})
+    on_one_page = items.filter(F.col("page_count") == 1).withColumn("position", F.lit(1))
+    numbered = with_position_in_group(items.filter(F.col("page_count") > 1), ["invoice_id"], LINE_ITEM.fieldNames())
+    return (
+        on_one_page.unionByName(numbered.drop("group_size"))
+        .groupBy("invoice_id", F.ceil(F.col("position") / page_items).alias("page_number"), "page_count")
+        .agg(F.count("*").alias("page_items"), total("revenue").alias("page_revenue"), _line_items())
+    )
+
+
 def monthly_summaries(lines: DataFrame) -> DataFrame:
     """One summary per invoice and month, from that month's lines alone."""
     summaries = lines.groupBy("invoice", *MONTH_KEY).agg(*summary_measures())
@@ -99,6 +124,10 @@ def with_change(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(earlier, "invoice_id", "left").select(*SUMMARY_COLUMNS, change.alias("change"))
 
 
+def _line_items() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*LINE_ITEM.fieldNames()))).alias("line_items")
+
+
 def _with_calendar(invoices: DataFrame) -> DataFrame:
     time = F.col("invoice_date")
     return invoices.withColumns({**month_columns(time), "hour": F.hour(time), "day_name": day_name(time)})

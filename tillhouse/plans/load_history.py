@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.joins import join_back, join_lookup
-from tillhouse.operators.ranking import with_position
+from tillhouse.operators.ranking import with_position_in_group
 from tillhouse.sources.scratch import materialize
 
 _BATCH = ["run_id", "batch_number"]
@@ -66,9 +66,6 @@ def _attempts(log: DataFrame) -> DataFrame:
 
 def _median_seconds(attempts: DataFrame) -> DataFrame:
     """The exact lower median per month. One global sort spreads even a dominant month over all tasks."""
-    ordered = with_position(attempts.select(*_MONTH, "seconds").dropna(), [*_MONTH, "seconds"], "position")
-    months = ordered.groupBy(*_MONTH).agg(
-        F.floor((F.min("position") + F.max("position")) / 2).alias("middle"), F.count("*").alias("weight")
-    )
-    middle_rows = join_back(ordered, months, _MONTH).filter(F.col("position") == F.col("middle"))
+    ordered = with_position_in_group(attempts.select(*_MONTH, "seconds").dropna(), _MONTH, ["seconds"])
+    middle_rows = ordered.filter(F.col("position") == F.ceil(F.col("group_size") / 2))
     return middle_rows.select(*_MONTH, F.col("seconds").alias("median_seconds"))

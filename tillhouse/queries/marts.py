@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import publish, stages
+from tillhouse.plans import invoices
 from tillhouse.queries.inputs import gold_lines, new_lake
 from tillhouse.queries.shared_sql import over_clean_lines
+from tillhouse.schemas import LINE_ITEM
 from tillhouse.sources.documents import FolderStore
-from tillhouse.sources.scratch import cached, new_workspace
+from tillhouse.sources.scratch import cached, materialize, new_workspace
 
 
 def fact_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +24,24 @@ FACT_INVOICES_SQL = over_clean_lines("""
         FROM clean GROUP BY invoice) USING (invoice_id)""")
 
 
+def fact_invoice_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoice's line items in pages of bounded size, for invoices too long for one document."""
+    lines = gold_lines(spark, data_dir).select("invoice", *LINE_ITEM.fieldNames())
+    return invoices.invoice_pages(materialize(lines))
+
+
+_ITEM_ORDER_SQL = "ORDER BY stock_code NULLS FIRST, description, quantity, price"
+FACT_INVOICE_PAGES_SQL = over_clean_lines(f"""
+    SELECT invoice AS invoice_id, page_number, max(page_number) OVER (PARTITION BY invoice) AS page_count,
+        count(*) AS page_items, sum(revenue)::DECIMAL(28,2) AS page_revenue,
+        list(struct_pack(stock_code, description, quantity, price, revenue, is_return) {_ITEM_ORDER_SQL}) AS line_items
+    FROM (
+        SELECT *, ceil(row_number() OVER (PARTITION BY invoice {_ITEM_ORDER_SQL}) / {invoices.PAGE_ITEMS})::BIGINT
+            AS page_number
+        FROM clean)
+    GROUP BY invoice, page_number""")
+
+
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer mart: purchase totals, RFM score and segment."""
     return new_lake(spark).mart("dim_customers").rebuild(gold_lines(spark, data_dir)).rows

@@ -26,7 +26,7 @@ MONTHLY_BATCH_LOAD_SQL = over_clean_lines("""
 
 def monthly_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every month and return the CSV log of rows and seconds per batch."""
-    return _loaded(spark, data_dir).log().drop("run")
+    return _loaded(spark, data_dir).log().drop("completed_in_run")
 
 
 def monthly_batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
