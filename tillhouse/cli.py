@@ -80,7 +80,8 @@ def _monthly(args: argparse.Namespace) -> None:
 def _alerts(args: argparse.Namespace) -> None:
     """List the failed, inconsistent and unusually slow batches of past monthly loads."""
     lake = _lake(args)
-    _hand_over(load_history.alerts(MonthlyLoad(lake.spark, lake.path("monthly")).attempts()), args)
+    attempts = MonthlyLoad(lake.spark, lake.path("monthly")).attempts()
+    _hand_over(load_history.alerts(attempts, retried_by_later_runs=True), args)
 
 
 def _report(args: argparse.Namespace) -> None:

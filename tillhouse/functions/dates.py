@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
-MONTH_NAMES = "January February March April May June July August September October November December".split()
+DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday"
+MONTH_NAMES = "January February March April May June July August September October November December"
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _nth(names: list[str], number: Column) -> Column:
-    return F.elt(number, *map(F.lit, names))
+def _nth(names: str, number: Column) -> Column:
+    return F.get(F.split(F.lit(names), " "), number - 1)
 
 
 def day_name(time: Column | str) -> Column:

@@ -22,12 +22,13 @@ from tillhouse import schemas
 from tillhouse.errors import verify_equal
 from tillhouse.functions.money import sum_or_zero, total
 from tillhouse.jobs.concurrency import in_parallel
+from tillhouse.operators.placement import spreads_evenly
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans import gold, invoices, silver
 from tillhouse.schemas import BATCH_ATTEMPTS, BATCH_COUNTS, BATCH_TIMES, INT, MONTH_KEY
 from tillhouse.sources import files
 from tillhouse.sources.layers import month_folder, read_months, replace_months, write_counted
-from tillhouse.sources.scratch import cached
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
@@ -35,6 +36,9 @@ logger = logging.getLogger(__name__)
 COUNT_COLUMNS, TIME_COLUMNS = BATCH_COUNTS.fieldNames(), BATCH_TIMES.fieldNames()
 
 COLLECTION = "fact_invoices_incremental"
+# A month up to this size is one task's work and needs no shuffle; other months keep the other cores busy.
+SMALL_MONTH_ROWS = 250_000
+
 _LAYERS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.MONTHLY_GOLD}
 
 
@@ -143,19 +147,20 @@ class MonthlyLoad:
         """Take one extracted month through cleaning, features and loading."""
         started_at = datetime.now(UTC).replace(tzinfo=None)
         figures = {"records_extracted": batch.rows, "extract_time": extract_seconds}
+        is_small = batch.rows <= SMALL_MONTH_ROWS
 
         def step(timer: str, source: str, transform: Callable[[DataFrame], DataFrame], target: str) -> int:
             started = time.perf_counter()
             rows = read_months(self.spark, self._path(source), _LAYERS[source], self._folder(source, batch))
-            result, folder = transform(rows).drop(*MONTH_KEY), self._folder(target, batch)
-            written = write_counted(result, lambda out: out.parquet(folder, "overwrite"))
+            result = transform(rows.coalesce(1) if is_small else rows).drop(*MONTH_KEY)
+            written = write_counted(result, lambda out: out.parquet(self._folder(target, batch), "overwrite"))
             figures[timer] = time.perf_counter() - started
             return written
 
         try:
             figures["records_cleaned"] = step("clean_time", "bronze", silver.clean, "silver")
             figures["records_removed"] = batch.rows - figures["records_cleaned"]
-            step("feature_time", "silver", partial(gold.build_monthly_gold, row_bound=batch.rows), "gold")
+            step("feature_time", "silver", partial(gold.build_monthly_gold, known_even=is_small), "gold")
             figures["records_loaded"] = step("load_time", "gold", invoices.monthly_summaries, COLLECTION)
         except Exception as error:
             return Attempt(batch, started_at, figures, error)
@@ -200,8 +205,12 @@ class MonthlyLoad:
 
 def store_monthly_features(bronze: DataFrame, folder: str) -> DataFrame:
     """Replace the Gold folders of the months in `bronze` in one pass, and return all stored months."""
-    with cached(silver.clean(gold.dated(bronze))) as lines:
-        replace_months(gold.build_monthly_gold(lines), folder)
+    lines = gold.dated(bronze)
+    if spreads_evenly(lines, ["invoice"]):
+        features = gold.build_monthly_gold(silver.clean(lines.repartition("invoice")), known_even=True)
+    else:
+        features = gold.build_monthly_gold(materialize(silver.clean(lines)))
+    replace_months(features, folder)
     return read_months(bronze.sparkSession, folder, schemas.MONTHLY_GOLD)
 
 

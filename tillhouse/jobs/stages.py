@@ -59,7 +59,7 @@ def ingest_bronze(lake: Lake, csv_path: str, date_formats: Sequence[str] = ()) -
     """Replace Bronze by the typed lines of the CSV exports, and log what came in."""
     stored = lake.replace("bronze", bronze.parse_exports(read_export_lines(lake.spark, csv_path), date_formats))
     undated = stored.rows.filter(F.col("year").isNull()).count()
-    countries = {row.country: row.transactions for row in markets.line_shares(stored.rows).collect()}
+    countries = dict(markets.line_shares(stored.rows).select("country", "transactions").collect())
     logger.info("bronze: %d rows, %d null dates, largest countries %s", stored.row_count, undated, countries)
     return stored
 

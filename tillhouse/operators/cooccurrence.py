@@ -20,15 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.expand import shuffle_partitions
 from tillhouse.operators.joins import join_back
+from tillhouse.operators.placement import cores, group_for_lists, shuffle_partitions, with_group_size
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.schemas import LONG, TEXT, record
 from tillhouse.sources.scratch import materialize, materialize_measured
 
-# About how many items one piece of a basket holds, and how many array entries one tally takes.
+# About how many items one piece of a basket holds.
 PIECE_ITEMS = 1024
-TALLY_ENTRIES = 2_000_000
+# About how many array entries one tally counts: in all, of a single item, and in one step.
+TALLY_ENTRIES = 16_000_000
+ITEM_ENTRIES = 2_000_000
+STEP_ENTRIES = 100_000
 
 
 def top_partners(memberships: DataFrame, limit: int, min_shared: int) -> DataFrame:
@@ -36,10 +39,8 @@ def top_partners(memberships: DataFrame, limit: int, min_shared: int) -> DataFra
 
     `memberships` is a stored or checkpointed frame of distinct, non-null (basket, item) texts.
     """
-    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"), F.count("*").alias("weight"))
-    members, found = materialize_measured(
-        join_back(memberships, sizes, ["basket"]).filter(F.col("size") > 1), longest=F.max("size")
-    )
+    sized = with_group_size(memberships, ["basket"], "size")
+    members, found = materialize_measured(sized.filter(F.col("size") > 1), longest=F.max("size"))
     if min_shared > 1 and (found["longest"] or 0) > PIECE_ITEMS:
         shared = _count_around_long_baskets(members, limit, min_shared)
     else:
@@ -74,18 +75,17 @@ def _contenders(members: DataFrame, limit: int, min_shared: int) -> DataFrame:
         F.count("*").alias("weight"),
     )
     items, found = materialize_measured(per_item, entries=F.sum("entries"))
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    tallies = max(cores, math.ceil((found["entries"] or 0) / TALLY_ENTRIES))
-    tasks = min(tallies, max(cores, shuffle_partitions(members)))
+    tallies = cores(members) * math.ceil((found["entries"] or 1) / TALLY_ENTRIES / cores(members))
+    tasks = min(tallies, max(cores(members), shuffle_partitions(members)))
 
     def piece_name(number: Column) -> Column:
         return F.concat_ws(":", number, "basket")
 
     piece_count = F.ceil(F.col("size") / PIECE_ITEMS)
-    own_piece = piece_name(F.pmod(F.xxhash64("item"), piece_count))
-    pieces = members.groupBy(own_piece.alias("piece")).agg(F.collect_list("item").alias("partners"))
+    placed = members.select(piece_name(F.pmod(F.xxhash64("item"), piece_count)).alias("piece"), "item")
+    pieces = group_for_lists(placed, "piece").agg(F.collect_list("item").alias("partners"))
 
-    splits = F.ceil(F.col("entries") / (TALLY_ENTRIES / 2))
+    splits = F.ceil(F.col("entries") / ITEM_ENTRIES)
     tally = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("piece"), splits)), F.lit(tallies)).cast("int")
     claims = (
         join_back(members.filter("opened"), items, ["item"])
@@ -98,39 +98,45 @@ def _contenders(members: DataFrame, limit: int, min_shared: int) -> DataFrame:
     left, right = (side.repartitionById(tasks, "tally").groupBy("tally") for side in (claims, supplies))
     return (
         left.cogroup(right)
-        .applyInArrow(_tally(limit, min_shared), record(item=TEXT, partner=TEXT, shared=LONG))
+        .applyInArrow(_tally(limit, min_shared, STEP_ENTRIES), record(item=TEXT, partner=TEXT, shared=LONG))
         .groupBy("item", "partner")
         .agg(F.sum("shared").alias("shared"))
     )
 
 
-def _tally(limit: int, min_shared: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _tally(limit: int, min_shared: int, step_entries: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def count_step(items: np.ndarray, stripes: pa.Array, slack: np.ndarray) -> np.ndarray:
+        """Rows of item, partner and count for the contenders; `stripes` has a piece for each of `items`."""
+        owners, entries = np.repeat(items, stripes.value_lengths()), stripes.flatten().to_numpy()
+        cells, counts = np.unique((owners * len(slack) + entries)[owners != entries], return_counts=True)
+        viable = counts + slack[cells // len(slack)] >= min_shared
+        (item, partner), counts = np.divmod(cells[viable], len(slack)), counts[viable]
+
+        # A contender must be able to draw level with the item's last listed partner.
+        ranked = counts[np.lexsort((-counts, item))]
+        _, starts, lengths = np.unique(item, return_index=True, return_counts=True)
+        last_listed = np.where(lengths >= limit, ranked[starts + np.minimum(lengths, limit) - 1], 0)
+        return np.stack([item, partner, counts])[:, counts + slack[item] >= np.repeat(last_listed, lengths)]
+
     def tally(claims: pa.Table, supplies: pa.Table) -> pa.Table:
         """`claims` says which item is to count which piece; `supplies` holds each such piece once."""
         partners = supplies["partners"].combine_chunks()
         encoded = pa.concat_arrays([*claims["item"].chunks, partners.flatten()]).dictionary_encode()
-        names, width = encoded.dictionary, len(encoded.dictionary)
-        claimants = encoded.indices[: len(claims)].to_numpy().astype(np.int64)
-        coded_pieces = pa.LargeListArray.from_arrays(partners.offsets, encoded.indices[len(claims) :])
-        stripes = coded_pieces.take(pc.index_in(claims["piece"], supplies["piece"]).combine_chunks())
-
-        owners, entries = np.repeat(claimants, stripes.value_lengths()), stripes.flatten().to_numpy()
-        cells, counts = np.unique((owners * width + entries)[owners != entries], return_counts=True)
-        item, partner = np.divmod(cells, width)
+        names, claimants = encoded.dictionary, encoded.indices[: len(claims)].to_numpy().astype(np.int64)
+        pieces = pa.LargeListArray.from_arrays(partners.offsets, encoded.indices[len(claims) :])
+        claimed = pc.index_in(claims["piece"], supplies["piece"]).to_numpy()
 
         # Unopened baskets may yet add to a count. A split item is seen only in part, so its counts
         # may yet grow by any amount.
-        slack = np.zeros(width)
+        slack = np.zeros(len(names))
         slack[claimants] = np.where(claims["is_split"].to_numpy(), np.inf, claims["unopened"].to_numpy())
-        viable = counts + slack[item] >= min_shared
-        item, partner, counts = item[viable], partner[viable], counts[viable]
 
-        # A contender must be able to draw level with the item's last listed partner.
-        ranked = counts[np.lexsort((-counts, item))]
-        present, starts, lengths = np.unique(item, return_index=True, return_counts=True)
-        last_listed = np.zeros(width)
-        last_listed[present[lengths >= limit]] = ranked[starts[lengths >= limit] + limit - 1]
-        keep = counts + slack[item] >= last_listed[item]
-        return pa.table({"item": names.take(item[keep]), "partner": names.take(partner[keep]), "shared": counts[keep]})
+        # Each step counts all claims of a few items, which keeps its arrays small.
+        entries = np.bincount(claimants, weights=pieces.value_lengths().to_numpy()[claimed])
+        by_item = np.argsort(claimants)
+        step_of_claim = (np.cumsum(entries) // step_entries)[claimants[by_item]]
+        steps = np.split(by_item, np.flatnonzero(np.diff(step_of_claim)) + 1)
+        item, partner, shared = np.hstack([count_step(claimants[s], pieces.take(claimed[s]), slack) for s in steps])
+        return pa.table({"item": names.take(item), "partner": names.take(partner), "shared": shared})
 
     return tally

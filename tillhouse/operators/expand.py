@@ -1,8 +1,10 @@
-"""Ways to turn one row into many, and to keep costly work per row even and unrepeated."""
+"""Ways to turn one row into many, and to keep Spark from repeating costly work on a row."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.placement import shuffle_partitions
+
 PAGE_ROWS = 50_000
 
 
@@ -28,16 +30,3 @@ def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     with the output of a generator, here one that yields a single value.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
-
-
-def spread(table: DataFrame) -> DataFrame:
-    """Share a stored table among all cores, ahead of costly work on each row.
-
-    A table in fewer files than there are cores may be read by a single task. Any other is left alone.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
-
-
-def shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

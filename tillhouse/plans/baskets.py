@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.cooccurrence import top_partners
-from tillhouse.operators.expand import shuffle_partitions
 from tillhouse.operators.joins import join_lookup, keep_keys
+from tillhouse.operators.placement import co_locate, cores, shuffle_partitions
 from tillhouse.plans.gold import purchases
 from tillhouse.schemas import DOUBLE, INT, LONG, TEXT, record
 from tillhouse.sources.scratch import materialize, materialize_measured
@@ -21,7 +21,7 @@ BUNDLES = record(stock_codes=ArrayType(TEXT), bundle_size=INT, baskets=LONG, sup
 
 def basket_contents(lines: DataFrame) -> DataFrame:
     """Distinct (basket, item) rows, checkpointed. Repeats among `lines` do no harm."""
-    bought = purchases(lines).filter(F.col("stock_code").isNotNull())
+    bought = purchases(co_locate(lines, "invoice")).filter(F.col("stock_code").isNotNull())
     return materialize(bought.select(F.col("invoice").alias("basket"), F.col("stock_code").alias("item")).distinct())
 
 
@@ -58,7 +58,7 @@ def frequent_bundles(lines: DataFrame, min_support: float = 0.005, min_baskets:
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * basket_count))
     frequent = contents.groupBy("item").count().filter(F.col("count") >= needed)
     # Growing trees costs far more than the baskets' bytes suggest, so Spark must not merge partitions.
-    partitions = max(shuffle_partitions(lines), lines.sparkSession.sparkContext.defaultParallelism)
+    partitions = max(shuffle_partitions(lines), cores(lines))
     baskets, found = materialize_measured(
         keep_keys(contents, frequent, ["item"])
         .repartition(partitions, "basket")
@@ -72,10 +72,7 @@ def frequent_bundles(lines: DataFrame, min_support: float = 0.005, min_baskets:
         return empty_table(lines.sparkSession, BUNDLES)
 
     # Half a basket below the threshold, so that rounding the share up lands on it exactly.
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / found["count"],
-        numPartitions=lines.sparkSession.sparkContext.defaultParallelism,
-    )
+    miner = FPGrowth(minSupport=(needed - 0.5) / found["count"], numPartitions=partitions)
     return (
         miner.fit(baskets)
         .freqItemsets.filter(F.size("items") > 1)

@@ -18,33 +18,25 @@ SCORE_COLUMNS = ["r_score", "f_score", "m_score"]
 def customer_tallies(lines: DataFrame) -> DataFrame:
     """Counts, sums and extremes of each customer's sales, from which their mart row follows.
 
-    The distinct count makes Spark group by customer and invoice first, which spreads a reseller's
-    lines over all tasks.
+    Lines are added up per order first, which spreads a reseller's lines over all tasks.
     """
-    return (
+    orders = (
         sales(lines)
-        .groupBy("customer_id")
+        .groupBy("customer_id", "invoice", "country")
         .agg(
-            first_line_by("invoice_date", "country")["country"].alias("country"),
             F.min("invoice_date").alias("first_purchase_date"),
             F.max("invoice_date").alias("last_purchase_date"),
-            F.count_distinct("invoice").alias("frequency"),
             F.count("*").alias("line_count"),
             F.sum("quantity").alias("total_items_purchased"),
-            F.sum("revenue").alias("total_revenue"),
+            total("revenue").alias("total_revenue"),
         )
     )
+    return _per_customer(orders, F.count_distinct("invoice"))
 
 
 def combine_tallies(tallies: DataFrame) -> DataFrame:
     """Merge `customer_tallies` taken over different invoices into one row per customer."""
-    return tallies.groupBy("customer_id").agg(
-        first_line_by("first_purchase_date", "country")["country"].alias("country"),
-        F.min("first_purchase_date").alias("first_purchase_date"),
-        F.max("last_purchase_date").alias("last_purchase_date"),
-        *[F.sum(name).alias(name) for name in ("frequency", "line_count", "total_items_purchased")],
-        total("total_revenue").alias("total_revenue"),
-    )
+    return _per_customer(tallies, F.sum("frequency"))
 
 
 def customer_totals(lines: DataFrame) -> DataFrame:
@@ -162,6 +154,18 @@ def revenue_concentration(customers: DataFrame) -> DataFrame:
     return ranked.withColumn("cumulative_pct", percent("cumulative_revenue", everything))
 
 
+def _per_customer(parts: DataFrame, frequency: Column) -> DataFrame:
+    return parts.groupBy("customer_id").agg(
+        first_line_by("first_purchase_date", "country")["country"].alias("country"),
+        F.min("first_purchase_date").alias("first_purchase_date"),
+        F.max("last_purchase_date").alias("last_purchase_date"),
+        frequency.alias("frequency"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("total_items_purchased").alias("total_items_purchased"),
+        total("total_revenue").alias("total_revenue"),
+    )
+
+
 def _smaller_is_better() -> dict[str, Column]:
     return dict(zip(SCORE_COLUMNS, [F.col("recency_days"), -F.col("frequency"), -F.col("monetary")]))
 

@@ -1,19 +1,17 @@
 """Gold: features of each clean line, from the line itself and from its invoice, customer and product."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_name, month_name
 from tillhouse.functions.money import line_revenue, percent, total
-from tillhouse.operators.joins import HOT_KEY_ROWS, join_back
+from tillhouse.operators import joins
+from tillhouse.operators.placement import with_group_size
 from tillhouse.operators.ranking import with_position
 from tillhouse.plans.silver import is_return
 from tillhouse.schemas import GOLD, MONTH_KEY, MONTHLY_GOLD, PRODUCT_KEY
 from tillhouse.sources.scratch import materialize
 
-# About as many lines as an ordinary shuffle partition holds.
-TASK_ROWS = 1_000_000
-
 
 def sales(lines: DataFrame) -> DataFrame:
     """The lines that are not returns; quantity 0 counts as a sale."""
@@ -35,7 +33,7 @@ def with_amounts(lines: DataFrame) -> DataFrame:
 
 
 def with_line_features(silver: DataFrame) -> DataFrame:
-    """The features that need no other row. Marts and reports ask for nothing more than these."""
+    """The features that need no other row."""
     return silver.withColumns(
         {
             "revenue": line_revenue(),
@@ -49,13 +47,6 @@ def with_line_features(silver: DataFrame) -> DataFrame:
     )
 
 
-def with_basket_size(lines: DataFrame, per_month: bool = False) -> DataFrame:
-    """Add the number of lines on the line's invoice, optionally counting only its own month."""
-    keys = ["invoice", *MONTH_KEY] if per_month else ["invoice"]
-    sizes = lines.groupBy(*keys).agg(F.count("*").alias("basket_size"), F.count("*").alias("weight"))
-    return join_back(lines, sizes, keys)
-
-
 def customer_spend(lines: DataFrame) -> DataFrame:
     """Each customer's net revenue, returns included, and as `weight` their number of lines."""
     return lines.groupBy("customer_id").agg(
@@ -86,23 +77,18 @@ def build_gold(silver: DataFrame) -> DataFrame:
     ranks = with_popularity_rank(products).select(*PRODUCT_KEY, rank.alias("popularity_rank"), "weight")
 
     # The joins carry only Silver's columns; the line features are added after the last shuffle.
-    gold = with_basket_size(silver)
-    gold = join_back(gold, customer_spend(lines), ["customer_id"])
-    gold = join_back(gold, ranks, PRODUCT_KEY)
+    gold = with_group_size(silver, ["invoice"], "basket_size")
+    gold = joins.join_back(gold, customer_spend(lines), ["customer_id"])
+    gold = joins.join_back(gold, ranks, PRODUCT_KEY)
     return with_line_features(gold).select(*GOLD.fieldNames())
 
 
-def build_monthly_gold(silver: DataFrame, row_bound: int | None = None) -> DataFrame:
+def build_monthly_gold(silver: DataFrame, known_even: bool = False) -> DataFrame:
     """The Gold features that need no other month, so that a month can be built or rebuilt alone.
 
-    If `row_bound` shows that even all of `silver` would fit one task, no invoice can be too long
-    for a plain window, which spares a pass.
+    A caller who knows that no invoice is too long for one task sets `known_even`, which spares a pass.
     """
-    if row_bound is not None and row_bound <= TASK_ROWS:
-        own_basket = Window.partitionBy("invoice", *MONTH_KEY)
-        gold = dated(silver).withColumn("basket_size", F.count("*").over(own_basket))
-    else:
-        gold = with_basket_size(dated(silver), per_month=True)
+    gold = with_group_size(dated(silver), ["invoice", *MONTH_KEY], "basket_size", known_even)
     return with_line_features(gold).select(*MONTHLY_GOLD.fieldNames())
 
 
@@ -132,9 +118,9 @@ def with_rank_by_code(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"))
         .join(ranks.groupBy("stock_code").agg(F.count("*").alias("ranks")), "stock_code", "left")
         .fillna({"ranks": 1})
-        .select("stock_code", "weight", F.least(F.ceil(rows / HOT_KEY_ROWS), "weight").alias("slices"))
+        .select("stock_code", "weight", F.least(F.ceil(rows / joins.HOT_KEY_ROWS), "weight").alias("slices"))
     )
-    sliced_lines = join_back(lines, slices, ["stock_code"]).withColumn(
+    sliced_lines = joins.join_back(lines, slices, ["stock_code"]).withColumn(
         "slice", F.pmod(F.xxhash64(*lines.columns), F.col("slices"))
     )
     sliced_ranks = ranks.join(slices, "stock_code").select(
@@ -159,7 +145,7 @@ def legacy_inflation(lines: DataFrame) -> DataFrame:
         F.greatest(F.count_distinct(ranked), F.lit(1)).alias("copies"), F.count("*").alias("weight")
     )
     return (
-        join_back(sums, articles, ["stock_code"])
+        joins.join_back(sums, articles, ["stock_code"])
         .groupBy(*MONTH_KEY)
         .agg(
             F.sum("lines").alias("line_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_name, month_columns
 from tillhouse.functions.money import sum_or_zero, total
 from tillhouse.operators.joins import join_back
+from tillhouse.operators.placement import group_for_lists
 from tillhouse.operators.ranking import with_position_in_group
 from tillhouse.schemas import FACT_INVOICES, LINE_ITEM, MONTH_KEY, MONTHLY_INVOICES
 
@@ -28,8 +29,8 @@ def first_line_by(*names: str) -> Column:
     return F.min(F.struct(*parts))
 
 
-def summary_measures() -> list[Column]:
-    """Header and totals of an invoice.
+def summary_measures(line_count: Column) -> list[Column]:
+    """Header and totals of an invoice, from rows that each stand for `line_count` of its lines.
 
     Lines of one invoice may disagree on date, customer and country. The earliest line decides, so
     the header does not depend on the order in which lines are read or delivered.
@@ -39,27 +40,25 @@ def summary_measures() -> list[Column]:
         header["customer_id"].alias("customer_id"),
         header["country"].alias("country"),
         F.min("invoice_date").alias("invoice_date"),
-        F.count("*").alias("total_items"),
-        F.sum("revenue").alias("total_revenue"),
+        F.sum(line_count).alias("total_items"),
+        total("revenue").alias("total_revenue"),
         F.bool_or("is_return").alias("has_returns"),
     ]
 
 
 def invoice_summaries(lines: DataFrame) -> DataFrame:
     """The invoice mart without line items. It takes constant memory per invoice, however long."""
-    return _with_calendar(lines.groupBy(F.col("invoice").alias("invoice_id")).agg(*summary_measures()))
+    return _summaries(lines, "invoice").withColumnRenamed("invoice", "invoice_id")
 
 
 def build_fact_invoices(lines: DataFrame) -> DataFrame:
     """One document per invoice, with all its lines embedded in ascending order.
 
     A document is one row, so an invoice has to fit one task. `invoice_summaries` and `invoice_pages`
-    together hold the same data without that limit. Gathering lists before the shuffle would not
-    shrink it, so lines travel as they are.
+    together hold the same data without that limit.
     """
-    by_invoice = lines.repartition("invoice").groupBy(F.col("invoice").alias("invoice_id"))
-    invoices = by_invoice.agg(*summary_measures(), _line_items())
-    return _with_calendar(invoices).select(*FACT_INVOICES.fieldNames())
+    invoices = group_for_lists(lines, "invoice").agg(*summary_measures(F.lit(1)), _line_items())
+    return _with_calendar(invoices.withColumnRenamed("invoice", "invoice_id")).select(*FACT_INVOICES.fieldNames())
 
 
 def invoice_pages(lines: DataFrame, page_items: int = PAGE_ITEMS) -> DataFrame:
@@ -77,17 +76,17 @@ def invoice_pages(lines: DataFrame, page_items: int = PAGE_ITEMS) -> DataFrame:
     items = join_back(items, long_invoices, ["invoice_id"]).fillna({"page_count": 1})
     on_one_page = items.filter(F.col("page_count") == 1).withColumn("position", F.lit(1))
     numbered = with_position_in_group(items.filter(F.col("page_count") > 1), ["invoice_id"], LINE_ITEM.fieldNames())
-    return (
-        on_one_page.unionByName(numbered.drop("group_size"))
-        .groupBy("invoice_id", F.ceil(F.col("position") / page_items).alias("page_number"), "page_count")
-        .agg(F.count("*").alias("page_items"), total("revenue").alias("page_revenue"), _line_items())
+    paged = on_one_page.unionByName(numbered.drop("group_size")).withColumn(
+        "page_number", F.ceil(F.col("position") / page_items)
+    )
+    return group_for_lists(paged, "invoice_id", "page_number", "page_count").agg(
+        F.count("*").alias("page_items"), total("revenue").alias("page_revenue"), _line_items()
     )
 
 
 def monthly_summaries(lines: DataFrame) -> DataFrame:
     """One summary per invoice and month, from that month's lines alone."""
-    summaries = lines.groupBy("invoice", *MONTH_KEY).agg(*summary_measures())
-    return _with_calendar(summaries).select(*MONTHLY_INVOICES.fieldNames())
+    return _summaries(lines, "invoice", *MONTH_KEY).select(*MONTHLY_INVOICES.fieldNames())
 
 
 def monthly_load_gaps(lines: DataFrame) -> DataFrame:
@@ -124,6 +123,17 @@ def with_change(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(earlier, "invoice_id", "left").select(*SUMMARY_COLUMNS, change.alias("change"))
 
 
+def _summaries(lines: DataFrame, *keys: str) -> DataFrame:
+    """Choosing a header makes Spark sort, so the lines are first hashed down to about one row per invoice."""
+    parts = lines.groupBy(*keys, "customer_id", "country").agg(
+        F.min("invoice_date").alias("invoice_date"),
+        F.count("*").alias("line_count"),
+        total("revenue").alias("revenue"),
+        F.bool_or("is_return").alias("is_return"),
+    )
+    return _with_calendar(parts.groupBy(*keys).agg(*summary_measures(F.col("line_count"))))
+
+
 def _line_items() -> Column:
     return F.sort_array(F.collect_list(F.struct(*LINE_ITEM.fieldNames()))).alias("line_items")
 

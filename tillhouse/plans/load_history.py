@@ -33,19 +33,20 @@ def run_summaries(log: DataFrame) -> DataFrame:
     )
 
 
-def alerts(log: DataFrame, slow_factor: float = 2.0) -> DataFrame:
+def alerts(log: DataFrame, slow_factor: float = 2.0, retried_by_later_runs: bool = False) -> DataFrame:
     """One row per attempt and alert.
 
-    A failure is 'recovered' if a later attempt at its batch succeeded, else 'failed'. A success has
-    a 'count_mismatch' if its counts do not add up, and is 'slow' if it took over `slow_factor` times
+    A failure is 'recovered' if a later attempt at its batch succeeded, else 'failed'. With
+    `retried_by_later_runs`, any later success for the same month counts. A success has a
+    'count_mismatch' if its counts do not add up, and is 'slow' if it took over `slow_factor` times
     the median for the month that it loaded.
     """
     attempts = materialize(_attempts(log))
-    succeeded = F.col("succeeded")
-    batches = attempts.groupBy(*_BATCH).agg(
+    succeeded, same_work = F.col("succeeded"), _MONTH if retried_by_later_runs else _BATCH
+    batches = attempts.groupBy(*same_work).agg(
         F.max(F.when(succeeded, F.col("started_at"))).alias("last_success"), F.count("*").alias("weight")
     )
-    in_context = join_lookup(join_back(attempts, batches, _BATCH), _median_seconds(attempts), _MONTH)
+    in_context = join_lookup(join_back(attempts, batches, same_work), _median_seconds(attempts), _MONTH)
 
     adds_up = F.col("records_extracted") == F.try_add("records_cleaned", "records_removed")
     failure = F.when(F.col("last_success") > F.col("started_at"), "recovered").otherwise("failed")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import archive
-from tillhouse.operators.expand import spread
+from tillhouse.operators.placement import spread
 from tillhouse.queries.inputs import table
 from tillhouse.sources.scratch import new_workspace
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import churn, clusters
 from tillhouse.plans import cancellations, customers, gold
-from tillhouse.queries.inputs import gold_lines, raw_lines, valid_lines
+from tillhouse.queries.inputs import gold_lines, gold_lines_by_invoice, raw_lines, valid_lines
 from tillhouse.queries.shared_sql import over_clean_lines
 
 logger = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ COHORT_RETENTION_SQL = over_clean_lines(
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers by spend, with the share of revenue that the leaders account for."""
-    return customers.revenue_concentration(customers.customer_totals(gold_lines(spark, data_dir)))
+    return customers.revenue_concentration(customers.customer_totals(gold_lines_by_invoice(spark, data_dir)))
 
 
 REVENUE_CONCENTRATION_SQL = over_clean_lines("""
@@ -93,4 +93,4 @@ CANCELLATION_MATCHING_SQL = over_clean_lines("""
 
 
 def _dated_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.rfm_measures(gold.dated(gold_lines(spark, data_dir)))
+    return customers.rfm_measures(gold.dated(gold_lines_by_invoice(spark, data_dir)))

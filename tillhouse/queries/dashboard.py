@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 from tillhouse.jobs import publish, stages
 from tillhouse.operators.joins import narrow_to_keys
 from tillhouse.plans import customers, dashboard, gold, invoices, products, search
-from tillhouse.queries.inputs import gold_lines, refine, table, valid_lines
+from tillhouse.queries.inputs import gold_lines, gold_lines_by_invoice, refine, table, valid_lines
 from tillhouse.queries.shared_sql import over_clean_lines
 from tillhouse.sources.scratch import cached, new_workspace
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: orders, active customers, revenue and average order value."""
-    lines = gold_lines(spark, data_dir)
-    return dashboard.kpis(invoices.invoice_summaries(lines), customers.customer_totals(lines))
+    return dashboard.kpis(_invoices(spark, data_dir), customers.customer_totals(gold_lines(spark, data_dir)))
 
 
 KPIS_SQL = over_clean_lines("""
@@ -109,7 +108,8 @@ TOP_PRODUCTS_WITH_POPULARITY_SQL = over_clean_lines("""
 
 def segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, orders and revenue of each customer segment."""
-    return dashboard.segment_rollup(customers.with_segment(customers.rfm_measures(gold_lines(spark, data_dir))))
+    measures = customers.rfm_measures(gold_lines_by_invoice(spark, data_dir))
+    return dashboard.segment_rollup(customers.with_segment(measures))
 
 
 SEGMENT_ROLLUP_SQL = over_clean_lines("""
@@ -120,7 +120,7 @@ SEGMENT_ROLLUP_SQL = over_clean_lines("""
 
 def retention_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers buy more than once."""
-    return dashboard.retention_metrics(customers.customer_totals(gold_lines(spark, data_dir)))
+    return dashboard.retention_metrics(customers.customer_totals(gold_lines_by_invoice(spark, data_dir)))
 
 
 RETENTION_METRICS_SQL = over_clean_lines("""
@@ -132,7 +132,7 @@ RETENTION_METRICS_SQL = over_clean_lines("""
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the overview page as one JSON document, and read it back as chart points."""
-    with cached(gold_lines(spark, data_dir).select(*stages.MART_INPUT)) as lines:
+    with cached(gold_lines_by_invoice(spark, data_dir).select(*stages.MART_INPUT)) as lines:
         marts = invoices.invoice_summaries(lines), customers.customer_totals(lines), products.product_sales(lines)
         return dashboard.chart_points(publish.write_dashboard_snapshot(*marts, new_workspace(spark, "dashboard")))
 
@@ -150,7 +150,7 @@ UNION ALL SELECT 'monthly_revenue', (row_number() OVER (ORDER BY year_month NULL
 
 def lookup_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for a customer by id."""
-    mart = customers.with_recency(customers.customer_totals(gold_lines(spark, data_dir)).drop("country"))
+    mart = customers.with_recency(customers.customer_totals(gold_lines_by_invoice(spark, data_dir)).drop("country"))
     return search.lookup_customers(_requests(spark, data_dir), mart)
 
 
@@ -193,7 +193,7 @@ SEARCH_IDS_CONTAINS_SQL = over_clean_lines(f"""
 
 
 def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return invoices.invoice_summaries(gold_lines(spark, data_dir))
+    return invoices.invoice_summaries(gold_lines_by_invoice(spark, data_dir))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import quarantine, stages
-from tillhouse.operators.expand import spread
+from tillhouse.operators.placement import spread
 from tillhouse.plans import bronze
 from tillhouse.queries.inputs import new_lake, table
 from tillhouse.queries.shared_sql import LINE_SQL, MONTH_SQL, over_clean_lines

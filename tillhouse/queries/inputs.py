@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.lake import Lake
+from tillhouse.operators.placement import co_locate
 from tillhouse.plans import bronze, gold, silver
 from tillhouse.session import TUNING, fill_in_settings
 from tillhouse.sources.scratch import new_workspace
@@ -36,9 +37,14 @@ def gold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return refine(raw_lines(spark, data_dir))
 
 
+def gold_lines_by_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lines for work per invoice, which can then share its shuffle with the cleaning."""
+    return refine(co_locate(raw_lines(spark, data_dir), "invoice"))
+
+
 def refine(lines: DataFrame) -> DataFrame:
-    """Clean lines with the Gold features that need no join, which is all that marts and reports use."""
-    return gold.with_line_features(silver.clean(lines))
+    """Clean lines with their month, revenue and return flag, which is all of Gold that marts and reports use."""
+    return gold.with_amounts(silver.clean(lines))
 
 
 def new_lake(spark: SparkSession) -> Lake:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import verify_equal
 from tillhouse.plans import invoices, markets
-from tillhouse.queries.inputs import gold_lines, raw_lines, table
+from tillhouse.queries.inputs import gold_lines, gold_lines_by_invoice, raw_lines, table
 from tillhouse.queries.shared_sql import LINE_SQL, over_clean_lines
 from tillhouse.schemas import LINE_COLUMNS
 from tillhouse.sources.scratch import cached, materialize
@@ -50,7 +50,7 @@ COUNTRY_ENRICH_SQL = over_clean_lines(f"""
 
 def country_filter(spark: SparkSession, data_dir: str, country: str = HOME_MARKET, times: int = 3) -> DataFrame:
     """Ask for one market's totals several times from lines that are cleaned once, then release them."""
-    market = gold_lines(spark, data_dir).filter(F.col("country") == country)
+    market = gold_lines_by_invoice(spark, data_dir).filter(F.col("country") == country)
     with cached(market.select("country", "invoice", "revenue")) as lines:
         answer = materialize(markets.market_totals(lines, country))
         for _ in range(times - 1):
@@ -66,7 +66,7 @@ COUNTRY_FILTER_SQL = over_clean_lines(f"""
 
 def market_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures behind a world map: all markets with their codes and true revenue per order."""
-    summaries = invoices.invoice_summaries(gold_lines(spark, data_dir))
+    summaries = invoices.invoice_summaries(gold_lines_by_invoice(spark, data_dir))
     return markets.market_map(summaries, table(spark, data_dir, "country_regions"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import publish, stages
 from tillhouse.plans import invoices
-from tillhouse.queries.inputs import gold_lines, new_lake
+from tillhouse.queries.inputs import gold_lines, gold_lines_by_invoice, new_lake
 from tillhouse.queries.shared_sql import over_clean_lines
 from tillhouse.schemas import LINE_ITEM
 from tillhouse.sources.documents import FolderStore
@@ -13,7 +13,7 @@ from tillhouse.sources.scratch import cached, materialize, new_workspace
 
 def fact_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the invoice mart: one document per invoice with its totals and embedded line items."""
-    return new_lake(spark).mart("fact_invoices").rebuild(gold_lines(spark, data_dir)).rows
+    return new_lake(spark).mart("fact_invoices").rebuild(gold_lines_by_invoice(spark, data_dir)).rows
 
 
 FACT_INVOICES_SQL = over_clean_lines("""
@@ -26,7 +26,7 @@ FACT_INVOICES_SQL = over_clean_lines("""
 
 def fact_invoice_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice's line items in pages of bounded size, for invoices too long for one document."""
-    lines = gold_lines(spark, data_dir).select("invoice", *LINE_ITEM.fieldNames())
+    lines = gold_lines_by_invoice(spark, data_dir).select("invoice", *LINE_ITEM.fieldNames())
     return invoices.invoice_pages(materialize(lines))
 
 
@@ -44,7 +44,7 @@ FACT_INVOICE_PAGES_SQL = over_clean_lines(f"""
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer mart: purchase totals, RFM score and segment."""
-    return new_lake(spark).mart("dim_customers").rebuild(gold_lines(spark, data_dir)).rows
+    return new_lake(spark).mart("dim_customers").rebuild(gold_lines_by_invoice(spark, data_dir)).rows
 
 
 DIM_CUSTOMERS_SQL = over_clean_lines("SELECT * FROM customers")
@@ -90,5 +90,5 @@ def invoice_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    with cached(gold_lines(spark, data_dir).select(*stages.MART_INPUT)) as lines:
+    with cached(gold_lines_by_invoice(spark, data_dir).select(*stages.MART_INPUT)) as lines:
         return {name: stored.rows for name, stored in stages.store_marts(new_lake(spark), lines).items()}

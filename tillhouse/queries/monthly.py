@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import drills
 from tillhouse.jobs.monthly import MonthlyLoad, store_monthly_features
 from tillhouse.plans import invoices, load_history
-from tillhouse.queries.inputs import bronze_lines, gold_lines, table
+from tillhouse.queries.inputs import bronze_lines, gold_lines_by_invoice, table
 from tillhouse.queries.layers import TIME_FEATURES_SQL
 from tillhouse.queries.shared_sql import MONTH_SQL, over_clean_lines
 from tillhouse.sources.scratch import new_workspace
@@ -55,7 +55,7 @@ MONTHLY_BATCH_RESUME_SQL = over_clean_lines(f"""
 
 def monthly_load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the invoices on which the monthly collection and the full invoice mart disagree."""
-    return invoices.monthly_load_gaps(gold_lines(spark, data_dir))
+    return invoices.monthly_load_gaps(gold_lines_by_invoice(spark, data_dir))
 
 
 MONTHLY_LOAD_RECONCILE_SQL = over_clean_lines("""

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import publish
 from tillhouse.plans import cancellations, reports
 from tillhouse.queries import layers
-from tillhouse.queries.inputs import gold_lines, raw_lines
+from tillhouse.queries.inputs import gold_lines, gold_lines_by_invoice, raw_lines
 from tillhouse.queries.shared_sql import MONTH_SQL, over_clean_lines
 from tillhouse.sources.scratch import new_workspace
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend of orders, revenue and units sold."""
-    return reports.monthly_revenue(gold_lines(spark, data_dir))
+    return reports.monthly_revenue(gold_lines_by_invoice(spark, data_dir))
 
 
 MONTHLY_REVENUE_SQL = over_clean_lines("""
@@ -43,7 +43,7 @@ GROUP BY year, month"""
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who spent most, per country they bought from."""
-    return reports.top_customers(gold_lines(spark, data_dir))
+    return reports.top_customers(gold_lines_by_invoice(spark, data_dir))
 
 
 TOP_CUSTOMERS_SQL = over_clean_lines("""
@@ -67,7 +67,7 @@ TOP_PRODUCTS_BY_REVENUE_SQL = over_clean_lines("""
 
 def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen largest markets by revenue, with their customers and orders."""
-    return reports.sales_by_country(gold_lines(spark, data_dir))
+    return reports.sales_by_country(gold_lines_by_invoice(spark, data_dir))
 
 
 SALES_BY_COUNTRY_SQL = over_clean_lines("""

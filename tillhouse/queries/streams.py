@@ -7,7 +7,7 @@ also exercises resuming from saved progress.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.expand import spread
+from tillhouse.operators.placement import spread
 from tillhouse.queries.exports import PARSED_SQL
 from tillhouse.queries.inputs import feed, table
 from tillhouse.queries.shared_sql import LINE_SQL, MONTH_SQL, VALID_SQL, over_clean_lines

@@ -21,6 +21,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows that are already sorted by their group are aggregated as they pass.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Rows are cached for one job only, where compressing them costs more than it saves.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",

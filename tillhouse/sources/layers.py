@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import verify_equal
-from tillhouse.schemas import MONTH_KEY, conform
+from tillhouse.schemas import INT, MONTH_KEY, conform
 from tillhouse.sources import files
+from tillhouse.sources.tables import empty_table
 
 # A stream leaves no success marker; Spark lists its finished files in this folder instead.
 _STREAM_LOG = "_spark_metadata"
@@ -71,9 +72,10 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     names = files.list_names(spark, path)
     if _STREAM_LOG not in names:
         files.require_complete(spark, path)
-    if any(name.startswith("year=") for name in names):
-        conform(spark.read.parquet(path), StructType([f for f in schema if f.name not in MONTH_KEY]))
-    return read_months(spark, path, schema)
+    if not any(name.startswith("year=") for name in names):
+        return empty_table(spark, schema)
+    # Folder names alone give the month no type where all rows are undated.
+    return conform(spark.read.parquet(path).withColumns({name: F.col(name).cast(INT) for name in MONTH_KEY}), schema)
 
 
 def read_months(spark: SparkSession, path: str, schema: StructType, *folders: str) -> DataFrame:

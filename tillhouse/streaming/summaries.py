@@ -52,7 +52,8 @@ class InvoiceStream(SummaryStream):
     keys = ["invoice_id"]
 
     def summarize(self, rows: DataFrame) -> DataFrame:
-        return _each_line_once(rows).groupBy(F.col("invoice").alias("invoice_id")).agg(*invoices.summary_measures())
+        by_invoice = _each_line_once(rows).groupBy(F.col("invoice").alias("invoice_id"))
+        return by_invoice.agg(*invoices.summary_measures(F.lit(1)))
 
 
 class CustomerStream(SummaryStream):
@@ -131,12 +132,25 @@ class TrendingStream(SummaryStream):
         self.days, self.limit = days, limit
 
     def summarize(self, rows: DataFrame) -> DataFrame:
+        """Windows that start in the same block of `days` days share a state row.
+
+        A line thus updates at most two rows of state, however many windows hold it.
+        """
         bought = _each_line_once(gold.purchases(rows).dropna(subset=["stock_code", "invoice_date"]))
+        day = F.to_date("invoice_date")
+        first_and_last_start = F.date_sub(day, self.days - 1), day
+        blocks = [F.date_sub(start, F.pmod(F.unix_date(start), F.lit(self.days))) for start in first_and_last_start]
+        totals = [
+            F.sum(F.when(F.datediff(day, "block").between(offset, offset + self.days - 1), F.col("quantity")))
+            for offset in range(self.days)
+        ]
         return (
-            bought.withColumn("entered", as_instant("invoice_date"))
-            .groupBy(F.window("entered", f"{self.days} days", "1 day"), "stock_code")
-            .agg(F.sum("quantity").alias("quantity_sold"))
-            .select(utc_day("window.start").alias("window_start"), "stock_code", "quantity_sold")
+            bought.withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
+            .groupBy("block", "stock_code")
+            .agg(F.array(*totals).alias("totals"))
+            .select("block", "stock_code", F.posexplode("totals").alias("offset", "quantity_sold"))
+            .select(F.date_add("block", "offset").alias("window_start"), "stock_code", "quantity_sold")
+            .dropna(subset="quantity_sold")
         )
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
