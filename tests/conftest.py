@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests import odd_shop
 from tests.rows import write_tables
-from tillhouse.operators import joins
+from tests.sizes import AS_IF_HUGE, lower_size_limits
 from tillhouse.session import build_session
 
 
@@ -62,11 +62,10 @@ def many_partitions(configure) -> None:
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch, configure, many_partitions) -> None:
-    """Send a few rows down the paths that data too large to broadcast takes."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 500)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_huge(monkeypatch, configure) -> None:
+    lower_size_limits(monkeypatch)
+    for key, value in AS_IF_HUGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -37,5 +37,7 @@ def test_counts_are_exact(spark):
 def test_counts_stay_exact_when_baskets_and_best_sellers_are_split(spark, monkeypatch, min_shared):
     monkeypatch.setattr(cooccurrence, "PIECE_ITEMS", 8)
     monkeypatch.setattr(cooccurrence, "TALLY_ENTRIES", 300)
+    monkeypatch.setattr(cooccurrence, "ITEM_ENTRIES", 150)
+    monkeypatch.setattr(cooccurrence, "STEP_ENTRIES", 50)
 
     assert top_partners(spark, random_baskets(), 3, min_shared) == brute_force(random_baskets(), 3, min_shared)

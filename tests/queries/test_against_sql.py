@@ -1,24 +1,20 @@
 """Every query with a SQL statement beside it returns exactly what DuckDB computes from that statement."""
 
-import inspect
-import pkgutil
-from importlib import import_module
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
-from tests.compare import assert_matches_sql
-from tillhouse import queries
+from tests.compare import assert_same_table, run_sql
+from tests.sizes import AS_IF_HUGE, lower_size_limits
+from tillhouse.queries.catalog import all_queries, statement_of
 
-MODULES = [import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
-STATED = {
-    name: (query, getattr(module, f"{name.upper()}_SQL"))
-    for module in MODULES
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if hasattr(module, f"{name.upper()}_SQL")
-}
+STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
-# The queries that choose between a broadcast and a shuffle.
+# The queries that choose their plan by measured sizes.
 SIZE_DEPENDENT = [
+    "basket_by_country",
     "batch_monitor_alerts",
     "cancellation_matching",
     "dim_customers_refresh",
@@ -27,7 +23,10 @@ SIZE_DEPENDENT = [
     "fact_invoices_upsert",
     "gold_features",
     "lookup_invoice",
+    "monthly_batch_features",
+    "monthly_batch_load",
     "popularity_join_by_code",
+    "product_pairs",
     "search_ids_contains",
     "silver_merge",
     "snapshot_except",
@@ -58,27 +57,66 @@ NOTABLE_WHEN_EMPTY = [
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    query, sql = STATED[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def run_selected(request, data_dir: str, settings: dict[str, str]) -> Callable[[str], None]:
+    """Run the queries of a class's selected tests side by side, and return the check of one result.
+
+    On tables this small a query mostly waits for its own planning, so several share the cores well.
+    """
+    spark = request.getfixturevalue("spark")
+
+    def run(name: str) -> pa.Table:
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return STATED[name](session, data_dir).toArrow()
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(6) as pool:
+        results = {name: pool.submit(run, name) for name in names}
+    return lambda name: assert_same_table(results[name].result(), run_sql(data_dir, statement_of(STATED[name])))
+
+
+class TestUsualTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def assert_as_stated(cls, request, small_tables):
+        return run_selected(request, small_tables, {})
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, assert_as_stated, name):
+        assert_as_stated(name)
+
 
+class TestOddRowsInAZoneWithDaylightSaving:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def assert_as_stated(cls, request, odd_tables):
+        return run_selected(request, odd_tables, {"spark.sql.session.timeZone": "Europe/Berlin"})
 
-@pytest.mark.parametrize("name", STATED)
-def test_usual_tables(spark, small_tables, name):
-    check(spark, name, small_tables)
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, assert_as_stated, name):
+        assert_as_stated(name)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_odd_rows_in_a_zone_with_daylight_saving(spark, odd_tables, configure, name):
-    configure("spark.sql.session.timeZone", "Europe/Berlin")
-    check(spark, name, odd_tables)
+class TestHotKeysInDataTooLargeToBroadcast:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def assert_as_stated(cls, request, odd_tables):
+        with pytest.MonkeyPatch.context() as monkeypatch:
+            lower_size_limits(monkeypatch)
+            return run_selected(request, odd_tables, AS_IF_HUGE)
 
+    @pytest.mark.parametrize("name", SIZE_DEPENDENT)
+    def test_query(self, assert_as_stated, name):
+        assert_as_stated(name)
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_data_too_large_to_broadcast(spark, odd_tables, as_if_huge, name):
-    check(spark, name, odd_tables)
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def assert_as_stated(cls, request, empty_tables):
+        return run_selected(request, empty_tables, {})
 
-@pytest.mark.parametrize("name", NOTABLE_WHEN_EMPTY)
-def test_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+    @pytest.mark.parametrize("name", NOTABLE_WHEN_EMPTY)
+    def test_query(self, assert_as_stated, name):
+        assert_as_stated(name)

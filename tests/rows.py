@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.plans import bronze
+from tillhouse.plans import bronze, gold, silver
 from tillhouse.schemas import LINE
 from tillhouse.sources.tables import TABLES
 
@@ -56,6 +56,11 @@ def bronze_frame(spark: SparkSession, lines: Iterable[dict]) -> DataFrame:
     return bronze.with_month(frame(spark, lines))
 
 
+def gold_frame(spark: SparkSession, lines: Iterable[dict]) -> DataFrame:
+    """The clean lines with the features that marts and reports use."""
+    return gold.with_amounts(silver.clean(frame(spark, lines)))
+
+
 def evaluate(
     spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, kind: str = "string"
 ) -> list:
