@@ -12,7 +12,8 @@ from tillhouse.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

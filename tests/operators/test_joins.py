@@ -64,6 +64,15 @@ def test_keeping_keys_neither_loses_nor_doubles_rows(rows):
     assert tuples(joins.keep_keys(rows, wanted, ["key"])) == tuples(rows.filter("id < 600"))
 
 
+def test_a_large_lookup_is_broadcast_after_all_if_few_of_its_entries_are_in_use(spark, rows, as_if_huge):
+    wanted = frame(spark, [(f"k{number}",) for number in range(97, 500)], "key string")
+
+    kept = joins.keep_keys(rows, wanted, ["key"])
+
+    assert tuples(kept) == tuples(rows.filter("key in ('k97', 'k98')"))
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+
+
 def test_narrowing_drops_rows_only_while_the_keys_fit_a_broadcast(rows, as_if_huge):
     assert joins.narrow_to_keys(rows, rows.filter("id between 400 and 404"), ["key"]).count() == 8
     assert joins.narrow_to_keys(rows, rows.filter("id >= 400"), ["key"]).count() == 800

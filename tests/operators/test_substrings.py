@@ -22,6 +22,6 @@ def test_matches_equal_comparing_every_fragment_with_every_text(spark):
     )
 
     assert tuples(found) == [
-        (scope, part, min((number for own, whole, number in candidates if own == scope and part in whole), default=None))
+        (scope, part, min((n for own, whole, n in candidates if own == scope and part in whole), default=None))
         for scope, part in fragments
     ]

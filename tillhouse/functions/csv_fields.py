@@ -38,8 +38,9 @@ def split_fields(line: Column) -> Column:
 
 def export_time(text: Column) -> Column:
     """A real time written M/d/yy H:mm, in the years 2000 to 2099; else null."""
-    parts = F.split(F.translate(text, " :", "//"), "/")
-    month, day, year, hour, minute = (F.get(parts, index).try_cast(INT) for index in range(5))
+    date, clock = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
+    month, day, year = (_nth_number(date, "/", place) for place in (1, 2, 3))
+    hour, minute = (_nth_number(clock, ":", place) for place in (1, 2))
     time = F.try_make_timestamp_ntz(year + 2000, month, day, hour, minute, F.lit(0))
     return F.when(matches(text, _EXPORT_TIME), time)
 
@@ -57,3 +58,7 @@ def typed_fields(fields: Column, date_formats: Sequence[str] = ()) -> dict[str,
         "customer_id": customer_number(fields["customer_id"]),
     }
     return {name: converted.get(name, fields[name]) for name in LINE_COLUMNS}
+
+
+def _nth_number(text: Column, separator: str, place: int) -> Column:
+    return F.substring_index(F.substring_index(text, separator, place), separator, -1).try_cast(INT)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.expand import count_up
 from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.placement import co_locate
 from tillhouse.operators.ranking import top_per_group, with_position
-from tillhouse.plans.baskets import basket_contents, likely_partners
+from tillhouse.plans.baskets import likely_partners
 from tillhouse.plans.gold import purchases
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import union_all
@@ -31,10 +32,12 @@ class Recommender:
 
     def __init__(self, lines: DataFrame, cutoff: date, limit: int = 10, partners: int = 5):
         self.limit, self.partners = limit, partners
-        bought = purchases(lines).filter(F.col("stock_code").isNotNull())
         before_cutoff = F.col("invoice_date") < F.lit(cutoff).cast("timestamp_ntz")
-        self._history, self._held_out = bought.filter(before_cutoff), bought.filter(~before_cutoff)
-        self._owned = materialize(self._history.groupBy(*_CHOICE).agg(F.count_distinct("invoice").alias("orders")))
+        self._held_out = purchases(lines).filter(~before_cutoff)
+        history = purchases(co_locate(lines, "invoice")).filter(before_cutoff & F.col("stock_code").isNotNull())
+        order = F.concat_ws(" ", "customer_id", "invoice").alias("basket")
+        self._ordered = materialize(history.select(*_CHOICE, "invoice").distinct().select(*_CHOICE, order))
+        self._owned = materialize(self._ordered.groupBy(*_CHOICE).agg(F.count("*").alias("orders")))
         self._best_sellers = materialize(self._unowned_best_sellers())
 
     def recommend(self) -> DataFrame:
@@ -46,7 +49,7 @@ class Recommender:
         # Fixed-point terms add up the same in any order, so equal evidence gives equal scores.
         confidence = F.col("confidence").cast("decimal(10,9)").alias("confidence")
         neighbours = (
-            likely_partners(basket_contents(self._history), self.partners)
+            likely_partners(self._ordered.select("basket", F.col("stock_code").alias("item")), self.partners)
             .groupBy(F.col("item").alias("stock_code"))
             .agg(F.collect_list(F.struct("partner", confidence)).alias("neighbours"))
         )
@@ -63,10 +66,9 @@ class Recommender:
             evidence.unionByName(self._best_sellers, allowMissingColumns=True)
             .groupBy(*_CHOICE)
             .agg(F.coalesce(F.sum("score"), F.lit(0)).cast("double").alias("score"), F.min("rank").alias("fallback"))
-            .join(self._owned, _CHOICE, "left_anti")
         )
         order = [F.desc("score"), F.asc_nulls_last("fallback"), "stock_code"]
-        best = top_per_group(candidates, ["customer_id"], order, self.limit)
+        best = top_per_group(self._unowned(candidates), ["customer_id"], order, self.limit)
         return best.select("customer_id", "rank", "stock_code", "score")
 
     def best_sellers(self) -> DataFrame:
@@ -80,11 +82,15 @@ class Recommender:
         bought = listed.join(self._held_out.select(*_CHOICE).distinct(), _CHOICE, "left_semi")
         return Hits(*bought.agg(*[F.count_if(F.col("list") == name) for name in Hits._fields]).first())
 
+    def _unowned(self, choices: DataFrame) -> DataFrame:
+        # Spark judges the history by its compressed files, and would broadcast far too much of it.
+        return choices.join(self._owned.hint("merge"), _CHOICE, "left_anti")
+
     def _unowned_best_sellers(self) -> DataFrame:
         """Whoever owns n articles finds enough new ones among the first n + limit of the chart."""
         buyers = self._owned.groupBy("stock_code").count()
         chart = with_position(buyers, [F.desc("count"), "stock_code"], "place").drop("count")
         customers = self._owned.groupBy("customer_id").count()
         places = count_up(customers, F.col("count") + self.limit, "place").select("customer_id", "place")
-        unowned = join_lookup(places, chart, ["place"]).dropna().join(self._owned, _CHOICE, "left_anti")
+        unowned = self._unowned(join_lookup(places, chart, ["place"]).dropna())
         return top_per_group(unowned, ["customer_id"], ["place"], self.limit).drop("place")

@@ -28,14 +28,15 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], weight:
 
     This stands in for a window over the key, which would move a whole key into one task.
     `summary` has one row per key, and its `weight` column tells how many of `rows` carry that key.
+    It may leave out keys that are not hot.
 
     A summary measured to fit `BROADCAST_BYTES` is broadcast. Of a larger one only the heaviest keys
     are, as many as provably fit. Their rows are thereby done, so they pass through the shuffle join
     for the remaining keys scattered by their own content.
     """
+    width = _row_bytes(summary)
     summary, size = materialize_measured(
-        summary, bytes=F.sum(row_bytes(summary)), widest=F.max(row_bytes(summary)), rows=F.sum(weight),
-        heaviest=F.max(weight),
+        summary, bytes=F.sum(width), widest=F.max(width), rows=F.sum(weight), heaviest=F.max(weight)
     )
     lookup = summary.drop(weight)
     if (size["bytes"] or 0) <= BROADCAST_BYTES:
@@ -52,16 +53,19 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], weight:
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like `join_back`, for a lookup table that knows nothing about the rows.
 
-    The rows are counted per key only if the table is too large to broadcast. A stream cannot be
-    counted ahead, so it then takes a plain shuffle join.
+    If the table is too large to broadcast, the rows are counted per key first. That finds the hot
+    keys, and cuts the table down to the entries in use, which often fit after all. A stream cannot
+    be counted ahead, so it then takes a plain shuffle join.
     """
-    lookup, size = materialize_measured(lookup, bytes=F.sum(row_bytes(lookup)))
-    if (size["bytes"] or 0) <= BROADCAST_BYTES:
+    lookup, fits = _fits_broadcast(lookup)
+    if fits:
         return null_safe_join(rows, F.broadcast(lookup), keys, "left")
     if rows.isStreaming:
         return null_safe_join(rows, lookup.hint("merge"), keys, "left")
     weights = rows.groupBy(*keys).agg(F.count("*").alias("_weight"))
-    return join_back(rows, null_safe_join(weights, lookup, keys, "left"), keys, "_weight")
+    weighted = null_safe_join(weights, lookup.withColumn("_listed", F.lit(True)).hint("merge"), keys, "left")
+    listed_or_hot = weighted.filter(F.col("_listed") | (F.col("_weight") > HOT_KEY_ROWS))
+    return join_back(rows, listed_or_hot.drop("_listed"), keys, "_weight")
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,14 +79,17 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
 
     This only thins out the input of a later shuffle, which must not depend on it.
     """
-    wanted = wanted.select(*keys).distinct()
-    wanted, size = materialize_measured(wanted, bytes=F.sum(row_bytes(wanted)))
-    if (size["bytes"] or 0) > BROADCAST_BYTES:
-        return rows
-    return null_safe_join(rows, F.broadcast(wanted), keys, "left_semi")
+    wanted, fits = _fits_broadcast(wanted.select(*keys).distinct())
+    return null_safe_join(rows, F.broadcast(wanted), keys, "left_semi") if fits else rows
+
+
+def _fits_broadcast(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """The frame with its rows fixed, and whether exactly these rows are small enough."""
+    frame, size = materialize_measured(frame, bytes=F.sum(_row_bytes(frame)))
+    return frame, (size["bytes"] or 0) <= BROADCAST_BYTES
 
 
-def row_bytes(frame: DataFrame) -> Column:
+def _row_bytes(frame: DataFrame) -> Column:
     """About how much memory a row takes in a hash table."""
     texts = [F.col(f.name) for f in frame.schema if isinstance(f.dataType, T.StringType | T.BinaryType)]
     nested = [F.to_json(f.name) for f in frame.schema if not isinstance(f.dataType, T.AtomicType)]
@@ -90,9 +97,7 @@ def row_bytes(frame: DataFrame) -> Column:
     return reduce(add, lengths, F.lit(16 * len(frame.columns)).cast("long"))
 
 
-def _join_around_hot_keys(
-    rows: DataFrame, lookup: DataFrame, hot: DataFrame, keys: Sequence[str]
-) -> DataFrame:
+def _join_around_hot_keys(rows: DataFrame, lookup: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [name for name in lookup.columns if name not in keys]
     hot_values = hot.select(*keys, F.struct(*values).alias("_hot"))
     other_values = lookup.select(*keys, F.xxhash64(*keys).alias("_route"), F.struct(*values).alias("_other"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
-from tillhouse.operators.joins import narrow_to_keys
+from tillhouse.operators.joins import keep_keys
 from tillhouse.plans.gold import with_amounts
 from tillhouse.plans.silver import valid_rows
 from tillhouse.schemas import LINE_COLUMNS
@@ -27,8 +27,8 @@ def comes_from(origin: Origin) -> Column:
 def touched_lines(history: DataFrame, feed: DataFrame, earlier_feed: DataFrame | None = None) -> DataFrame:
     """All clean lines of every invoice that has a delivered line, each with its `origin`.
 
-    The rest of the history is dropped while it is read. If the deliveries are too large for that,
-    it is included too, which costs time but changes no result.
+    Most delivered invoices are new, so the touched ones of the history are usually few enough to be
+    picked out while it is read, with no shuffle of the rest.
     """
 
     def tagged(rows: DataFrame, origin: Origin) -> DataFrame:
@@ -37,7 +37,7 @@ def touched_lines(history: DataFrame, feed: DataFrame, earlier_feed: DataFrame |
     delivered = tagged(feed, Origin.FEED)
     if earlier_feed is not None:
         delivered = delivered.union(tagged(earlier_feed, Origin.EARLIER_FEED))
-    copies = narrow_to_keys(tagged(history, Origin.HISTORY), delivered, ["invoice"]).unionByName(delivered)
+    copies = keep_keys(tagged(history, Origin.HISTORY), delivered, ["invoice"]).unionByName(delivered)
     return with_amounts(copies.groupBy(*LINE_COLUMNS).agg(F.min("origin").alias("origin")))
 
 

@@ -12,6 +12,7 @@ from tillhouse.functions.text import ascii_upper
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.heavy_hitters import heavy_hitters
 from tillhouse.operators.joins import join_back
+from tillhouse.operators.placement import group_for_lists
 from tillhouse.plans.gold import dated, purchases, sales, with_popularity_rank
 from tillhouse.schemas import DIM_PRODUCTS, PRODUCT_KEY
 from tillhouse.sources.scratch import materialize
@@ -55,7 +56,7 @@ def combine_tallies(tallies: DataFrame) -> DataFrame:
     """Merge `product_tallies` taken over different invoices into one row per product."""
     counts = ("total_quantity_sold", "quantity_returned", "total_orders", "line_count")
     countries = F.array_compact(F.array_distinct(F.flatten(F.collect_list("countries_sold"))))
-    return tallies.groupBy(*PRODUCT_KEY).agg(
+    return group_for_lists(tallies, *PRODUCT_KEY).agg(
         *[F.sum(name).alias(name) for name in counts],
         *[total(name).alias(name) for name in ("total_revenue", "price_sum")],
         F.sort_array(countries).alias("countries_sold"),

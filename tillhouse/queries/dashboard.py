@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import publish, stages
-from tillhouse.operators.joins import narrow_to_keys
+from tillhouse.operators.joins import keep_keys
 from tillhouse.plans import customers, dashboard, gold, invoices, products, search
 from tillhouse.queries.inputs import gold_lines, gold_lines_by_invoice, refine, table, valid_lines
 from tillhouse.queries.shared_sql import over_clean_lines
@@ -165,7 +165,7 @@ def lookup_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for an invoice by id. Invoices that nobody asks for are not summarized."""
     requests = _requests(spark, data_dir)
     asked = requests.select(F.col("search_text").alias("invoice"))
-    lines = refine(narrow_to_keys(valid_lines(spark, data_dir), asked, ["invoice"]))
+    lines = refine(keep_keys(valid_lines(spark, data_dir), asked, ["invoice"]))
     return search.lookup_invoices(requests, invoices.invoice_summaries(lines))
 
 

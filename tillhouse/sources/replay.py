@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_back
+from tillhouse.operators.placement import spread
 from tillhouse.schemas import FEED, TIME, conform
 
 # An export longer than this is restored in several parts, so that no task writes it alone.
@@ -51,6 +52,6 @@ def replay_feed(feed: DataFrame, landing: str, waves: int) -> Iterator[int]:
     arrival, not_landed = F.col("received_at"), F.lit(True)
     for wave, end in enumerate(dict.fromkeys(ends), start=1):
         end = F.lit(end).cast(TIME)
-        feed.filter(not_landed & (arrival <= end)).write.parquet(landing, "append")
+        spread(feed.filter(not_landed & (arrival <= end))).write.parquet(landing, "append")
         not_landed = arrival > end
         yield wave
