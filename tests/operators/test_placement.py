@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,10 +27,36 @@ def test_groupings_after_co_locating_share_one_shuffle(even):
     assert physical_plan(sizes).count("Exchange") == 1
 
 
+def test_partitions_that_would_be_too_large_are_split(even, monkeypatch):
+    monkeypatch.setattr(placement, "MAX_TASK_ROWS", 300)
+
+    together = placement.co_locate(even, "key")
+
+    assert together.select(F.spark_partition_id()).distinct().count() == 2 * placement.shuffle_partitions(even)
+
+
 def test_rows_with_a_hot_key_are_left_where_they_are(skewed):
     assert placement.co_locate(skewed, "key") is skewed
 
 
+def test_each_task_gets_one_slice_of_one_group_and_drops_repeats_in_place(even):
+    """The null group holds a tenth of the rows and group 1 all others."""
+    rows = even.withColumn("group", F.when(F.col("id") >= 300, 1))
+
+    sliced = placement.slice_groups(rows.union(rows), F.col("group"), "key", "slice").distinct()
+
+    assert physical_plan(sliced).count("Exchange") == 1
+    tasks = defaultdict(list)
+    for row in sliced.withColumn("task", F.spark_partition_id()).collect():
+        tasks[row.task].append(row)
+    assert sorted(row.id for held in tasks.values() for row in held) == list(range(3000))
+    assert all(len({row.group for row in held}) == 1 and len(held) < 500 for held in tasks.values())
+
+
+def test_groups_with_a_hot_key_are_not_sliced(skewed):
+    assert placement.slice_groups(skewed, F.lit(1), "key", "slice") is None
+
+
 def test_even_groups_are_counted_by_a_window(even):
     sized = placement.with_group_size(even, ["key"], "size")
 

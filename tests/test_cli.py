@@ -8,6 +8,7 @@ import pytest
 from tests.rows import arrow_table, delivered, line
 from tests.worked_example import EXPORT
 from tillhouse.cli import MONGO_URI_VARIABLE, main
+from tillhouse.jobs.lake import Lake
 from tillhouse.schemas import FEED
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -59,6 +60,16 @@ def test_reports_and_documents_are_written_into_the_lake(run, lake):
 
     finished = {str(marker.parent.relative_to(lake)) for marker in lake.rglob("_SUCCESS")}
     assert {"reports/dashboard", "documents/dim_products", "access_paths/invoices_by_date"} <= finished
+    hours = next(lake.glob("reports/peak_hours/*.csv")).read_text().splitlines()
+    assert hours[1:] == [",1,3.00,3.0", "8,1,33.00,33.0", "13,1,5.00,5.0"]
+
+
+def test_an_audit_profiles_bronze_and_sets_rows_aside(run, lake, built_lake):
+    profile, assessment, _ = map(json.loads, run("audit", "--csv", built_lake.with_name("export.csv")).splitlines())
+
+    assert (profile["total_records"], assessment["duplicate_records"]) == (11, 1)
+    assert len(list(lake.glob("quarantine/rejected/reason=*"))) == 6
+    assert [folder.name for folder in lake.glob("quarantine/faulty/reason=*")] == ["reason=invoice_date"]
 
 
 def test_a_monthly_load_goes_on_where_it_stopped(run):
@@ -67,13 +78,19 @@ def test_a_monthly_load_goes_on_where_it_stopped(run):
     assert "failed" not in run("alerts")
 
 
-def test_a_stream_catches_up_and_logs_its_batch(run, lake, landing):
-    run("stream", "late-lines", "--landing", landing)
+def test_a_stream_adds_to_silver_and_logs_its_batch(spark, run, lake, landing):
+    run("stream", "silver", "--landing", landing)
 
-    (event,) = lake.glob("streams/late-lines/events/*.json")
+    assert Lake(spark, str(lake)).read("silver").count() == 6
+    (event,) = lake.glob("streams/silver/events/*.json")
     assert json.loads(event.read_text())["event"] == "batch"
 
 
+def test_a_stream_may_not_hide_bronze_rows_that_a_batch_job_stored(lake, landing, caplog):
+    assert main(["stream", "bronze", "--landing", str(landing), "--base", str(lake)]) == 1
+    assert "would hide those rows" in caplog.text
+
+
 def test_sql_written_for_the_older_column_names(run, tmp_path):
     statement = """
         SELECT `Customer ID` AS id, sum(Revenue) AS spend, max(customer_segment) AS segment

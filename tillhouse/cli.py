@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.errors import IncompleteDatasetError, SchemaMismatchError, VerificationError
 from tillhouse.functions.json_fields import DOCUMENT_FORMAT
-from tillhouse.jobs import publish, refresh, stages
-from tillhouse.jobs.lake import Lake
+from tillhouse.jobs import publish, quarantine, refresh, stages
+from tillhouse.jobs.lake import LAYERS, Lake
 from tillhouse.jobs.marts import MARTS
 from tillhouse.jobs.monthly import COLLECTION, MonthlyLoad
-from tillhouse.plans import gold, load_history, search, silver
+from tillhouse.plans import gold, load_history, profiling, search, silver
 from tillhouse.queries.catalog import all_queries
 from tillhouse.session import build_session
+from tillhouse.sources import files
+from tillhouse.sources.csv_files import read_export_lines
 from tillhouse.sources.documents import FolderStore
 from tillhouse.sources.mongodb import MongoStore
 from tillhouse.streaming.base import Stream
@@ -49,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (IncompleteDatasetError, SchemaMismatchError, VerificationError) as error:
+    except (FileExistsError, IncompleteDatasetError, SchemaMismatchError, VerificationError) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -61,6 +63,17 @@ def _run(args: argparse.Namespace) -> None:
     stages.run_stages(lake.spark, lake.base, args.csv, args.stage, args.max_quantity, args.date_format)
 
 
+def _audit(args: argparse.Namespace) -> None:
+    """Profile Bronze, and set aside what cleaning removes and what does not convert."""
+    lake = _lake(args)
+    bronze = lake.read("bronze")
+    for profile in (profiling.layer_profile, profiling.quality_assessment, profiling.quantity_summary):
+        _print_row(profile(bronze))
+    quarantine.quarantine_rejected_rows(bronze, lake.path("quarantine", "rejected"), args.max_quantity)
+    if args.csv:
+        quarantine.quarantine_faulty_lines(read_export_lines(lake.spark, args.csv), lake.path("quarantine", "faulty"))
+
+
 def _deliver(args: argparse.Namespace) -> None:
     """Merge new and late lines into Silver and the marts."""
     lake = _lake(args)
@@ -88,7 +101,8 @@ def _report(args: argparse.Namespace) -> None:
     """Write the business reports as CSV and the dashboard's overview as JSON."""
     lake = _lake(args)
     publish.write_report_pack(lake.read("gold"), lake.path("reports")).show(truncate=False)
-    marts = (lake.mart(name).read() for name in ("fact_invoices", "dim_customers", "dim_products"))
+    marts = [lake.mart(name).read() for name in ("fact_invoices", "dim_customers", "dim_products")]
+    publish.write_mart_reports(*marts, lake.path("reports"))
     publish.write_dashboard_snapshot(*marts, lake.path("reports", "dashboard"))
 
 
@@ -121,7 +135,11 @@ def _stream(args: argparse.Namespace) -> None:
     """Run a stream over a landing folder, logging its batches and failures."""
     lake = _lake(args)
     home = lake.path("streams", args.name)
-    options = {"regions": lake.spark.read.parquet(args.regions)} if args.name == "daily-revenue" else {}
+    options = {"layer": lake.path(args.name)} if args.name in LAYERS else {}
+    if args.name == "silver":
+        files.require_complete(lake.spark, options["layer"])
+    if args.name == "daily-revenue":
+        options["regions"] = lake.spark.read.parquet(args.regions)
     stream = STREAMS[args.name](lake.spark, args.landing, home, **options)
     StreamMonitor(lake.spark, f"{home}/events").watch(stream.start(args.interval))
 
@@ -197,10 +215,13 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    run = add("run", _run)
-    run.add_argument("--csv", help="a CSV export, or a folder of them")
+    cleaning = argparse.ArgumentParser(add_help=False)
+    cleaning.add_argument("--csv", help="a CSV export, or a folder of them")
+    cleaning.add_argument("--max-quantity", type=int, default=silver.MAX_QUANTITY, help="more units are an outlier")
+
+    add("audit", _audit, [in_lake, cleaning])
+    run = add("run", _run, [in_lake, cleaning])
     run.add_argument("--stage", choices=[*stages.STAGES, "all"], default="all")
-    run.add_argument("--max-quantity", type=int, default=silver.MAX_QUANTITY, help="larger quantities are outliers")
     run.add_argument("--date-format", action="append", default=[], help="a further Spark datetime pattern to accept")
 
     add("deliver", _deliver).add_argument("--feed", required=True, help="Parquet file or folder of deliveries")

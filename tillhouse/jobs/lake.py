@@ -22,8 +22,8 @@ class Lake:
     def read(self, layer: str) -> DataFrame:
         return read_layer(self.spark, self.path(layer), LAYERS[layer])
 
-    def replace(self, layer: str, rows: DataFrame) -> Stored:
-        return replace_layer(rows, self.path(layer), LAYERS[layer])
+    def replace(self, layer: str, rows: DataFrame, gathered: bool = False) -> Stored:
+        return replace_layer(rows, self.path(layer), LAYERS[layer], gathered)
 
     def mart(self, name: str) -> Mart:
         return MARTS[name](self.spark, self.path("marts", name))

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import verify_equal
@@ -69,6 +69,18 @@ def write_report_pack(gold: DataFrame, folder: str) -> DataFrame:
     return union_all(in_parallel(spark, deliver, REPORTS))
 
 
+def write_mart_reports(invoices: DataFrame, customers: DataFrame, products: DataFrame, folder: str) -> None:
+    """Write the reports that the marts answer without Gold, each as a CSV file."""
+    for name, report, order in [
+        ("basket_by_country", dashboard.basket_by_country(invoices), most_first("avg_basket_value", "country")),
+        ("customer_segments", dashboard.segment_rollup(customers), most_first("total_revenue", "customer_segment")),
+        ("best_earners", dashboard.best_earners(products), most_first("total_revenue", *PRODUCT_KEY)),
+        ("peak_hours", dashboard.peak_hours(invoices), ["hour"]),
+        ("retention", dashboard.retention_metrics(customers), ["total_customers"]),
+    ]:
+        write_report(report, f"{folder}/{name}", order)
+
+
 def write_dashboard_snapshot(
     invoices: DataFrame, customers: DataFrame, products: DataFrame, folder: str
 ) -> DataFrame:
@@ -140,5 +152,5 @@ def write_access_paths(marts: Mapping[str, DataFrame], folder: str, file_count:
     return union_all(in_parallel(spark, lay_out, ACCESS_PATHS))
 
 
-def _session_of(marts: Mapping[str, DataFrame]):
+def _session_of(marts: Mapping[str, DataFrame]) -> SparkSession:
     return next(iter(marts.values())).sparkSession

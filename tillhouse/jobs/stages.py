@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import verify_equal
+from tillhouse.functions.dates import month_index
 from tillhouse.functions.money import total
 from tillhouse.jobs.concurrency import in_parallel
 from tillhouse.jobs.lake import LAYERS, Lake
 from tillhouse.jobs.marts import MARTS
+from tillhouse.operators.placement import slice_groups
 from tillhouse.plans import bronze, gold, markets, silver
 from tillhouse.schemas import BRONZE, LINE_COLUMNS, TOTAL, conform
 from tillhouse.sources.csv_files import read_export_lines, write_report
@@ -67,12 +69,20 @@ def ingest_bronze(lake: Lake, csv_path: str, date_formats: Sequence[str] = ()) -
 def store_silver(lake: Lake, bronze_rows: DataFrame, max_quantity: int = silver.MAX_QUANTITY) -> Stored:
     """Replace Silver by the clean lines, and write the report on what was removed."""
     bronze_rows = conform(bronze_rows, BRONZE)
-    stored = lake.replace("silver", silver.clean(bronze_rows, max_quantity))
+    stored = replace_silver(lake, bronze_rows, max_quantity)
     write_quality_report(lake, silver.quality_report(bronze_rows, max_quantity, stored.row_count))
     logger.info("silver: %d rows", stored.row_count)
     return stored
 
 
+def replace_silver(lake: Lake, lines: DataFrame, max_quantity: int = silver.MAX_QUANTITY) -> Stored:
+    """Store the clean lines. Unless an invoice is hot, one shuffle both finds repeats and lays out the files."""
+    sliced = slice_groups(lines, month_index("invoice_date"), "invoice", "slice")
+    if sliced is None:
+        return lake.replace("silver", silver.clean(lines, max_quantity))
+    return lake.replace("silver", silver.clean(sliced, max_quantity, keep=["slice"]), gathered=True)
+
+
 def write_quality_report(lake: Lake, report: DataFrame) -> DataFrame:
     return write_report(report, lake.path("reports", "data_quality_report"), ["position"])
 

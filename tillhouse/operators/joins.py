@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tillhouse.sources.scratch import materialize_measured
 
 # The most that is ever broadcast, measured on the rows themselves.
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 128 * 2**20
 # A key with no more rows than this is no burden for one task.
 HOT_KEY_ROWS = 50_000
 

@@ -1,25 +1,24 @@
-"""Deciding which task gets which rows, from measured sizes rather than from hope."""
+"""Deciding from measured sizes which task gets which rows."""
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators import joins
 
 # A shuffle is even while no partition is more than this many times as large as the mean.
 MAX_IMBALANCE = 1.5
+# Fewer rows are not worth a task and a file of their own; more would spill when they are hashed.
+MIN_TASK_ROWS = 250_000
+MAX_TASK_ROWS = 2_000_000
 
 
 def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a shuffle by `keys` would burden no task much more than the others.
-
-    The partition sizes are counted exactly. That reads only the key columns, and one number per
-    partition is collected.
-    """
-    partitions = shuffle_partitions(rows)
-    sizes = [size for _, size in rows.groupBy(F.pmod(F.hash(*keys), F.lit(partitions))).count().collect()]
-    return max(sizes, default=0) <= max(joins.HOT_KEY_ROWS, MAX_IMBALANCE * sum(sizes) / partitions)
+    """Whether a shuffle by `keys` would burden no task much more than the others."""
+    return _is_even(_partition_sizes(rows, keys))
 
 
 def co_locate(rows: DataFrame, key: str) -> DataFrame:
@@ -29,7 +28,32 @@ def co_locate(rows: DataFrame, key: str) -> DataFrame:
     then runs in place. If a key is hot the rows stay as they are, and each of those groupings
     combines them in every task before a shuffle by its own, finer key.
     """
-    return rows.repartition(key) if spreads_evenly(rows, [key]) else rows
+    sizes = _partition_sizes(rows, [key])
+    if not _is_even(sizes):
+        return rows
+    splits = math.ceil(max(sizes) / MAX_TASK_ROWS)
+    return rows.repartition(splits * len(sizes), key) if splits > 1 else rows.repartition(key)
+
+
+def slice_groups(rows: DataFrame, group: Column, key: str, name: str) -> DataFrame | None:
+    """Shuffle stored rows so that each task holds one slice of one of a few large groups, such as months.
+
+    A group gets as many slices as its size calls for, and its rows with equal `key` stay together.
+    The slice's number is added as `name`; groupings that include it need no further shuffle.
+    Returns None if a hot key would swell its slice, or if there are no rows.
+    """
+    label, partitions = F.hash(group), shuffle_partitions(rows)
+    cells = rows.groupBy(label.alias("label"), F.pmod(F.hash(key), F.lit(partitions))).count()
+    groups = cells.groupBy("label").agg(F.sum("count").alias("size"), F.max("count").alias("fullest")).collect()
+    fair_share = max(MIN_TASK_ROWS, sum(found.size for found in groups) / partitions)
+    if not groups or any(found.fullest > MAX_IMBALANCE * fair_share for found in groups):
+        return None
+
+    counts = [math.ceil(found.size / min(fair_share, MAX_TASK_ROWS)) for found in groups]
+    index = F.array_position(F.lit([found.label for found in groups]), label).cast("int") - 1
+    first_slice = F.get(F.lit(list(accumulate(counts, initial=0))), index)
+    own_slice = first_slice + F.pmod(F.hash(key), F.get(F.lit(counts), index))
+    return rows.withColumn(name, own_slice).repartitionById(sum(counts), name)
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, known_even: bool = False) -> DataFrame:
@@ -66,3 +90,14 @@ def cores(frame: DataFrame) -> int:
 
 def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _partition_sizes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Exactly how many rows each partition of a shuffle by `keys` would get. Only the keys are read."""
+    partitions = shuffle_partitions(rows)
+    sizes = dict(rows.groupBy(F.pmod(F.hash(*keys), F.lit(partitions))).count().collect())
+    return [sizes.get(partition, 0) for partition in range(partitions)]
+
+
+def _is_even(sizes: list[int]) -> bool:
+    return max(sizes) <= max(joins.HOT_KEY_ROWS, MAX_IMBALANCE * sum(sizes) / len(sizes))

@@ -55,9 +55,10 @@ def build_fact_invoices(lines: DataFrame) -> DataFrame:
     """One document per invoice, with all its lines embedded in ascending order.
 
     A document is one row, so an invoice has to fit one task. `invoice_summaries` and `invoice_pages`
-    together hold the same data without that limit.
+    together hold the same data without that limit. Sorting lets a task finish one list before it starts
+    the next, and lines that are already partitioned by invoice are not shuffled again.
     """
-    invoices = group_for_lists(lines, "invoice").agg(*summary_measures(F.lit(1)), _line_items())
+    invoices = lines.sortWithinPartitions("invoice").groupBy("invoice").agg(*summary_measures(F.lit(1)), _line_items())
     return _with_calendar(invoices.withColumnRenamed("invoice", "invoice_id")).select(*FACT_INVOICES.fieldNames())
 
 

@@ -5,6 +5,7 @@ rows; drop quantity outliers and lines without a description. The order makes no
 which lines survive, only to the step that a removed row is charged to.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -73,9 +74,12 @@ def valid_rows(lines: DataFrame, max_quantity: int = MAX_QUANTITY) -> DataFrame:
     return lines.filter(passes(entry_rules() | content_rules(max_quantity)))
 
 
-def clean(lines: DataFrame, max_quantity: int = MAX_QUANTITY) -> DataFrame:
-    """The Silver rows: each valid line once, with its month and return flag."""
-    return with_silver_columns(valid_rows(lines, max_quantity).select(*LINE_COLUMNS).distinct())
+def clean(lines: DataFrame, max_quantity: int = MAX_QUANTITY, keep: Sequence[str] = ()) -> DataFrame:
+    """The Silver rows: each valid line once, with its month and return flag.
+
+    `keep` names further columns to carry along, which must be equal in all copies of a line.
+    """
+    return with_silver_columns(valid_rows(lines, max_quantity).select(*LINE_COLUMNS, *keep).distinct())
 
 
 def clean_deliveries(feed: DataFrame, max_quantity: int = MAX_QUANTITY) -> DataFrame:

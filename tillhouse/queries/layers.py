@@ -78,9 +78,9 @@ LEGACY_GOLD_INFLATION_SQL = over_clean_lines(f"""
 
 def partition_slice(spark: SparkSession, data_dir: str, year: int = 2011, month: int = 12) -> DataFrame:
     """Store all clean lines by month, then read one month without opening the others' files."""
-    stored = new_lake(spark).replace("silver", silver.clean(raw_lines(spark, data_dir))).rows
+    stored = stages.replace_silver(new_lake(spark), raw_lines(spark, data_dir)).rows
     one_month = stored.filter((F.col("year") == year) & (F.col("month") == month))
-    return gold.with_line_features(one_month).select(*BRONZE.fieldNames(), "revenue")
+    return gold.with_amounts(one_month).select(*BRONZE.fieldNames(), "revenue")
 
 
 PARTITION_SLICE_SQL = over_clean_lines("SELECT * EXCLUDE (is_return) FROM clean WHERE year = 2011 AND month = 12")

@@ -80,7 +80,7 @@ MARKET_MAP_SQL = over_clean_lines("""
 
 def product_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's sales per country: the figures behind the product mart's list of countries."""
-    return markets.product_markets(gold_lines(spark, data_dir))
+    return markets.product_markets(gold_lines_by_invoice(spark, data_dir))
 
 
 PRODUCT_COUNTRY_SALES_SQL = over_clean_lines("""

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import verify_equal
-from tillhouse.jobs import refresh
+from tillhouse.jobs import refresh, stages
 from tillhouse.operators.joins import null_safe_join
-from tillhouse.plans import deliveries, invoices, silver
+from tillhouse.plans import deliveries, invoices
 from tillhouse.queries import inputs
 from tillhouse.queries.shared_sql import LINE_SQL, LINES_WITH_FEED_SQL, MONTH_SQL, VALID_SQL, over_clean_lines
 from tillhouse.schemas import MERGED_SILVER, PRODUCT_KEY, SILVER
@@ -21,7 +21,7 @@ from tillhouse.sources.layers import read_months
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and late lines into stored Silver, and return all its lines with the new ones marked."""
     lake, feed = inputs.new_lake(spark), inputs.feed(spark, data_dir)
-    lake.replace("silver", silver.clean(inputs.raw_lines(spark, data_dir)))
+    stages.replace_silver(lake, inputs.raw_lines(spark, data_dir))
     _apply_twice(lambda: refresh.merge_into_silver(feed, lake.path("silver")))
     merged = read_months(spark, lake.path("silver"), MERGED_SILVER)
     return merged.select(*SILVER.fieldNames(), F.col("first_received_at").isNotNull().alias("is_new"))
@@ -35,7 +35,7 @@ WHERE {VALID_SQL} GROUP BY ALL"""
 
 def fact_invoices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stored invoice mart, and tell for each invoice what the deliveries did to it."""
-    return invoices.with_change(*_before_and_after(spark, data_dir, "fact_invoices"))
+    return invoices.with_change(*_before_and_after(spark, data_dir, "fact_invoices", inputs.gold_lines_by_invoice))
 
 
 FACT_INVOICES_UPSERT_SQL = f"""
@@ -48,7 +48,7 @@ LEFT JOIN ({over_clean_lines("SELECT * FROM invoices")}) o USING (invoice_id)"""
 
 def dim_customers_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored customer mart, and show each customer's segment beside the previous one."""
-    before, after = _before_and_after(spark, data_dir, "dim_customers")
+    before, after = _before_and_after(spark, data_dir, "dim_customers", inputs.gold_lines_by_invoice)
     current = after.select("customer_id", "frequency", "monetary", "recency_days", "rfm_score", "customer_segment")
     previous = before.select("customer_id", F.col("customer_segment").alias("previous_segment"))
     return current.join(previous, "customer_id", "left")
@@ -63,7 +63,7 @@ LEFT JOIN ({over_clean_lines("SELECT * FROM customers")}) o USING (customer_id)"
 
 def dim_products_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored product mart, and show each product's rank beside the previous one."""
-    before, after = _before_and_after(spark, data_dir, "dim_products")
+    before, after = _before_and_after(spark, data_dir, "dim_products", inputs.gold_lines)
     current = after.select(
         *PRODUCT_KEY, "total_quantity_sold", "total_revenue", "total_orders", "country_count", "popularity_rank"
     )
@@ -91,10 +91,12 @@ SELECT 'old' AS side, * FROM (FROM earlier EXCEPT FROM later)
 UNION ALL SELECT 'new', * FROM (FROM later EXCEPT FROM earlier)"""
 
 
-def _before_and_after(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
-    mart, history = inputs.new_lake(spark).mart(name), inputs.raw_lines(spark, data_dir)
-    before = mart.rebuild(inputs.refine(history)).rows
-    _apply_twice(lambda: mart.refresh(history, inputs.feed(spark, data_dir)))
+def _before_and_after(
+    spark: SparkSession, data_dir: str, name: str, starting_lines: Callable[[SparkSession, str], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    mart = inputs.new_lake(spark).mart(name)
+    before = mart.rebuild(starting_lines(spark, data_dir)).rows
+    _apply_twice(lambda: mart.refresh(inputs.raw_lines(spark, data_dir), inputs.feed(spark, data_dir)))
     return before, mart.read()
 
 

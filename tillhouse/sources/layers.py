@@ -39,10 +39,14 @@ def by_month(frame: DataFrame) -> DataFrame:
     return frame.hint("rebalance", *MONTH_KEY)
 
 
-def replace_layer(frame: DataFrame, path: str, schema: StructType) -> Stored:
-    """Replace the whole layer, then read it back and check its schema and row count."""
+def replace_layer(frame: DataFrame, path: str, schema: StructType, gathered: bool = False) -> Stored:
+    """Replace the whole layer, then read it back and check its schema and row count.
+
+    Rows that are already `gathered` by month are written from where they are.
+    """
+    rows = conform(frame, schema)
     written = write_counted(
-        by_month(conform(frame, schema)),
+        rows if gathered else by_month(rows),
         lambda out: out.option("partitionOverwriteMode", "static").parquet(path, "overwrite", MONTH_KEY),
     )
     stored = read_layer(frame.sparkSession, path, schema)

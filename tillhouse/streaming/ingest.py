@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.jobs.refresh import merge_into_silver
 from tillhouse.plans.bronze import parse_exports
 from tillhouse.schemas import BRONZE, MERGED_SILVER, MONTH_KEY, TEXT, record
+from tillhouse.sources import files
 from tillhouse.sources.csv_files import watch_export_lines
 from tillhouse.sources.layers import read_months
 from tillhouse.streaming.base import Stream, watch_feed
@@ -21,6 +22,9 @@ class BronzeStream(Stream):
         self.layer, self.files_per_batch = layer or f"{home}/bronze", files_per_batch
 
     def writer(self) -> DataStreamWriter:
+        # Readers of a streamed folder see only the files that the stream has logged.
+        if files.is_complete(self.spark, self.layer):
+            raise FileExistsError(f"a batch job wrote {self.layer}; streaming into it would hide those rows")
         rows = parse_exports(watch_export_lines(self.spark, self.landing, self.files_per_batch))
         return rows.writeStream.format("parquet").partitionBy(*MONTH_KEY).option("path", self.layer)
 
