@@ -16,7 +16,7 @@ from tillhouse.functions.money import total
 from tillhouse.jobs.concurrency import in_parallel
 from tillhouse.jobs.lake import LAYERS, Lake
 from tillhouse.jobs.marts import MARTS
-from tillhouse.operators.placement import slice_groups
+from tillhouse.operators.placement import co_locate, slice_groups
 from tillhouse.plans import bronze, gold, markets, silver
 from tillhouse.schemas import BRONZE, LINE_COLUMNS, TOTAL, conform
 from tillhouse.sources.csv_files import read_export_lines, write_report
@@ -53,7 +53,7 @@ def run_stages(
     if "gold" in chosen:
         store_gold(lake, lake.read("silver"))
     if "marts" in chosen:
-        store_marts(lake, lake.read("gold"))
+        store_marts(lake, co_locate(lake.read("gold"), "invoice"))
     return lake
 
 

@@ -17,6 +17,10 @@ from tillhouse.plans.gold import dated, purchases, sales, with_popularity_rank
 from tillhouse.schemas import DIM_PRODUCTS, PRODUCT_KEY
 from tillhouse.sources.scratch import materialize
 
+# The columns of a product's tally that add up over orders.
+_COUNTS = ("total_quantity_sold", "quantity_returned", "total_orders", "line_count")
+_AMOUNTS = ("total_revenue", "price_sum")
+
 
 def product_sales(lines: DataFrame) -> DataFrame:
     """Units, revenue and mean line price of every product with sales."""
@@ -32,33 +36,40 @@ def product_sales(lines: DataFrame) -> DataFrame:
 
 
 def product_tallies(lines: DataFrame) -> DataFrame:
-    """Counts, sums and countries of each product, also of one that was only ever returned."""
+    """Counts, sums and countries of each product, also of one that was only ever returned.
+
+    Lines are added up per order first, which spreads a best seller's lines over all tasks.
+    """
+    is_sale, order = F.col("quantity") >= 0, ["invoice", *PRODUCT_KEY]
 
-    # Sales are picked inside the aggregates rather than by a filter. The two groupings then have
-    # the very same input, and Spark runs any shuffle beneath it once.
     def sold(name: str) -> Column:
-        return F.when(F.col("quantity") >= 0, F.col(name))
+        return F.when(is_sale, F.col(name))
 
-    figures = lines.groupBy(*PRODUCT_KEY).agg(
+    orders = lines.sortWithinPartitions(*order).groupBy(*order).agg(
         F.sum(sold("quantity")).alias("total_quantity_sold"),
         F.sum(F.greatest(-F.col("quantity"), F.lit(0))).alias("quantity_returned"),
-        F.count_distinct(sold("invoice")).alias("total_orders"),
-        F.count(sold("price")).alias("line_count"),
-        F.sum(sold("revenue")).alias("total_revenue"),
-        F.sum(sold("price")).alias("price_sum"),
+        F.bool_or(is_sale).cast("long").alias("total_orders"),
+        F.count_if(is_sale).alias("line_count"),
+        total(sold("revenue")).alias("total_revenue"),
+        total(sold("price")).alias("price_sum"),
+        F.collect_set(sold("country")).alias("countries"),
+    )
+    # An order that names several countries counts for the first of them only.
+    is_first = F.coalesce("index", F.lit(0)) == 0
+    by_country = (
+        orders.select("*", F.posexplode_outer("countries").alias("index", "country"))
+        .groupBy(*PRODUCT_KEY, "country")
+        .agg(*[F.sum(F.when(is_first, F.col(name))).alias(name) for name in (*_COUNTS, *_AMOUNTS)])
     )
-    countries = lines.select(*PRODUCT_KEY, sold("country").alias("country")).distinct()
-    listed = countries.select(*PRODUCT_KEY, F.array("country").alias("countries_sold"))
-    return combine_tallies(figures.unionByName(listed, allowMissingColumns=True))
+    return combine_tallies(by_country.withColumn("countries_sold", F.array("country")))
 
 
 def combine_tallies(tallies: DataFrame) -> DataFrame:
     """Merge `product_tallies` taken over different invoices into one row per product."""
-    counts = ("total_quantity_sold", "quantity_returned", "total_orders", "line_count")
     countries = F.array_compact(F.array_distinct(F.flatten(F.collect_list("countries_sold"))))
     return group_for_lists(tallies, *PRODUCT_KEY).agg(
-        *[F.sum(name).alias(name) for name in counts],
-        *[total(name).alias(name) for name in ("total_revenue", "price_sum")],
+        *[F.sum(name).alias(name) for name in _COUNTS],
+        *[total(name).alias(name) for name in _AMOUNTS],
         F.sort_array(countries).alias("countries_sold"),
     )
 

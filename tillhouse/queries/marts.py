@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import publish, stages
 from tillhouse.plans import invoices
-from tillhouse.queries.inputs import gold_lines, gold_lines_by_invoice, new_lake
+from tillhouse.queries.inputs import gold_lines_by_invoice, new_lake
 from tillhouse.queries.shared_sql import over_clean_lines
 from tillhouse.schemas import LINE_ITEM
 from tillhouse.sources.documents import FolderStore
@@ -52,7 +52,7 @@ DIM_CUSTOMERS_SQL = over_clean_lines("SELECT * FROM customers")
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the product mart: sales, returns, countries sold and popularity rank."""
-    return new_lake(spark).mart("dim_products").rebuild(gold_lines(spark, data_dir)).rows
+    return new_lake(spark).mart("dim_products").rebuild(gold_lines_by_invoice(spark, data_dir)).rows
 
 
 DIM_PRODUCTS_SQL = over_clean_lines("""

@@ -35,7 +35,7 @@ WHERE {VALID_SQL} GROUP BY ALL"""
 
 def fact_invoices_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the stored invoice mart, and tell for each invoice what the deliveries did to it."""
-    return invoices.with_change(*_before_and_after(spark, data_dir, "fact_invoices", inputs.gold_lines_by_invoice))
+    return invoices.with_change(*_before_and_after(spark, data_dir, "fact_invoices"))
 
 
 FACT_INVOICES_UPSERT_SQL = f"""
@@ -48,7 +48,7 @@ LEFT JOIN ({over_clean_lines("SELECT * FROM invoices")}) o USING (invoice_id)"""
 
 def dim_customers_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored customer mart, and show each customer's segment beside the previous one."""
-    before, after = _before_and_after(spark, data_dir, "dim_customers", inputs.gold_lines_by_invoice)
+    before, after = _before_and_after(spark, data_dir, "dim_customers")
     current = after.select("customer_id", "frequency", "monetary", "recency_days", "rfm_score", "customer_segment")
     previous = before.select("customer_id", F.col("customer_segment").alias("previous_segment"))
     return current.join(previous, "customer_id", "left")
@@ -63,7 +63,7 @@ LEFT JOIN ({over_clean_lines("SELECT * FROM customers")}) o USING (customer_id)"
 
 def dim_products_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored product mart, and show each product's rank beside the previous one."""
-    before, after = _before_and_after(spark, data_dir, "dim_products", inputs.gold_lines)
+    before, after = _before_and_after(spark, data_dir, "dim_products")
     current = after.select(
         *PRODUCT_KEY, "total_quantity_sold", "total_revenue", "total_orders", "country_count", "popularity_rank"
     )
@@ -91,11 +91,9 @@ SELECT 'old' AS side, * FROM (FROM earlier EXCEPT FROM later)
 UNION ALL SELECT 'new', * FROM (FROM later EXCEPT FROM earlier)"""
 
 
-def _before_and_after(
-    spark: SparkSession, data_dir: str, name: str, starting_lines: Callable[[SparkSession, str], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
+def _before_and_after(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
     mart = inputs.new_lake(spark).mart(name)
-    before = mart.rebuild(starting_lines(spark, data_dir)).rows
+    before = mart.rebuild(inputs.gold_lines_by_invoice(spark, data_dir)).rows
     _apply_twice(lambda: mart.refresh(inputs.raw_lines(spark, data_dir), inputs.feed(spark, data_dir)))
     return before, mart.read()
 
