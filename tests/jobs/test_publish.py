@@ -10,6 +10,7 @@ from tests.odd_shop import random_lines
 from tests.rows import gold_frame, tuples
 from tillhouse.jobs import publish, stages
 from tillhouse.jobs.lake import Lake
+from tillhouse.sources.csv_files import write_report
 from tillhouse.sources.scratch import materialize
 
 
@@ -29,12 +30,12 @@ def test_chunks_follow_the_ids_and_parse_back_to_the_mart(marts, tmp_path, many_
     for invoice in invoices:
         invoice["invoice_date"] = invoice["invoice_date"] and f"{invoice['invoice_date']:%Y-%m-%dT%H:%M:%S}.000"
 
-    exported = publish.export_invoice_chunks(marts["fact_invoices"], str(tmp_path), chunk_size=7)
+    exported = publish.export_invoice_chunks(marts["fact_invoices"], f"{tmp_path}/export", chunk_size=7)
 
     rows = exported.orderBy("invoice_id").collect()
     assert [json.loads(row.document, parse_float=Decimal) for row in rows] == invoices
     assert [row.chunk_number for row in rows] == [index // 7 + 1 for index in range(len(invoices))]
-    second_chunk = {text for file in tmp_path.glob("chunk_number=2/part-*") for text in file.read_text().splitlines()}
+    second_chunk = {text for file in tmp_path.glob("*/chunk_number=2/part-*") for text in file.read_text().splitlines()}
     assert second_chunk == {row.document for row in rows[7:14]}
 
 
@@ -58,8 +59,7 @@ def test_each_file_of_an_access_path_holds_one_run_of_its_order(marts, tmp_path)
 
 
 def test_reports_replace_earlier_files_and_keep_their_order(spark, lines, tmp_path):
-    (tmp_path / "top_products").mkdir()
-    (tmp_path / "top_products" / "stale.csv").write_text("stock_code\nold\n")
+    write_report(spark.range(3), str(tmp_path / "top_products"), ["id"])
 
     sizes = dict(tuples(publish.write_report_pack(lines, str(tmp_path)), "report", "row_count"))
 

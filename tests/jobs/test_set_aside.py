@@ -11,7 +11,7 @@ from tillhouse.schemas import DOCUMENT_DUMP, EXPORT_ARCHIVE
 def test_each_removed_copy_is_charged_to_the_first_step_that_removes_it(spark, tmp_path):
     lines = [line("outlier", quantity=10_001)] * 3 + [line("C guest", customer=None)] * 2 + [line("good")] * 2
 
-    stored = quarantine_rejected_rows(frame(spark, lines), str(tmp_path))
+    stored = quarantine_rejected_rows(frame(spark, lines), f"{tmp_path}/rejected")
 
     assert tuples(stored.groupBy("invoice", "reason").count()) == [
         ("C guest", "null_customer", 2),
@@ -19,14 +19,14 @@ def test_each_removed_copy_is_charged_to_the_first_step_that_removes_it(spark, t
         ("outlier", "duplicate", 2),
         ("outlier", "quantity_outlier", 1),
     ]
-    assert (tmp_path / "reason=quantity_outlier").is_dir()
+    assert (tmp_path / "rejected/reason=quantity_outlier").is_dir()
 
 
 def test_a_faulty_csv_line_is_kept_as_written_with_its_first_fault(spark, tmp_path):
     texts = ["1,A,OK,-1,,0,,", '1,A,"OPEN,1,1/2/11 3:04,1,1,X', "1,A, TWO FAULTS ,many,1/2/11 3:04,free,1,X"]
     exports = frame(spark, [(number, "a.csv", text) for number, text in enumerate(texts)], EXPORT_ARCHIVE)
 
-    stored = quarantine_faulty_lines(exports, str(tmp_path))
+    stored = quarantine_faulty_lines(exports, f"{tmp_path}/faulty")
 
     assert tuples(stored, "reason", "csv_line") == [("field_count", texts[1]), ("quantity", texts[2])]
 

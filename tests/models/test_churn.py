@@ -4,24 +4,19 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from tests.compare import sql_rows
+from tests.compare import assert_matches_sql
 from tests.rows import frame, line, tuples
 from tillhouse.models import churn
 from tillhouse.queries import customers
-from tillhouse.queries.shared_sql import over_clean_lines
 
 CUTOFF = date(2011, 10, 1)
-OUTCOMES_SQL = over_clean_lines("""
-    SELECT customer_id, count(*) FILTER (year = 2011 AND month >= 10) = 0 AS churned
-    FROM sales GROUP BY customer_id HAVING min(invoice_date) < '2011-10-01'""")
 
 
 def test_scores_rank_the_held_out_quarter(spark, medium_tables):
     scores = customers.churn_scores(spark, medium_tables)
 
+    assert_matches_sql(scores.drop("churn_probability"), medium_tables, customers.CHURN_OUTCOMES_SQL)
     rows = scores.collect()
-    outcomes = {row["customer_id"]: row["churned"] for row in sql_rows(medium_tables, OUTCOMES_SQL)}
-    assert {row.customer_id: row.churned for row in rows} == outcomes
     assert all(0 <= row.churn_probability <= 1 for row in rows)
     gone, stayed = ([row.churn_probability for row in rows if row.churned is outcome] for outcome in (True, False))
     area = (np.sign(np.subtract.outer(gone, stayed)).mean() + 1) / 2

@@ -7,19 +7,14 @@ from tests.compare import assert_matches_sql
 from tests.rows import frame, line, tuples
 from tillhouse.models import forecast
 from tillhouse.queries import products
-from tillhouse.queries.shared_sql import over_clean_lines
 
 CUTOFF = date(2011, 12, 1)
-UNITS_SQL = over_clean_lines("""
-    SELECT stock_code, coalesce(sum(quantity) FILTER (year = 2011 AND month = 11), 0)::BIGINT AS previous_units,
-        coalesce(sum(quantity) FILTER (year = 2011 AND month = 12), 0)::BIGINT AS actual_units
-    FROM clean WHERE quantity > 0 AND stock_code IS NOT NULL GROUP BY ALL HAVING min(invoice_date) < '2011-12-01'""")
 
 
 def test_the_forecast_beats_repeating_the_month_before(spark, medium_tables):
     forecasts = products.demand_forecast(spark, medium_tables)
 
-    assert_matches_sql(forecasts.drop("forecast_units"), medium_tables, UNITS_SQL)
+    assert_matches_sql(forecasts.drop("forecast_units"), medium_tables, products.UNITS_SOLD_SQL)
     rows = forecasts.collect()
     errors = [sum(abs(row[name] - row.actual_units) for row in rows) for name in ("forecast_units", "previous_units")]
     assert errors[0] < errors[1]

@@ -6,16 +6,11 @@ from tests.compare import sql_rows
 from tests.rows import frame, line, tuples
 from tillhouse.models.recommendations import Recommender
 from tillhouse.queries import products
-from tillhouse.queries.shared_sql import over_clean_lines
-
-PURCHASES_SQL = over_clean_lines("""
-    SELECT DISTINCT customer_id, stock_code, invoice_date < '2011-10-01' AS in_history
-    FROM clean WHERE quantity > 0 AND stock_code IS NOT NULL AND invoice_date IS NOT NULL""")
 
 
 def test_recommendations_hit_more_often_than_best_sellers(spark, medium_tables, caplog):
     owned, bought_later, listed = defaultdict(set), defaultdict(set), defaultdict(list)
-    for row in sql_rows(medium_tables, PURCHASES_SQL):
+    for row in sql_rows(medium_tables, products.DATED_PURCHASES_SQL):
         (owned if row["in_history"] else bought_later)[row["customer_id"]].add(row["stock_code"])
     buyers = Counter(code for codes in owned.values() for code in codes)
     chart = sorted(buyers, key=lambda code: (-buyers[code], code))

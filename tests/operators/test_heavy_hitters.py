@@ -6,7 +6,7 @@ from tillhouse.operators.heavy_hitters import heavy_hitters
 
 
 def test_estimates_keep_their_bound_when_counters_overflow(spark, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
     chance = random.Random(4)
     rows = [
         (chance.choice([1, 1, 2]), str(chance.choice([chance.randrange(4), chance.randrange(2000)])), weight)

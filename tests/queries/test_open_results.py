@@ -10,47 +10,6 @@ import pytest
 from tests.compare import assert_matches_sql, sql_rows
 from tests.rows import tuples
 from tillhouse.queries import customers, marts, monthly, products, quality, streams
-from tillhouse.queries.shared_sql import MONTH_SQL, over_clean_lines
-
-QUANTITIES_SQL = """
-SELECT quantity FROM (SELECT DISTINCT * FROM invoice_lines)
-WHERE customer_id IS NOT NULL AND invoice NOT LIKE 'C%' AND price > 0 AND quantity IS NOT NULL ORDER BY quantity"""
-
-DISTINCT_COUNTS_SQL = """
-SELECT period, count(*) AS record_count, count(DISTINCT invoice) AS invoices,
-    count(DISTINCT stock_code) AS products, count(DISTINCT customer_id) AS customers
-FROM (
-    SELECT *, unnest([coalesce(strftime(invoice_date, '%Y-%m'), 'undated'), strftime(invoice_date, '%Y'), 'all'])
-        AS period
-    FROM invoice_lines)
-WHERE period IS NOT NULL GROUP BY period"""
-
-MONTHLY_UNITS_SQL = over_clean_lines("""
-    SELECT year, month, stock_code, sum(quantity)::BIGINT AS units,
-        (sum(sum(quantity)) OVER (PARTITION BY year, month))::BIGINT AS month_units
-    FROM clean WHERE quantity > 0 AND stock_code IS NOT NULL AND year IS NOT NULL GROUP BY year, month, stock_code""")
-
-RFM_MEASURES_SQL = over_clean_lines(
-    "SELECT customer_id, recency_days, frequency, monetary FROM customers", customers.DATED_LINES_SQL
-)
-
-BATCH_COUNTS_SQL = over_clean_lines(f"""
-    SELECT (row_number() OVER (ORDER BY year, month))::INT AS batch_number, year, month, records_extracted,
-        count(invoice) AS records_cleaned, records_extracted - count(invoice) AS records_removed,
-        count(DISTINCT invoice) AS records_loaded
-    FROM (SELECT {MONTH_SQL}, count(*) AS records_extracted FROM invoice_lines GROUP BY ALL)
-    LEFT JOIN clean USING (year, month) WHERE year IS NOT NULL GROUP BY year, month, records_extracted""")
-
-POSITIONS_SQL = over_clean_lines("""
-    SELECT 'invoices_by_customer' AS access_path, row_number() OVER (ORDER BY customer_id, invoice_id) AS position,
-        invoice_id AS record_id, NULL AS description FROM invoices
-    UNION ALL SELECT 'invoices_by_date', row_number() OVER (ORDER BY invoice_date NULLS FIRST, invoice_id),
-        invoice_id, NULL FROM invoices
-    UNION ALL SELECT 'customers_by_revenue', row_number() OVER (ORDER BY total_revenue DESC, customer_id),
-        customer_id::VARCHAR, NULL FROM customers
-    UNION ALL SELECT 'products_by_revenue',
-        row_number() OVER (ORDER BY total_revenue DESC, stock_code NULLS FIRST, description),
-        stock_code, description FROM products""")
 
 
 @pytest.fixture(params=["medium_tables", "odd_tables"])
@@ -59,7 +18,7 @@ def tables(request) -> str:
 
 
 def test_quartiles_lie_within_a_thousandth_of_their_place(spark, tables):
-    values = [row["quantity"] for row in sql_rows(tables, QUANTITIES_SQL)]
+    values = [row["quantity"] for row in sql_rows(tables, quality.SORTED_QUANTITIES_SQL)]
 
     found = quality.quantity_summary(spark, tables).first()
 
@@ -71,7 +30,7 @@ def test_quartiles_lie_within_a_thousandth_of_their_place(spark, tables):
 
 
 def test_distinct_estimates_are_within_five_percent(spark, tables):
-    exact = {row["period"]: row for row in sql_rows(tables, DISTINCT_COUNTS_SQL)}
+    exact = {row["period"]: row for row in sql_rows(tables, quality.EXACT_DISTINCT_COUNTS_SQL)}
 
     found = quality.approx_distinct_profile(spark, tables).collect()
 
@@ -83,7 +42,8 @@ def test_distinct_estimates_are_within_five_percent(spark, tables):
 
 
 def test_no_best_seller_is_missed_and_no_slow_seller_listed(spark, tables):
-    exact = {(row["year"], row["month"], row["stock_code"]): row for row in sql_rows(tables, MONTHLY_UNITS_SQL)}
+    units = sql_rows(tables, products.EXACT_MONTHLY_UNITS_SQL)
+    exact = {(row["year"], row["month"], row["stock_code"]): row for row in units}
 
     found = {row[:3]: row for row in products.approx_best_sellers(spark, tables).collect()}
 
@@ -99,7 +59,7 @@ def test_no_best_seller_is_missed_and_no_slow_seller_listed(spark, tables):
 def test_approximate_scores_follow_the_share_of_better_customers(spark, tables):
     scores = customers.approx_rfm_scores(spark, tables)
 
-    assert_matches_sql(scores.drop("r_score", "f_score", "m_score"), tables, RFM_MEASURES_SQL)
+    assert_matches_sql(scores.drop("r_score", "f_score", "m_score"), tables, customers.RFM_MEASURES_SQL)
     for score, measure in [("r_score", "recency_days"), ("f_score", "-frequency"), ("m_score", "-monetary")]:
         rows = tuples(scores.selectExpr(measure, score))
         assert len(set(rows)) == len(dict(rows))
@@ -118,18 +78,17 @@ def test_estimates_of_an_empty_table(spark, empty_tables):
 def test_the_batch_log_counts_every_month(spark, odd_tables):
     log = monthly.monthly_batch_log(spark, odd_tables)
 
-    assert_matches_sql(log.select(log.columns[:7]), odd_tables, BATCH_COUNTS_SQL)
+    assert_matches_sql(log.select(log.columns[:7]), odd_tables, monthly.BATCH_COUNTS_SQL)
 
 
 def test_records_are_stored_at_their_position_in_each_order(spark, odd_tables):
-    assert_matches_sql(marts.mart_layout(spark, odd_tables).drop("file_name"), odd_tables, POSITIONS_SQL)
+    assert_matches_sql(marts.mart_layout(spark, odd_tables).drop("file_name"), odd_tables, marts.RECORD_POSITIONS_SQL)
 
 
 def test_the_export_holds_one_whole_document_per_invoice(spark, odd_tables):
     exported = marts.invoice_json_export(spark, odd_tables)
 
-    totals_sql = over_clean_lines("SELECT invoice_id, total_items, total_revenue FROM invoices")
-    assert_matches_sql(exported.drop("chunk_number", "document"), odd_tables, totals_sql)
+    assert_matches_sql(exported.drop("chunk_number", "document"), odd_tables, marts.INVOICE_TOTALS_SQL)
     assert all(len(json.loads(row.document)["line_items"]) == row.total_items for row in exported.collect())
 
 

@@ -60,6 +60,14 @@ def test_a_layer_of_another_schema_or_an_unfinished_one_is_refused(spark, tmp_pa
         layers.read_layer(spark, str(tmp_path), BRONZE)
 
 
+def test_a_folder_with_someone_elses_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+
+    with pytest.raises(FileExistsError, match="no job wrote"):
+        layers.replace_layer(bronze_frame(spark, [MARCH]), str(tmp_path), BRONZE)
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_rows_of_another_type_are_refused_before_anything_is_written(spark, tmp_path):
     rows = bronze_frame(spark, [MARCH])
 

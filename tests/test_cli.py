@@ -68,8 +68,8 @@ def test_an_audit_profiles_bronze_and_sets_rows_aside(run, lake, built_lake):
     profile, assessment, _ = map(json.loads, run("audit", "--csv", built_lake.with_name("export.csv")).splitlines())
 
     assert (profile["total_records"], assessment["duplicate_records"]) == (11, 1)
-    assert len(list(lake.glob("quarantine/rejected/reason=*"))) == 6
-    assert [folder.name for folder in lake.glob("quarantine/faulty/reason=*")] == ["reason=invoice_date"]
+    assert len(list(lake.glob("quarantine/*/rejected/reason=*"))) == 6
+    assert [folder.name for folder in lake.glob("quarantine/*/faulty/reason=*")] == ["reason=invoice_date"]
 
 
 def test_a_monthly_load_goes_on_where_it_stopped(run):

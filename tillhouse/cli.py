@@ -4,6 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,9 +70,10 @@ def _audit(args: argparse.Namespace) -> None:
     bronze = lake.read("bronze")
     for profile in (profiling.layer_profile, profiling.quality_assessment, profiling.quantity_summary):
         _print_row(profile(bronze))
-    quarantine.quarantine_rejected_rows(bronze, lake.path("quarantine", "rejected"), args.max_quantity)
+    folder = lake.path("quarantine", f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
+    quarantine.quarantine_rejected_rows(bronze, f"{folder}/rejected", args.max_quantity)
     if args.csv:
-        quarantine.quarantine_faulty_lines(read_export_lines(lake.spark, args.csv), lake.path("quarantine", "faulty"))
+        quarantine.quarantine_faulty_lines(read_export_lines(lake.spark, args.csv), f"{folder}/faulty")
 
 
 def _deliver(args: argparse.Namespace) -> None:

@@ -31,11 +31,11 @@ def compact_documents(dump: DataFrame, folder: str) -> DataFrame:
     """Write each invoice's latest document to `collection`, and the unusable ones to `set_aside`.
 
     Bodies stay byte for byte as they were, so the new collection is again a dump. It is returned as
-    stored.
+    stored. Neither folder may exist yet, so the only copy of a collection is never overwritten.
     """
     with cached(archive.read_documents(dump, archive.TOTAL_FIELDS)) as documents:
         unusable = documents.dropna(subset="defect").select(*dump.columns, "defect")
-        unusable.write.parquet(f"{folder}/set_aside", "overwrite")
+        unusable.write.parquet(f"{folder}/set_aside")
         latest = archive.latest_documents(documents)
-        latest.write.parquet(f"{folder}/collection", "overwrite")
+        latest.write.parquet(f"{folder}/collection")
     return dump.sparkSession.read.schema(latest.schema).parquet(f"{folder}/collection")

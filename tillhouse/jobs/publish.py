@@ -114,7 +114,7 @@ def collection_totals(store: FolderStore) -> DataFrame:
 
 
 def export_invoice_chunks(invoices: DataFrame, folder: str, chunk_size: int = BATCH_DOCUMENTS) -> DataFrame:
-    """Write the stored invoice mart as JSON lines, one folder per chunk, and return what was written.
+    """Write the stored invoice mart to a new folder as chunks of JSON lines, and return what was written.
 
     Chunks follow the order of `invoice_id`, so the same mart always gives the same chunks and a
     reader can resume at any of them.
@@ -123,8 +123,7 @@ def export_invoice_chunks(invoices: DataFrame, folder: str, chunk_size: int = BA
         F.to_json(F.struct(*invoices.columns), DOCUMENT_FORMAT).alias("document"),
         F.ceil(F.col("position") / chunk_size).alias("chunk_number"),
     )
-    writer = chunks.write.option("partitionOverwriteMode", "static").partitionBy("chunk_number")
-    writer.mode("overwrite").text(folder)
+    chunks.write.partitionBy("chunk_number").text(folder)
 
     written = invoices.sparkSession.read.schema(record(document=TEXT, chunk_number=LONG)).text(folder)
     verify_equal("exported documents", invoices.count(), written.count())

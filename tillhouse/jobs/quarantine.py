@@ -1,4 +1,7 @@
-"""Set aside what ingestion and cleaning cannot use, sorted by reason, for someone to look into."""
+"""Set aside what ingestion and cleaning cannot use, sorted by reason, for someone to look into.
+
+Each job needs a folder that does not exist yet, so earlier findings are never lost.
+"""
 
 import logging
 
@@ -33,5 +36,5 @@ def quarantine_rejected_rows(
 
 
 def _store_by_reason(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", "reason")
+    rows.write.partitionBy("reason").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_back
-from tillhouse.operators.placement import cores, group_for_lists, shuffle_partitions, with_group_size
+from tillhouse.operators.placement import cores, group_for_lists, task_count, with_group_size
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.schemas import LONG, TEXT, record
 from tillhouse.sources.scratch import materialize, materialize_measured
@@ -76,7 +76,7 @@ def _contenders(members: DataFrame, limit: int, min_shared: int) -> DataFrame:
     )
     items, found = materialize_measured(per_item, entries=F.sum("entries"))
     tallies = cores(members) * math.ceil((found["entries"] or 1) / TALLY_ENTRIES / cores(members))
-    tasks = min(tallies, max(cores(members), shuffle_partitions(members)))
+    tasks = min(tallies, task_count(members))
 
     def piece_name(number: Column) -> Column:
         return F.concat_ws(":", number, "basket")

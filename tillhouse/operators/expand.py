@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.placement import shuffle_partitions
+from tillhouse.operators.placement import scatter
 
 PAGE_ROWS = 50_000
 
@@ -17,10 +17,8 @@ def count_up(frame: DataFrame, last: Column, name: str, page_rows: int = PAGE_RO
     last = last.cast("long")
     starts = F.sequence(F.lit(1).cast("long"), last, F.lit(page_rows).cast("long"))
     pages = frame.filter(last >= 1).withColumn("_start", F.explode(starts))
-    # An explicit count keeps Spark from merging the still tiny pages into one task.
-    scattered = pages.repartition(shuffle_partitions(frame), *pages.columns)
     numbers = F.sequence("_start", F.least(last, F.col("_start") + (page_rows - 1)))
-    return scattered.withColumn(name, F.explode(numbers)).drop("_start")
+    return scatter(pages, *pages.columns).withColumn(name, F.explode(numbers)).drop("_start")
 
 
 def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -4,12 +4,16 @@ See Agarwal et al., "Mergeable Summaries" (PODS 2012).
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Every step sorts all counters, so it takes in several Arrow batches at once.
+BATCHES_PER_STEP = 20
+
 
 def heavy_hitters(rows: DataFrame, min_share: float, error: float) -> DataFrame:
     """The items that hold about `min_share` or more of their group's weight.
@@ -38,8 +42,8 @@ def heavy_hitters(rows: DataFrame, min_share: float, error: float) -> DataFrame:
             return counters.set_column(2, "weight", pa.array(weights)).filter(weights > 0)
 
         counters, totals = [], []
-        for batch in batches:
-            table = pa.table(batch.columns, names=batch.schema.names)
+        while step := list(islice(batches, BATCHES_PER_STEP)):
+            table = pa.concat_tables(pa.table(batch.columns, names=batch.schema.names) for batch in step)
             counters = [shrink(add_up([*counters, table], ["group", "item"]))]
             totals = [add_up([*totals, table.drop_columns("item")], ["group"])]
         for items, groups in zip(counters, totals):

@@ -76,6 +76,11 @@ def group_for_lists(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(*keys).sortWithinPartitions(*keys).groupBy(*keys)
 
 
+def scatter(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are far more work than their bytes suggest, which Spark would merge into few tasks."""
+    return rows.repartition(task_count(rows), *keys)
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Share a stored table among all cores, ahead of costly work on each row.
 
@@ -84,6 +89,10 @@ def spread(table: DataFrame) -> DataFrame:
     return table.repartition(cores(table)) if len(table.inputFiles()) < cores(table) else table
 
 
+def task_count(frame: DataFrame) -> int:
+    return max(cores(frame), shuffle_partitions(frame))
+
+
 def cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 

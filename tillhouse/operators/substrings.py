@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import narrow_to_keys
+from tillhouse.operators.placement import scatter
 
 
 def smallest_containing(fragments: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def smallest_containing(fragments: DataFrame, candidates: DataFrame) -> DataFram
     lengths = fragments.agg(F.collect_set(F.length("fragment"))).scalar()
     last_start = F.when(F.col("length") == 0, 1).otherwise(F.length(text) - F.col("length") + 1)
     pieces = (
-        candidates.withColumn("lengths", lengths)
+        scatter(candidates, "text")
+        .withColumn("lengths", lengths)
         .withColumn("length", F.explode("lengths"))
         .filter(F.col("length") <= F.length(text))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))

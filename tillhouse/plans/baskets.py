@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.cooccurrence import top_partners
 from tillhouse.operators.joins import join_lookup, keep_keys
-from tillhouse.operators.placement import co_locate, cores, shuffle_partitions
+from tillhouse.operators.placement import co_locate, scatter, task_count
 from tillhouse.plans.gold import purchases
 from tillhouse.schemas import DOUBLE, INT, LONG, TEXT, record
 from tillhouse.sources.scratch import materialize, materialize_measured
@@ -57,11 +57,9 @@ def frequent_bundles(lines: DataFrame, min_support: float = 0.005, min_baskets:
     basket_count = _basket_count(contents)
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * basket_count))
     frequent = contents.groupBy("item").count().filter(F.col("count") >= needed)
-    # Growing trees costs far more than the baskets' bytes suggest, so Spark must not merge partitions.
-    partitions = max(shuffle_partitions(lines), cores(lines))
     baskets, found = materialize_measured(
-        keep_keys(contents, frequent, ["item"])
-        .repartition(partitions, "basket")
+        scatter(keep_keys(contents, frequent, ["item"]), "basket")
+        .sortWithinPartitions("basket")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .filter(F.size("items") > 1)
@@ -72,7 +70,7 @@ def frequent_bundles(lines: DataFrame, min_support: float = 0.005, min_baskets:
         return empty_table(lines.sparkSession, BUNDLES)
 
     # Half a basket below the threshold, so that rounding the share up lands on it exactly.
-    miner = FPGrowth(minSupport=(needed - 0.5) / found["count"], numPartitions=partitions)
+    miner = FPGrowth(minSupport=(needed - 0.5) / found["count"], numPartitions=task_count(lines))
     return (
         miner.fit(baskets)
         .freqItemsets.filter(F.size("items") > 1)

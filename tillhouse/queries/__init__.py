@@ -4,5 +4,6 @@ Each public function takes `(spark, data_dir)` and returns a DataFrame. Whatever
 fresh workspace in the session's shared checkpoint folder, so runs never disturb each other.
 
 Where plain SQL can state a result, a `..._SQL` constant beside the function does so, in DuckDB's
-dialect. The tests hold each function to its statement.
+dialect. Beside an estimate or a model, it states the exact figures to measure it against. The tests
+hold each function to its statement.
 """

@@ -36,6 +36,11 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.with_approximate_scores(_dated_measures(spark, data_dir))
 
 
+RFM_MEASURES_SQL = over_clean_lines(
+    "SELECT customer_id, recency_days, frequency, monetary FROM customers", DATED_LINES_SQL
+)
+
+
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments learned from recency, frequency and spend."""
     return clusters.with_clusters(_dated_measures(spark, data_dir))
@@ -48,6 +53,11 @@ def churn_scores(spark: SparkSession, data_dir: str, cutoff: date = date(2011, 1
     return scores
 
 
+CHURN_OUTCOMES_SQL = over_clean_lines("""
+    SELECT customer_id, count(*) FILTER (year = 2011 AND month >= 10) = 0 AS churned
+    FROM sales GROUP BY customer_id HAVING min(invoice_date) < '2011-10-01'""")
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-purchase month buy again in later months."""
     return customers.cohort_retention(gold_lines(spark, data_dir))

@@ -84,11 +84,26 @@ def mart_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.write_access_paths(_stored_marts(spark, data_dir), new_workspace(spark, "layout"))
 
 
+RECORD_POSITIONS_SQL = over_clean_lines("""
+    SELECT 'invoices_by_customer' AS access_path, row_number() OVER (ORDER BY customer_id, invoice_id) AS position,
+        invoice_id AS record_id, NULL AS description FROM invoices
+    UNION ALL SELECT 'invoices_by_date', row_number() OVER (ORDER BY invoice_date NULLS FIRST, invoice_id),
+        invoice_id, NULL FROM invoices
+    UNION ALL SELECT 'customers_by_revenue', row_number() OVER (ORDER BY total_revenue DESC, customer_id),
+        customer_id::VARCHAR, NULL FROM customers
+    UNION ALL SELECT 'products_by_revenue',
+        row_number() OVER (ORDER BY total_revenue DESC, stock_code NULLS FIRST, description),
+        stock_code, description FROM products""")
+
+
 def invoice_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the invoice mart as JSON documents in stable, numbered chunks."""
     return publish.export_invoice_chunks(fact_invoices(spark, data_dir), new_workspace(spark, "export"))
 
 
+INVOICE_TOTALS_SQL = over_clean_lines("SELECT invoice_id, total_items, total_revenue FROM invoices")
+
+
 def _stored_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     with cached(gold_lines_by_invoice(spark, data_dir).select(*stages.MART_INPUT)) as lines:
         return {name: stored.rows for name, stored in stages.store_marts(new_lake(spark), lines).items()}

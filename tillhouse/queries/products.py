@@ -91,6 +91,12 @@ def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.monthly_best_sellers(gold_lines(spark, data_dir))
 
 
+EXACT_MONTHLY_UNITS_SQL = over_clean_lines("""
+    SELECT year, month, stock_code, sum(quantity)::BIGINT AS units,
+        (sum(sum(quantity)) OVER (PARTITION BY year, month))::BIGINT AS month_units
+    FROM clean WHERE quantity > 0 AND stock_code IS NOT NULL AND year IS NOT NULL GROUP BY year, month, stock_code""")
+
+
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2011, 10, 1)) -> DataFrame:
     """Ten articles for each customer that they have not bought; logs held-out hits beside the baseline's."""
     recommender = Recommender(valid_lines(spark, data_dir), cutoff)
@@ -99,9 +105,20 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = d
     return recommended
 
 
+DATED_PURCHASES_SQL = over_clean_lines("""
+    SELECT DISTINCT customer_id, stock_code, invoice_date < '2011-10-01' AS in_history
+    FROM clean WHERE quantity > 0 AND stock_code IS NOT NULL AND invoice_date IS NOT NULL""")
+
+
 def demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2011, 12, 1)) -> DataFrame:
     """Each article's units in the month from `cutoff`; logs the held-out error beside the baseline's."""
     forecasts = forecast.forecast_demand(gold_lines(spark, data_dir), cutoff)
     errors = forecast.forecast_errors(forecasts)
     logger.info("forecast: off by %.0f units, against %.0f for repeating the month before", *errors)
     return forecasts
+
+
+UNITS_SOLD_SQL = over_clean_lines("""
+    SELECT stock_code, coalesce(sum(quantity) FILTER (year = 2011 AND month = 11), 0)::BIGINT AS previous_units,
+        coalesce(sum(quantity) FILTER (year = 2011 AND month = 12), 0)::BIGINT AS actual_units
+    FROM clean WHERE quantity > 0 AND stock_code IS NOT NULL GROUP BY ALL HAVING min(invoice_date) < '2011-12-01'""")

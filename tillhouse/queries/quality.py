@@ -112,9 +112,24 @@ def quantity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.quantity_summary(raw_lines(spark, data_dir))
 
 
+SORTED_QUANTITIES_SQL = """
+SELECT quantity FROM (SELECT DISTINCT * FROM invoice_lines)
+WHERE customer_id IS NOT NULL AND invoice NOT LIKE 'C%' AND price > 0 AND quantity IS NOT NULL ORDER BY quantity"""
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one small sketch per month, and estimate distinct counts for every period from those."""
     folder = new_workspace(spark, "sketches")
     sketches = profiling.monthly_sketches(bronze_lines(spark, data_dir))
     sketches.write.parquet(folder)
     return profiling.distinct_estimates(spark.read.schema(sketches.schema).parquet(folder))
+
+
+EXACT_DISTINCT_COUNTS_SQL = """
+SELECT period, count(*) AS record_count, count(DISTINCT invoice) AS invoices,
+    count(DISTINCT stock_code) AS products, count(DISTINCT customer_id) AS customers
+FROM (
+    SELECT *, unnest([coalesce(strftime(invoice_date, '%Y-%m'), 'undated'), strftime(invoice_date, '%Y'), 'all'])
+        AS period
+    FROM invoice_lines)
+WHERE period IS NOT NULL GROUP BY period"""

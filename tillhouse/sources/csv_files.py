@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.schemas import TEXT, record
+from tillhouse.sources import files
 
 _TEXT_LINES = record(value=TEXT)
 _REPORT_DIALECT = {
@@ -51,6 +52,7 @@ def write_report(report: DataFrame, folder: str, order: Sequence[Column | str])
 
     One task writes the file, so this is for results of bounded size: a top list or a row per month.
     """
+    files.require_replaceable(report.sparkSession, folder)
     ordered = report.repartition(1).sortWithinPartitions(*order)
     ordered.write.options(**_REPORT_DIALECT).csv(folder, mode="overwrite")
     return read_report(report.sparkSession, folder, report.schema)

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 from tillhouse.errors import IncompleteDatasetError
 
 SUCCESS_MARKER = "_SUCCESS"
+# How the names start that a job leaves behind when it stops midway.
+_JOB_TRACES = ("part-", "year=", "_temporary", "_state", "_versions", ".part-", "._SUCCESS", ".spark-staging")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -32,6 +34,12 @@ def require_complete(spark: SparkSession, folder: str) -> None:
         raise IncompleteDatasetError(f"{folder} is missing, or the job that writes it did not finish")
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that holds something other than the output of an earlier job, finished or not."""
+    if not is_complete(spark, folder) and not all(name.startswith(_JOB_TRACES) for name in list_names(spark, folder)):
+        raise FileExistsError(f"{folder} holds files that no job wrote, and is not replaced")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, ascending; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

@@ -35,6 +35,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> Stored:
         """Replace the table and its versions by `rows`, and check the stored count."""
+        files.require_replaceable(self.spark, self.path)
         written = write_counted(conform(rows, self.schema), lambda out: out.parquet(self.path, "overwrite"))
         stored = self.read()
         verify_equal(f"rows in {self.path}", written, stored.count())

@@ -45,6 +45,7 @@ def replace_layer(frame: DataFrame, path: str, schema: StructType, gathered: boo
     Rows that are already `gathered` by month are written from where they are.
     """
     rows = conform(frame, schema)
+    files.require_replaceable(frame.sparkSession, path)
     written = write_counted(
         rows if gathered else by_month(rows),
         lambda out: out.option("partitionOverwriteMode", "static").parquet(path, "overwrite", MONTH_KEY),

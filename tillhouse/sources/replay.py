@@ -48,10 +48,11 @@ def replay_feed(feed: DataFrame, landing: str, waves: int) -> Iterator[int]:
     """Land the whole feed in order of arrival, in `waves` about equal spans, pausing after each."""
     feed = conform(feed, FEED)
     quantiles = F.percentile_approx("received_at", [wave / waves for wave in range(1, waves + 1)])
-    ends = feed.agg(quantiles.cast("array<string>")).first()[0] or [None]
-    arrival, not_landed = F.col("received_at"), F.lit(True)
-    for wave, end in enumerate(dict.fromkeys(ends), start=1):
-        end = F.lit(end).cast(TIME)
-        spread(feed.filter(not_landed & (arrival <= end))).write.parquet(landing, "append")
-        not_landed = arrival > end
+    ends = feed.agg(quantiles.cast("array<string>")).first()[0] or []
+    # The last wave has no end, so that no row depends on an estimate to land at all.
+    due_by_wave = [*(F.col("received_at") <= F.lit(end).cast(TIME) for end in ends[:-1]), F.lit(True)]
+    landed = F.lit(False)
+    for wave, due in enumerate(due_by_wave, start=1):
+        spread(feed.filter(due & ~landed)).write.parquet(landing, "append")
+        landed = due
         yield wave

@@ -42,9 +42,13 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the actions inside the block. Lost blocks are recomputed from lineage."""
+    """Keep a frame for the actions inside the block. Lost blocks are recomputed from lineage.
+
+    The cache is filled first, since jobs that start side by side would each compute the frame.
+    """
     frame.persist()
     try:
+        frame.count()
         yield frame
     finally:
         frame.unpersist()
