@@ -1,5 +1,5 @@
 import random
-import shutil
+from pathlib import Path
 
 import pytest
 
@@ -51,16 +51,28 @@ def test_a_mart_refreshed_by_overlapping_feeds_equals_a_full_build(spark, lake,
     assert_same_rows(mart.read(), mart.describe(gold_frame(spark, history + first + second)))
 
 
-def test_a_refresh_that_died_before_noting_its_lines_can_be_repeated(spark, lake):
-    history, deliveries = [line("1"), line("2")], feed(spark, [line("2", "B"), line("3")])
+def test_a_refresh_rewrites_only_the_invoices_that_gain_a_line(spark, lake):
+    history = [line("1"), line("2")]
     mart = lake.mart("fact_invoices")
     mart.rebuild(gold_frame(spark, history))
-    assert mart.refresh(frame(spark, history), deliveries) == 2
-    shutil.rmtree(f"{mart.folder}/_state/taken_in")
 
-    mart.refresh(frame(spark, history), deliveries)
+    assert mart.refresh(frame(spark, history), feed(spark, [line("1"), line("2", "B"), line("3")])) == 2
+    assert mart.refresh(frame(spark, history), feed(spark, [line("2", "B"), line("3", "B")])) == 1
 
-    assert tuples(mart.read(), "invoice_id", "total_items") == [("1", 1), ("2", 2), ("3", 1)]
+    assert tuples(mart.read(), "invoice_id", "total_items") == [("1", 1), ("2", 2), ("3", 2)]
+
+
+@pytest.mark.parametrize("name", MARTS)
+def test_a_refresh_that_died_while_storing_its_lines_can_be_repeated(spark, lake, name):
+    history, new = [line("1"), line("2")], [line("2", "B"), line("3", customer=2)]
+    mart = lake.mart(name)
+    mart.rebuild(gold_frame(spark, history))
+    mart.refresh(frame(spark, history), feed(spark, new))
+    Path(mart.folder, "_state/lines/1/_SUCCESS").unlink()
+
+    mart.refresh(frame(spark, history), feed(spark, new))
+
+    assert_same_rows(mart.read(), mart.describe(gold_frame(spark, history + new)))
 
 
 def test_a_mart_that_was_never_built_cannot_be_refreshed(spark, lake):

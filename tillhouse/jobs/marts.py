@@ -1,8 +1,8 @@
 """The stored marts: built in full from clean lines, then kept current delivery by delivery.
 
 A refresh reads the history once, keeps only the invoices that deliveries touch, and works on those.
-Each mart remembers the lines it has taken in since its last full build, which makes a refresh safe
-to repeat. They are noted last, so a refresh that dies halfway is simply done again.
+Refreshes are numbered, and each stores the lines that it took in, which makes it safe to repeat.
+They are stored last: a refresh that dies halfway does not count, and is simply done again.
 """
 
 import logging
@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType, StructType
 from tillhouse import schemas
 from tillhouse.operators.joins import keep_keys, null_safe_join
 from tillhouse.plans import customers, invoices, products
-from tillhouse.plans.deliveries import Origin, comes_from, touched_lines
+from tillhouse.plans.deliveries import touched_lines
 from tillhouse.sources import files
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.layers import Stored
@@ -31,10 +31,12 @@ class Mart(ABC):
     name: str
     schema: StructType
     keys: list[str]
+    # How many refreshes a read may have to merge.
+    max_changes: int
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self._table = KeyedTable(spark, folder, self.schema, self.keys)
+        self._table = KeyedTable(spark, folder, self.schema, self.keys, self.max_changes)
 
     @staticmethod
     @abstractmethod
@@ -46,8 +48,8 @@ class Mart(ABC):
         """Store the table anew, which also clears everything else under `folder`."""
 
     @abstractmethod
-    def _changed_rows(self, touched: DataFrame) -> DataFrame:
-        """The rows to insert or replace, given all lines of the touched invoices."""
+    def _changed_rows(self, touched: DataFrame, number: int) -> DataFrame:
+        """The rows that refresh `number` inserts or replaces, given all lines of the touched invoices."""
 
     def exists(self) -> bool:
         return files.is_complete(self.spark, self.folder)
@@ -69,37 +71,46 @@ class Mart(ABC):
         full build over the history and every feed since.
         """
         files.require_complete(self.spark, self.folder)
-        taken_in = f"{self.folder}/_state/taken_in"
-        earlier = self.spark.read.schema(schemas.LINE).parquet(taken_in) if files.exists(self.spark, taken_in) else None
-        is_new = comes_from(Origin.FEED)
-        touched, found = materialize_measured(touched_lines(history, feed, earlier), new=F.count_if(is_new))
+        begun = range(1, len(files.list_names(self.spark, f"{self.folder}/_state/lines")) + 1)
+        done = [self._state("lines", n) for n in begun if files.is_complete(self.spark, self._state("lines", n))]
+        if done:
+            history = history.select(*schemas.LINE_COLUMNS).union(self.spark.read.schema(schemas.LINE).parquet(*done))
+        touched, found = materialize_measured(touched_lines(history, feed), new=F.count_if("is_new"))
         if not found["new"]:
             return 0
-        written = self._table.upsert(self._changed_rows(touched))
-        touched.filter(is_new).select(*schemas.LINE_COLUMNS).write.parquet(taken_in, "append")
+        number = len(done) + 1
+        written = self._table.upsert(self._changed_rows(touched, number))
+        touched.filter("is_new").select(*schemas.LINE_COLUMNS).write.parquet(self._state("lines", number), "overwrite")
         logger.info("%s: %d new lines changed %d documents", self.name, found["new"], written)
         return written
 
+    def _state(self, kind: str, number: int) -> str:
+        """Where refresh `number` keeps its lines or tallies; number 0 is the full build."""
+        return f"{self.folder}/_state/{kind}/{number}"
+
 
 class InvoiceMart(Mart):
     name, schema, keys = "fact_invoices", schemas.FACT_INVOICES, ["invoice_id"]
+    max_changes = 24
     describe = staticmethod(invoices.build_fact_invoices)
 
     def _replace(self, lines: DataFrame) -> Stored:
         return self._table.replace(self.describe(lines))
 
-    def _changed_rows(self, touched: DataFrame) -> DataFrame:
-        return self.describe(keep_keys(touched, touched.filter(comes_from(Origin.FEED)), ["invoice"]))
+    def _changed_rows(self, touched: DataFrame, number: int) -> DataFrame:
+        return self.describe(keep_keys(touched, touched.filter("is_new"), ["invoice"]))
 
 
 class Dimension(Mart):
     """A mart whose rows follow from tallies that add up over invoices.
 
-    The tallies of the last full build are stored with it. A refresh takes the touched invoices'
-    old share out of them and puts their new share in, so a best seller's or a reseller's history
-    is not aggregated again. Scores and ranks are relative, and are then redone for all rows.
+    The tallies are stored with the mart. A refresh takes the touched invoices' old share out of them
+    and puts their new share in, so a best seller's or a reseller's history is not aggregated again.
+    Scores and ranks are relative. They are redone for all rows, so a refresh changes most of them.
     """
 
+    max_changes = 2
+
     @staticmethod
     @abstractmethod
     def tally(lines: DataFrame) -> DataFrame:
@@ -119,23 +130,21 @@ class Dimension(Mart):
     def describe(cls, lines: DataFrame) -> DataFrame:
         return cls.finish(cls.tally(lines))
 
-    @property
-    def _tallies_folder(self) -> str:
-        return f"{self.folder}/_state/tallies"
-
     def _replace(self, lines: DataFrame) -> Stored:
         tallies = materialize(self.tally(lines))
         stored = self._table.replace(self.finish(tallies))
-        tallies.write.parquet(self._tallies_folder)
+        tallies.write.parquet(self._state("tallies", 0))
         return stored
 
-    def _changed_rows(self, touched: DataFrame) -> DataFrame:
-        files.require_complete(self.spark, self._tallies_folder)
-        new_share, old_share = self.tally(touched), self.tally(touched.filter(comes_from(Origin.HISTORY)))
+    def _changed_rows(self, touched: DataFrame, number: int) -> DataFrame:
+        before, after = self._state("tallies", number - 1), self._state("tallies", number)
+        files.require_complete(self.spark, before)
+        new_share, old_share = self.tally(touched), self.tally(touched.filter(~F.col("is_new")))
         sums = [f.name for f in old_share.schema if isinstance(f.dataType, NumericType) and f.name not in self.keys]
-        built = self.spark.read.schema(new_share.schema).parquet(self._tallies_folder)
-        tallies = union_all([built, new_share, old_share.withColumns({name: -F.col(name) for name in sums})])
-        return null_safe_join(self.finish(self.combine(tallies)), self.read(), self.schema.fieldNames(), "left_anti")
+        reader = self.spark.read.schema(new_share.schema)
+        parts = [reader.parquet(before), new_share, old_share.withColumns({name: -F.col(name) for name in sums})]
+        self.combine(union_all(parts)).write.parquet(after, "overwrite")
+        return null_safe_join(self.finish(reader.parquet(after)), self.read(), self.schema.fieldNames(), "left_anti")
 
 
 class CustomerMart(Dimension):

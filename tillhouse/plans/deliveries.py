@@ -1,7 +1,5 @@
 """What deliveries of new and late lines change about the lines that were there before."""
 
-from enum import IntEnum
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,33 +10,19 @@ from tillhouse.plans.silver import valid_rows
 from tillhouse.schemas import LINE_COLUMNS
 
 
-class Origin(IntEnum):
-    """Where a line was found. One that is found in several places counts for the first of them."""
-
-    EARLIER_FEED = 0
-    HISTORY = 1
-    FEED = 2
-
-
-def comes_from(origin: Origin) -> Column:
-    return F.col("origin") == origin.value
-
-
-def touched_lines(history: DataFrame, feed: DataFrame, earlier_feed: DataFrame | None = None) -> DataFrame:
-    """All clean lines of every invoice that has a delivered line, each with its `origin`.
+def touched_lines(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """All clean lines of every invoice that has a delivered line; `is_new` marks those the history lacks.
 
     Most delivered invoices are new, so the touched ones of the history are usually few enough to be
     picked out while it is read, with no shuffle of the rest.
     """
 
-    def tagged(rows: DataFrame, origin: Origin) -> DataFrame:
-        return valid_rows(rows).select(*LINE_COLUMNS, F.lit(origin.value).alias("origin"))
+    def tagged(rows: DataFrame, is_new: bool) -> DataFrame:
+        return valid_rows(rows).select(*LINE_COLUMNS, F.lit(is_new).alias("is_new"))
 
-    delivered = tagged(feed, Origin.FEED)
-    if earlier_feed is not None:
-        delivered = delivered.union(tagged(earlier_feed, Origin.EARLIER_FEED))
-    copies = keep_keys(tagged(history, Origin.HISTORY), delivered, ["invoice"]).unionByName(delivered)
-    return with_amounts(copies.groupBy(*LINE_COLUMNS).agg(F.min("origin").alias("origin")))
+    delivered = tagged(feed, True)
+    copies = keep_keys(tagged(history, False), delivered, ["invoice"]).unionByName(delivered)
+    return with_amounts(copies.groupBy(*LINE_COLUMNS).agg(F.bool_and("is_new").alias("is_new")))
 
 
 def changed_summaries(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -60,7 +44,7 @@ def changed_summaries(history: DataFrame, feed: DataFrame) -> DataFrame:
     return (
         touched_lines(history, feed)
         .groupBy("invoice")
-        .agg(summary("old", comes_from(Origin.HISTORY)), summary("new", F.lit(True)))
+        .agg(summary("old", ~F.col("is_new")), summary("new", F.lit(True)))
         .filter(F.col("old.total_items") < F.col("new.total_items"))
         .select(F.inline(F.array("old", "new")))
         .filter(F.col("total_items") > 0)
