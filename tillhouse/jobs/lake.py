@@ -13,6 +13,8 @@ LAYERS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GO
 
 @dataclass(frozen=True)
 class Lake:
+    """One shop's stored data. Layers are opened only if they are finished and have their declared schema."""
+
     spark: SparkSession
     base: str
 

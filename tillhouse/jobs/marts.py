@@ -90,6 +90,8 @@ class Mart(ABC):
 
 
 class InvoiceMart(Mart):
+    """One document per invoice. A refresh writes the invoices that gain a line anew, and no others."""
+
     name, schema, keys = "fact_invoices", schemas.FACT_INVOICES, ["invoice_id"]
     max_changes = 24
     describe = staticmethod(invoices.build_fact_invoices)
@@ -148,6 +150,8 @@ class Dimension(Mart):
 
 
 class CustomerMart(Dimension):
+    """One row per customer with sales: totals, RFM score and segment."""
+
     name, schema, keys = "dim_customers", schemas.DIM_CUSTOMERS, ["customer_id"]
     tally = staticmethod(customers.customer_tallies)
     combine = staticmethod(customers.combine_tallies)
@@ -155,6 +159,8 @@ class CustomerMart(Dimension):
 
 
 class ProductMart(Dimension):
+    """One row per product with sales: totals, returns, countries and popularity rank."""
+
     name, schema, keys = "dim_products", schemas.DIM_PRODUCTS, schemas.PRODUCT_KEY
     tally = staticmethod(products.product_tallies)
     combine = staticmethod(products.combine_tallies)

@@ -27,6 +27,8 @@ GOLD_VIEW = "transactions"
 
 
 class Report(NamedTuple):
+    """How a report is built and ordered, and the column whose sum lets a reader check the file."""
+
     build: Callable[[DataFrame], DataFrame]
     order: Callable[[], list[Column | str]]
     control_column: str

@@ -1,7 +1,8 @@
 """Item-to-item recommendations: articles that go with what a customer already buys.
 
-No customer is scored against the whole catalogue. Candidates are the few learned partners of the
-articles they own, topped up with best sellers, so the work grows with the purchase history alone.
+This is a nearest-neighbour model. An article's neighbours are its most frequent basket partners, found
+exactly over all baskets. Neighbours of what a customer owns get a score; every other article scores 0
+and follows in best-seller order. The work thus grows with the purchase history alone.
 """
 
 from datetime import date
@@ -30,8 +31,8 @@ class Hits(NamedTuple):
 class Recommender:
     """Learns from the purchases before `cutoff`; later ones serve only to count hits."""
 
-    def __init__(self, lines: DataFrame, cutoff: date, limit: int = 10, partners: int = 5):
-        self.limit, self.partners = limit, partners
+    def __init__(self, lines: DataFrame, cutoff: date, limit: int = 10, neighbours: int = 5):
+        self.limit, self.neighbours = limit, neighbours
         before_cutoff = F.col("invoice_date") < F.lit(cutoff).cast("timestamp_ntz")
         self._held_out = purchases(lines).filter(~before_cutoff)
         history = purchases(co_locate(lines, "invoice")).filter(before_cutoff & F.col("stock_code").isNotNull())
@@ -49,7 +50,7 @@ class Recommender:
         # Fixed-point terms add up the same in any order, so equal evidence gives equal scores.
         confidence = F.col("confidence").cast("decimal(10,9)").alias("confidence")
         neighbours = (
-            likely_partners(self._ordered.select("basket", F.col("stock_code").alias("item")), self.partners)
+            likely_partners(self._ordered.select("basket", F.col("stock_code").alias("item")), self.neighbours)
             .groupBy(F.col("item").alias("stock_code"))
             .agg(F.collect_list(F.struct("partner", confidence)).alias("neighbours"))
         )
@@ -71,10 +72,6 @@ class Recommender:
         best = top_per_group(self._unowned(candidates), ["customer_id"], order, self.limit)
         return best.select("customer_id", "rank", "stock_code", "score")
 
-    def best_sellers(self) -> DataFrame:
-        """The baseline: for each customer, the articles with most buyers that they have not bought."""
-        return self._best_sellers
-
     def hits(self, recommendations: DataFrame) -> Hits:
         """How many listed articles their customer went on to buy after the cutoff."""
         lists = [recommendations, self._best_sellers]

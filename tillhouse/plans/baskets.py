@@ -3,20 +3,15 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.cooccurrence import top_partners
-from tillhouse.operators.joins import join_lookup, keep_keys
-from tillhouse.operators.placement import co_locate, scatter, task_count
+from tillhouse.operators.itemsets import frequent_itemsets
+from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.placement import co_locate
 from tillhouse.plans.gold import purchases
-from tillhouse.schemas import DOUBLE, INT, LONG, TEXT, record
-from tillhouse.sources.scratch import materialize, materialize_measured
-from tillhouse.sources.tables import empty_table
-
-BUNDLES = record(stock_codes=ArrayType(TEXT), bundle_size=INT, baskets=LONG, support=DOUBLE)
+from tillhouse.sources.scratch import materialize
 
 
 def basket_contents(lines: DataFrame) -> DataFrame:
@@ -48,37 +43,18 @@ def product_pairs(lines: DataFrame, limit: int = 5, min_shared: int = 2) -> Data
 
 
 def frequent_bundles(lines: DataFrame, min_support: float = 0.005, min_baskets: int = 20) -> DataFrame:
-    """Every set of two or more articles found in enough baskets, by parallel FP-growth.
-
-    Only frequent articles can be part of a frequent set, so baskets are gathered from those alone.
-    There are at most `mean basket size / min_support` of them, which bounds the longest basket.
-    """
+    """Every set of two or more articles found in at least `min_support` of all baskets and in `min_baskets`."""
     contents = basket_contents(lines)
     basket_count = _basket_count(contents)
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * basket_count))
-    frequent = contents.groupBy("item").count().filter(F.col("count") >= needed)
-    baskets, found = materialize_measured(
-        scatter(keep_keys(contents, frequent, ["item"]), "basket")
-        .sortWithinPartitions("basket")
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .filter(F.size("items") > 1)
-        .select("items"),
-        count=F.count("*"),
-    )
-    if found["count"] < needed:
-        return empty_table(lines.sparkSession, BUNDLES)
-
-    # Half a basket below the threshold, so that rounding the share up lands on it exactly.
-    miner = FPGrowth(minSupport=(needed - 0.5) / found["count"], numPartitions=task_count(lines))
     return (
-        miner.fit(baskets)
-        .freqItemsets.filter(F.size("items") > 1)
+        frequent_itemsets(contents, needed)
+        .filter(F.size("items") > 1)
         .select(
-            F.sort_array("items").alias("stock_codes"),
+            F.col("items").alias("stock_codes"),
             F.size("items").alias("bundle_size"),
-            F.col("freq").alias("baskets"),
-            (F.col("freq") / basket_count).alias("support"),
+            F.col("count").alias("baskets"),
+            (F.col("count") / basket_count).alias("support"),
         )
     )
 

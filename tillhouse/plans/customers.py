@@ -88,6 +88,7 @@ def finish_mart(tallies: DataFrame, best_is_high: bool = False) -> DataFrame:
 
 
 def build_dim_customers(lines: DataFrame, best_is_high: bool = False) -> DataFrame:
+    """The customer mart: one row per customer with sales."""
     return finish_mart(customer_tallies(lines), best_is_high)
 
 

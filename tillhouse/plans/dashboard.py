@@ -51,6 +51,7 @@ def monthly_invoice_revenue(invoices: DataFrame) -> DataFrame:
 
 
 def peak_hours(invoices: DataFrame) -> DataFrame:
+    """Orders and net revenue by the hour in which the invoice was opened."""
     return (
         invoices.groupBy("hour")
         .agg(F.count("*").alias("total_orders"), total("total_revenue").alias("total_revenue"))
@@ -104,6 +105,7 @@ def best_earners(products: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def segment_rollup(customers: DataFrame) -> DataFrame:
+    """Each segment's customers, their mean revenue and orders, and their total revenue."""
     return (
         customers.groupBy("customer_segment")
         .agg(

@@ -99,6 +99,7 @@ def finish_mart(tallies: DataFrame, returns_per_product: bool = False) -> DataFr
 
 
 def build_dim_products(lines: DataFrame, returns_per_product: bool = False) -> DataFrame:
+    """The product mart: one row per product with sales."""
     return finish_mart(product_tallies(lines), returns_per_product)
 
 

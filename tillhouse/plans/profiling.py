@@ -33,6 +33,7 @@ def layer_profile(lines: DataFrame) -> DataFrame:
 
 
 def records_per_month(layer: DataFrame) -> DataFrame:
+    """A layer's month partitions with their row counts, the undated one first."""
     return layer.groupBy(*MONTH_KEY).agg(F.count("*").alias("record_count")).orderBy(*MONTH_KEY)
 
 

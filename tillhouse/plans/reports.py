@@ -16,6 +16,7 @@ from tillhouse.schemas import MONTH_KEY, PRODUCT_KEY
 
 
 def most_first(measure: str, *keys: str) -> list[Column | str]:
+    """The order of a top list: by the measure downwards, ties by the keys."""
     return [F.desc(measure), *keys]
 
 

@@ -24,6 +24,8 @@ from tillhouse.streaming.lateness import ALLOWED_DELAY_HOURS, is_on_time
 
 
 class SummaryStream(Stream):
+    """Aggregates the clean deliveries into a table with `schema` and one current row per `keys`."""
+
     schema: StructType
     keys: list[str]
 
