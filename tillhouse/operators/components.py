@@ -5,7 +5,7 @@ never adds edges, and a chain of n nodes takes a number of passes that grows wit
 Before the first pass, each task joins up what its own share of the edges connects.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_back
 from tillhouse.sources.scratch import materialize
 
+Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, join: Join = join_back) -> DataFrame:
     """(node, component) for a two-column frame of undirected edges.
 
     A component is named after its smallest node. That node itself gets no row.
+    `join` adds a table with one row per node to the edges, and has to withstand hubs.
     """
     edges = edges.toDF("node", "other").filter(F.col("node") != F.col("other"))
     edges = _tidy(_collapse_partitions(edges.hint("rebalance")))
     while not _forms_stars(edges):
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(_large_star(edges, join), join)
     return edges.withColumnRenamed("other", "component")
 
 
@@ -58,21 +61,21 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("other", "node"))
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
+def _with_least_neighbour(edges: DataFrame, join: Join) -> DataFrame:
     least = edges.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("weight"))
-    return join_back(edges, least, ["node"])
+    return join(edges, least, ["node"])
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Join) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node that it knows."""
-    larger = _with_least_neighbour(_both_ways(edges)).filter(F.col("other") > F.col("node"))
+    larger = _with_least_neighbour(_both_ways(edges), join).filter(F.col("other") > F.col("node"))
     return _tidy(larger.select(F.col("other").alias("node"), F.least("least", "node").alias("other")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Join) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return _tidy(_with_least_neighbour(edges).select(moved.alias("node"), F.col("least").alias("other")))
+    return _tidy(_with_least_neighbour(edges, join).select(moved.alias("node"), F.col("least").alias("other")))
 
 
 def _forms_stars(edges: DataFrame) -> bool:
