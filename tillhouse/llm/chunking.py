@@ -19,8 +19,8 @@ from tillhouse.llm.texts import Texts, per_text
 
 # A fingerprint is a text's distinct chunks in this layout, by ascending digest.
 CHUNK = np.dtype([("digest", "<u8"), ("length", "<u4")])
-
-_GEAR = arrays.mix(np.arange(256)).astype(np.uint32)
+# What each byte adds to the rolling hash.
+GEAR = arrays.mix(np.arange(256)).astype(np.uint32)
 
 
 def fingerprint(column: str = "text", normal_size: int = 64) -> Column:
@@ -75,7 +75,7 @@ def chunk_borders(texts: Texts, normal_size: int) -> Iterator[int]:
     shortest, longest, bits = normal_size // 4, normal_size * 4, normal_size.bit_length() - 1
     # The hash forgets a byte within the shortest chunk, so it never sees past a chunk's start.
     memory = min(shortest, 32)
-    hashes, width = _GEAR.take(np.frombuffer(texts.data, np.uint8)), 1
+    hashes, width = GEAR.take(np.frombuffer(texts.data, np.uint8)), 1
     while width < memory:
         hashes[width:] += hashes[:-width] << np.uint32(width * 32 // memory)
         width *= 2
