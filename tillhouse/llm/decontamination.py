@@ -143,13 +143,13 @@ def _search_shard(block: Broadcast, texts: Texts, earlier: pa.StructArray) -> pa
     leaks = leaks.drop_null().sort_by([("doc", "ascending"), ("item", "ascending")])
     return arrays.records(
         n_words=shard.words.counts,
-        spans=_merged_spans(shard.words, bases, starts, lengths[hit], earlier_spans),
+        spans=_merged_spans(texts, shard.words, bases, starts, lengths[hit], earlier_spans),
         items=arrays.lists(np.bincount(leaks["doc"].to_numpy(), minlength=len(texts)), leaks["item"].combine_chunks()),
     )
 
 
 def _merged_spans(
-    words: Words, bases: np.ndarray, starts: np.ndarray, lengths: np.ndarray, earlier: pa.ListArray
+    texts: Texts, words: Words, bases: np.ndarray, starts: np.ndarray, lengths: np.ndarray, earlier: pa.ListArray
 ) -> pa.Array:
     """Each document's spans, from occurrences in the shard. Document i starts at symbol `bases[i]`."""
     known = earlier.flatten()
@@ -161,7 +161,7 @@ def _merged_spans(
     spans = arrays.records(
         first_word=starts - bases[docs],
         n_words=stops - starts,
-        start=words.starts[starts - docs],
-        stop=words.stops[stops - docs - 1],
+        start=words.starts[starts - docs] - texts.offsets[docs],
+        stop=words.stops[stops - docs - 1] - texts.offsets[docs],
     )
     return arrays.lists(counts, spans)
