@@ -34,7 +34,7 @@ def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     cues: str = CUES,
-    winners: int = 5,
+    winners: int = 8,
     tolerance: float = 0.15,
 ) -> DataFrame:
     """Add `notices`: the licence statements in each text, in order.
@@ -121,7 +121,11 @@ class _Scanner:
     @staticmethod
     def _compressor(template: bytes) -> zstandard.ZstdCompressor:
         content = zstandard.ZstdCompressionDict(_framed(template), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(level=6, dict_data=content, write_content_size=False, write_dict_id=False)
+        # The fast strategy with a target length stores literals as they are, so only matches change a size.
+        settings = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=12, window_log=17
+        )
+        return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
     def _saved(self, block: bytes, primed: zstandard.ZstdCompressor) -> int:
         return len(self.plain.compress(_framed(block))) - len(primed.compress(_framed(block)))
