@@ -59,6 +59,21 @@ def test_missing_surplus_and_unclosed_fields(spark):
     assert all(fields.misshapen for fields in (short, long, unclosed))
 
 
+def test_any_number_of_surplus_fields_is_ignored_and_no_stray_quote_stops_the_job(spark):
+    chance = random.Random(4)
+    records = [["".join(chance.choices('ab ,"\r', k=chance.randrange(6))) for _ in range(8)] for _ in range(100)]
+    text = io.StringIO()
+    csv.writer(text).writerows(records)
+    garbled = ["".join(chance.choices('ab ,,"\r', k=chance.randrange(30))) for _ in range(200)]
+    lines = [start + "," * 25_000 for start in text.getvalue().split("\r\n") + garbled]
+
+    found = evaluate(spark, split_fields, lines)
+
+    assert len(found) == len(lines)
+    for fields, record in zip(found, records):
+        assert fields.misshapen and list(fields[:8]) == [value or None for value in record]
+
+
 @pytest.mark.parametrize("column", CONVERSIONS)
 def test_a_value_outside_its_form_or_range_becomes_null(spark, column):
     lines = [line_with(column, text) for text in CONVERSIONS[column]]

@@ -17,6 +17,9 @@ RAW_FIELDS = record(**dict.fromkeys([*LINE_COLUMNS, "misshapen"], TEXT))
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misshapen"}
 
 _ENDS_IN_OPENING_QUOTE = r'(?:(?:"(?:[^"]++|"")*+"|(?!")[^,]*+),)*+"'
+# Spark's parser fails on more fields than this, so a line that could hold them keeps only its first nine.
+_MOST_FIELDS = 20_000
+_COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"?|[^,]*+)'
 
 WHOLE_NUMBER = "-?[0-9]+"
 _PRICE = r"-?[0-9]+(\.[0-9]{1,2})?"
@@ -30,6 +33,8 @@ def is_record(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line as a `RAW_FIELDS` struct; empty and missing fields are null."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
+    line = F.when(F.octet_length(line) > _MOST_FIELDS, F.array_join(F.slice(fields, 1, 9), ",")).otherwise(line)
     # Spark would keep a quote that opens at the very end of the line as the field's text.
     cut_at_quote = line.endswith('"') & matches(line, _ENDS_IN_OPENING_QUOTE)
     closed = F.when(cut_at_quote, F.concat(line, F.lit('"'))).otherwise(line)

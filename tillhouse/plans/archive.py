@@ -27,7 +27,7 @@ def read_documents(dump: DataFrame, fields: StructType) -> DataFrame:
     """
     schema = record(record(invoice_id=TEXT, Invoice=TEXT), fields)
     body, parsed = F.col("json_body"), F.col("parsed")
-    key = F.coalesce(parsed["invoice_id"], parsed["Invoice"])
+    key = F.coalesce(convert(parsed["invoice_id"], TEXT), convert(parsed["Invoice"], TEXT))
     return with_computed_once(dump, "parsed", F.when(is_one_object(body), parse_as_text(body, schema))).select(
         *dump.columns,
         F.when(parsed.isNull(), UNREADABLE).when(key.isNull(), NO_KEY).alias("defect"),

@@ -23,15 +23,16 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, csv_line) for one export or every export under a folder.
 
     Files are read as lines, which splits large ones over tasks. Headers are recognised by content
-    and fields parsed later, so a faulty line can be quarantined exactly as it was written.
+    and fields parsed later, so a faulty line can be quarantined exactly as it was written. A line
+    ends with a line feed, or a carriage return and a line feed; a carriage return alone is text.
     """
-    return _with_file_name(spark.read.schema(_TEXT_LINES).text(path, recursiveFileLookup=True))
+    return _with_file_name(spark.read.schema(_TEXT_LINES).text(path, lineSep="\n", recursiveFileLookup=True))
 
 
 def watch_export_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The streaming counterpart of `read_export_lines`."""
     reader = spark.readStream.schema(_TEXT_LINES).option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_name(reader.text(folder, recursiveFileLookup=True))
+    return _with_file_name(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
 def _with_file_name(lines: DataFrame) -> DataFrame:
@@ -44,7 +45,9 @@ def _with_file_name(lines: DataFrame) -> DataFrame:
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     name = F.when(folder.startswith("file_name="), unescape(F.substring_index(folder, "=", -1)))
     name = unescape(name.otherwise(F.substring_index(path, "/", -1)))
-    return lines.select(name.alias("file_name"), F.col("value").alias("csv_line"))
+    line = F.col("value")
+    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.select(name.alias("file_name"), line.alias("csv_line"))
 
 
 def write_report(report: DataFrame, folder: str, order: Sequence[Column | str]) -> DataFrame:

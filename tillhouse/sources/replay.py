@@ -32,7 +32,7 @@ def restore_exports(archive: DataFrame, landing: str, lines_per_part: int = LINE
         .select("file_name", "csv_line")
         .write.partitionBy("file_name")
         .mode("append")
-        .text(landing)
+        .text(landing, lineSep="\r\n")
     )
 
 
