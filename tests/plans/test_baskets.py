@@ -2,10 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import pytest
-
 from tests.rows import frame, line, tuples
-from tillhouse.operators import itemsets
 from tillhouse.plans.baskets import frequent_bundles
 
 
@@ -15,10 +12,8 @@ def bundles(spark, baskets: list[list[str]], min_baskets: int) -> dict[tuple, in
     return {tuple(codes): count for codes, count in tuples(found, "stock_codes", "baskets")}
 
 
-@pytest.mark.parametrize("sets_per_pass", [itemsets.SETS_PER_PASS, 40])
-def test_bundles_equal_counting_every_subset(spark, configure, many_partitions, monkeypatch, sets_per_pass):
+def test_bundles_equal_counting_every_subset(spark, configure, many_partitions, at_either_size):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
-    monkeypatch.setattr(itemsets, "SETS_PER_PASS", sets_per_pass)
     chance = random.Random(7)
     baskets = [sorted(chance.sample("ABCDEFaéｚ😀", chance.randint(1, 7))) for _ in range(120)]
     subsets = Counter(codes for basket in baskets for size in range(2, 8) for codes in combinations(basket, size))

@@ -1,14 +1,15 @@
-"""Each item's most frequent basket partners, counted exactly, with no row per pair of a basket.
+"""How many baskets two items share, counted exactly, with no row per pair of a basket.
 
 This is the "stripes" method (Lin and Dyer, "Data-Intensive Text Processing with MapReduce", 2010).
-Items are dealt to tallies of bounded size. A tally receives each basket of its items once, as an
-array, counts inside one task, and passes on only the partners that can still make an item's top
-list. Two measures keep the tallies even:
-
-* A best seller's baskets are split over several tallies, which Spark adds up.
-* A long basket travels in pieces. Besides, a partner has to share at least `min_shared` baskets, so
-  it still shows up when the item's `min_shared - 1` longest ones are left unopened. Those are only
-  probed afterwards for the few contenders, so one giant basket costs its size, not its square.
+Items are dealt to tallies of bounded size. A tally receives each basket of its items once, as
+arrays, finishes their counts inside one task, and passes on only the partners that were asked for.
+Two measures keep the tallies even:
+
+* A best seller is too much for one tally. Its counts are split by partner instead, and every task
+  combines its own share of them before the shuffle.
+* A partner that has to share two baskets still shows up when the item's longest one is left
+  unopened. That one is only probed for the partners found in the others, so one giant basket
+  costs its size, not its square.
 """
 
 import math
@@ -17,7 +18,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_back
@@ -39,104 +40,92 @@ def top_partners(memberships: DataFrame, limit: int, min_shared: int) -> DataFra
 
     `memberships` is a stored or checkpointed frame of distinct, non-null (basket, item) texts.
     """
-    sized = with_group_size(memberships, ["basket"], "size")
-    members, found = materialize_measured(sized.filter(F.col("size") > 1), longest=F.max("size"))
-    if min_shared > 1 and (found["longest"] or 0) > PIECE_ITEMS:
-        shared = _count_around_long_baskets(members, limit, min_shared)
-    else:
-        shared = _contenders(members.withColumn("opened", F.lit(True)), limit, min_shared)
-    return top_per_group(shared.filter(F.col("shared") >= min_shared), ["item"], _best_first(), limit)
+    return top_per_group(_count(memberships, min_shared, limit), ["item"], [F.desc("shared"), "partner"], limit)
 
 
-def _best_first() -> list[Column | str]:
-    return [F.desc("shared"), "partner"]
+def frequent_partners(memberships: DataFrame, min_shared: int) -> DataFrame:
+    """(item, partner, shared), both ways round, for all items that share at least `min_shared` baskets."""
+    return _count(memberships, min_shared, math.inf)
 
 
-def _count_around_long_baskets(members: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    in_long = members.filter(F.col("size") > PIECE_ITEMS)
-    unopened = materialize(
-        top_per_group(in_long, ["item"], [F.desc("size"), "basket"], min_shared - 1).select("basket", "item")
+def _count(memberships: DataFrame, min_shared: int, limit: float) -> DataFrame:
+    members = materialize(with_group_size(memberships, ["basket"], "size").filter(F.col("size") > 1))
+    # An unopened giant is shared by many items of a tally, so each is charged one piece of it.
+    spared = F.greatest(F.max("size") - PIECE_ITEMS, F.lit(0)) if min_shared > 1 else F.lit(0)
+    per_item = members.groupBy("item").agg((F.sum("size") - spared).alias("entries"), F.count("*").alias("weight"))
+    is_best_seller = F.col("entries") > ITEM_ENTRIES
+    items, found = materialize_measured(
+        per_item.filter(F.col("weight") >= min_shared),
+        entries=F.sum(F.when(~is_best_seller, F.col("entries"))),
+        best_sellers=F.count_if(is_best_seller),
     )
-    marked = members.join(unopened.withColumn("opened", F.lit(False)), ["basket", "item"], "left")
-    contenders = materialize(_contenders(marked.fillna({"opened": True}), limit, min_shared))
-    probe_hits = (
-        contenders.join(unopened, "item")
-        .join(in_long.withColumnRenamed("item", "partner"), ["basket", "partner"], "left_semi")
-        .select("item", "partner", F.lit(1).alias("shared"))
-    )
-    return contenders.unionByName(probe_hits).groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
-
+    members = join_back(members, items, ["item"]).dropna(subset="entries")
+    placed = members.withColumn("piece", F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / PIECE_ITEMS)))
+    pieces = group_for_lists(placed, "basket", "piece").agg(F.collect_list("item").alias("partners")).hint("merge")
 
-def _contenders(members: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    """Shared counts over the opened baskets, for every partner that may reach an item's top list."""
-    per_item = members.groupBy("item").agg(
-        F.sum(F.when(F.col("opened"), F.col("size")).otherwise(0)).alias("entries"),
-        F.count_if(~F.col("opened")).alias("unopened"),
-        F.count("*").alias("weight"),
-    )
-    items, found = materialize_measured(per_item, entries=F.sum("entries"))
     tallies = cores(members) * math.ceil((found["entries"] or 1) / TALLY_ENTRIES / cores(members))
-    tasks = min(tallies, task_count(members))
-
-    def piece_name(number: Column) -> Column:
-        return F.concat_ws(":", number, "basket")
-
-    piece_count = F.ceil(F.col("size") / PIECE_ITEMS)
-    placed = members.select(piece_name(F.pmod(F.xxhash64("item"), piece_count)).alias("piece"), "item")
-    pieces = group_for_lists(placed, "piece").agg(F.collect_list("item").alias("partners"))
-
-    splits = F.ceil(F.col("entries") / ITEM_ENTRIES)
-    tally = F.pmod(F.xxhash64("item", F.pmod(F.xxhash64("piece"), splits)), F.lit(tallies)).cast("int")
-    claims = (
-        join_back(members.filter("opened"), items, ["item"])
-        .withColumn("number", F.explode(F.sequence(F.lit(0), piece_count - 1)))
-        .withColumn("piece", piece_name(F.col("number")))
-        .select(tally.alias("tally"), "piece", "item", "unopened", (splits > 1).alias("is_split"))
-    )
+    tally = F.pmod(F.xxhash64("item"), F.lit(tallies)).cast("int").alias("tally")
+    claims = members.filter(~is_best_seller).select(tally, "basket", "item")
     # toDF gives the columns an identity of their own, which the two sides of a cogroup need.
-    supplies = claims.select("tally", "piece").toDF("tally", "piece").distinct().join(pieces.hint("merge"), "piece")
+    supplies = claims.select("tally", "basket").toDF("tally", "basket").distinct().join(pieces, "basket")
+    tasks = min(tallies, task_count(members))
     left, right = (side.repartitionById(tasks, "tally").groupBy("tally") for side in (claims, supplies))
-    return (
-        left.cogroup(right)
-        .applyInArrow(_tally(limit, min_shared, STEP_ENTRIES), record(item=TEXT, partner=TEXT, shared=LONG))
+    counts = left.cogroup(right).applyInArrow(
+        _tally(limit, min_shared, STEP_ENTRIES), record(item=TEXT, partner=TEXT, shared=LONG)
+    )
+    if not found["best_sellers"]:
+        return counts
+    return counts.unionByName(
+        members.filter(is_best_seller)
+        .join(pieces, "basket")
+        .select("item", F.explode("partners").alias("partner"))
         .groupBy("item", "partner")
-        .agg(F.sum("shared").alias("shared"))
+        .agg(F.count("*").alias("shared"))
+        .filter((F.col("item") != F.col("partner")) & (F.col("shared") >= min_shared))
     )
 
 
-def _tally(limit: int, min_shared: int, step_entries: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def count_step(items: np.ndarray, stripes: pa.Array, slack: np.ndarray) -> np.ndarray:
-        """Rows of item, partner and count for the contenders; `stripes` has a piece for each of `items`."""
-        owners, entries = np.repeat(items, stripes.value_lengths()), stripes.flatten().to_numpy()
-        cells, counts = np.unique((owners * len(slack) + entries)[owners != entries], return_counts=True)
-        viable = counts + slack[cells // len(slack)] >= min_shared
-        (item, partner), counts = np.divmod(cells[viable], len(slack)), counts[viable]
-
-        # A contender must be able to draw level with the item's last listed partner.
-        ranked = counts[np.lexsort((-counts, item))]
-        _, starts, lengths = np.unique(item, return_index=True, return_counts=True)
-        last_listed = np.where(lengths >= limit, ranked[starts + np.minimum(lengths, limit) - 1], 0)
-        return np.stack([item, partner, counts])[:, counts + slack[item] >= np.repeat(last_listed, lengths)]
+def _tally(limit: float, min_shared: int, step_entries: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def place_in_run(ascending: np.ndarray) -> np.ndarray:
+        return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
     def tally(claims: pa.Table, supplies: pa.Table) -> pa.Table:
-        """`claims` says which item is to count which piece; `supplies` holds each such piece once."""
-        partners = supplies["partners"].combine_chunks()
-        encoded = pa.concat_arrays([*claims["item"].chunks, partners.flatten()]).dictionary_encode()
-        names, claimants = encoded.dictionary, encoded.indices[: len(claims)].to_numpy().astype(np.int64)
-        pieces = pa.LargeListArray.from_arrays(partners.offsets, encoded.indices[len(claims) :])
-        claimed = pc.index_in(claims["piece"], supplies["piece"]).to_numpy()
-
-        # Unopened baskets may yet add to a count. A split item is seen only in part, so its counts
-        # may yet grow by any amount.
-        slack = np.zeros(len(names))
-        slack[claimants] = np.where(claims["is_split"].to_numpy(), np.inf, claims["unopened"].to_numpy())
-
-        # Each step counts all claims of a few items, which keeps its arrays small.
-        entries = np.bincount(claimants, weights=pieces.value_lengths().to_numpy()[claimed])
-        by_item = np.argsort(claimants)
-        step_of_claim = (np.cumsum(entries) // step_entries)[claimants[by_item]]
-        steps = np.split(by_item, np.flatnonzero(np.diff(step_of_claim)) + 1)
-        item, partner, shared = np.hstack([count_step(claimants[s], pieces.take(claimed[s]), slack) for s in steps])
+        """`claims` says which item is in which basket; `supplies` holds the pieces of those baskets once."""
+        partners, baskets = supplies["partners"].combine_chunks(), supplies["basket"].unique()
+        # Items are numbered in the order of their names, which is the order that breaks ties.
+        names = partners.flatten().unique().sort()
+
+        def numbers(values: pa.Array, among: pa.Array) -> np.ndarray:
+            return pc.index_in(values, among).to_numpy().astype(np.int64)
+
+        holders = np.repeat(numbers(supplies["basket"], baskets), partners.value_lengths())
+        held = np.sort(holders * len(names) + numbers(partners.flatten(), names))
+        starts = np.searchsorted(held, np.arange(len(baskets) + 1) * len(names))
+        contents = pa.LargeListArray.from_arrays(starts, held % len(names))
+
+        owner, basket = numbers(claims["item"], names), numbers(claims["basket"], baskets)
+        size = contents.value_lengths().to_numpy()[basket]
+        longest_first = np.lexsort((-size, owner))
+        owner, basket, size = owner[longest_first], basket[longest_first], size[longest_first]
+        is_opened, unopened = (place_in_run(owner) > 0) | (min_shared < 2), np.full(len(names), -1)
+        unopened[owner[~is_opened]] = basket[~is_opened]
+        owner, basket, size = owner[is_opened], basket[is_opened], size[is_opened]
+
+        def count_step(items: np.ndarray, stripes: pa.Array) -> np.ndarray:
+            """Rows of item, partner and count; `stripes` has an opened basket for each of `items`."""
+            owners, entries = np.repeat(items, stripes.value_lengths()), stripes.flatten().to_numpy()
+            cells, counts = np.unique((owners * len(names) + entries)[owners != entries], return_counts=True)
+            item, partner = np.divmod(cells, len(names))
+            probes = unopened[item] * len(names) + partner
+            counts += held.take(np.searchsorted(held, probes), mode="clip") == probes
+            found = np.stack([item, partner, counts])[:, counts >= min_shared]
+            found = found[:, np.lexsort((found[1], -found[2], found[0]))]
+            return found[:, place_in_run(found[0]) < limit]
+
+        # Each step counts all baskets of a few items, which keeps its arrays small.
+        step = (np.cumsum(size) // step_entries)[np.searchsorted(owner, owner)]
+        steps = np.split(np.arange(len(owner)), np.flatnonzero(np.diff(step)) + 1)
+        item, partner, shared = np.hstack([count_step(owner[own], contents.take(basket[own])) for own in steps])
         return pa.table({"item": names.take(item), "partner": names.take(partner), "shared": shared})
 
     return tally

@@ -1,99 +1,61 @@
-"""Frequent item sets, counted exactly, one size after the other.
+"""Frequent item sets, counted exactly, by extending prefixes one item at a time.
 
-This is "count distribution" (Agrawal and Shafer, "Parallel Mining of Association Rules", 1996). The
-baskets stay spread over all tasks; each task counts the candidates in its own, and Spark adds the
-counts up. Spark's FP-growth would instead gather all baskets of an item into one tree in one task,
-and a single basket with thousands of frequent items is enough to make it fail.
+Every level stays a DataFrame with one row per occurrence of a frequent set: its `items`, and as its
+`tail` the later items of that basket with which it is frequent too. Only sets that occur are counted,
+and only if two of their subsets are frequent, so a long basket costs what it has in common with many
+others. Spark's FP-growth would instead gather all baskets of an item into one tree in one task.
 """
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import keep_keys
+from tillhouse.operators.cooccurrence import frequent_partners
+from tillhouse.operators.joins import join_lookup, keep_keys
 from tillhouse.operators.placement import group_for_lists
 from tillhouse.sources.scratch import materialize, materialize_measured
 from tillhouse.sources.tables import union_all
 
-# About how many sets are handed to the tasks at once. More of them take further passes.
-SETS_PER_PASS = 20_000
-
 
 def frequent_itemsets(memberships: DataFrame, needed: int) -> DataFrame:
     """Every set of `items`, ascending, that at least `needed` baskets hold, with their `count`.
 
     `memberships` is a stored or checkpointed frame of distinct, non-null (basket, item) texts.
-    Baskets are gathered from the frequent items alone, whose number thus bounds the longest one.
+    Baskets are gathered from the items of frequent pairs alone, whose number thus bounds the longest.
     """
-    singles = memberships.groupBy("item").count().filter(F.col("count") >= needed)
-    singles, found = materialize_measured(singles, sets=F.count("*"))
-    gathered = group_for_lists(keep_keys(memberships, singles, ["item"]), "basket")
-    baskets = materialize(gathered.agg(F.collect_list("item").alias("items")).filter(F.size("items") > 1))
-
-    levels = [singles.select(F.array("item").alias("items"), "count")]
+    singles = materialize(memberships.groupBy("item").count().filter(F.col("count") >= needed))
+    frequent = materialize(keep_keys(memberships, singles, ["item"]))
+    pairs, found = materialize_measured(frequent_partners(frequent, needed), sets=F.count("*"))
+    levels = [
+        singles.select(F.array("item"), "count").toDF("items", "count"),
+        pairs.filter("item < partner").select(F.array("item", "partner"), "shared").toDF("items", "count"),
+    ]
+    baskets = group_for_lists(keep_keys(frequent, pairs, ["item"]), "basket").agg(
+        F.array().cast("array<string>").alias("items"),
+        F.sort_array(F.collect_list("item")).alias("tail"),
+        F.lit(1).alias("count"),
+    )
+    occurrences = _extended(baskets)
     while found["sets"] > 1:
-        # Sets that differ only in their last item form the next candidates, so they share a pass.
-        passes = math.ceil(found["sets"] / SETS_PER_PASS)
-        own_pass = F.pmod(F.hash(F.slice("items", 1, len(levels) - 1)), F.lit(passes))
-        shares = (levels[-1].filter(own_pass == number).select("items").collect() for number in range(passes))
-        grown = (_grow(baskets, sorted(items for (items,) in share), needed) for share in shares if share)
-        level, found = materialize_measured(union_all(grown), sets=F.count("*"))
+        occurrences = _extended(materialize(_with_frequent_tails(occurrences, levels[-1])))
+        grown = occurrences.withColumn("item", F.explode("tail")).groupBy(F.array_append("items", F.col("item")))
+        counted = grown.agg(F.sum("count")).toDF("items", "count")
+        level, found = materialize_measured(counted.filter(F.col("count") >= needed), sets=F.count("*"))
         levels.append(level)
     return union_all(levels)
 
 
-def _grow(baskets: DataFrame, sets: list[list[str]], needed: int) -> DataFrame:
-    """The frequent unions of any two of the sorted `sets` that differ only in their last item."""
-    encoded = pa.array([item for items in sets for item in items]).dictionary_encode()
-    names, codes = encoded.dictionary, encoded.indices.to_numpy().reshape(len(sets), -1)
-
-    def candidates() -> Iterator[tuple[int, np.ndarray]]:
-        """For each gap, the sets that have such a sibling that many places after them."""
-        firsts, gap = np.arange(len(codes)), 0
-        while len(firsts):
-            gap += 1
-            firsts = firsts[firsts + gap < len(codes)]
-            firsts = firsts[(codes[firsts, :-1] == codes[firsts + gap, :-1]).all(axis=1)]
-            yield gap, firsts
-
-    def holders(contents: pa.Array) -> np.ndarray:
-        """For each set, one bit for each of these baskets that tells whether it holds the set."""
-        held = np.zeros((len(names) + 1, 64 * math.ceil(len(contents) / 64)), bool)
-        items = pc.index_in(contents.flatten(), names).fill_null(len(names))
-        held[items.to_numpy(), np.repeat(np.arange(len(contents)), contents.value_lengths())] = True
-        of_item = np.packbits(held, axis=1).view(np.uint64)
-        of_set = of_item[codes[:, 0]]
-        for column in codes.T[1:]:
-            of_set &= of_item[column]
-        return of_set
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = [(gap, firsts, np.zeros(len(firsts), np.int64)) for gap, firsts in candidates()]
-        for batch in batches:
-            bits = holders(batch["items"])
-            for gap, firsts, counts in tallies:
-                counts += np.bitwise_count(bits[firsts] & bits[firsts + gap]).sum(axis=1, dtype=np.int64)
-        for gap, firsts, counts in tallies:
-            seen = counts > 0
-            yield pa.record_batch({"first": firsts[seen], "second": firsts[seen] + gap, "count": counts[seen]})
+def _extended(occurrences: DataFrame) -> DataFrame:
+    """Each prefix with one item of its tail added, and the items after that one as the new tail."""
+    return occurrences.select("*", F.posexplode("tail").alias("place", "item")).select(
+        F.array_append("items", F.col("item")).alias("items"),
+        F.slice("tail", F.col("place") + 2, F.size("tail")).alias("tail"),
+        "count",
+    )
 
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            united = np.column_stack([codes[batch["first"].to_numpy()], codes[batch["second"].to_numpy(), -1]])
-            starts = np.arange(len(united) + 1, dtype=np.int32) * united.shape[1]
-            items = pa.ListArray.from_arrays(starts, names.take(united.ravel()))
-            yield pa.record_batch({"items": items, "count": batch["count"]})
 
-    return (
-        baskets.select("items")
-        .mapInArrow(count, "first long, second long, count long")
-        .groupBy("first", "second")
-        .agg(F.sum("count").alias("count"))
-        .filter(F.col("count") >= needed)
-        .mapInArrow(spell_out, "items array<string>, count long")
-    )
+def _with_frequent_tails(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep of each tail the items that complete a `frequent` set, and merge occurrences that are then equal."""
+    prefix = F.slice("items", 1, F.size("items") - 1).alias("items")
+    endings = frequent.groupBy(prefix).agg(F.collect_list(F.element_at("items", -1)).alias("endings"))
+    pruned = join_lookup(occurrences, endings, ["items"]).withColumn("tail", F.array_intersect("tail", "endings"))
+    return pruned.filter(F.size("tail") > 1).groupBy("items", "tail").agg(F.sum("count").alias("count"))

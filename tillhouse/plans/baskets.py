@@ -20,16 +20,11 @@ def basket_contents(lines: DataFrame) -> DataFrame:
     return materialize(bought.select(F.col("invoice").alias("basket"), F.col("stock_code").alias("item")).distinct())
 
 
-def likely_partners(contents: DataFrame, limit: int, min_shared: int = 2) -> DataFrame:
-    """Each item's most frequent partners, with the share of its baskets that hold them as `confidence`."""
-    pairs = top_partners(contents, limit, min_shared).join(_baskets_per_item(contents), "item")
-    return pairs.withColumn("confidence", F.col("shared") / F.col("baskets")).drop("baskets")
-
-
 def product_pairs(lines: DataFrame, limit: int = 5, min_shared: int = 2) -> DataFrame:
     """For each article, the articles most often in the same basket, with confidence and lift."""
     contents = basket_contents(lines)
-    pairs = materialize(likely_partners(contents, limit, min_shared))
+    pairs = top_partners(contents, limit, min_shared).join(_baskets_per_item(contents), "item")
+    pairs = materialize(pairs.withColumn("confidence", F.col("shared") / F.col("baskets")).drop("baskets"))
     # A best seller is the partner of very many articles.
     partners = _baskets_per_item(contents).withColumnRenamed("item", "partner")
     return join_lookup(pairs, partners, ["partner"]).select(
