@@ -36,6 +36,16 @@ def test_later_and_undated_lines_change_no_forecast(spark):
     assert with_later == pytest.approx(without)
 
 
+def test_an_article_that_always_sells_in_bulk_is_forecast_in_bulk(spark):
+    months = [datetime(2011, month, 5) for month in range(1, 12)]
+    singles = [line(str(number), str(number % 40), date=month) for month in months for number in range(1200)]
+    pallets = [line("bulk", "PALLET", 9000, date=month) for month in months]
+
+    found = dict(tuples(forecast.forecast_demand(frame(spark, singles + pallets), CUTOFF), "stock_code", "forecast_units"))
+
+    assert (found["PALLET"], found["7"]) == pytest.approx((9000, 30))
+
+
 def test_the_volume_is_last_years_season_at_this_years_level():
     assert forecast.expected_volume({-13: 100, -12: 40, -1: 150}) == 60
     assert forecast.expected_volume({-2: 10, -1: 30}) == 30

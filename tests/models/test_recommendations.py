@@ -38,6 +38,6 @@ def test_partners_come_before_best_sellers_and_later_purchases_play_no_part(spar
     history = [line(str(buyer), code, customer=buyer) for buyer, codes in baskets.items() for code in codes]
     later = [line(invoice, code, date="2011-10-01", customer=3) for invoice in "xyz" for code in ("TEA", "BAG", "NEW")]
 
-    recommended = Recommender(frame(spark, history + later), date(2011, 10, 1)).recommend()
+    recommended = Recommender(frame(spark, history + later), date(2011, 10, 1), prior_orders=1).recommend()
 
     assert tuples(recommended.filter("customer_id = 3"), "rank", "stock_code") == [(1, "POT"), (2, "BAG")]

@@ -1,27 +1,27 @@
 """Demand forecast: each article's units in the month that starts at a cutoff day.
 
-Articles sell too thinly to show their own season, so the forecast has two parts. The shop's volume
-follows last year's seasonal pattern at this year's level. An article's share of that volume is a
-learned blend of the shares it had over the last month, the last quarter and the last year.
+Articles sell too thinly to show their own season, so the forecast has two parts. The shop's number
+of lines follows last year's seasonal pattern at this year's level. An article's units per shop line
+are a learned blend of what they were over the last month, the last quarter and the last year.
+
+Every month and every quantity is learned from as it is. Bulk orders cannot take over, because the
+fit minimises absolute errors and may lean on an article's typical line instead of its mean one.
 """
 
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_index
 from tillhouse.functions.money import sum_or_zero
-from tillhouse.models.linear import weighted_sum
+from tillhouse.models.linear import fit_least_absolute, weighted_sum
 from tillhouse.plans.gold import dated, purchases
-from tillhouse.sources.scratch import materialize, materialize_measured
+from tillhouse.sources.scratch import materialize
 
 SPANS_IN_MONTHS = (1, 3, 12)
-# Lines above this quantile of quantities are one-off bulk orders, and are learned from at that size.
-USUAL_QUANTILE = 0.999
 
 
 class ForecastErrors(NamedTuple):
@@ -31,7 +31,7 @@ class ForecastErrors(NamedTuple):
     repeating_last_month: float
 
 
-def forecast_demand(lines: DataFrame, cutoff: date, training_months: int = 6) -> DataFrame:
+def forecast_demand(lines: DataFrame, cutoff: date) -> DataFrame:
     """`forecast_units` for every article purchased before `cutoff`, the first day of a month.
 
     `previous_units` and `actual_units` are what sold in the month before and in the forecast month.
@@ -40,22 +40,13 @@ def forecast_demand(lines: DataFrame, cutoff: date, training_months: int = 6) ->
     if cutoff.day != 1:
         raise ValueError("the cutoff must be the first day of a month")
     demand = _monthly_demand(lines, cutoff)
-    volumes = dict(demand.filter(F.col("month") < 0).groupBy("month").agg(F.sum("usual_units")).collect())
-    targets = [month for month in range(-training_months, 0) if month in volumes]
+    volumes = dict(demand.filter(F.col("month") < 0).groupBy("month").agg(F.sum("lines")).collect())
     volumes[0] = expected_volume(volumes)
 
-    past = F.col("target") < 0
-    cases, found = materialize_measured(
-        _cases(demand, [*targets, 0], volumes), outcomes=F.count_if(past & (F.col("label") > 0))
-    )
-    blend = [1 / len(SPANS_IN_MONTHS)] * len(SPANS_IN_MONTHS)
-    if found["outcomes"] >= 10 * len(blend):
-        # Counts vary more where they are larger; unweighted, a few best sellers would decide the fit.
-        weight = 1 / (10 + weighted_sum("shares", blend))
-        examples = cases.filter(past).select(
-            array_to_vector("shares").alias("features"), "label", weight.alias("weight")
-        )
-        blend = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal").fit(examples).coefficients
+    cases, past = materialize(_cases(demand, volumes)), F.col("target") < 0
+    # Few examples leave the blend near equal parts of the typical units.
+    prior = np.repeat([1 / len(SPANS_IN_MONTHS), 0], len(SPANS_IN_MONTHS))
+    blend = fit_least_absolute(cases.filter(past), "shares", "actual_units", prior)
     forecast = F.greatest(weighted_sum("shares", blend), F.lit(0.0))
     return cases.filter(~past).select("stock_code", "previous_units", "actual_units", forecast.alias("forecast_units"))
 
@@ -66,7 +57,7 @@ def forecast_errors(forecast: DataFrame) -> ForecastErrors:
 
 
 def expected_volume(volumes: dict[int, float]) -> float:
-    """The shop's units in month 0, from its units in the months -1, -2 and so on.
+    """The shop's lines in month 0, from its lines in the months -1, -2 and so on.
 
     This is the same month a year ago, times the growth between the months that have a counterpart a
     year earlier. With less history it is the last month's volume.
@@ -78,46 +69,43 @@ def expected_volume(volumes: dict[int, float]) -> float:
 
 
 def _monthly_demand(lines: DataFrame, cutoff: date) -> DataFrame:
-    """Units per article and `month`, counted from the forecast month as 0."""
+    """Lines, units and summed log quantities per article and `month`, counted from the forecast month as 0."""
     month = month_index("invoice_date") - month_index(F.lit(cutoff))
-    orders = materialize(
+    return materialize(
         dated(purchases(lines))
         .filter(F.col("stock_code").isNotNull() & (month <= 0))
-        .groupBy("stock_code", month.alias("month"), "quantity")
-        .count()
-    )
-    # Clean quantities have a bounded range, which bounds the memory of the exact percentile.
-    usual = orders.filter(F.col("month") < 0).agg(F.ceil(F.percentile("quantity", USUAL_QUANTILE, F.col("count"))))
-    capped = F.least("quantity", F.lit(usual.first()[0]))
-    return materialize(
-        orders.groupBy("stock_code", "month").agg(
-            F.sum(F.col("quantity") * F.col("count")).alias("units"),
-            F.sum(capped * F.col("count")).alias("usual_units"),
-        )
+        .groupBy("stock_code", month.alias("month"))
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum(F.ln("quantity")).alias("logs"))
     )
 
 
-def _cases(demand: DataFrame, targets: list[int], volumes: dict[int, float]) -> DataFrame:
+def _cases(demand: DataFrame, volumes: dict[int, float]) -> DataFrame:
     """Per article and target month: the units that each of its past shares would mean, and the outcome."""
-    age = F.col("target") - F.col("month")
+    age, targets = F.col("target") - F.col("month"), list(volumes)
 
-    def units(name: str, youngest: int, oldest: int) -> Column:
+    def summed(name: str, youngest: int, oldest: int) -> Column:
         return sum_or_zero(F.when(age.between(youngest, oldest), F.col(name)))
 
-    def implied_by(span: int) -> Column:
+    def typical_units(span: int) -> Column:
+        lines = summed("lines", 1, span)
+        return lines * F.exp(summed("logs", 1, span) / F.greatest(lines, F.lit(1)))
+
+    def scale(span: int) -> Column:
         before = [sum(volumes.get(target - back, 0) for back in range(1, span + 1)) for target in targets]
         scales = [volumes[target] / volume if volume else 0.0 for target, volume in zip(targets, before)]
-        return units("usual_units", 1, span) * F.map_from_arrays(F.lit(targets), F.lit(scales))[F.col("target")]
+        return F.map_from_arrays(F.lit(targets), F.lit(scales))[F.col("target")]
 
+    shares = [typical_units(span) * scale(span) for span in SPANS_IN_MONTHS]
+    shares += [summed("units", 1, span) * scale(span) for span in SPANS_IN_MONTHS]
     return (
-        demand.withColumn("target", F.explode(F.lit(targets)))
+        demand.repartition("stock_code")
+        .withColumn("target", F.explode(F.lit(targets)))
         .groupBy("stock_code", "target")
         .agg(
             F.bool_or(age > 0).alias("is_known"),
-            F.array(*map(implied_by, SPANS_IN_MONTHS)).alias("shares"),
-            units("usual_units", 0, 0).cast("double").alias("label"),
-            units("units", 1, 1).alias("previous_units"),
-            units("units", 0, 0).alias("actual_units"),
+            F.array(*shares).alias("shares"),
+            summed("units", 1, 1).alias("previous_units"),
+            summed("units", 0, 0).alias("actual_units"),
         )
         .filter("is_known")
     )

@@ -1,11 +1,29 @@
-"""Scoring with a fitted linear model."""
+"""Linear models over an array column."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def weighted_sum(values: str, weights: Iterable[float], intercept: float = 0.0) -> Column:
     """The model applied to an array column, as plain arithmetic that Spark compiles."""
     return sum((F.col(values)[index] * float(weight) for index, weight in enumerate(weights)), F.lit(intercept))
+
+
+def fit_least_absolute(
+    examples: DataFrame, values: str, label: str, prior: np.ndarray, pull: float = 10.0, passes: int = 8
+) -> np.ndarray:
+    """The weights with the least summed absolute error, drawn towards `prior` by a ridge of strength `pull`.
+
+    Each pass over the stored examples sums the normal equations, weighted by the inverse of the last errors.
+    """
+    size, weights = len(prior), prior
+    terms = [f"{values}[{index}]" for index in range(size)]
+    sums = ", ".join(f"coalesce(sum({a} * {b} / _error), 0)" for a in terms for b in [*terms, label])
+    for _ in range(passes):
+        error = F.greatest(F.abs(F.col(label) - weighted_sum(values, weights)), F.lit(1.0))
+        equations = np.reshape(examples.withColumn("_error", error).selectExpr(f"array({sums})").first()[0], (size, -1))
+        weights = np.linalg.solve(equations[:, :size] + pull * np.eye(size), equations[:, size] + pull * prior)
+    return weights

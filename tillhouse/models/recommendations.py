@@ -1,8 +1,10 @@
-"""Item-to-item recommendations: articles that go with what a customer already buys.
+"""Recommendations from product families: the best sellers of the ranges that a customer buys from.
 
-This is a nearest-neighbour model. An article's neighbours are its most frequent basket partners, found
-exactly over all baskets. Neighbours of what a customer owns get a score; every other article scores 0
-and follows in best-seller order. The work thus grows with the purchase history alone.
+Linking every article with its most frequent basket partner groups the catalogue into families
+(first-neighbour clustering, Sarfraz et al. 2019). A customer's taste is their share of orders in each
+family, and every family has a chart of all its articles by buyers. So each purchase counts, and each
+article has a score for each customer. The best ones lie at the top of the charts, which keeps the work
+proportional to the purchase history.
 """
 
 from datetime import date
@@ -11,13 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.components import connected_components
+from tillhouse.operators.cooccurrence import top_partners
 from tillhouse.operators.expand import count_up
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_back, join_lookup
 from tillhouse.operators.placement import co_locate
-from tillhouse.operators.ranking import top_per_group, with_position
-from tillhouse.plans.baskets import likely_partners
+from tillhouse.operators.ranking import top_per_group, with_position, with_position_in_group
 from tillhouse.plans.gold import purchases
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_measured
 from tillhouse.sources.tables import union_all
 
 _CHOICE = ["customer_id", "stock_code"]
@@ -29,47 +32,48 @@ class Hits(NamedTuple):
 
 
 class Recommender:
-    """Learns from the purchases before `cutoff`; later ones serve only to count hits."""
+    """Learns from the purchases before `cutoff`; later ones serve only to count hits.
 
-    def __init__(self, lines: DataFrame, cutoff: date, limit: int = 10, neighbours: int = 5):
-        self.limit, self.neighbours = limit, neighbours
+    Every customer is credited with `prior_orders` of the shop's average taste on top of their own.
+    """
+
+    def __init__(self, lines: DataFrame, cutoff: date, limit: int = 10, prior_orders: float = 30.0):
+        self.limit, self.prior_orders = limit, prior_orders
         before_cutoff = F.col("invoice_date") < F.lit(cutoff).cast("timestamp_ntz")
         self._held_out = purchases(lines).filter(~before_cutoff)
         history = purchases(co_locate(lines, "invoice")).filter(before_cutoff & F.col("stock_code").isNotNull())
         order = F.concat_ws(" ", "customer_id", "invoice").alias("basket")
         self._ordered = materialize(history.select(*_CHOICE, "invoice").distinct().select(*_CHOICE, order))
         self._owned = materialize(self._ordered.groupBy(*_CHOICE).agg(F.count("*").alias("orders")))
+        self._articles, found = materialize_measured(
+            self._owned.groupBy("stock_code").agg(F.count("*").alias("buyers")), buyers=F.sum("buyers")
+        )
+        self._all_buyers = found["buyers"] or 1
         self._best_sellers = materialize(self._unowned_best_sellers())
 
     def recommend(self) -> DataFrame:
         """Each customer's best articles among those they have not bought.
 
-        The score adds up, over the customer's orders of each article, how often that article's
-        baskets also held the candidate. A best seller that merely fills the list scores 0.
+        The score is the article's share of its family times the customer's orders in that family, plus
+        its share of the shop times the prior orders.
         """
-        # Fixed-point terms add up the same in any order, so equal evidence gives equal scores.
-        confidence = F.col("confidence").cast("decimal(10,9)").alias("confidence")
-        neighbours = (
-            likely_partners(self._ordered.select("basket", F.col("stock_code").alias("item")), self.neighbours)
-            .groupBy(F.col("item").alias("stock_code"))
-            .agg(F.collect_list(F.struct("partner", confidence)).alias("neighbours"))
-        )
-        evidence = (
-            join_lookup(self._owned, neighbours, ["stock_code"])
-            .select("customer_id", "orders", F.inline("neighbours"))
-            .select(
-                "customer_id",
-                F.col("partner").alias("stock_code"),
-                (F.col("orders") * F.col("confidence")).alias("score"),
-            )
+        articles = self._with_families()
+        owned = join_back(self._owned, articles.drop("place"), ["stock_code"], weight="buyers")
+        tastes = owned.groupBy("customer_id", "family", "family_buyers", "group_size").agg(
+            (F.sum("orders") / F.col("family_buyers")).alias("taste"),
+            F.least(F.count("*") + self.limit, "group_size").alias("depth"),
         )
+        # As in the shop's chart, n owned articles hide at most n of a family's leaders.
+        places = count_up(tastes, F.col("depth"), "place").select("customer_id", "family", "place", "taste")
+        leaders = join_lookup(places, articles, ["family", "place"]).dropna().select(*_CHOICE, "buyers", "taste")
+        score = F.col("buyers") * (F.coalesce(F.max("taste"), F.lit(0)) + self.prior_orders / self._all_buyers)
         candidates = (
-            evidence.unionByName(self._best_sellers, allowMissingColumns=True)
-            .groupBy(*_CHOICE)
-            .agg(F.coalesce(F.sum("score"), F.lit(0)).cast("double").alias("score"), F.min("rank").alias("fallback"))
+            self._unowned(leaders)
+            .unionByName(self._best_sellers, allowMissingColumns=True)
+            .groupBy(*_CHOICE, "buyers")
+            .agg(score.alias("score"))
         )
-        order = [F.desc("score"), F.asc_nulls_last("fallback"), "stock_code"]
-        best = top_per_group(self._unowned(candidates), ["customer_id"], order, self.limit)
+        best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "stock_code"], self.limit)
         return best.select("customer_id", "rank", "stock_code", "score")
 
     def hits(self, recommendations: DataFrame) -> Hits:
@@ -79,14 +83,23 @@ class Recommender:
         bought = listed.join(self._held_out.select(*_CHOICE).distinct(), _CHOICE, "left_semi")
         return Hits(*bought.agg(*[F.count_if(F.col("list") == name) for name in Hits._fields]).first())
 
+    def _with_families(self) -> DataFrame:
+        """Each article's buyers, its `family`, its `place` in that family's chart, and the `family_buyers`."""
+        partners = top_partners(self._ordered.select("basket", F.col("stock_code").alias("item")), 1, min_shared=2)
+        families = connected_components(materialize(partners.select("item", "partner"))).toDF("stock_code", "family")
+        articles = self._articles.join(families, "stock_code", "left")
+        articles = articles.withColumn("family", F.coalesce("family", "stock_code"))
+        charts = with_position_in_group(articles, ["family"], [F.desc("buyers"), "stock_code"])
+        totals = charts.groupBy("family").agg(F.sum("buyers").alias("family_buyers"), F.count("*").alias("weight"))
+        return materialize(join_back(charts, totals, ["family"]).withColumnRenamed("position", "place"))
+
     def _unowned(self, choices: DataFrame) -> DataFrame:
         # Spark judges the history by its compressed files, and would broadcast far too much of it.
         return choices.join(self._owned.hint("merge"), _CHOICE, "left_anti")
 
     def _unowned_best_sellers(self) -> DataFrame:
         """Whoever owns n articles finds enough new ones among the first n + limit of the chart."""
-        buyers = self._owned.groupBy("stock_code").count()
-        chart = with_position(buyers, [F.desc("count"), "stock_code"], "place").drop("count")
+        chart = with_position(self._articles, [F.desc("buyers"), "stock_code"], "place")
         customers = self._owned.groupBy("customer_id").count()
         places = count_up(customers, F.col("count") + self.limit, "place").select("customer_id", "place")
         unowned = self._unowned(join_lookup(places, chart, ["place"]).dropna())
