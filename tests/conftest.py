@@ -26,13 +26,20 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_folder() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_tables(sample_folder) -> str:
+    return f"{sample_folder}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_folder) -> str:
+    return f"{sample_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
