@@ -1,5 +1,6 @@
 import pytest
 
+from tests.compare import physical_plan
 from tests.rows import file_states, frame, tuples
 from tillhouse.schemas import INT, TEXT, record
 from tillhouse.sources.keyed_table import KeyedTable
@@ -29,12 +30,28 @@ def test_the_latest_row_of_each_key_wins_and_no_file_is_rewritten(table):
     assert earlier_files.items() <= file_states(table.path).items()
 
 
-def test_many_upserts_are_folded_into_a_snapshot(table):
+def test_many_upserts_are_folded_into_the_base(table):
     for value in (2, 3, 4):
         upsert(table, ("a", value), (f"new {value}", value))
 
     assert tuples(table.read()) == [(None, 1), ("a", 4), ("b", 1), ("new 2", 2), ("new 3", 3), ("new 4", 4)]
-    assert all("snapshot" in name for name in table.read().inputFiles())
+    assert "Join" not in physical_plan(table.read())
+    assert tuples(table.changed_since(2)) == [("a", 4), ("new 4", 4)]
+
+
+def test_only_much_changed_files_are_rewritten_and_the_base_is_never_shuffled(spark, tmp_path, as_if_huge):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(spark.range(400, numPartitions=4).selectExpr("string(id) AS key", "0 AS value"))
+    first, *others = sorted(table.read().inputFiles())
+    changes = [*range(60), 150, 1000, 1001]
+
+    upsert(table, *((str(key), 1) for key in changes))
+    upsert(table, ("250", 1))
+
+    current = table.read()
+    assert first not in current.inputFiles() and set(others) < set(current.inputFiles())
+    assert dict(tuples(current)) == {str(key): int(key in [*changes, 250]) for key in [*range(400), 1000, 1001]}
+    assert "BroadcastHashJoin" in physical_plan(current) and "SortMergeJoin" not in physical_plan(current)
 
 
 def test_an_unfinished_upsert_is_invisible_and_leaves_nothing_behind(table, tmp_path):

@@ -34,7 +34,7 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], weight:
     are, as many as provably fit. Their rows are thereby done, so they pass through the shuffle join
     for the remaining keys scattered by their own content.
     """
-    width = _row_bytes(summary)
+    width = row_bytes(summary)
     summary, size = materialize_measured(
         summary, bytes=F.sum(width), widest=F.max(width), rows=F.sum(weight), heaviest=F.max(weight)
     )
@@ -85,11 +85,11 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
 
 def _fits_broadcast(frame: DataFrame) -> tuple[DataFrame, bool]:
     """The frame with its rows fixed, and whether exactly these rows are small enough."""
-    frame, size = materialize_measured(frame, bytes=F.sum(_row_bytes(frame)))
+    frame, size = materialize_measured(frame, bytes=F.sum(row_bytes(frame)))
     return frame, (size["bytes"] or 0) <= BROADCAST_BYTES
 
 
-def _row_bytes(frame: DataFrame) -> Column:
+def row_bytes(frame: DataFrame) -> Column:
     """About how much memory a row takes in a hash table."""
     texts = [F.col(f.name) for f in frame.schema if isinstance(f.dataType, T.StringType | T.BinaryType)]
     nested = [F.to_json(f.name) for f in frame.schema if not isinstance(f.dataType, T.AtomicType)]

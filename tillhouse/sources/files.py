@@ -1,12 +1,17 @@
 """Small metadata operations on whatever file system a path names (HDFS, an object store, local)."""
 
+import json
+
 from pyspark.sql import SparkSession
 
 from tillhouse.errors import IncompleteDatasetError
 
 SUCCESS_MARKER = "_SUCCESS"
 # How the names start that a job leaves behind when it stops midway.
-_JOB_TRACES = ("part-", "year=", "_temporary", "_state", "_versions", ".part-", "._SUCCESS", ".spark-staging")
+_JOB_TRACES = (
+    "part-", "year=", "_temporary", "_state", "_versions", "_notes", "_merges", "_deliveries",
+    ".part-", "._SUCCESS", ".spark-staging",
+)
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -64,3 +69,27 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         stream.close()
     if not file_system.rename(draft, target):
         raise OSError(f"could not create {folder}/{name}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def add_note(spark: SparkSession, folder: str, **facts: object) -> None:
+    """Record facts about a dataset, in place of its earlier ones. Replacing the dataset drops them."""
+    create_text(spark, f"{folder}/_notes", f"{len(_notes(spark, folder)) + 1:010d}.json", json.dumps(facts))
+
+
+def latest_note(spark: SparkSession, folder: str) -> dict:
+    """The facts last recorded about a dataset; none if there are none."""
+    names = _notes(spark, folder)
+    return json.loads(read_text(spark, f"{folder}/_notes/{names[-1]}")) if names else {}
+
+
+def _notes(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in list_names(spark, f"{folder}/_notes") if name.endswith(".json")]

@@ -1,30 +1,45 @@
-"""A Parquet table with one current row per key, which can be replaced whole or upserted."""
+"""A table of files with one current row per key, which can be replaced whole or upserted."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import verify_equal
-from tillhouse.operators.joins import null_safe_join
+from tillhouse.operators import joins
 from tillhouse.schemas import conform
 from tillhouse.sources import files
 from tillhouse.sources.layers import Stored, write_counted
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import empty_table, union_all
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# A base file is rewritten once this share of its rows has been replaced.
+REWRITE_SHARE = 0.25
+
+_CHANGES, _COMPACTED = "changes", "compacted"
+
+
+class _State(NamedTuple):
+    """The base's files or folder, and the folders of later rows with the size of their keys."""
+
+    base: list[str]
+    overlay: list[str]
+    key_bytes: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """The last full build lies in `path` itself; each upsert adds a folder under `path/_versions`.
 
-    An upsert writes only the changed rows and never touches existing files, so a job that dies in
-    the middle of one leaves the table as it was. After `max_changes` upserts the next one writes a
-    full snapshot instead, which bounds the number of folders that a read has to merge.
-    A table has one writer at a time.
+    A read drops the replaced rows from the base while it scans, by a broadcast of the upserted keys.
+    Before those outgrow a broadcast, or their folders exceed `max_changes`, they are compacted: new
+    keys join the base, and only base files with many replaced rows are rewritten. No file is ever
+    changed, so a job that dies leaves the table as it was. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -32,64 +47,133 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     max_changes: int = 24
+    format: str = "parquet"
+    options: Mapping[str, object] = field(default_factory=dict)
 
     def replace(self, rows: DataFrame) -> Stored:
         """Replace the table and its versions by `rows`, and check the stored count."""
-        files.require_replaceable(self.spark, self.path)
-        written = write_counted(conform(rows, self.schema), lambda out: out.parquet(self.path, "overwrite"))
-        stored = self.read()
+        written, stored = self.overwrite(rows), self.read()
         verify_equal(f"rows in {self.path}", written, stored.count())
         return Stored(stored, written)
 
+    def overwrite(self, rows: DataFrame) -> int:
+        files.require_replaceable(self.spark, self.path)
+        return write_counted(conform(rows, self.schema), lambda out: self._save(out, self.path))
+
     def upsert(self, rows: DataFrame) -> int:
-        """Insert or replace `rows`, which hold each key once, and return how many rows were written.
+        """Insert or replace `rows`, which hold each key once, and return how many that were.
 
         Doing it twice equals doing it once.
         """
-        rows = conform(rows, self.schema)
-        base, changes, last_number = self._live_folders()
-        kind = _CHANGES
-        if len(changes) >= self.max_changes:
-            kind, rows = _SNAPSHOT, self._merge(base, [*map(self._scan, changes), rows])
-        folder = f"{self.path}/_versions/{last_number + 1:010d}-{kind}"
-        return write_counted(rows, lambda out: out.parquet(folder, "overwrite"))
+        written = self._commit(conform(rows, self.schema), self._folder(self.version() + 1, _CHANGES))
+        state = self._state()
+        if len(state.overlay) > self.max_changes or state.key_bytes > joins.BROADCAST_BYTES:
+            self._compact(state)
+        return written
 
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing this state when later upserts arrive."""
-        base, changes, _ = self._live_folders()
-        return self._merge(base, [self._scan(folder) for folder in changes])
-
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def _live_folders(self) -> tuple[str | None, list[str], int]:
-        """The newest full copy, the finished changes after it, and the last finished version number."""
-        changes, last_number = [], 0
-        for name in reversed(files.list_names(self.spark, f"{self.path}/_versions")):
-            folder = f"{self.path}/_versions/{name}"
-            if not files.is_complete(self.spark, folder):
-                continue
-            number, kind = name.split("-")
-            last_number = max(last_number, int(number))
-            if kind == _SNAPSHOT:
-                return folder, changes, last_number
-            changes.insert(0, folder)
-        return (self.path if files.is_complete(self.spark, self.path) else None), changes, last_number
-
-    def _merge(self, base: str | None, changes: list[DataFrame]) -> DataFrame:
-        if not changes:
-            return self._scan(base) if base else empty_table(self.spark, self.schema)
-        latest = changes[0] if len(changes) == 1 else self._latest_per_key(changes)
-        if base is None:
-            return latest
-        return null_safe_join(self._scan(base), latest, self.keys, "left_anti").unionByName(latest)
-
-    def _latest_per_key(self, changes: list[DataFrame]) -> DataFrame:
+        state = self._state()
+        if not state.overlay or not state.base:
+            return self._latest(state.overlay) if state.overlay else self._scan(state.base)
+        keys = self._scan(state.overlay).select(*self.keys)
+        # The keys are too many only after a job died between an upsert and its compaction.
+        keys = keys.hint("broadcast" if state.key_bytes <= joins.BROADCAST_BYTES else "merge")
+        return self._without(self._scan(state.base), keys).unionByName(self._latest(state.overlay))
+
+    def version(self) -> int:
+        """0 after a full build, and higher with every upsert."""
+        return next((number for number, _ in self._versions()), 0)
+
+    def changed_since(self, version: int) -> DataFrame:
+        """The current rows of the keys that were upserted after a version. The base is not read."""
+        later = sorted(takewhile(lambda found: found[0] > version, self._versions()))
+        return self._latest([self._folder(number, kind) for number, kind in later if kind == _CHANGES])
+
+    def _compact(self, state: _State) -> None:
+        latest, base = materialize(self._latest(state.overlay)), self._files(state.base)
+        rewritten, waiting = set(), latest.select(*self.keys).limit(0)
+        if base:
+            located = self._scan(state.base).select(*self.keys, F.col("_metadata.file_name").alias("_file"))
+            replaced = materialize(joins.keep_keys(located, latest, self.keys))
+            rewritten = self._worth_rewriting(located, replaced)
+            waiting = replaced.filter(~F.col("_file").isin(rewritten)).drop("_file")
+
+        folder = self._folder(self.version() + 1, _COMPACTED)
+        survivors = self._without(self._scan([base[name] for name in rewritten]), latest.select(*self.keys))
+        self._save(survivors.unionByName(self._without(latest, waiting)).hint("rebalance").write, f"{folder}.base")
+        live = [path for name, path in (base | self._files([f"{folder}.base"])).items() if name not in rewritten]
+        still_on_top = joins.null_safe_join(latest, waiting, self.keys, "left_semi")
+        self._commit(still_on_top, folder, base=[path.removeprefix(self.path) for path in live])
+
+    def _worth_rewriting(self, located: DataFrame, replaced: DataFrame) -> set[str]:
+        """The much replaced files, and as many of the next as leave half a broadcast of replaced keys."""
+        hits = replaced.groupBy("_file").agg(F.count("*").alias("hits"), F.sum(joins.row_bytes(replaced)).alias("size"))
+        shares = hits.join(located.groupBy("_file").count(), "_file").selectExpr("hits / count", "_file", "size")
+        chosen, waiting_bytes = set(), 0
+        for share, name, size in sorted(shares.collect()):
+            waiting_bytes += size
+            if share >= REWRITE_SHARE or waiting_bytes > joins.BROADCAST_BYTES / 2:
+                chosen.add(name)
+        return chosen
+
+    def _commit(self, rows: DataFrame, folder: str, **facts: object) -> int:
+        """Write a version. Its success marker comes last, and holds what a reader has to know of it."""
+        measured, key_bytes = Observation(), F.sum(joins.row_bytes(rows.select(*self.keys)))
+        writer = rows.observe(measured, F.count("*").alias("rows"), key_bytes.alias("key_bytes")).write
+        self._save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), folder)
+        files.create_text(self.spark, folder, files.SUCCESS_MARKER, json.dumps(measured.get | facts))
+        return measured.get["rows"]
+
+    def _versions(self) -> Iterator[tuple[int, str]]:
+        """The number and kind of every finished version, newest first."""
+        names = (name.partition("-") for name in files.list_names(self.spark, f"{self.path}/_versions"))
+        begun = [(int(number), kind) for number, _, kind in names if kind in (_CHANGES, _COMPACTED)]
+        return (found for found in reversed(begun) if files.is_complete(self.spark, self._folder(*found)))
+
+    def _state(self) -> _State:
+        base, overlay, key_bytes = [self.path] * files.is_complete(self.spark, self.path), [], 0
+        for found in self._versions():
+            facts = json.loads(files.read_text(self.spark, f"{self._folder(*found)}/{files.SUCCESS_MARKER}"))
+            if facts["rows"]:
+                overlay, key_bytes = [self._folder(*found), *overlay], key_bytes + facts["key_bytes"]
+            if "base" in facts:
+                base = [self.path + name for name in facts["base"]]
+                break
+        return _State(base, overlay, key_bytes)
+
+    def _latest(self, folders: list[str]) -> DataFrame:
+        """Each key's row from the last of the folders that has one."""
+        if len(folders) < 2:
+            return self._scan(folders)
         values = [name for name in self.schema.fieldNames() if name not in self.keys]
         return (
-            union_all(rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(changes))
+            union_all(self._scan([folder]).withColumn("_version", F.lit(place)) for place, folder in enumerate(folders))
             .groupBy(*self.keys)
             .agg(F.max_by(F.struct(*values), "_version").alias("_row"))
             .select(*self.keys, "_row.*")
             .select(*self.schema.fieldNames())
         )
+
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return joins.null_safe_join(rows, keys, self.keys, "left_anti")
+
+    def _files(self, paths: list[str]) -> dict[str, str]:
+        """Data files by their unique names, given as they are or by their folder."""
+        found = {}
+        for path in paths:
+            folder, _, name = path.rpartition("/")
+            folder, names = (folder, [name]) if name.startswith("part-") else (path, files.list_names(self.spark, path))
+            found |= {name: f"{folder}/{name}" for name in names if name.startswith("part-")}
+        return found
+
+    def _folder(self, number: int, kind: str) -> str:
+        return f"{self.path}/_versions/{number:010d}-{kind}"
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.options(**self.options).load(paths, self.format, self.schema)
+
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.options(**self.options).save(folder, self.format, "overwrite")
