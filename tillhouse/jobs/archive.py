@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans import archive
-from tillhouse.sources.scratch import cached, materialize, materialize_measured
+from tillhouse.sources.scratch import materialize, materialize_measured, store
 
 logger = logging.getLogger(__name__)
 
@@ -33,9 +33,8 @@ def compact_documents(dump: DataFrame, folder: str) -> DataFrame:
     Bodies stay byte for byte as they were, so the new collection is again a dump. It is returned as
     stored. Neither folder may exist yet, so the only copy of a collection is never overwritten.
     """
-    with cached(archive.read_documents(dump, archive.TOTAL_FIELDS)) as documents:
-        unusable = documents.dropna(subset="defect").select(*dump.columns, "defect")
-        unusable.write.parquet(f"{folder}/set_aside")
-        latest = archive.latest_documents(documents)
-        latest.write.parquet(f"{folder}/collection")
+    documents = store(archive.read_documents(dump, archive.TOTAL_FIELDS))
+    documents.dropna(subset="defect").select(*dump.columns, "defect").write.parquet(f"{folder}/set_aside")
+    latest = archive.latest_documents(documents)
+    latest.write.parquet(f"{folder}/collection")
     return dump.sparkSession.read.schema(latest.schema).parquet(f"{folder}/collection")

@@ -24,8 +24,6 @@ TUNING = {
     # Rows that are already sorted by their group are aggregated as they pass.
     "spark.sql.execution.replaceHashWithSortAgg": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Rows are cached for one job only, where compressing them costs more than it saves.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A task writes only a few months, which it can keep open at once instead of sorting by them.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
@@ -39,6 +37,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return spark
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def fill_in_settings(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
     """Set those of `defaults` that the session leaves open, and return their names."""
     open_keys = [key for key in defaults if spark.conf.get(key, None) is None]

@@ -8,13 +8,18 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillhouse.session import fill_in_settings, runs_locally
+
+# Once a result is written, nothing reads the shuffles behind it again.
+_WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not runs_locally(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if not context.getCheckpointDir():
@@ -40,6 +45,23 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Write the frame to the shared folder and read it back.
+
+    Like a checkpoint this fixes the rows and survives any executor, but Parquet takes a fraction of
+    the space and lets later steps read single columns.
+    """
+    spark = frame.sparkSession
+    folder = new_workspace(spark, "table")
+    filled_in = fill_in_settings(spark, _WHILE_STORING)
+    try:
+        frame.write.parquet(folder, compression="zstd")
+    finally:
+        for key in filled_in:
+            spark.conf.unset(key)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions inside the block. Lost blocks are recomputed from lineage.
