@@ -1,9 +1,13 @@
+import time
+
 import pytest
 
 from tests.rows import bronze_frame, file_states, line, tuples
+from tests.sources import file_mongo
 from tillhouse.errors import VerificationError
 from tillhouse.jobs.monthly import COLLECTION, COUNT_COLUMNS, TIME_COLUMNS, MonthlyLoad, store_monthly_features
 from tillhouse.plans import invoices, load_history
+from tillhouse.sources.mongodb import MongoStore
 
 # Invoice 1 spans two months, nothing in February is clean, and one line belongs to no month.
 LINES = [
@@ -51,6 +55,46 @@ def test_only_a_month_that_gained_rows_is_loaded_again(spark, load):
     assert tuples(load.log(), "batch_number", "completed_in_run") == [(1, 1), (2, 2), (3, 1)]
 
 
+def test_a_correction_that_keeps_the_row_count_reaches_the_store(spark, tmp_path, tmp_path_factory):
+    database = tmp_path_factory.mktemp("mongo")
+    load = MonthlyLoad(spark, str(tmp_path), 1, store=MongoStore(str(database), "shop", file_mongo.library))
+    load.run(bronze_frame(spark, [LINES[0], line("2", quantity=3), line("8")]))
+
+    reloaded = load.run(bronze_frame(spark, [LINES[0], line("2", quantity=30), line("9")]))
+
+    assert [batch.month for batch in reloaded] == [3]
+    collection, expected = file_mongo.Collection(database / COLLECTION), [("1", 2), ("2", 60), ("9", 2)]
+    assert tuples(load.collection(), "invoice", "total_revenue") == expected
+    assert sorted((found["invoice"], found["total_revenue"]) for found in collection.documents()) == expected
+    assert sum(collection.notes("batches")) == 3 + 2
+
+
+def test_a_slow_extract_shows_in_its_own_month_only(spark, load, monkeypatch):
+    extract = MonthlyLoad._extract
+
+    def slow_in_january(own, bronze, batch):
+        time.sleep(4 * (batch.month == 1))
+        return extract(own, bronze, batch)
+
+    monkeypatch.setattr(MonthlyLoad, "_extract", slow_in_january)
+    load.run(bronze_frame(spark, LINES))
+
+    assert tuples(load.log().filter("extract_time >= 4"), "month") == [(1,)]
+
+
+def test_a_month_is_shuffled_once(spark, load):
+    bronze, context = bronze_frame(spark, LINES[2:4]).coalesce(1), spark.sparkContext
+    batches = load.pending(bronze)
+    context.setJobGroup("one month", "")
+
+    list(load.load(bronze, batches))
+
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup("one month") for stage in tracker.getJobInfo(job).stageIds}
+    assert sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages) == 2
+
+
 def test_a_failure_is_logged_raised_and_later_reported_as_recovered(spark, load, monkeypatch):
     def fail(lines):
         raise OSError("storage is away")

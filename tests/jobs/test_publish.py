@@ -25,7 +25,9 @@ def marts(spark, lines, tmp_path_factory):
     return {name: stored.rows for name, stored in stages.store_marts(lake, lines).items()}
 
 
-def test_chunks_follow_the_ids_and_parse_back_to_the_mart(marts, tmp_path, many_partitions):
+@pytest.mark.parametrize("most_runs", [publish.MAX_EXPORT_RUNS, 2])
+def test_chunks_follow_the_ids_and_parse_back_to_the_mart(marts, tmp_path, many_partitions, monkeypatch, most_runs):
+    monkeypatch.setattr(publish, "MAX_EXPORT_RUNS", most_runs)
     invoices = [row.asDict(recursive=True) for row in marts["fact_invoices"].orderBy("invoice_id").collect()]
     for invoice in invoices:
         invoice["invoice_date"] = invoice["invoice_date"] and f"{invoice['invoice_date']:%Y-%m-%dT%H:%M:%S}.000"

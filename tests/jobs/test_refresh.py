@@ -5,76 +5,116 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.odd_shop import random_lines
-from tests.rows import delivered, file_states, frame, gold_frame, line, tuples
-from tillhouse.errors import IncompleteDatasetError
+from tests.rows import build_lake, feed, file_states, frame, gold_frame, line, spoil_rows, tuples
+from tillhouse.errors import IncompleteDatasetError, StaleDatasetError
+from tillhouse.jobs import history, stages
 from tillhouse.jobs.lake import Lake
 from tillhouse.jobs.marts import MARTS
-from tillhouse.jobs.refresh import merge_into_silver
-from tillhouse.plans import silver
-from tillhouse.schemas import FEED
+from tillhouse.jobs.refresh import apply_deliveries, refresh_marts
+from tillhouse.plans import gold, silver
+from tillhouse.sources import files
 
+INVOICES = ["fact_invoices"]
 
-@pytest.fixture
-def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path))
 
+def assert_like_a_full_build(lake: Lake, clean_lines) -> None:
+    assert tuples(gold.with_amounts(lake.read("silver"))) == tuples(clean_lines)
+    for name, mart in MARTS.items():
+        assert_same_rows(lake.current(name), mart.describe(clean_lines))
 
-def feed(spark, lines: list[dict]):
-    return frame(spark, map(delivered, lines), FEED)
 
-
-def test_a_merge_adds_files_only_to_months_that_gain_lines(spark, lake):
+def test_a_merge_adds_files_only_to_months_that_gain_lines(spark, tmp_path):
     stored = [line("1", date="2011-01-05"), line("2", None, date="2011-02-05"), line("3", date=None)]
     new = [line("4", date="2011-01-06"), line("5", date=None), line("6", date="2012-01-01")]
-    lake.replace("silver", silver.clean(frame(spark, stored)))
+    lake = build_lake(spark, tmp_path, stored, marts=[])
     before, deliveries = file_states(lake.base), feed(spark, stored + new + new)
 
-    assert merge_into_silver(deliveries, lake.path("silver")) == 3
+    assert lake.history().merge(deliveries) == 3
     after = file_states(lake.base)
-    assert merge_into_silver(deliveries, lake.path("silver")) == 0
+    assert lake.history().merge(deliveries) == 0
 
     assert before.items() < after.items() and file_states(lake.base) == after
     assert not any("month=2/" in name for name in after.keys() - before.keys())
     assert tuples(lake.read("silver")) == tuples(silver.clean(frame(spark, stored + new)))
 
 
-@pytest.mark.parametrize("name", MARTS)
-def test_a_mart_refreshed_by_overlapping_feeds_equals_a_full_build(spark, lake, name):
+def test_marts_refreshed_by_overlapping_feeds_at_their_own_pace_equal_a_full_build(spark, tmp_path):
     chance = random.Random(21)
-    history, first, second = (random_lines(chance, 200, invoices) for invoices in (30, 40, 50))
-    mart = lake.mart(name)
-    mart.rebuild(gold_frame(spark, history))
+    stored, first, second = (random_lines(chance, 200, invoices) for invoices in (30, 40, 50))
+    lake = build_lake(spark, tmp_path, stored)
+
+    apply_deliveries(lake, feed(spark, first + stored[:40]), ["fact_invoices", "dim_products"])
+    with pytest.raises(StaleDatasetError, match="dim_customers is older"):
+        lake.current("dim_customers")
+    apply_deliveries(lake, feed(spark, second + first[:40]))
+
+    assert_like_a_full_build(lake, gold_frame(spark, stored + first + second))
+
+
+def test_a_lake_keeps_the_quantity_limit_that_it_was_built_with(spark, tmp_path):
+    stored = [line("1", "A", 20_000, "1.00"), line("1", "B", 1, "1.00")]
+    late = [line("1", "C"), line("2", "A", 50_000), line("2", "B", 50_001)]
+    lake = build_lake(spark, tmp_path, stored, max_quantity=50_000)
+
+    apply_deliveries(lake, feed(spark, late))
+
+    assert tuples(lake.current("fact_invoices"), "invoice_id", "total_revenue") == [("1", 20_003), ("2", 100_000)]
+    assert_like_a_full_build(lake, gold.with_amounts(silver.clean(frame(spark, stored + late), 50_000)))
 
-    mart.refresh(frame(spark, history), feed(spark, first + history[:40]))
-    mart.refresh(frame(spark, history), feed(spark, second + first[:40]))
 
-    assert_same_rows(mart.read(), mart.describe(gold_frame(spark, history + first + second)))
+def test_a_refresh_rewrites_only_the_invoices_that_gain_a_line(spark, tmp_path):
+    lake = build_lake(spark, tmp_path, [line("1"), line("2")], INVOICES)
 
+    assert apply_deliveries(lake, feed(spark, [line("1"), line("2", "B"), line("3")]), INVOICES)["fact_invoices"] == 2
+    assert apply_deliveries(lake, feed(spark, [line("2", "B"), line("3", "B")]), INVOICES)["fact_invoices"] == 1
 
-def test_a_refresh_rewrites_only_the_invoices_that_gain_a_line(spark, lake):
-    history = [line("1"), line("2")]
-    mart = lake.mart("fact_invoices")
-    mart.rebuild(gold_frame(spark, history))
+    assert tuples(lake.current("fact_invoices"), "invoice_id", "total_items") == [("1", 1), ("2", 2), ("3", 2)]
 
-    assert mart.refresh(frame(spark, history), feed(spark, [line("1"), line("2", "B"), line("3")])) == 2
-    assert mart.refresh(frame(spark, history), feed(spark, [line("2", "B"), line("3", "B")])) == 1
 
-    assert tuples(mart.read(), "invoice_id", "total_items") == [("1", 1), ("2", 2), ("3", 2)]
+def test_a_small_delivery_reads_no_rows_of_the_files_that_it_does_not_affect(spark, tmp_path):
+    stored = [line(f"{month}{number:02d}", date=f"2011-0{month}-05") for month in range(1, 7) for number in range(50)]
+    lake = build_lake(spark, tmp_path, stored, INVOICES)
+    for file in tmp_path.glob("silver/year=2011/month=[1346]/part-*"):
+        spoil_rows(file)
+    before = file_states(lake.base)
+    late = [line("207", "B", date="2011-04-01"), line("512", "B", date="2011-05-06")]
+    new = [line(f"9{number:03d}", date="2012-01-02") for number in range(200)]
 
+    assert apply_deliveries(lake, feed(spark, late + new), INVOICES) == {"silver": 202, "fact_invoices": 202}
 
-@pytest.mark.parametrize("name", MARTS)
-def test_a_refresh_that_died_while_storing_its_lines_can_be_repeated(spark, lake, name):
-    history, new = [line("1"), line("2")], [line("2", "B"), line("3", customer=2)]
-    mart = lake.mart(name)
-    mart.rebuild(gold_frame(spark, history))
-    mart.refresh(frame(spark, history), feed(spark, new))
-    Path(mart.folder, "_state/lines/1/_SUCCESS").unlink()
+    assert before.items() < file_states(lake.base).items()
+    assert tuples(lake.current("fact_invoices").filter("total_items = 2"), "invoice_id") == [("207",), ("512",)]
 
-    mart.refresh(frame(spark, history), feed(spark, new))
 
-    assert_same_rows(mart.read(), mart.describe(gold_frame(spark, history + new)))
+@pytest.mark.parametrize("dies_in", ["append", "silver", "marts"])
+def test_a_delivery_that_died_halfway_can_be_repeated(spark, tmp_path, monkeypatch, dies_in):
+    stored, new, add_note = [line("1"), line("2")], [line("2", "B"), line("3", customer=2)], files.add_note
+    lake = build_lake(spark, tmp_path, stored)
 
+    def die(*arguments, **options):
+        raise OSError("storage is away")
 
-def test_a_mart_that_was_never_built_cannot_be_refreshed(spark, lake):
+    def note_or_die(session, folder, **facts):
+        (die if dies_in in Path(folder).parts else add_note)(session, folder, **facts)
+
+    monkeypatch.setattr(*((history, "append_rows", die) if dies_in == "append" else (files, "add_note", note_or_die)))
+    with pytest.raises(OSError, match="storage is away"):
+        apply_deliveries(lake, feed(spark, new))
+    monkeypatch.undo()
+    with pytest.raises(StaleDatasetError):
+        lake.current("dim_products")
+
+    apply_deliveries(lake, feed(spark, new))
+
+    assert_like_a_full_build(lake, gold_frame(spark, stored + new))
+
+
+def test_marts_that_were_never_built_or_are_older_than_silver_cannot_be_refreshed(spark, tmp_path):
+    lake = build_lake(spark, tmp_path, [line()], INVOICES)
     with pytest.raises(IncompleteDatasetError):
-        lake.mart("dim_customers").refresh(frame(spark, []), feed(spark, [line()]))
+        refresh_marts(lake, ["dim_customers"])
+
+    stages.replace_silver(lake, frame(spark, [line("2")]))
+
+    with pytest.raises(StaleDatasetError, match="rebuilt"):
+        refresh_marts(lake, INVOICES)

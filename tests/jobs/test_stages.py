@@ -83,9 +83,11 @@ def test_a_stage_run_alone_replaces_only_its_own_output(spark, lake):
 
 def test_gold_that_multiplies_lines_fails_its_stage(spark, lake, tmp_path, monkeypatch):
     monkeypatch.setattr(gold, "build_gold", lambda silver: lake.read("gold").union(lake.read("gold")))
+    own = Lake(spark, str(tmp_path))
+    stages.replace_silver(own, lake.read("silver"))
 
     with pytest.raises(VerificationError, match="gold rows: expected 5, found 10"):
-        stages.store_gold(Lake(spark, str(tmp_path)), lake.read("silver"))
+        stages.store_gold(own)
 
 
 def test_the_outlier_threshold_is_inclusive_and_can_be_set(spark, tmp_path):

@@ -41,8 +41,9 @@ def test_an_article_that_always_sells_in_bulk_is_forecast_in_bulk(spark):
     singles = [line(str(number), str(number % 40), date=month) for month in months for number in range(1200)]
     pallets = [line("bulk", "PALLET", 9000, date=month) for month in months]
 
-    found = dict(tuples(forecast.forecast_demand(frame(spark, singles + pallets), CUTOFF), "stock_code", "forecast_units"))
+    forecasts = forecast.forecast_demand(frame(spark, singles + pallets), CUTOFF)
 
+    found = dict(tuples(forecasts, "stock_code", "forecast_units"))
     assert (found["PALLET"], found["7"]) == pytest.approx((9000, 30))
 
 

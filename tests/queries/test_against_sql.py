@@ -34,10 +34,13 @@ SIZE_DEPENDENT = [
 # The queries that return a row even without input, or that must store and read back nothing.
 NOTABLE_WHEN_EMPTY = [
     "country_filter",
+    "csv_to_store",
+    "customer_country_history",
     "dashboard_snapshot",
     "dim_customers_refresh",
     "frequent_bundles",
     "full_refresh",
+    "invoice_index_lookup",
     "kpis",
     "layer_profile",
     "market_share_top5_others",
@@ -51,7 +54,10 @@ NOTABLE_WHEN_EMPTY = [
     "report_pack",
     "retention_metrics",
     "silver_merge",
+    "store_refresh",
     "stream_bronze_ingest",
+    "stream_daily_revenue",
+    "stream_invoice_corrections",
     "stream_invoice_upsert",
     "stream_late_lines",
 ]

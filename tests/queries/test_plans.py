@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import physical_plan
-from tillhouse.queries import dashboard, layers, markets, quality, reports
+from tests.rows import line, tuples, write_tables
+from tillhouse.operators import ranking
+from tillhouse.queries import dashboard, layers, markets, marts, quality, reports
 from tillhouse.queries.catalog import all_queries
 
 
@@ -32,6 +35,25 @@ def test_cleaning_and_work_per_invoice_share_one_shuffle(spark, small_tables, na
     assert len(re.findall(r"Exchange hashpartitioning\(.*invoice#", plan)) == 1
 
 
+def test_null_invoices_that_cleaning_drops_do_not_count_as_a_hot_key(spark, tmp_path, as_if_huge):
+    tables = write_tables(tmp_path, invoice_lines=[line(invoice) for n in range(800) for invoice in (str(n), None)])
+
+    plan = physical_plan(dashboard.basket_by_country(spark, tables))
+
+    assert len(re.findall(r"Exchange hashpartitioning\(.*invoice#", plan)) == 1
+
+
+def test_a_hot_invoice_is_sorted_by_many_tasks_and_keeps_every_item(spark, tmp_path, as_if_huge, monkeypatch):
+    lines = [line("hot", quantity=quantity) for quantity in range(1, 1500)] + [line(str(n)) for n in range(50)]
+    sorted_slices, slices = ranking._sorted_slices, []
+    monkeypatch.setattr(ranking, "_sorted_slices", lambda *how: slices.append(sorted_slices(*how)) or slices[-1])
+
+    documents = marts.fact_invoices(spark, write_tables(tmp_path, invoice_lines=lines[::-1]))
+
+    assert max(count for _, count in slices[0].groupBy(F.spark_partition_id()).count().collect()) < 400
+    assert tuples(documents, "line_items.quantity") == [([1],)] * 50 + [(list(range(1, 1500)),)]
+
+
 def test_with_a_hot_invoice_rows_are_combined_before_every_shuffle(spark, odd_tables, as_if_huge):
     plan = physical_plan(dashboard.basket_by_country(spark, odd_tables))
 

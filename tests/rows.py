@@ -1,6 +1,6 @@
 """Builders for the small inputs of the tests. All names and numbers in them are made up."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.jobs import stages
+from tillhouse.jobs.lake import Lake
+from tillhouse.jobs.marts import MARTS
 from tillhouse.plans import bronze, gold, silver
-from tillhouse.schemas import LINE
+from tillhouse.schemas import FEED, LINE
 from tillhouse.sources.tables import TABLES
 
 CSV_HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
@@ -61,6 +64,24 @@ def gold_frame(spark: SparkSession, lines: Iterable[dict]) -> DataFrame:
     return gold.with_amounts(silver.clean(frame(spark, lines)))
 
 
+def feed(spark: SparkSession, lines: Iterable[dict]) -> DataFrame:
+    return frame(spark, map(delivered, lines), FEED)
+
+
+def build_lake(
+    spark: SparkSession,
+    folder: Path,
+    lines: Iterable[dict],
+    marts: Collection[str] = MARTS,
+    max_quantity: int = silver.MAX_QUANTITY,
+) -> Lake:
+    """A lake with Silver and the named marts."""
+    lake = Lake(spark, str(folder))
+    stored = stages.replace_silver(lake, frame(spark, lines), max_quantity)
+    stages.store_marts(lake, gold.with_amounts(stored.rows), marts)
+    return lake
+
+
 def evaluate(
     spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, kind: str = "string"
 ) -> list:
@@ -85,3 +106,11 @@ def write_tables(folder: Path, **rows: list) -> str:
 def file_states(folder: Path | str) -> dict[str, int]:
     """Every data file under a folder, with the time at which it was written."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def spoil_rows(file: Path) -> None:
+    """Corrupt a Parquet file's rows on purpose but keep its footer, so that only a scan that skips it succeeds."""
+    content = file.read_bytes()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    file.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+    file.with_name(f".{file.name}.crc").unlink()

@@ -2,7 +2,6 @@
 
 import pytest
 
-from tillhouse.jobs import monthly
 from tillhouse.operators import joins, placement
 
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -12,4 +11,3 @@ def lower_size_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 500)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(placement, "MIN_TASK_ROWS", 5)
-    monkeypatch.setattr(monthly, "SMALL_MONTH_ROWS", 5)

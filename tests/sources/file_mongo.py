@@ -1,46 +1,44 @@
 """A stand-in for the MongoDB client that keeps each document in a file, so that all tasks see the same data."""
 
 import json
+import operator
 import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
-DUPLICATE_KEY, FAILED_VALIDATION = 11000, 121
-
-
-class BulkWriteError(Exception):
-    def __init__(self, codes: list[int]):
-        super().__init__(f"write errors {codes}")
-        self.details = {"writeErrors": [{"code": code} for code in codes]}
+_OPERATORS = {"$gte": operator.ge, "$lt": operator.lt, "$ne": operator.ne, "$in": lambda value, some: value in some}
 
 
 class Collection:
-    """Refuses a document whose `_id` it holds, or whose `total_revenue` is negative."""
+    """Refuses a document whose `total_revenue` is negative, or that is larger than `max_bytes`."""
+
+    max_bytes = 200_000
 
     def __init__(self, folder: Path):
         self.folder, self.name = folder, folder.name
 
-    def insert_many(self, documents: list[dict], ordered: bool) -> None:
+    def bulk_write(self, documents: list[dict], ordered: bool) -> None:
         assert not ordered
         self._note("batches", len(documents))
-        codes = []
         for document in documents:
-            file = self.folder / f"{document['_id']}.json"
-            if file.exists():
-                codes.append(DUPLICATE_KEY)
-            elif document["total_revenue"] < 0:
-                codes.append(FAILED_VALIDATION)
-            else:
-                file.write_text(json.dumps(document))
-        if codes:
-            raise BulkWriteError(codes)
+            if document.get("total_revenue", 0) < 0 or len(json.dumps(document)) > self.max_bytes:
+                raise ValueError("write errors")
+            (self.folder / f"{document['_id']}.json").write_text(json.dumps(document))
+
+    def find(self, query: dict, fields: dict) -> Iterator[dict]:
+        return ({name: value for name, value in found.items() if fields.get(name)} for found in self._matching(query))
+
+    def delete_many(self, query: dict) -> None:
+        for document in self._matching(query):
+            (self.folder / f"{document['_id']}.json").unlink()
 
     def create_index(self, keys: list[tuple]) -> None:
         self._note("indexes", keys)
 
     def count_documents(self, query: dict) -> int:
-        return len(self.documents())
+        return len(self._matching(query))
 
     def drop(self) -> None:
         shutil.rmtree(self.folder, ignore_errors=True)
@@ -56,6 +54,14 @@ class Collection:
     def notes(self, topic: str) -> list:
         return [json.loads(note) for note in (self.folder / topic).read_text().splitlines()]
 
+    def _matching(self, query: dict) -> list[dict]:
+        def fits(value: object, condition: object) -> bool:
+            if not isinstance(condition, dict):
+                return value == condition
+            return all(_OPERATORS[name](value, operand) for name, operand in condition.items())
+
+        return [found for found in self.documents() if all(fits(found.get(name), query[name]) for name in query)]
+
     def _note(self, topic: str, value: object) -> None:
         self.folder.mkdir(exist_ok=True)
         with (self.folder / topic).open("a") as notes:
@@ -77,3 +83,13 @@ class Database:
 @contextmanager
 def connect(folder: str) -> Iterator[dict[str, Database]]:
     yield {"shop": Database(Path(folder))}
+
+
+def replacement(key: dict, document: dict, upsert: bool) -> dict:
+    assert upsert
+    return key | document
+
+
+def library() -> SimpleNamespace:
+    """What the store uses of the `pymongo` module."""
+    return SimpleNamespace(MongoClient=connect, ReplaceOne=replacement)

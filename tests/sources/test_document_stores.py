@@ -23,7 +23,7 @@ def invoices(spark, count: int, revenue: str = "2.50"):
 
 @pytest.fixture
 def mongo(tmp_path) -> MongoStore:
-    return MongoStore(str(tmp_path), "shop", file_mongo.connect, batch_documents=4)
+    return MongoStore(str(tmp_path), "shop", file_mongo.library, batch_documents=4)
 
 
 def test_a_folder_collection_is_replaced_in_batches(spark, tmp_path):
@@ -50,11 +50,14 @@ def test_a_mongo_collection_is_replaced_in_batches_and_indexed(spark, mongo, tmp
     assert collection.notes("indexes") == [[["customer_id", 1]], [["invoice_date", 1]]]
 
 
-def test_sending_documents_again_doubles_none(spark, mongo):
-    mongo.append(NAME, invoices(spark, 5), KEYS)
-    mongo.append(NAME, invoices(spark, 9), KEYS)
+def test_sending_documents_again_replaces_them_and_doubles_none(spark, mongo):
+    mongo.upsert(NAME, invoices(spark, 5), KEYS)
+    mongo.upsert(NAME, invoices(spark, 90, revenue="3.10"), KEYS)
 
-    assert mongo.count(NAME) == 9
+    assert mongo.count(NAME) == 90
+    assert tuples(mongo.read(NAME, SCHEMA)) == tuples(invoices(spark, 90, revenue="3.10"))
+    wanted = frame(spark, [("7",), ("7",), ("unknown",)], "invoice_id string")
+    assert tuples(mongo.fetch(NAME, SCHEMA, wanted), "invoice_id") == [("7",)]
 
 
 def test_a_failed_load_leaves_the_old_collection_in_place(spark, mongo, tmp_path):
@@ -69,4 +72,6 @@ def test_a_failed_load_leaves_the_old_collection_in_place(spark, mongo, tmp_path
 
 def test_the_connection_string_is_never_printed():
     # This address and its password are made up for the test.
-    assert "made-up" not in repr(MongoStore("mongodb://user:made-up@db.example", "shop"))
+    store = MongoStore("mongodb://user:made-up@db.example", "shop")
+
+    assert "made-up" not in repr(store) + store.location

@@ -1,12 +1,15 @@
 """A stream that crashes after storing a batch runs that batch again, and must lose and double nothing."""
 
-from datetime import date
+import json
+from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import CSV_HEADER, delivered, frame, line, tuples
-from tillhouse.schemas import BRONZE, COUNTRY_REGIONS, FEED
+from tests.rows import CSV_HEADER, arrow_table, delivered, frame, line, tuples
+from tillhouse.schemas import BRONZE, COUNTRY_REGIONS, DOCUMENT_DUMP, FEED
 from tillhouse.sources.layers import read_layer
+from tillhouse.streaming.corrections import CorrectionStream
 from tillhouse.streaming.ingest import BronzeStream, SilverStream
 from tillhouse.streaming.lateness import LateLinesStream
 from tillhouse.streaming.summaries import CustomerStream, DailyRevenueStream, InvoiceStream, TrendingStream
@@ -79,6 +82,25 @@ def test_late_rows_are_counted_and_set_aside_once(spark, site, run_with_crash):
     assert tuples(stream.late_rows()) == tuples(frame(spark, [delivered(LATE_HEADER, "2012-01-11 10:00")], FEED))
 
 
+def test_a_reloaded_invoice_withdraws_its_lines_once_and_an_older_load_changes_nothing(spark, site):
+    def land(*loads: tuple[int, int, str, list[str]]) -> None:
+        rows = []
+        for number, day, invoice, codes in loads:
+            items = [{"stock_code": code, "quantity": 2, "revenue": 1.5} for code in codes]
+            rows.append((number, datetime(2010, 1, day), json.dumps({"invoice_id": invoice, "line_items": items})))
+        pq.write_table(arrow_table(rows, DOCUMENT_DUMP), site.landing / f"{loads[0][0]}.parquet")
+        stream.catch_up()
+
+    stream = CorrectionStream(spark, *site.folders)
+    land((1, 5, "x", ["A", "A", "B"]), (2, 5, "y", ["A"]), (3, 5, "z", ["B"]))
+    land((4, 6, "x", ["B", "B"]), (5, 4, "y", ["C"]), (6, 5, "z", []))
+    site.lose_commit(1)
+    stream.catch_up()
+
+    expected = [("A", 1, 1, 2, 1.5, 1), ("B", 2, 1, 4, 3, 1), ("C", 0, 0, 0, 0, 1)]
+    assert tuples(stream.read().drop("description")) == expected
+
+
 def test_each_export_reaches_bronze_once(spark, site):
     stream = BronzeStream(spark, *site.folders)
     for name in ("first.csv", "second.csv"):

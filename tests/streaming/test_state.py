@@ -1,6 +1,6 @@
 from datetime import datetime
 
-from tests.rows import delivered, frame, line
+from tests.rows import delivered, frame, line, tuples
 from tillhouse.schemas import COUNTRY_REGIONS
 from tillhouse.streaming.summaries import DailyRevenueStream, InvoiceStream
 
@@ -11,15 +11,27 @@ def last_state(stream) -> dict:
     return {operator.operatorName: operator for operator in query.lastProgress.stateOperators}
 
 
-def test_daily_revenue_forgets_finished_days_but_keeps_their_figures(spark, site):
+def test_daily_revenue_counts_every_line_of_a_file_that_lands_weeks_late_and_keeps_no_state(spark, site):
     stream = DailyRevenueStream(spark, *site.folders, frame(spark, [], COUNTRY_REGIONS))
     days = [datetime(2012, 1, day, 12) for day in range(1, 22)]
-    for batch in (days[:19], days[19:20], days[20:]):
+    for batch in (days[2:19], days[19:20], days[20:], days[:3]):
         site.deliver(*(delivered(line(date=day), day) for day in batch))
         state = last_state(stream)
 
-    assert stream.read().count() == len(days)
-    assert all(operator.numRowsTotal <= 4 for operator in state.values())
+    assert tuples(stream.read(), "invoice_day", "line_count") == [(day.date(), 1) for day in days]
+    assert not state
+
+
+def test_a_backlog_drains_in_bounded_batches_under_the_given_quantity_limit(spark, site):
+    for quantity in (1, 20_000, 20_001):
+        site.deliver(delivered(line(quantity=quantity)))
+    stream = InvoiceStream(spark, *site.folders, batch_bytes=1, max_quantity=20_000)
+
+    query = stream.start()
+    query.awaitTermination()
+
+    assert len(query.recentProgress) == 3
+    assert tuples(stream.read(), "total_items", "total_revenue") == [(2, 40_002)]
 
 
 def test_copies_of_one_line_are_thinned_out_before_they_meet_in_one_task(spark, site):

@@ -54,6 +54,33 @@ def test_a_delivered_line_shows_up_in_its_invoice_and_customer(run, landing):
     assert json.loads(run("find", "invoice", "08")) is None
 
 
+def test_stale_gold_neither_undoes_a_delivery_nor_enters_a_report(run, lake, landing, caplog):
+    run("deliver", "--feed", landing)
+
+    for command in (["run", "--stage", "marts"], ["report"], ["sql", "SELECT 1"]):
+        caplog.clear()
+        assert main([*command, "--base", str(lake)]) == 1 and "gold is older than silver" in caplog.text
+    run("run", "--stage", "gold")
+    run("run", "--stage", "marts", "--publish")
+
+    assert json.loads(run("find", "invoice", "701", "--published"))["total_items"] == 3
+
+
+def test_a_scheduled_refresh_reaches_the_dashboard_and_the_lookups(run, landing):
+    run("publish")
+
+    run("refresh", "--feed", landing)
+
+    assert json.loads(run("dashboard"))["kpis"]["total_revenue_estimated"] == 43
+    assert "NEW" in run("lookup", "invoices_by_customer", 1)
+    january = run("lookup", "invoices_by_date", "2011-01-01", "--below", "2011-02-01")
+    assert "|707 " in january and "|701 " not in january
+
+
+def test_the_country_history_is_built_from_silver(run):
+    assert "Ostmark" in run("countries")
+
+
 def test_reports_and_documents_are_written_into_the_lake(run, lake):
     assert "return_rate_analysis" in run("report")
     run("publish")

@@ -10,20 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.errors import IncompleteDatasetError, SchemaMismatchError, VerificationError
+from tillhouse.errors import IncompleteDatasetError, SchemaMismatchError, StaleDatasetError, VerificationError
 from tillhouse.functions.json_fields import DOCUMENT_FORMAT
-from tillhouse.jobs import publish, quarantine, refresh, stages
+from tillhouse.jobs import lookups, publish, quarantine, refresh, stages
+from tillhouse.jobs.history import version_of
 from tillhouse.jobs.lake import LAYERS, Lake
+from tillhouse.jobs.mart_collections import MartCollections
 from tillhouse.jobs.marts import MARTS
-from tillhouse.jobs.monthly import COLLECTION, MonthlyLoad
-from tillhouse.plans import gold, load_history, profiling, search, silver
+from tillhouse.jobs.monthly import MonthlyLoad
+from tillhouse.jobs.publication import Publication
+from tillhouse.jobs.residence import CountryHistory
+from tillhouse.plans import dashboard, gold, load_history, profiling, search, silver
 from tillhouse.queries.catalog import all_queries
 from tillhouse.session import build_session
 from tillhouse.sources import files
 from tillhouse.sources.csv_files import read_export_lines
-from tillhouse.sources.documents import FolderStore
+from tillhouse.sources.documents import DocumentStore, FolderStore
 from tillhouse.sources.mongodb import MongoStore
 from tillhouse.streaming.base import Stream
+from tillhouse.streaming.corrections import CorrectionStream
 from tillhouse.streaming.ingest import BronzeStream, SilverStream
 from tillhouse.streaming.lateness import LateLinesStream
 from tillhouse.streaming.monitor import StreamMonitor
@@ -42,8 +47,11 @@ STREAMS: dict[str, type[Stream]] = {
     "daily-revenue": DailyRevenueStream,
     "trending": TrendingStream,
     "late-lines": LateLinesStream,
+    "corrections": CorrectionStream,
 }
 
+_REFUSALS = (FileExistsError, IncompleteDatasetError, SchemaMismatchError, StaleDatasetError, VerificationError)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a job refuses its input or fails its own check."""
@@ -52,16 +60,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (FileExistsError, IncompleteDatasetError, SchemaMismatchError, VerificationError) as error:
+    except _REFUSALS as error:
         logger.error("%s", error)
         return 1
     return 0
 
 
 def _run(args: argparse.Namespace) -> None:
-    """Refine CSV exports through Bronze, Silver and Gold into the marts."""
+    """Refine CSV exports through Bronze, Silver and Gold into the marts, and on to the store if asked."""
     lake = _lake(args)
-    stages.run_stages(lake.spark, lake.base, args.csv, args.stage, args.max_quantity, args.date_format)
+    store = _store(lake, args) if args.publish or args.mongo_database else None
+    stages.run_stages(lake.spark, lake.base, args.csv, args.stage, _max_quantity(lake, args), args.date_format, store)
 
 
 def _audit(args: argparse.Namespace) -> None:
@@ -71,24 +80,46 @@ def _audit(args: argparse.Namespace) -> None:
     for profile in (profiling.layer_profile, profiling.quality_assessment, profiling.quantity_summary):
         _print_row(profile(bronze))
     folder = lake.path("quarantine", f"{datetime.now(UTC):%Y%m%dT%H%M%S}")
-    quarantine.quarantine_rejected_rows(bronze, f"{folder}/rejected", args.max_quantity)
+    quarantine.quarantine_rejected_rows(bronze, f"{folder}/rejected", _max_quantity(lake, args))
     if args.csv:
         quarantine.quarantine_faulty_lines(read_export_lines(lake.spark, args.csv), f"{folder}/faulty")
 
 
 def _deliver(args: argparse.Namespace) -> None:
-    """Merge new and late lines into Silver and the marts."""
+    """Merge new and late lines into Silver and the marts, and send what changed to the store if asked."""
+    lake = _lake(args)
+    refresh.apply_deliveries(lake, _feed(lake, args))
+    if args.publish or args.mongo_database:
+        Publication(lake, _store(lake, args)).run()
+
+
+def _refresh(args: argparse.Namespace) -> None:
+    """For a schedule: bring the marts and the store up to date with Silver and with a feed's unseen deliveries."""
     lake = _lake(args)
-    refresh.apply_deliveries(lake, schemas.conform(lake.spark.read.parquet(args.feed), schemas.FEED))
+    if args.feed:
+        refresh.apply_new_deliveries(lake, _feed(lake, args))
+    else:
+        refresh.refresh_marts(lake)
+    Publication(lake, _store(lake, args)).run()
+
+
+def _countries(args: argparse.Namespace) -> None:
+    """Build the history of each customer's country from Silver, or revise it by a feed."""
+    lake = _lake(args)
+    history = CountryHistory(lake.spark, lake.path("customer_countries"))
+    if args.feed:
+        history.revise(silver.valid_rows(_feed(lake, args), _max_quantity(lake, args)))
+    else:
+        history.rebuild(lake.read("silver"))
+    _hand_over(history.read(), args)
 
 
 def _monthly(args: argparse.Namespace) -> None:
     """Load Bronze month by month, going on where the last run stopped."""
     lake = _lake(args)
-    load = MonthlyLoad(lake.spark, lake.path("monthly"))
+    store = _store(lake, args) if args.mongo_database else None
+    load = MonthlyLoad(lake.spark, lake.path("monthly"), max_quantity=_max_quantity(lake, args), store=store)
     load.run(lake.read("bronze"), args.max_batches)
-    if args.mongo_database:
-        _mongo(args).append(COLLECTION, load.collection(), ["invoice", *schemas.MONTH_KEY])
     _print_row(load.summary())
 
 
@@ -102,8 +133,8 @@ def _alerts(args: argparse.Namespace) -> None:
 def _report(args: argparse.Namespace) -> None:
     """Write the business reports as CSV and the dashboard's overview as JSON."""
     lake = _lake(args)
-    publish.write_report_pack(lake.read("gold"), lake.path("reports")).show(truncate=False)
-    marts = [lake.mart(name).read() for name in ("fact_invoices", "dim_customers", "dim_products")]
+    lines, *marts = map(lake.current, ("gold", "fact_invoices", "dim_customers", "dim_products"))
+    publish.write_report_pack(lines, lake.path("reports")).show(truncate=False)
     publish.write_mart_reports(*marts, lake.path("reports"))
     publish.write_dashboard_snapshot(*marts, lake.path("reports", "dashboard"))
 
@@ -111,26 +142,41 @@ def _report(args: argparse.Namespace) -> None:
 def _publish(args: argparse.Namespace) -> None:
     """Publish the marts to MongoDB with indexes, or as JSON folders with sorted Parquet copies."""
     lake = _lake(args)
-    marts = {name: lake.mart(name).read() for name in MARTS}
-    if args.mongo_database:
-        publish.publish_marts(marts, _mongo(args))
+    Publication(lake, _store(lake, args)).run(args.full)
+
+
+def _dashboard(args: argparse.Namespace) -> None:
+    """Print the dashboard's overview as JSON, from the published documents."""
+    _print_row(dashboard.snapshot(*map(MartCollections(_store(_lake(args), args)).summaries, MARTS)))
+
+
+def _lookup(args: argparse.Namespace) -> None:
+    """List the records with one customer, date or revenue, or a range of them, from the sorted copies."""
+    lake, path = _lake(args), lookups.PATHS[args.path]
+    kind = MARTS[path.mart].schema[path.column].dataType
+    value, below = F.lit(args.value).cast(kind), F.lit(args.below).cast(kind)
+    if args.below:
+        _hand_over(lookups.records_between(lake, path.name, value, below), args)
     else:
-        publish.publish_marts(marts, FolderStore(lake.spark, lake.path("documents")))
-        publish.write_access_paths(marts, lake.path("access_paths"))
+        _hand_over(lookups.records_with(lake, path.name, lake.spark.range(1).select(value.alias(path.column))), args)
 
 
 def _find(args: argparse.Namespace) -> None:
     """Print one customer or invoice as JSON, or null if there is none."""
     lake = _lake(args)
-    name, find_exactly = {
-        "customer": ("dim_customers", search.find_customer),
-        "invoice": ("fact_invoices", search.find_invoice),
+    name, find_exactly, key = {
+        "customer": ("dim_customers", search.find_customer, search.typed_number(F.lit(args.text))),
+        "invoice": ("fact_invoices", search.find_invoice, F.lit(args.text)),
     }[args.kind]
-    mart = lake.mart(name)
+    (column,) = MARTS[name].keys
+    published = MartCollections(_store(lake, args)) if args.published or args.mongo_database else None
     if args.contains:
-        _print_row(search.find_containing(mart.read(), mart.keys[0], args.text))
+        records = published.read(name) if published else lake.current(name)
+        _print_row(search.find_containing(records, column, args.text))
+    elif published:
+        _print_row(published.fetch(name, lake.spark.range(1).select(key.alias(column))))
     else:
-        _print_row(find_exactly(mart.read(), args.text))
+        _print_row(find_exactly(lake.current(name), args.text))
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -138,6 +184,8 @@ def _stream(args: argparse.Namespace) -> None:
     lake = _lake(args)
     home = lake.path("streams", args.name)
     options = {"layer": lake.path(args.name)} if args.name in LAYERS else {}
+    if args.name != "bronze":
+        options["max_quantity"] = _max_quantity(lake, args)
     if args.name == "silver":
         files.require_complete(lake.spark, options["layer"])
     if args.name == "daily-revenue":
@@ -149,11 +197,11 @@ def _stream(args: argparse.Namespace) -> None:
 def _sql(args: argparse.Namespace) -> None:
     """Run Spark SQL over Gold, as the view `transactions`, and over the marts under their names."""
     lake = _lake(args)
-    lines = gold.with_legacy_names(lake.read("gold")) if args.legacy_names else lake.read("gold")
+    lines = gold.with_legacy_names(lake.current("gold")) if args.legacy_names else lake.current("gold")
     lines.createOrReplaceTempView(publish.GOLD_VIEW)
     for mart in map(lake.mart, MARTS):
         if mart.exists():
-            mart.read().createOrReplaceTempView(mart.name)
+            lake.current(mart.name).createOrReplaceTempView(mart.name)
     _hand_over(lake.spark.sql(args.statement), args)
 
 
@@ -179,8 +227,22 @@ def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _mongo(args: argparse.Namespace) -> MongoStore:
-    return MongoStore(os.environ[MONGO_URI_VARIABLE], args.mongo_database)
+def _store(lake: Lake, args: argparse.Namespace) -> DocumentStore:
+    if args.mongo_database:
+        return MongoStore(os.environ[MONGO_URI_VARIABLE], args.mongo_database)
+    return FolderStore(lake.spark, lake.path("documents"))
+
+
+def _feed(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    return schemas.conform(lake.spark.read.parquet(args.feed), schemas.FEED)
+
+
+def _max_quantity(lake: Lake, args: argparse.Namespace) -> int:
+    """The limit that was asked for, or else the one that the lake's Silver was built with."""
+    if getattr(args, "max_quantity", None) is not None:
+        return args.max_quantity
+    version = version_of(lake.spark, lake.path("silver"))
+    return version.max_quantity if version else silver.MAX_QUANTITY
 
 
 def _print_row(rows: DataFrame) -> None:
@@ -219,24 +281,38 @@ def _parser() -> argparse.ArgumentParser:
 
     cleaning = argparse.ArgumentParser(add_help=False)
     cleaning.add_argument("--csv", help="a CSV export, or a folder of them")
-    cleaning.add_argument("--max-quantity", type=int, default=silver.MAX_QUANTITY, help="more units are an outlier")
+    cleaning.add_argument("--max-quantity", type=int, help="more units are an outlier; the lake remembers this")
+    with_store = argparse.ArgumentParser(add_help=False)
+    with_store.add_argument("--mongo-database", help="the MongoDB database to use instead of the lake's JSON folders")
 
     add("audit", _audit, [in_lake, cleaning])
-    run = add("run", _run, [in_lake, cleaning])
+    run = add("run", _run, [in_lake, cleaning, with_store])
+    run.add_argument("--publish", action="store_true", help="end by publishing the marts")
     run.add_argument("--stage", choices=[*stages.STAGES, "all"], default="all")
     run.add_argument("--date-format", action="append", default=[], help="a further Spark datetime pattern to accept")
 
-    add("deliver", _deliver).add_argument("--feed", required=True, help="Parquet file or folder of deliveries")
+    deliver = add("deliver", _deliver, [in_lake, with_store])
+    deliver.add_argument("--feed", required=True, help="Parquet file or folder of deliveries")
+    deliver.add_argument("--publish", action="store_true", help="end by sending the changed records to the store")
+    add("refresh", _refresh, [in_lake, with_store]).add_argument("--feed", help="growing Parquet folder of deliveries")
+    add("countries", _countries, [in_lake, with_result]).add_argument("--feed", help="deliveries to revise it by")
 
     monthly = add("monthly", _monthly)
     monthly.add_argument("--max-batches", type=int, help="stop after this many months")
-    monthly.add_argument("--mongo-database", help="also append the summaries to this MongoDB database")
+    monthly.add_argument("--mongo-database", help="also load the summaries into this MongoDB database")
 
     add("alerts", _alerts, [in_lake, with_result])
     add("report", _report)
-    add("publish", _publish).add_argument("--mongo-database", help="MongoDB database to publish to")
+    add("publish", _publish, [in_lake, with_store]).add_argument("--full", action="store_true", help="send all records")
+    add("dashboard", _dashboard, [in_lake, with_store])
+
+    lookup = add("lookup", _lookup, [in_lake, with_result])
+    lookup.add_argument("path", choices=lookups.PATHS)
+    lookup.add_argument("value", help="the value to find, or the lowest of a range")
+    lookup.add_argument("--below", help="where the range ends")
 
-    find = add("find", _find)
+    find = add("find", _find, [in_lake, with_store])
+    find.add_argument("--published", action="store_true", help="ask the store instead of the mart")
     find.add_argument("kind", choices=["customer", "invoice"])
     find.add_argument("text", help="the id")
     find.add_argument("--contains", action="store_true", help="take the first id that contains the text")

@@ -9,6 +9,10 @@ class IncompleteDatasetError(FileNotFoundError):
     """A stored dataset is missing, or the job that wrote it did not finish."""
 
 
+class StaleDatasetError(RuntimeError):
+    """A stored dataset was derived from an earlier state of its source."""
+
+
 class VerificationError(RuntimeError):
     """What a job reads back differs from what it meant to store."""
 

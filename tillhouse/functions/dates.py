@@ -47,13 +47,3 @@ def parse_time(text: Column, pattern: str) -> Column:
     """
     instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
-
-
-def as_instant(time: Column | str) -> Column:
-    """A wall-clock time read as UTC, whatever the session's zone. Watermarks need an instant."""
-    return F.timestamp_micros(microseconds_between(F.expr(_EPOCH), time))
-
-
-def utc_day(instant: Column | str) -> Column:
-    """The calendar day of an instant made by `as_instant`."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
+from tillhouse.errors import StaleDatasetError
+from tillhouse.jobs.history import History, version_of
 from tillhouse.jobs.marts import MARTS, Mart
 from tillhouse.sources.layers import Stored, read_layer, replace_layer
 
@@ -24,8 +26,20 @@ class Lake:
     def read(self, layer: str) -> DataFrame:
         return read_layer(self.spark, self.path(layer), LAYERS[layer])
 
+    def current(self, name: str) -> DataFrame:
+        """Read Gold or a mart, but refuse one that lacks lines of Silver."""
+        mart = self.mart(name) if name in MARTS else None
+        rows, folder = (mart.read(), mart.folder) if mart else (self.read(name), self.path(name))
+        if version_of(self.spark, folder) != self.history().version():
+            remedy = "refresh the marts, or run the gold and marts stages" if mart else "run the gold stage"
+            raise StaleDatasetError(f"{name} is older than silver; {remedy}")
+        return rows
+
     def replace(self, layer: str, rows: DataFrame, gathered: bool = False) -> Stored:
-        return replace_layer(rows, self.path(layer), LAYERS[layer], gathered)
+        return replace_layer(rows, self.path(layer), LAYERS[layer], gathered, ["invoice"] if layer == "silver" else [])
+
+    def history(self) -> History:
+        return History(self.spark, self.path("silver"))
 
     def mart(self, name: str) -> Mart:
         return MARTS[name](self.spark, self.path("marts", name))

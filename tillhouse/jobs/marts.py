@@ -1,29 +1,39 @@
 """The stored marts: built in full from clean lines, then kept current delivery by delivery.
 
-A refresh reads the history once, keeps only the invoices that deliveries touch, and works on those.
-Refreshes are numbered, and each stores the lines that it took in, which makes it safe to repeat.
-They are stored last: a refresh that dies halfway does not count, and is simply done again.
+A refresh works only on the invoices that deliveries touch. The state of Silver that a mart reflects
+is noted last: a refresh that dies halfway does not count, and is simply done again.
 """
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tillhouse import schemas
+from tillhouse.jobs.history import Version, version_of
 from tillhouse.operators.joins import keep_keys, null_safe_join
 from tillhouse.plans import customers, invoices, products
-from tillhouse.plans.deliveries import touched_lines
 from tillhouse.sources import files
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.layers import Stored
-from tillhouse.sources.scratch import materialize, materialize_measured
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import union_all
 
 logger = logging.getLogger(__name__)
 
+_FULL_BUILD = 0
+
+
+class Mark(NamedTuple):
+    """A point in a mart's life, from which a copy of it can later be brought up to date."""
+
+    build: str
+    version: int
+
 
 class Mart(ABC):
     """A keyed table in `folder`, with what its refreshes need under `folder/_state`."""
@@ -44,12 +54,12 @@ class Mart(ABC):
         """The mart's rows for the given Gold lines, without storing them."""
 
     @abstractmethod
-    def _replace(self, lines: DataFrame) -> Stored:
+    def _replace(self, lines: DataFrame, known_even: bool) -> Stored:
         """Store the table anew, which also clears everything else under `folder`."""
 
     @abstractmethod
-    def _changed_rows(self, touched: DataFrame, number: int) -> DataFrame:
-        """The rows that refresh `number` inserts or replaces, given all lines of the touched invoices."""
+    def _changed_rows(self, touched: DataFrame, merges: int) -> DataFrame:
+        """The rows that catching up with so many merges changes, given all lines of the touched invoices."""
 
     def exists(self) -> bool:
         return files.is_complete(self.spark, self.folder)
@@ -58,35 +68,40 @@ class Mart(ABC):
         files.require_complete(self.spark, self.folder)
         return self._table.read()
 
-    def rebuild(self, lines: DataFrame) -> Stored:
-        """Replace the mart by one built from these Gold lines, and check its document count."""
-        stored = self._replace(lines)
+    def version(self) -> Version | None:
+        """The state of Silver that the mart reflects; none if it was built from other lines."""
+        files.require_complete(self.spark, self.folder)
+        return version_of(self.spark, self.folder)
+
+    def rebuild(self, lines: DataFrame, version: Version | None = None, known_even: bool = False) -> Stored:
+        """Replace the mart by one built from these Gold lines, and check its document count.
+
+        A caller who knows that no invoice is too long for one task sets `known_even`, which spares a pass.
+        """
+        stored = self._replace(lines, known_even)
+        files.add_note(self.spark, self.folder, build=uuid.uuid4().hex, refresh=_FULL_BUILD, silver=version)
         logger.info("%s: %d documents", self.name, stored.row_count)
         return stored
 
-    def refresh(self, history: DataFrame, feed: DataFrame) -> int:
-        """Take in the feed's new lines, and return how many rows were inserted or replaced.
+    def refresh(self, touched: DataFrame, version: Version) -> int:
+        """Take in the checkpointed `touched_lines` since the mart's version, and return how many rows changed.
 
-        `history` holds the lines of the last full build, raw or clean. The mart ends up equal to a
-        full build over the history and every feed since.
+        The mart ends up equal to a full build from that `version` of Silver.
         """
-        files.require_complete(self.spark, self.folder)
-        begun = range(1, len(files.list_names(self.spark, f"{self.folder}/_state/lines")) + 1)
-        done = [self._state("lines", n) for n in begun if files.is_complete(self.spark, self._state("lines", n))]
-        if done:
-            history = history.select(*schemas.LINE_COLUMNS).union(self.spark.read.schema(schemas.LINE).parquet(*done))
-        touched, found = materialize_measured(touched_lines(history, feed), new=F.count_if("is_new"))
-        if not found["new"]:
-            return 0
-        number = len(done) + 1
-        written = self._table.upsert(self._changed_rows(touched, number))
-        touched.filter("is_new").select(*schemas.LINE_COLUMNS).write.parquet(self._state("lines", number), "overwrite")
-        logger.info("%s: %d new lines changed %d documents", self.name, found["new"], written)
+        written = self._table.upsert(self._changed_rows(touched, version.merges))
+        files.add_note(self.spark, self.folder, build=self._note()["build"], refresh=version.merges, silver=version)
+        logger.info("%s: %d documents changed", self.name, written)
         return written
 
-    def _state(self, kind: str, number: int) -> str:
-        """Where refresh `number` keeps its lines or tallies; number 0 is the full build."""
-        return f"{self.folder}/_state/{kind}/{number}"
+    def mark(self) -> Mark:
+        return Mark(self._note()["build"], self._table.version())
+
+    def changed_since(self, mark: Mark) -> DataFrame | None:
+        """The rows that refreshes have written since then; none if the mart was built anew."""
+        return self._table.changed_since(mark.version) if mark.build == self._note()["build"] else None
+
+    def _note(self) -> dict:
+        return files.latest_note(self.spark, self.folder)
 
 
 class InvoiceMart(Mart):
@@ -96,10 +111,10 @@ class InvoiceMart(Mart):
     max_changes = 24
     describe = staticmethod(invoices.build_fact_invoices)
 
-    def _replace(self, lines: DataFrame) -> Stored:
-        return self._table.replace(self.describe(lines))
+    def _replace(self, lines: DataFrame, known_even: bool) -> Stored:
+        return self._table.replace(invoices.build_fact_invoices(lines, known_even))
 
-    def _changed_rows(self, touched: DataFrame, number: int) -> DataFrame:
+    def _changed_rows(self, touched: DataFrame, merges: int) -> DataFrame:
         return self.describe(keep_keys(touched, touched.filter("is_new"), ["invoice"]))
 
 
@@ -132,14 +147,14 @@ class Dimension(Mart):
     def describe(cls, lines: DataFrame) -> DataFrame:
         return cls.finish(cls.tally(lines))
 
-    def _replace(self, lines: DataFrame) -> Stored:
+    def _replace(self, lines: DataFrame, known_even: bool) -> Stored:
         tallies = materialize(self.tally(lines))
         stored = self._table.replace(self.finish(tallies))
-        tallies.write.parquet(self._state("tallies", 0))
+        tallies.write.parquet(self._tallies(_FULL_BUILD))
         return stored
 
-    def _changed_rows(self, touched: DataFrame, number: int) -> DataFrame:
-        before, after = self._state("tallies", number - 1), self._state("tallies", number)
+    def _changed_rows(self, touched: DataFrame, merges: int) -> DataFrame:
+        before, after = self._tallies(self._note()["refresh"]), self._tallies(merges)
         files.require_complete(self.spark, before)
         new_share, old_share = self.tally(touched), self.tally(touched.filter(~F.col("is_new")))
         sums = [f.name for f in old_share.schema if isinstance(f.dataType, NumericType) and f.name not in self.keys]
@@ -148,6 +163,9 @@ class Dimension(Mart):
         self.combine(union_all(parts)).write.parquet(after, "overwrite")
         return null_safe_join(self.finish(reader.parquet(after)), self.read(), self.schema.fieldNames(), "left_anti")
 
+    def _tallies(self, refresh: int) -> str:
+        return f"{self.folder}/_state/tallies/{refresh}"
+
 
 class CustomerMart(Dimension):
     """One row per customer with sales: totals, RFM score and segment."""

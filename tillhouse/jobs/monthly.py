@@ -6,28 +6,29 @@ attempt at a month is logged once it has ended, which makes the log the load's m
 Undated lines belong to no month.
 """
 
+import hashlib
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.errors import verify_equal
 from tillhouse.functions.money import sum_or_zero, total
 from tillhouse.jobs.concurrency import in_parallel
-from tillhouse.operators.placement import spreads_evenly
+from tillhouse.operators.placement import is_even, shuffle_partitions, spreads_evenly
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans import gold, invoices, silver
 from tillhouse.schemas import BATCH_ATTEMPTS, BATCH_COUNTS, BATCH_TIMES, INT, MONTH_KEY
 from tillhouse.sources import files
 from tillhouse.sources.layers import month_folder, read_months, replace_months, write_counted
+from tillhouse.sources.mongodb import MongoStore
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import empty_table
 
@@ -36,17 +37,19 @@ logger = logging.getLogger(__name__)
 COUNT_COLUMNS, TIME_COLUMNS = BATCH_COUNTS.fieldNames(), BATCH_TIMES.fieldNames()
 
 COLLECTION = "fact_invoices_incremental"
-# A month up to this size is one task's work and needs no shuffle; other months keep the other cores busy.
-SMALL_MONTH_ROWS = 250_000
 
-_LAYERS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.MONTHLY_GOLD}
+_LOG = schemas.record(BATCH_ATTEMPTS, input_digest=schemas.TEXT)
 
 
 class Batch(NamedTuple):
+    """A month to load. The digest changes with any of its rows, and with the settings of the load."""
+
     number: int
     year: int
     month: int
     rows: int
+    digest: str
+    invoices_are_even: bool
 
 
 class Attempt(NamedTuple):
@@ -60,19 +63,25 @@ class Attempt(NamedTuple):
 
 @dataclass(frozen=True)
 class MonthlyLoad:
-    """Months are started and logged oldest first; up to `months_at_once` of them are under way."""
+    """Months are started and logged oldest first; up to `months_at_once` of them are under way.
+
+    With a `store`, loading a month also replaces that month's summaries in MongoDB.
+    """
 
     spark: SparkSession
     root: str
     months_at_once: int = 8
+    max_quantity: int = silver.MAX_QUANTITY
+    store: MongoStore | None = None
 
     def run(self, bronze: DataFrame, max_batches: int | None = None) -> list[Batch]:
         """Load the pending months and check the collection against the log.
 
+        Each month is extracted on its own, so `bronze` should be a layer that is partitioned by month.
         The first month that fails is logged too, and ends the run with its error.
         """
         latest = self._latest_by_month()
-        batches = _not_done(bronze, latest)[:max_batches]
+        batches = self._not_done(bronze, latest)[:max_batches]
         run_id = max((attempt.run_id for attempt in latest.values()), default=0) + 1
         # Closing waits for the months still under way, so that none of them overlaps the next run.
         with closing(self.load(bronze, batches)) as attempts:
@@ -85,24 +94,13 @@ class MonthlyLoad:
         return batches
 
     def pending(self, bronze: DataFrame) -> list[Batch]:
-        """The months that are not loaded, or whose row count has changed since, oldest first."""
-        return _not_done(bronze, self._latest_by_month())
+        """The months that are not loaded, or whose rows have changed since, oldest first."""
+        return self._not_done(bronze, self._latest_by_month())
 
     def load(self, bronze: DataFrame, batches: Sequence[Batch]) -> Iterator[Attempt]:
-        """Store the given months, done before or not, without logging them.
-
-        One scan extracts them all, and each is charged that scan's time by its share of the rows.
-        """
-        if not batches:
-            return
-        started = time.perf_counter()
-        chosen = (F.col("year") * 100 + F.col("month")).isin([b.year * 100 + b.month for b in batches])
-        rows = replace_months(schemas.conform(bronze, schemas.BRONZE).filter(chosen), self._path("bronze"))
-        verify_equal("extracted rows", sum(batch.rows for batch in batches), rows)
-        seconds = time.perf_counter() - started
-        yield from in_parallel(
-            self.spark, lambda batch: self._refine(batch, seconds * batch.rows / rows), batches, self.months_at_once
-        )
+        """Store the given months, done before or not, without logging them."""
+        bronze = schemas.conform(bronze, schemas.BRONZE)
+        return in_parallel(self.spark, lambda batch: self._attempt(bronze, batch), batches, self.months_at_once)
 
     def collection(self) -> DataFrame:
         if not files.exists(self.spark, self._path(COLLECTION)):
@@ -112,8 +110,8 @@ class MonthlyLoad:
     def attempts(self) -> DataFrame:
         """The whole CSV log, failures included, as `load_history` takes it. Times are UTC."""
         if not files.exists(self.spark, self._path("log")):
-            return empty_table(self.spark, BATCH_ATTEMPTS)
-        return self.spark.read.csv(self._path("log"), BATCH_ATTEMPTS, header=True, mode="FAILFAST")
+            return empty_table(self.spark, _LOG)
+        return self.spark.read.csv(self._path("log"), _LOG, header=True)
 
     def log(self) -> DataFrame:
         """Per completed month: the run that completed it, its row counts and its seconds."""
@@ -143,38 +141,81 @@ class MonthlyLoad:
             F.avg("total_time").alias("average_seconds"),
         )
 
-    def _refine(self, batch: Batch, extract_seconds: float) -> Attempt:
-        """Take one extracted month through cleaning, features and loading."""
-        started_at = datetime.now(UTC).replace(tzinfo=None)
-        figures = {"records_extracted": batch.rows, "extract_time": extract_seconds}
-        is_small = batch.rows <= SMALL_MONTH_ROWS
+    def _attempt(self, bronze: DataFrame, batch: Batch) -> Attempt:
+        """Take one month through all steps, timing each by the clock.
 
-        def step(timer: str, source: str, transform: Callable[[DataFrame], DataFrame], target: str) -> int:
+        The month is shuffled once, by invoice, and its clean lines are kept where that leaves them for
+        the steps that follow. With a hot invoice, each step combines rows before a shuffle of its own instead.
+        """
+        started_at, figures = datetime.now(UTC).replace(tzinfo=None), {}
+
+        @contextmanager
+        def timed(timer: str) -> Iterator[None]:
             started = time.perf_counter()
-            rows = read_months(self.spark, self._path(source), _LAYERS[source], self._folder(source, batch))
-            result = transform(rows.coalesce(1) if is_small else rows).drop(*MONTH_KEY)
-            written = write_counted(result, lambda out: out.parquet(self._folder(target, batch), "overwrite"))
+            yield
             figures[timer] = time.perf_counter() - started
-            return written
 
         try:
-            figures["records_cleaned"] = step("clean_time", "bronze", silver.clean, "silver")
-            figures["records_removed"] = batch.rows - figures["records_cleaned"]
-            step("feature_time", "silver", partial(gold.build_monthly_gold, known_even=is_small), "gold")
-            figures["records_loaded"] = step("load_time", "gold", invoices.monthly_summaries, COLLECTION)
+            with timed("total_time"), ExitStack() as cleanup:
+                with timed("extract_time"):
+                    extracted = silver.orders(self._extract(bronze, batch))
+                figures["records_extracted"] = batch.rows
+                with timed("clean_time"):
+                    placed = extracted.repartition("invoice") if batch.invoices_are_even else extracted
+                    lines = silver.clean(placed, self.max_quantity).persist()
+                    cleanup.callback(lines.unpersist)
+                    figures["records_cleaned"] = self._write(lines, "silver", batch)
+                figures["records_removed"] = batch.rows - figures["records_cleaned"]
+                with timed("feature_time"):
+                    features = gold.build_monthly_gold(lines, known_even=batch.invoices_are_even)
+                    self._write(features, "gold", batch)
+                with timed("load_time"):
+                    figures["records_loaded"] = self._load(invoices.monthly_summaries(features), batch)
         except Exception as error:
             return Attempt(batch, started_at, figures, error)
-        figures["total_time"] = sum(figures.get(timer, 0) for timer in TIME_COLUMNS)
         return Attempt(batch, started_at, figures)
 
+    def _extract(self, bronze: DataFrame, batch: Batch) -> DataFrame:
+        rows = bronze.filter(f"year = {batch.year} AND month = {batch.month}")
+        verify_equal("extracted rows", batch.rows, self._write(rows, "bronze", batch))
+        return read_months(self.spark, self._path("bronze"), schemas.BRONZE, self._folder("bronze", batch))
+
+    def _load(self, summaries: DataFrame, batch: Batch) -> int:
+        written = self._write(summaries, COLLECTION, batch)
+        if self.store:
+            folder, month = self._folder(COLLECTION, batch), {"year": batch.year, "month": batch.month}
+            stored = read_months(self.spark, self._path(COLLECTION), schemas.MONTHLY_INVOICES, folder)
+            self.store.replace_matching(COLLECTION, stored, ["invoice", *MONTH_KEY], month)
+        return written
+
+    def _write(self, rows: DataFrame, name: str, batch: Batch) -> int:
+        return write_counted(rows.drop(*MONTH_KEY), lambda out: out.parquet(self._folder(name, batch), "overwrite"))
+
+    def _not_done(self, bronze: DataFrame, latest: dict[tuple[int, int], Row]) -> list[Batch]:
+        """One scan gives every month's rows, a checksum that ignores their order, and its fullest partition."""
+        partitions = shuffle_partitions(bronze)
+        cells = bronze.dropna(subset=MONTH_KEY).groupBy(*MONTH_KEY, F.pmod(F.hash("invoice"), F.lit(partitions))).agg(
+            F.count("*").alias("rows"), F.count("invoice").alias("keyed"), F.sum(_line_hash()).alias("checksum")
+        )
+        months = cells.groupBy(*MONTH_KEY).agg(F.sum("rows"), F.sum("checksum"), F.max("keyed")).collect()
+        loaded = {month: attempt.input_digest for month, attempt in latest.items() if attempt.outcome == "ok"}
+        batches = []
+        for number, (year, month, rows, checksum, fullest) in enumerate(sorted(months), start=1):
+            inputs = rows, int(checksum), self.max_quantity, self.store and self.store.database
+            digest = hashlib.sha256(repr(inputs).encode()).hexdigest()[:32]
+            if loaded.get((year, month)) != digest:
+                batches.append(Batch(number, year, month, rows, digest, is_even(fullest, rows / partitions)))
+        return batches
+
     def _record(self, run_id: int, attempt: Attempt) -> None:
-        batch, columns = attempt.batch, BATCH_ATTEMPTS.fieldNames()
+        batch, columns = attempt.batch, _LOG.fieldNames()
         entry = {
             "run_id": run_id,
             "batch_number": batch.number,
             "batch_year": batch.year,
             "batch_month": batch.month,
             "started_at": attempt.started_at.isoformat(timespec="milliseconds"),
+            "input_digest": batch.digest,
             "outcome": "failed" if attempt.error else "ok",
             **{name: round(value, 3) for name, value in attempt.figures.items()},
         }
@@ -203,13 +244,13 @@ class MonthlyLoad:
         return month_folder(self._path(name), batch.year, batch.month)
 
 
-def store_monthly_features(bronze: DataFrame, folder: str) -> DataFrame:
+def store_monthly_features(bronze: DataFrame, folder: str, max_quantity: int = silver.MAX_QUANTITY) -> DataFrame:
     """Replace the Gold folders of the months in `bronze` in one pass, and return all stored months."""
-    lines = gold.dated(bronze)
+    lines = silver.orders(gold.dated(bronze))
     if spreads_evenly(lines, ["invoice"]):
-        features = gold.build_monthly_gold(silver.clean(lines.repartition("invoice")), known_even=True)
+        features = gold.build_monthly_gold(silver.clean(lines.repartition("invoice"), max_quantity), known_even=True)
     else:
-        features = gold.build_monthly_gold(materialize(silver.clean(lines)))
+        features = gold.build_monthly_gold(materialize(silver.clean(lines, max_quantity)))
     replace_months(features, folder)
     return read_months(bronze.sparkSession, folder, schemas.MONTHLY_GOLD)
 
@@ -219,7 +260,6 @@ def _rows_per_month(rows: DataFrame) -> dict[tuple[int, int], int]:
     return {(year, month): count for year, month, count in counts.collect()}
 
 
-def _not_done(bronze: DataFrame, latest: dict[tuple[int, int], Row]) -> list[Batch]:
-    loaded = {month: attempt.records_extracted for month, attempt in latest.items() if attempt.outcome == "ok"}
-    months = enumerate(sorted(_rows_per_month(bronze).items()), start=1)
-    return [Batch(number, *month, rows) for number, (month, rows) in months if loaded.get(month) != rows]
+def _line_hash() -> Column:
+    """Spark's hash passes over nulls, so it is also told where they are."""
+    return F.xxhash64(*schemas.LINE_COLUMNS, *map(F.isnull, schemas.LINE_COLUMNS)).cast("decimal(28,0)")

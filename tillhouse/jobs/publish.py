@@ -1,19 +1,23 @@
 """Hand results to their readers: document collections, JSON exports, report files and sorted copies."""
 
 import logging
+import math
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import verify_equal
 from tillhouse.functions.json_fields import DOCUMENT_FORMAT
 from tillhouse.functions.money import total
 from tillhouse.jobs.concurrency import in_parallel
+from tillhouse.jobs.mart_collections import MartCollections
 from tillhouse.jobs.marts import MARTS
 from tillhouse.operators.ranking import with_position
-from tillhouse.plans import dashboard, reports
+from tillhouse.plans import dashboard, reports, search
 from tillhouse.plans.reports import most_first
 from tillhouse.schemas import LONG, MONTH_KEY, PRODUCT_KEY, TEXT, TOTAL, record
 from tillhouse.sources.access_paths import ACCESS_PATHS, AccessPath, read_with_places, write_sorted
@@ -24,6 +28,8 @@ from tillhouse.sources.tables import union_all
 logger = logging.getLogger(__name__)
 
 GOLD_VIEW = "transactions"
+# An export collects one id per run of chunks, and makes its runs longer rather than have more than this.
+MAX_EXPORT_RUNS = 200_000
 
 
 class Report(NamedTuple):
@@ -95,7 +101,7 @@ def publish_marts(marts: Mapping[str, DataFrame], store: DocumentStore) -> dict[
     """Replace each mart's collection, recount it, and return the document counts."""
 
     def publish(name: str) -> int:
-        sent = store.replace(name, marts[name], MARTS[name].keys)
+        sent = MartCollections(store).replace(name, marts[name])
         verify_equal(f"documents in {name}", sent, store.count(name))
         logger.info("published %d documents to %s", sent, name)
         return sent
@@ -103,8 +109,33 @@ def publish_marts(marts: Mapping[str, DataFrame], store: DocumentStore) -> dict[
     return dict(zip(marts, in_parallel(_session_of(marts), publish, marts)))
 
 
+def live_dashboard(store: DocumentStore, requests: DataFrame) -> DataFrame:
+    """The overview's chart points and each record that a search request finds, from the store alone.
+
+    A record comes as JSON, at the `position` of the first request for it.
+    """
+    collections = MartCollections(store)
+
+    def found(section: str, name: str, wanted: DataFrame) -> DataFrame:
+        records, (key,) = collections.fetch(name, wanted), MARTS[name].keys
+        return records.join(wanted, key).select(
+            F.lit(section).alias("section"),
+            F.col("request_id").alias("position"),
+            F.col(key).cast(TEXT).alias("label"),
+            F.col("total_revenue").alias("value"),
+            F.to_json(F.struct(*records.columns), DOCUMENT_FORMAT).alias("record"),
+        )
+
+    sections = [
+        found("customer", "dim_customers", search.wanted_customers(requests)),
+        found("invoice", "fact_invoices", search.wanted_invoices(requests)),
+        dashboard.chart_points(dashboard.snapshot(*map(collections.summaries, MARTS)), TOTAL.simpleString()),
+    ]
+    return union_all(sections, fill_missing=True)
+
+
 def collection_totals(store: FolderStore) -> DataFrame:
-    """Every collection in the store with its documents and their summed revenue."""
+    """Every mart's collection in the store with its documents and their summed revenue."""
     return union_all(
         store.read(name, record(total_revenue=TOTAL)).agg(
             F.lit(name).alias("collection"),
@@ -112,6 +143,7 @@ def collection_totals(store: FolderStore) -> DataFrame:
             total("total_revenue").alias("total_revenue"),
         )
         for name in store.collections()
+        if name in MARTS
     )
 
 
@@ -119,16 +151,27 @@ def export_invoice_chunks(invoices: DataFrame, folder: str, chunk_size: int = BA
     """Write the stored invoice mart to a new folder as chunks of JSON lines, and return what was written.
 
     Chunks follow the order of `invoice_id`, so the same mart always gives the same chunks and a
-    reader can resume at any of them.
+    reader can resume at any of them. Only the ids are numbered, to find where runs of whole chunks
+    end. The documents are then shuffled once, by run.
     """
-    chunks = with_position(invoices, ["invoice_id"], "position").select(
+    count = invoices.count()
+    run_size = chunk_size * max(math.ceil(count / chunk_size / MAX_EXPORT_RUNS), 1)
+    ids = with_position(invoices.select("invoice_id"), ["invoice_id"], "position")
+    last_ids = np.sort(ids.filter(F.col("position") % run_size == 0).toArrow()["invoice_id"])
+
+    @F.arrow_udf(LONG)
+    def run_of(invoice_ids: pa.Array) -> pa.Array:
+        return pa.array(last_ids.searchsorted(invoice_ids.to_numpy(zero_copy_only=False)))
+
+    position = F.col("run") * run_size + F.row_number().over(Window.partitionBy("run").orderBy("invoice_id"))
+    chunks = invoices.withColumn("run", run_of("invoice_id")).select(
         F.to_json(F.struct(*invoices.columns), DOCUMENT_FORMAT).alias("document"),
-        F.ceil(F.col("position") / chunk_size).alias("chunk_number"),
+        F.ceil(position / chunk_size).alias("chunk_number"),
     )
     chunks.write.partitionBy("chunk_number").text(folder)
 
     written = invoices.sparkSession.read.schema(record(document=TEXT, chunk_number=LONG)).text(folder)
-    verify_equal("exported documents", invoices.count(), written.count())
+    verify_equal("exported documents", count, written.count())
     totals = F.from_json("document", record(invoice_id=TEXT, total_items=LONG, total_revenue=TOTAL))
     return written.withColumn("totals", totals).select(
         "totals.invoice_id", "chunk_number", "totals.total_items", "totals.total_revenue", "document"

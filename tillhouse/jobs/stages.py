@@ -5,7 +5,7 @@ run alone, and after a failure it is simply started again.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,20 +14,22 @@ from tillhouse.errors import verify_equal
 from tillhouse.functions.dates import month_index
 from tillhouse.functions.money import total
 from tillhouse.jobs.concurrency import in_parallel
+from tillhouse.jobs.history import version_of
 from tillhouse.jobs.lake import LAYERS, Lake
 from tillhouse.jobs.marts import MARTS
-from tillhouse.operators.placement import co_locate, slice_groups
+from tillhouse.jobs.publication import Publication
+from tillhouse.operators.placement import place, slice_groups
 from tillhouse.plans import bronze, gold, markets, silver
-from tillhouse.schemas import BRONZE, LINE_COLUMNS, TOTAL, conform
+from tillhouse.schemas import BRONZE, TOTAL, conform
+from tillhouse.sources import files
 from tillhouse.sources.csv_files import read_export_lines, write_report
+from tillhouse.sources.documents import DocumentStore
 from tillhouse.sources.layers import Stored
 from tillhouse.sources.tables import union_all
 
 logger = logging.getLogger(__name__)
 
 STAGES = ("bronze", "silver", "gold", "marts")
-# The Gold columns that the marts are built from.
-MART_INPUT = [*LINE_COLUMNS, "revenue", "is_return"]
 
 
 def run_stages(
@@ -37,8 +39,12 @@ def run_stages(
     stage: str = "all",
     max_quantity: int = silver.MAX_QUANTITY,
     date_formats: Sequence[str] = (),
+    store: DocumentStore | None = None,
 ) -> Lake:
-    """Run one named stage, or all of them in order, on the lake under `base`."""
+    """Run one named stage, or all of them in order, on the lake under `base`.
+
+    Given a `store`, the marts stage ends by publishing the marts to it.
+    """
     if stage not in (*STAGES, "all"):
         raise ValueError(f"unknown stage {stage!r}; choose one of {', '.join(STAGES)} or all")
     chosen = STAGES if stage == "all" else (stage,)
@@ -51,9 +57,11 @@ def run_stages(
     if "silver" in chosen:
         store_silver(lake, lake.read("bronze"), max_quantity)
     if "gold" in chosen:
-        store_gold(lake, lake.read("silver"))
+        store_gold(lake)
     if "marts" in chosen:
-        store_marts(lake, co_locate(lake.read("gold"), "invoice"))
+        store_marts(lake, lake.current("gold"))
+        if store:
+            Publication(lake, store).run()
     return lake
 
 
@@ -77,28 +85,35 @@ def store_silver(lake: Lake, bronze_rows: DataFrame, max_quantity: int = silver.
 
 def replace_silver(lake: Lake, lines: DataFrame, max_quantity: int = silver.MAX_QUANTITY) -> Stored:
     """Store the clean lines. Unless an invoice is hot, one shuffle both finds repeats and lays out the files."""
-    sliced = slice_groups(lines, month_index("invoice_date"), "invoice", "slice")
+    sliced = slice_groups(silver.orders(lines), month_index("invoice_date"), "invoice", "slice")
     if sliced is None:
-        return lake.replace("silver", silver.clean(lines, max_quantity))
-    return lake.replace("silver", silver.clean(sliced, max_quantity, keep=["slice"]), gathered=True)
+        stored = lake.replace("silver", silver.clean(lines, max_quantity))
+    else:
+        stored = lake.replace("silver", silver.clean(sliced, max_quantity, keep=["slice"]), gathered=True)
+    lake.history().begin(max_quantity)
+    return stored
 
 
 def write_quality_report(lake: Lake, report: DataFrame) -> DataFrame:
     return write_report(report, lake.path("reports", "data_quality_report"), ["position"])
 
 
-def store_gold(lake: Lake, silver_rows: DataFrame) -> Stored:
-    """Replace Gold, and check that the joins neither lost nor multiplied lines."""
+def store_gold(lake: Lake) -> Stored:
+    """Replace Gold from stored Silver, and check that the joins neither lost nor multiplied lines."""
+    version, silver_rows = lake.history().settle(), lake.read("silver")
     silver_count = silver_rows.count()
     stored = lake.replace("gold", gold.build_gold(silver_rows))
     logger.info("gold: %d rows from %d silver rows", stored.row_count, silver_count)
     verify_equal("gold rows", silver_count, stored.row_count)
+    files.add_note(lake.spark, lake.path("gold"), silver=version)
     return stored
 
 
-def store_marts(lake: Lake, lines: DataFrame) -> dict[str, Stored]:
-    """Replace the three marts, side by side, from stored or cached Gold lines."""
-    return dict(zip(MARTS, in_parallel(lake.spark, lambda name: lake.mart(name).rebuild(lines), MARTS)))
+def store_marts(lake: Lake, lines: DataFrame, names: Collection[str] = MARTS) -> dict[str, Stored]:
+    """Replace the marts, side by side, from stored lines that reflect the lake's Silver, if it has one."""
+    version, (lines, is_even) = version_of(lake.spark, lake.path("silver")), place(lines, "invoice")
+    built = in_parallel(lake.spark, lambda name: lake.mart(name).rebuild(lines, version, is_even), names)
+    return dict(zip(names, built))
 
 
 def inventory(lake: Lake) -> DataFrame:

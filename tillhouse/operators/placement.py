@@ -18,7 +18,8 @@ MAX_TASK_ROWS = 2_000_000
 
 def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a shuffle by `keys` would burden no task much more than the others."""
-    return _is_even(_partition_sizes(rows, keys))
+    sizes = _partition_sizes(rows, keys)
+    return is_even(max(sizes), sum(sizes) / len(sizes))
 
 
 def co_locate(rows: DataFrame, key: str) -> DataFrame:
@@ -28,11 +29,16 @@ def co_locate(rows: DataFrame, key: str) -> DataFrame:
     then runs in place. If a key is hot the rows stay as they are, and each of those groupings
     combines them in every task before a shuffle by its own, finer key.
     """
+    return place(rows, key)[0]
+
+
+def place(rows: DataFrame, key: str) -> tuple[DataFrame, bool]:
+    """The rows after `co_locate`, and whether they spread evenly."""
     sizes = _partition_sizes(rows, [key])
-    if not _is_even(sizes):
-        return rows
+    if not is_even(max(sizes), sum(sizes) / len(sizes)):
+        return rows, False
     splits = math.ceil(max(sizes) / MAX_TASK_ROWS)
-    return rows.repartition(splits * len(sizes), key) if splits > 1 else rows.repartition(key)
+    return rows.repartition(splits * len(sizes), key) if splits > 1 else rows.repartition(key), True
 
 
 def slice_groups(rows: DataFrame, group: Column, key: str, name: str) -> DataFrame | None:
@@ -108,5 +114,6 @@ def _partition_sizes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [sizes.get(partition, 0) for partition in range(partitions)]
 
 
-def _is_even(sizes: list[int]) -> bool:
-    return max(sizes) <= max(joins.HOT_KEY_ROWS, MAX_IMBALANCE * sum(sizes) / len(sizes))
+def is_even(fullest: int, mean: float) -> bool:
+    """Whether partitions with these numbers of rows burden no task much more than the others."""
+    return fullest <= max(joins.HOT_KEY_ROWS, MAX_IMBALANCE * mean)

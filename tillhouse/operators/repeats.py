@@ -17,8 +17,8 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact), 256))
 
 
-def drop_repeats(rows: DataFrame, identity: str, event_time: str | None = None) -> DataFrame:
-    """Keep the first row of each `identity`. With `event_time`, the state follows its watermark.
+def drop_repeats(rows: DataFrame, identity: str) -> DataFrame:
+    """Keep the first row of each `identity`.
 
     On a stream, Spark sends all copies of a row to one task without combining them first. So every
     batch of Arrow records is thinned to one copy where it is read; only `identity` goes to Python.
@@ -28,4 +28,4 @@ def drop_repeats(rows: DataFrame, identity: str, event_time: str | None = None)
         return pa.array(pc.index_in(values, values).to_numpy() == np.arange(len(values)))
 
     thinned = rows.filter(F.arrow_udf(is_first, BOOLEAN).asNondeterministic()(identity))
-    return thinned.dropDuplicates([identity, event_time] if event_time else [identity])
+    return thinned.dropDuplicates([identity])

@@ -146,11 +146,11 @@ def snapshot(invoices: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
-def chart_points(snapshots: DataFrame) -> DataFrame:
+def chart_points(snapshots: DataFrame, value_type: str = "double") -> DataFrame:
     """A snapshot as (section, position, label, value) rows, ready for plotting."""
 
     def point(label: Column, value: Column) -> Column:
-        return F.struct(label.alias("label"), value.cast("double").alias("value"))
+        return F.struct(label.alias("label"), value.cast(value_type).alias("value"))
 
     def series(section: str, label: str, value: str) -> Column:
         return F.transform(section, lambda entry: point(entry[label], entry[value]))

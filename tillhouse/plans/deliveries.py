@@ -6,26 +6,27 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.operators.joins import keep_keys
 from tillhouse.plans.gold import with_amounts
-from tillhouse.plans.silver import valid_rows
+from tillhouse.plans.silver import MAX_QUANTITY, valid_rows
 from tillhouse.schemas import LINE_COLUMNS
 
 
-def touched_lines(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """All clean lines of every invoice that has a delivered line; `is_new` marks those the history lacks.
+def touched_lines(history: DataFrame, delivered: DataFrame, history_has_them: bool = False) -> DataFrame:
+    """Each line, once, of every invoice that has a delivered one. Both inputs hold valid lines only.
 
-    Most delivered invoices are new, so the touched ones of the history are usually few enough to be
-    picked out while it is read, with no shuffle of the rest.
+    `is_new` marks the lines that the history lacks; or, if they were merged into it already, all
+    delivered ones. Most delivered invoices are new, so the touched ones of the history are usually
+    few enough to be picked out while it is read, with no shuffle of the rest.
     """
 
-    def tagged(rows: DataFrame, is_new: bool) -> DataFrame:
-        return valid_rows(rows).select(*LINE_COLUMNS, F.lit(is_new).alias("is_new"))
+    def tagged(rows: DataFrame, is_delivered: bool) -> DataFrame:
+        return rows.select(*LINE_COLUMNS, F.lit(is_delivered).alias("is_delivered"))
 
-    delivered = tagged(feed, True)
-    copies = keep_keys(tagged(history, False), delivered, ["invoice"]).unionByName(delivered)
-    return with_amounts(copies.groupBy(*LINE_COLUMNS).agg(F.bool_and("is_new").alias("is_new")))
+    copies = keep_keys(tagged(history, False), delivered, ["invoice"]).unionByName(tagged(delivered, True))
+    is_new = F.bool_or("is_delivered") if history_has_them else F.bool_and("is_delivered")
+    return with_amounts(copies.groupBy(*LINE_COLUMNS).agg(is_new.alias("is_new")))
 
 
-def changed_summaries(history: DataFrame, feed: DataFrame) -> DataFrame:
+def changed_summaries(history: DataFrame, feed: DataFrame, max_quantity: int = MAX_QUANTITY) -> DataFrame:
     """The invoice summaries that applying the feed would remove (`side` 'old') or add ('new').
 
     This equals EXCEPT in both directions between the two whole snapshots. But deliveries only add
@@ -42,7 +43,7 @@ def changed_summaries(history: DataFrame, feed: DataFrame) -> DataFrame:
         ).alias(side)
 
     return (
-        touched_lines(history, feed)
+        touched_lines(valid_rows(history, max_quantity), valid_rows(feed, max_quantity))
         .groupBy("invoice")
         .agg(summary("old", ~F.col("is_new")), summary("new", F.lit(True)))
         .filter(F.col("old.total_items") < F.col("new.total_items"))

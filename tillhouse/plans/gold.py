@@ -66,7 +66,7 @@ def product_popularity(lines: DataFrame) -> DataFrame:
 
 
 def build_gold(silver: DataFrame) -> DataFrame:
-    """One Gold row per Silver row. `silver` is read four times, so pass a stored or cached frame."""
+    """One Gold row per Silver row. `silver` is read four times, so pass a stored frame."""
     lines = with_line_features(silver)
     # Products that nobody purchased sort last, where they take no rank from the others.
     products = lines.groupBy(*PRODUCT_KEY).agg(

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_name, month_columns
 from tillhouse.functions.money import sum_or_zero, total
-from tillhouse.operators.joins import join_back
+from tillhouse.operators import joins
 from tillhouse.operators.placement import group_for_lists
 from tillhouse.operators.ranking import with_position_in_group
 from tillhouse.schemas import FACT_INVOICES, LINE_ITEM, MONTH_KEY, MONTHLY_INVOICES
+from tillhouse.sources.scratch import materialize, materialize_measured
 
 SUMMARY_COLUMNS = [
     "invoice_id",
@@ -51,15 +52,29 @@ def invoice_summaries(lines: DataFrame) -> DataFrame:
     return _summaries(lines, "invoice").withColumnRenamed("invoice", "invoice_id")
 
 
-def build_fact_invoices(lines: DataFrame) -> DataFrame:
+def build_fact_invoices(lines: DataFrame, known_even: bool = False) -> DataFrame:
     """One document per invoice, with all its lines embedded in ascending order.
 
-    A document is one row, so an invoice has to fit one task. `invoice_summaries` and `invoice_pages`
-    together hold the same data without that limit. Sorting lets a task finish one list before it starts
-    the next, and lines that are already partitioned by invoice are not shuffled again.
+    Unless the invoices are `known_even`, the long ones are looked for first. All tasks sort those
+    into pages together, so the one task that builds such a document only lays its pages end to end.
     """
-    invoices = lines.sortWithinPartitions("invoice").groupBy("invoice").agg(*summary_measures(F.lit(1)), _line_items())
-    return _with_calendar(invoices.withColumnRenamed("invoice", "invoice_id")).select(*FACT_INVOICES.fieldNames())
+    if known_even:
+        return _documents(lines)
+    sizes = lines.groupBy("invoice").agg(F.count("*").alias("weight"), F.lit(True).alias("is_long"))
+    sizes, found = materialize_measured(sizes.filter(F.col("weight") > joins.HOT_KEY_ROWS), invoices=F.count("*"))
+    if not found["invoices"]:
+        return _documents(lines)
+    marked = joins.join_back(lines, sizes, ["invoice"])
+    long_lines = materialize(marked.filter("is_long"))
+    items = joined_pages(invoice_pages(long_lines))
+    long_documents = invoice_summaries(long_lines).join(items.hint("merge"), "invoice_id")
+    return _documents(marked.filter(F.col("is_long").isNull())).unionByName(long_documents)
+
+
+def joined_pages(pages: DataFrame) -> DataFrame:
+    """Each invoice's `line_items`, from all its pages."""
+    in_order = F.sort_array(F.collect_list(F.struct("page_number", "line_items")))
+    return group_for_lists(pages, "invoice_id").agg(F.flatten(in_order["line_items"]).alias("line_items"))
 
 
 def invoice_pages(lines: DataFrame, page_items: int = PAGE_ITEMS) -> DataFrame:
@@ -74,7 +89,7 @@ def invoice_pages(lines: DataFrame, page_items: int = PAGE_ITEMS) -> DataFrame:
         .agg(F.ceil(F.count("*") / page_items).alias("page_count"), F.count("*").alias("weight"))
         .filter(F.col("page_count") > 1)
     )
-    items = join_back(items, long_invoices, ["invoice_id"]).fillna({"page_count": 1})
+    items = joins.join_back(items, long_invoices, ["invoice_id"]).fillna({"page_count": 1})
     on_one_page = items.filter(F.col("page_count") == 1).withColumn("position", F.lit(1))
     numbered = with_position_in_group(items.filter(F.col("page_count") > 1), ["invoice_id"], LINE_ITEM.fieldNames())
     paged = on_one_page.unionByName(numbered.drop("group_size")).withColumn(
@@ -124,6 +139,12 @@ def with_change(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(earlier, "invoice_id", "left").select(*SUMMARY_COLUMNS, change.alias("change"))
 
 
+def _documents(lines: DataFrame) -> DataFrame:
+    """Sorting lets a task finish one list before the next. Lines partitioned by invoice are not shuffled again."""
+    invoices = lines.sortWithinPartitions("invoice").groupBy("invoice").agg(*summary_measures(F.lit(1)), _line_items())
+    return _with_calendar(invoices.withColumnRenamed("invoice", "invoice_id")).select(*FACT_INVOICES.fieldNames())
+
+
 def _summaries(lines: DataFrame, *keys: str) -> DataFrame:
     """Choosing a header makes Spark sort, so the lines are first hashed down to about one row per invoice."""
     parts = lines.groupBy(*keys, "customer_id", "country").agg(

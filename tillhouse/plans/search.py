@@ -21,7 +21,7 @@ _CUSTOMER_CARD = ["customer_id", "frequency", "total_revenue", "average_basket_v
 
 def find_customer(customers: DataFrame, text: str) -> DataFrame:
     """The whole record of the customer with this number, if any. The filter reaches the files."""
-    return customers.filter(F.col("customer_id") == _typed_number(F.lit(text)))
+    return customers.filter(F.col("customer_id") == typed_number(F.lit(text)))
 
 
 def find_invoice(invoices: DataFrame, text: str) -> DataFrame:
@@ -37,7 +37,7 @@ def find_containing(mart: DataFrame, key: str, text: str) -> DataFrame:
 
 def lookup_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """Find customers by number."""
-    number = _typed_number(F.col("search_text"))
+    number = typed_number(F.col("search_text"))
     return _lookup(requests, BY_CUSTOMER, number, customers.select(*_CUSTOMER_CARD), "customer_id")
 
 
@@ -46,6 +46,16 @@ def lookup_invoices(requests: DataFrame, invoices: DataFrame) -> DataFrame:
     return _lookup(requests, BY_INVOICE, F.col("search_text"), invoices.select(*SUMMARY_COLUMNS), "invoice_id")
 
 
+def wanted_customers(requests: DataFrame) -> DataFrame:
+    """Each `customer_id` that is asked for, with the first `request_id` that asks."""
+    return _first_requests(requests, BY_CUSTOMER, typed_number(F.col("search_text")).alias("customer_id"))
+
+
+def wanted_invoices(requests: DataFrame) -> DataFrame:
+    """Each `invoice_id` that is asked for, with the first `request_id` that asks."""
+    return _first_requests(requests, BY_INVOICE, F.col("search_text").alias("invoice_id"))
+
+
 def search_fragments(requests: DataFrame, customers: DataFrame, invoices: DataFrame) -> DataFrame:
     """Find the smallest id that contains the typed text, ignoring outer spaces and letter case."""
 
@@ -63,7 +73,12 @@ def search_fragments(requests: DataFrame, customers: DataFrame, invoices: DataFr
     return join_back(asked, answers, question).select("request_id", F.col("id").alias("matched_id"))
 
 
-def _typed_number(text: Column) -> Column:
+def _first_requests(requests: DataFrame, scope: str, key: Column) -> DataFrame:
+    asked = requests.filter(F.col("search_by") == scope)
+    return asked.groupBy(key).agg(F.min("request_id").alias("request_id")).dropna()
+
+
+def typed_number(text: Column) -> Column:
     """Outer spaces, leading zeros and a trailing '.0' do not matter."""
     return customer_number(F.trim(text), digits="[0-9]{1,18}")
 

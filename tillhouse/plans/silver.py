@@ -65,6 +65,11 @@ def passes(rules: dict[str, Column]) -> Column:
     return reduce(and_, rules.values())
 
 
+def orders(lines: DataFrame) -> DataFrame:
+    """The rows whose invoice can be clean, which takes only that column to tell. Null invoices are not."""
+    return lines.filter(~is_cancellation())
+
+
 def valid_rows(lines: DataFrame, max_quantity: int = MAX_QUANTITY) -> DataFrame:
     """The rows that pass every rule, repeats included.
 

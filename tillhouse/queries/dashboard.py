@@ -6,12 +6,12 @@ The marts are described here rather than stored, so Spark computes only the colu
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs import publish, stages
+from tillhouse.jobs import publish
 from tillhouse.operators.joins import keep_keys
 from tillhouse.plans import customers, dashboard, gold, invoices, products, search
 from tillhouse.queries.inputs import gold_lines, gold_lines_by_invoice, refine, table, valid_lines
 from tillhouse.queries.shared_sql import over_clean_lines
-from tillhouse.sources.scratch import cached, new_workspace
+from tillhouse.sources.scratch import new_workspace
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +132,9 @@ RETENTION_METRICS_SQL = over_clean_lines("""
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the overview page as one JSON document, and read it back as chart points."""
-    with cached(gold_lines_by_invoice(spark, data_dir).select(*stages.MART_INPUT)) as lines:
-        marts = invoices.invoice_summaries(lines), customers.customer_totals(lines), products.product_sales(lines)
-        return dashboard.chart_points(publish.write_dashboard_snapshot(*marts, new_workspace(spark, "dashboard")))
+    lines = gold_lines_by_invoice(spark, data_dir)
+    marts = invoices.invoice_summaries(lines), customers.customer_totals(lines), products.product_sales(lines)
+    return dashboard.chart_points(publish.write_dashboard_snapshot(*marts, new_workspace(spark, "dashboard")))
 
 
 DASHBOARD_SNAPSHOT_SQL = f"""

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import quarantine, stages
 from tillhouse.operators.placement import spread
 from tillhouse.plans import bronze
-from tillhouse.queries.inputs import new_lake, table
+from tillhouse.queries.inputs import export_files, new_lake, table
 from tillhouse.queries.shared_sql import LINE_SQL, MONTH_SQL, over_clean_lines
-from tillhouse.sources.replay import restore_exports
 from tillhouse.sources.scratch import new_workspace
 
 FIELDS_SQL = r"""(
@@ -32,7 +31,7 @@ PARSED_SQL = rf"""(
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into a typed Bronze layer and return its rows as stored."""
-    return stages.ingest_bronze(new_lake(spark), _export_files(spark, data_dir)).rows
+    return stages.ingest_bronze(new_lake(spark), export_files(spark, data_dir)).rows
 
 
 BRONZE_INGEST_SQL = f"SELECT {LINE_SQL}, {MONTH_SQL} FROM {PARSED_SQL}"
@@ -40,7 +39,7 @@ BRONZE_INGEST_SQL = f"SELECT {LINE_SQL}, {MONTH_SQL} FROM {PARSED_SQL}"
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages from the CSV exports to the marts, and measure each stored dataset."""
-    lake = stages.run_stages(spark, new_workspace(spark, "lake"), _export_files(spark, data_dir))
+    lake = stages.run_stages(spark, new_workspace(spark, "lake"), export_files(spark, data_dir))
     return stages.inventory(lake)
 
 
@@ -89,10 +88,3 @@ SELECT file_name, field_number::INT AS field_number,
     count(*) - count(v) AS empty_values
 FROM (SELECT file_name, unnest(range(1, 9)) AS field_number, unnest(list_resize(f, 8)) AS v FROM {FIELDS_SQL})
 GROUP BY file_name, field_number"""
-
-
-def _export_files(spark: SparkSession, data_dir: str) -> str:
-    """Write the archived exports out as CSV files again and return their folder."""
-    folder = new_workspace(spark, "exports")
-    restore_exports(table(spark, data_dir, "csv_exports"), folder)
-    return folder

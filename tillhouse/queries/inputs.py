@@ -1,11 +1,16 @@
 """The inputs that the queries share."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs import stages
 from tillhouse.jobs.lake import Lake
+from tillhouse.jobs.marts import MARTS
 from tillhouse.operators.placement import co_locate
 from tillhouse.plans import bronze, gold, silver
 from tillhouse.session import TUNING, fill_in_settings
+from tillhouse.sources.replay import restore_exports
 from tillhouse.sources.scratch import new_workspace
 from tillhouse.sources.tables import read_table
 
@@ -39,7 +44,7 @@ def gold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_lines_by_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same lines for work per invoice, which can then share its shuffle with the cleaning."""
-    return refine(co_locate(raw_lines(spark, data_dir), "invoice"))
+    return refine(co_locate(silver.orders(raw_lines(spark, data_dir)), "invoice"))
 
 
 def refine(lines: DataFrame) -> DataFrame:
@@ -49,3 +54,17 @@ def refine(lines: DataFrame) -> DataFrame:
 
 def new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, new_workspace(spark, "lake"))
+
+
+def lake_with_marts(spark: SparkSession, data_dir: str, names: Collection[str] = MARTS) -> Lake:
+    """A new lake that holds the clean lines as Silver, and marts built from those."""
+    lake = new_lake(spark)
+    stages.store_marts(lake, gold.with_amounts(stages.replace_silver(lake, raw_lines(spark, data_dir)).rows), names)
+    return lake
+
+
+def export_files(spark: SparkSession, data_dir: str) -> str:
+    """Write the archived exports out as CSV files again and return their folder."""
+    folder = new_workspace(spark, "exports")
+    restore_exports(table(spark, data_dir, "csv_exports"), folder)
+    return folder

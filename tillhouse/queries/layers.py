@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import drills, stages
-from tillhouse.operators.placement import co_locate
 from tillhouse.plans import bronze, gold, silver
 from tillhouse.queries.inputs import bronze_lines, gold_lines, new_lake, raw_lines, table
 from tillhouse.queries.shared_sql import LINE_SQL, MONTH_SQL, over_clean_lines
 from tillhouse.schemas import BRONZE, LINE_COLUMNS
-from tillhouse.sources.scratch import cached, materialize
+from tillhouse.sources.scratch import materialize
 
 POPULARITY_SQL = """(
     SELECT stock_code, description, sum(quantity)::BIGINT AS total_quantity_sold,
@@ -31,8 +30,9 @@ SILVER_CLEAN_SQL = over_clean_lines("SELECT * EXCLUDE (revenue) FROM clean")
 
 def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add revenue, time, basket, spend and popularity features, store Gold, and return its rows."""
-    with cached(silver.clean(co_locate(raw_lines(spark, data_dir), "invoice"))) as lines:
-        return stages.store_gold(new_lake(spark), lines).rows
+    lake = new_lake(spark)
+    stages.replace_silver(lake, raw_lines(spark, data_dir))
+    return stages.store_gold(lake).rows
 
 
 GOLD_FEATURES_SQL = over_clean_lines(f"""

@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import publish, stages
-from tillhouse.plans import invoices
-from tillhouse.queries.inputs import gold_lines_by_invoice, new_lake
+from tillhouse.jobs import publish
+from tillhouse.jobs.marts import MARTS
+from tillhouse.operators.placement import place
+from tillhouse.plans import invoices, silver
+from tillhouse.queries.inputs import gold_lines_by_invoice, lake_with_marts, new_lake, raw_lines, refine
 from tillhouse.queries.shared_sql import over_clean_lines
 from tillhouse.schemas import LINE_ITEM
 from tillhouse.sources.documents import FolderStore
-from tillhouse.sources.scratch import cached, materialize, new_workspace
+from tillhouse.sources.scratch import materialize, new_workspace
 
 
 def fact_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the invoice mart: one document per invoice with its totals and embedded line items."""
-    return new_lake(spark).mart("fact_invoices").rebuild(gold_lines_by_invoice(spark, data_dir)).rows
+    lines, is_even = place(silver.orders(raw_lines(spark, data_dir)), "invoice")
+    return new_lake(spark).mart("fact_invoices").rebuild(refine(lines), known_even=is_even).rows
 
 
 FACT_INVOICES_SQL = over_clean_lines("""
@@ -55,13 +58,14 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_lake(spark).mart("dim_products").rebuild(gold_lines_by_invoice(spark, data_dir)).rows
 
 
-DIM_PRODUCTS_SQL = over_clean_lines("""
+PRODUCT_ROWS_SQL = """
     SELECT stock_code, description, total_quantity_sold, total_revenue, total_orders, average_price,
         coalesce(returned, 0)::BIGINT AS total_returns,
         100 * total_returns / nullif(total_quantity_sold + total_returns, 0) AS return_rate,
         countries_sold, country_count, popularity_rank
     FROM products LEFT JOIN (
-        SELECT stock_code, -sum(quantity) AS returned FROM clean WHERE is_return GROUP BY ALL) USING (stock_code)""")
+        SELECT stock_code, -sum(quantity) AS returned FROM clean WHERE is_return GROUP BY ALL) USING (stock_code)"""
+DIM_PRODUCTS_SQL = over_clean_lines(PRODUCT_ROWS_SQL)
 
 
 def mart_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +109,5 @@ INVOICE_TOTALS_SQL = over_clean_lines("SELECT invoice_id, total_items, total_rev
 
 
 def _stored_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    with cached(gold_lines_by_invoice(spark, data_dir).select(*stages.MART_INPUT)) as lines:
-        return {name: stored.rows for name, stored in stages.store_marts(new_lake(spark), lines).items()}
+    lake = lake_with_marts(spark, data_dir)
+    return {name: lake.current(name) for name in MARTS}

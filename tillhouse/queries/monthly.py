@@ -8,6 +8,8 @@ from tillhouse.plans import invoices, load_history
 from tillhouse.queries.inputs import bronze_lines, gold_lines_by_invoice, table
 from tillhouse.queries.layers import TIME_FEATURES_SQL
 from tillhouse.queries.shared_sql import MONTH_SQL, over_clean_lines
+from tillhouse.schemas import BRONZE, MONTH_KEY
+from tillhouse.sources.layers import by_month, read_months
 from tillhouse.sources.scratch import new_workspace
 
 
@@ -50,7 +52,7 @@ MONTHLY_BATCH_FEATURES_SQL = over_clean_lines(f"""
 def monthly_batch_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a load that stops in its fourth month and resumes, and measure each month afterwards."""
     load = MonthlyLoad(spark, new_workspace(spark, "monthly"))
-    drills.rehearse_monthly_resume(load, bronze_lines(spark, data_dir))
+    drills.rehearse_monthly_resume(load, _stored_bronze(spark, data_dir))
     return load.progress()
 
 
@@ -114,5 +116,12 @@ FROM (
 
 def _loaded(spark: SparkSession, data_dir: str) -> MonthlyLoad:
     load = MonthlyLoad(spark, new_workspace(spark, "monthly"))
-    load.run(bronze_lines(spark, data_dir))
+    load.run(_stored_bronze(spark, data_dir))
     return load
+
+
+def _stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines partitioned by month, so that extracting one month does not scan the others."""
+    folder = new_workspace(spark, "bronze")
+    by_month(bronze_lines(spark, data_dir)).write.parquet(folder, partitionBy=MONTH_KEY)
+    return read_months(spark, folder, BRONZE)

@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import verify_equal
 from tillhouse.jobs import refresh, stages
+from tillhouse.jobs.residence import CountryHistory
 from tillhouse.operators.joins import null_safe_join
-from tillhouse.plans import deliveries, invoices
+from tillhouse.plans import deliveries, invoices, residence, silver
 from tillhouse.queries import inputs
 from tillhouse.queries.shared_sql import LINE_SQL, LINES_WITH_FEED_SQL, MONTH_SQL, VALID_SQL, over_clean_lines
 from tillhouse.schemas import MERGED_SILVER, PRODUCT_KEY, SILVER
 from tillhouse.sources.layers import read_months
+from tillhouse.sources.scratch import new_workspace
 
 
 def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and late lines into stored Silver, and return all its lines with the new ones marked."""
     lake, feed = inputs.new_lake(spark), inputs.feed(spark, data_dir)
     stages.replace_silver(lake, inputs.raw_lines(spark, data_dir))
-    _apply_twice(lambda: refresh.merge_into_silver(feed, lake.path("silver")))
+    _apply_twice(lambda: lake.history().merge(feed))
     merged = read_months(spark, lake.path("silver"), MERGED_SILVER)
     return merged.select(*SILVER.fieldNames(), F.col("first_received_at").isNotNull().alias("is_new"))
 
@@ -91,11 +93,36 @@ SELECT 'old' AS side, * FROM (FROM earlier EXCEPT FROM later)
 UNION ALL SELECT 'new', * FROM (FROM later EXCEPT FROM earlier)"""
 
 
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each customer's countries as dated periods, revise them by the feed, and tell what that did to each."""
+    history = CountryHistory(spark, new_workspace(spark, "countries"))
+    history.rebuild(inputs.valid_lines(spark, data_dir))
+    before = history.read()
+    _apply_twice(lambda: history.revise(silver.valid_rows(inputs.feed(spark, data_dir))))
+    return residence.with_change(before, history.read())
+
+
+_PERIODS_SQL = """
+    SELECT customer_id, valid_from, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
+        country
+    FROM (
+        SELECT customer_id, invoice_date AS valid_from, min(country) AS country
+        FROM clean WHERE invoice_date IS NOT NULL AND country IS NOT NULL GROUP BY customer_id, invoice_date
+        QUALIFY min(country) IS DISTINCT FROM lag(min(country)) OVER (PARTITION BY customer_id ORDER BY invoice_date)
+    )"""
+CUSTOMER_COUNTRY_HISTORY_SQL = f"""
+SELECT n.*, CASE WHEN o.country IS NULL THEN 'inserted'
+    WHEN o.country = n.country AND o.valid_to IS NOT DISTINCT FROM n.valid_to THEN 'unchanged' ELSE 'updated'
+    END AS change
+FROM ({over_clean_lines(_PERIODS_SQL, LINES_WITH_FEED_SQL)}) n
+LEFT JOIN ({over_clean_lines(_PERIODS_SQL)}) o USING (customer_id, valid_from)"""
+
+
 def _before_and_after(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
-    mart = inputs.new_lake(spark).mart(name)
-    before = mart.rebuild(inputs.gold_lines_by_invoice(spark, data_dir)).rows
-    _apply_twice(lambda: mart.refresh(inputs.raw_lines(spark, data_dir), inputs.feed(spark, data_dir)))
-    return before, mart.read()
+    lake = inputs.lake_with_marts(spark, data_dir, [name])
+    before = lake.current(name)
+    _apply_twice(lambda: sum(refresh.apply_deliveries(lake, inputs.feed(spark, data_dir), [name]).values()))
+    return before, lake.current(name)
 
 
 def _apply_twice(update: Callable[[], int]) -> None:

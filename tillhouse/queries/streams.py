@@ -7,12 +7,14 @@ also exercises resuming from saved progress.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.queries.archive import DOCUMENT_LINE_ITEMS_SQL, DOCUMENTS_SQL
 from tillhouse.queries.exports import PARSED_SQL
 from tillhouse.queries.inputs import feed, table
 from tillhouse.queries.shared_sql import LINE_SQL, MONTH_SQL, VALID_SQL, over_clean_lines
-from tillhouse.sources.replay import replay_exports, replay_feed
+from tillhouse.sources.replay import replay_exports, replay_feed, replay_rows
 from tillhouse.sources.scratch import new_workspace
 from tillhouse.streaming.base import Stream
+from tillhouse.streaming.corrections import CorrectionStream
 from tillhouse.streaming.ingest import BronzeStream, SilverStream
 from tillhouse.streaming.lateness import LateLinesStream
 from tillhouse.streaming.monitor import StreamMonitor
@@ -34,7 +36,8 @@ STREAM_BRONZE_INGEST_SQL = f"SELECT file_name, {MONTH_SQL}, count(*) AS record_c
 
 def stream_silver_clean(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Clean arriving lines into Silver, dropping repeats across deliveries."""
-    return _replayed(SilverStream(spark, *_folders(spark)), data_dir, waves)
+    # A wave's files are not in order of arrival, so only a whole wave tells which copy came first.
+    return _replayed(SilverStream(spark, *_folders(spark), batch_bytes=None), data_dir, waves)
 
 
 STREAM_SILVER_CLEAN_SQL = f"""
@@ -112,6 +115,27 @@ STREAM_TRENDING_PRODUCTS_SQL = over_clean_lines(
 )
 
 
+def stream_invoice_corrections(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
+    """Keep product totals current while reloaded invoice documents correct or withdraw lines."""
+    stream = CorrectionStream(spark, *_folders(spark))
+    for _ in replay_rows(table(spark, data_dir, "invoice_documents"), "document_id", stream.landing, waves):
+        stream.catch_up()
+    return stream.read()
+
+
+STREAM_INVOICE_CORRECTIONS_SQL = f"""
+SELECT stock_code, description, count(*) FILTER (is_current) AS line_count,
+    count(DISTINCT invoice_id) FILTER (is_current) AS total_orders,
+    coalesce(sum(quantity) FILTER (is_current), 0)::BIGINT AS net_quantity,
+    coalesce(sum(revenue) FILTER (is_current), 0)::DECIMAL(28,2) AS net_revenue,
+    count(DISTINCT invoice_id) - total_orders AS withdrawn_orders
+FROM ({DOCUMENT_LINE_ITEMS_SQL}) JOIN (
+    SELECT document_id,
+        row_number() OVER (PARTITION BY invoice_id ORDER BY loaded_at DESC, document_id DESC) = 1 AS is_current
+    FROM {DOCUMENTS_SQL} WHERE invoice_id IS NOT NULL AND items IS NOT NULL) USING (document_id)
+GROUP BY stock_code, description"""
+
+
 def stream_progress_monitor(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Run the invoice stream under a monitor, and return its log of batches, failures and stalls."""
     stream = InvoiceStream(spark, *_folders(spark))

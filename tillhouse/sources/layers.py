@@ -1,7 +1,7 @@
 """Layers: Parquet folders partitioned by year and month, with undated rows in the null partition."""
 
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -39,15 +39,17 @@ def by_month(frame: DataFrame) -> DataFrame:
     return frame.hint("rebalance", *MONTH_KEY)
 
 
-def replace_layer(frame: DataFrame, path: str, schema: StructType, gathered: bool = False) -> Stored:
+def replace_layer(
+    frame: DataFrame, path: str, schema: StructType, gathered: bool = False, order: Sequence[str] = ()
+) -> Stored:
     """Replace the whole layer, then read it back and check its schema and row count.
 
-    Rows that are already `gathered` by month are written from where they are.
+    Rows that are already `gathered` by month are written from where they are. Each file is sorted by `order`.
     """
     rows = conform(frame, schema)
     files.require_replaceable(frame.sparkSession, path)
     written = write_counted(
-        rows if gathered else by_month(rows),
+        _in_order(rows if gathered else by_month(rows), order),
         lambda out: out.option("partitionOverwriteMode", "static").parquet(path, "overwrite", MONTH_KEY),
     )
     stored = read_layer(frame.sparkSession, path, schema)
@@ -64,12 +66,13 @@ def replace_months(frame: DataFrame, path: str) -> int:
     )
 
 
-def append_rows(frame: DataFrame, path: str) -> int:
-    """Add files to the months that `frame` has rows for, and change no existing file."""
+def append_rows(frame: DataFrame, path: str, order: Sequence[str] = (), by: Sequence[str] = MONTH_KEY) -> int:
+    """Add files to the partitions that `frame` has rows for, and change no existing file."""
     # Hadoop's committer publishes all finished task output staged under its attempt id, even that of
     # a job which was killed earlier. A fresh id keeps such leftovers out of this append.
     own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31 - 1) + 1)}
-    return write_counted(by_month(frame), lambda out: out.options(**own_attempt).parquet(path, "append", MONTH_KEY))
+    rows = _in_order(frame.hint("rebalance", *by), order, by)
+    return write_counted(rows, lambda out: out.options(**own_attempt).parquet(path, "append", list(by)))
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -93,3 +96,7 @@ def month_folder(path: str, year: int | None, month: int | None) -> str:
     """Where a layer keeps one month; (None, None) names the undated rows."""
     year_name, month_name = ("__HIVE_DEFAULT_PARTITION__" if part is None else part for part in (year, month))
     return f"{path}/year={year_name}/month={month_name}"
+
+
+def _in_order(frame: DataFrame, order: Sequence[str], by: Sequence[str] = MONTH_KEY) -> DataFrame:
+    return frame.sortWithinPartitions(*by, *order) if order else frame

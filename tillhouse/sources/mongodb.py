@@ -2,28 +2,34 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import Any
+from importlib import import_module
+from itertools import islice
+from types import ModuleType
+from typing import Any, ClassVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.json_fields import DOCUMENT_FORMAT
 from tillhouse.functions.money import sum_or_zero
+from tillhouse.operators.placement import task_count
 from tillhouse.sources.access_paths import ACCESS_PATHS
 from tillhouse.sources.documents import BATCH_DOCUMENTS
 
-_DUPLICATE_KEY = 11000
+# An id is a hexadecimal digest, so tasks can share a collection evenly by this many leading digits.
+_ID_DIGITS = 8
 
 
-def connect_with_pymongo(uri: str) -> Any:
+def import_pymongo() -> ModuleType:
     try:
-        from pymongo import MongoClient
+        return import_module("pymongo")
     except ImportError as error:
-        raise ImportError("publishing to MongoDB needs pymongo: install tillhouse[mongodb]") from error
-    return MongoClient(uri)
+        raise ImportError("using MongoDB needs pymongo: install tillhouse[mongodb]") from error
 
 
 @dataclass(frozen=True)
@@ -36,14 +42,19 @@ class MongoStore:
 
     uri: str = field(repr=False)
     database: str
-    connect: Callable[[str], Any] = connect_with_pymongo
+    client_library: Callable[[], ModuleType] = import_pymongo
     batch_documents: int = BATCH_DOCUMENTS
+    has_indexes: ClassVar[bool] = True
+
+    @property
+    def location(self) -> str:
+        return f"{self.uri.rpartition('@')[2].partition('?')[0]}/{self.database}"
 
     def replace(self, collection: str, rows: DataFrame, keys: list[str]) -> int:
-        with self.connect(self.uri) as client:
-            staging = client[self.database].create_collection(f"{collection}_loading_{uuid.uuid4().hex}")
+        with self._connected() as database:
+            staging = database.create_collection(f"{collection}_loading_{uuid.uuid4().hex}")
             try:
-                sent = self.append(staging.name, rows, keys)
+                sent = self.upsert(staging.name, rows, keys)
                 for path in ACCESS_PATHS:
                     if path.mart == collection:
                         staging.create_index([(path.column, -1 if path.descending else 1)])
@@ -53,35 +64,70 @@ class MongoStore:
             staging.rename(collection, dropTarget=True)
         return sent
 
-    def append(self, collection: str, rows: DataFrame, keys: list[str]) -> int:
-        """Insert the rows whose key the collection lacks. Returns how many rows were sent."""
-        encoded = rows.select(
-            F.sha2(F.to_json(F.struct(*keys), DOCUMENT_FORMAT), 256).alias("id"),
-            F.to_json(F.struct("*"), DOCUMENT_FORMAT).alias("body"),
-        )
-        sent = encoded.mapInArrow(lambda batches: self._insert(collection, batches), "sent long")
-        return sent.agg(sum_or_zero("sent")).first()[0]
+    def upsert(self, collection: str, rows: DataFrame, keys: list[str]) -> int:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            replacement = self.client_library().ReplaceOne
+            with self._connected() as database:
+                for rows in self._in_batches(row for batch in batches for row in batch.to_pylist()):
+                    requests = [replacement({"_id": row["id"]}, json.loads(row["body"]), upsert=True) for row in rows]
+                    database[collection].bulk_write(requests, ordered=False)
+                    yield pa.record_batch({"sent": [len(requests)]})
+
+        encoded = rows.select(_document_id(keys), F.to_json(F.struct("*"), DOCUMENT_FORMAT).alias("body"))
+        return encoded.mapInArrow(send, "sent long").agg(sum_or_zero("sent")).first()[0]
+
+    def replace_matching(self, collection: str, rows: DataFrame, keys: list[str], fields: dict[str, object]) -> int:
+        """Make `rows` the only documents that have these field values, such as those of one month."""
+        load = uuid.uuid4().hex
+        sent = self.upsert(collection, rows.withColumn("_load", F.lit(load)), keys)
+        with self._connected() as database:
+            database[collection].create_index([(name, 1) for name in fields])
+            database[collection].delete_many({**fields, "_load": {"$ne": load}})
+        return sent
 
     def count(self, collection: str) -> int:
-        with self.connect(self.uri) as client:
-            return client[self.database][collection].count_documents({})
+        with self._connected() as database:
+            return database[collection].count_documents({})
 
-    def _insert(self, collection: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with self.connect(self.uri) as client:
-            target = client[self.database][collection]
-            for batch in batches:
-                for start in range(0, len(batch), self.batch_documents):
-                    rows = batch.slice(start, self.batch_documents).to_pylist()
-                    _insert_missing(target, [{"_id": row["id"], **json.loads(row["body"])} for row in rows])
-                yield pa.record_batch({"sent": [len(batch)]})
+    def read(self, collection: str, schema: StructType) -> DataFrame:
+        spark = SparkSession.active()
+        tasks = task_count(spark.range(0))
 
+        def id_range(numbers: list[int]) -> dict:
+            low, high = (number * 16**_ID_DIGITS // tasks for number in (numbers[0], numbers[-1] + 1))
+            return {"$gte": f"{low:0{_ID_DIGITS}x}", "$lt": f"{high - 1:0{_ID_DIGITS}x}g"}
 
-def _insert_missing(collection: Any, documents: list[dict]) -> None:
-    """Insert documents, passing over those that an earlier attempt of this task has stored."""
-    try:
-        collection.insert_many(documents, ordered=False)
-    except Exception as error:
-        details = getattr(error, "details", None) or {}
-        codes = {problem["code"] for problem in details.get("writeErrors", [])}
-        if codes != {_DUPLICATE_KEY} or details.get("writeConcernErrors"):
-            raise
+        return self._find(collection, schema, spark.range(tasks, numPartitions=tasks), id_range)
+
+    def fetch(self, collection: str, schema: StructType, wanted: DataFrame) -> DataFrame:
+        ids = wanted.select(_document_id(wanted.columns)).distinct()
+        return self._find(collection, schema, ids, lambda some: {"$in": some})
+
+    def _find(
+        self, collection: str, schema: StructType, ids: DataFrame, condition: Callable[[list], dict]
+    ) -> DataFrame:
+        """Each task turns its share of the `id` column into conditions on `_id`, and streams what they find."""
+        fields = {"_id": False, **dict.fromkeys(schema.fieldNames(), True)}
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with self._connected() as database:
+                for some in self._in_batches(value for batch in batches for value in batch["id"].to_pylist()):
+                    for documents in self._in_batches(database[collection].find({"_id": condition(some)}, fields)):
+                        yield pa.record_batch({"body": list(map(json.dumps, documents))})
+
+        parsed = F.from_json("body", schema, {**DOCUMENT_FORMAT, "mode": "FAILFAST"})
+        return ids.mapInArrow(find, "body string").select(F.inline(F.array(parsed)))
+
+    def _in_batches(self, values: Iterable) -> Iterator[list]:
+        remaining = iter(values)
+        while batch := list(islice(remaining, self.batch_documents)):
+            yield batch
+
+    @contextmanager
+    def _connected(self) -> Iterator[Any]:
+        with self.client_library().MongoClient(self.uri) as client:
+            yield client[self.database]
+
+
+def _document_id(keys: list[str]) -> Column:
+    return F.sha2(F.to_json(F.struct(*keys), DOCUMENT_FORMAT), 256).alias("id")

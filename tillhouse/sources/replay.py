@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_back
 from tillhouse.operators.placement import spread
-from tillhouse.schemas import FEED, TIME, conform
+from tillhouse.schemas import FEED, conform
 
 # An export longer than this is restored in several parts, so that no task writes it alone.
 LINES_PER_PART = 1_000_000
@@ -45,14 +45,18 @@ def replay_exports(archive: DataFrame, landing: str, waves: int) -> Iterator[int
 
 
 def replay_feed(feed: DataFrame, landing: str, waves: int) -> Iterator[int]:
-    """Land the whole feed in order of arrival, in `waves` about equal spans, pausing after each."""
-    feed = conform(feed, FEED)
-    quantiles = F.percentile_approx("received_at", [wave / waves for wave in range(1, waves + 1)])
-    ends = feed.agg(quantiles.cast("array<string>")).first()[0] or []
+    """Land the whole feed in order of arrival."""
+    return replay_rows(conform(feed, FEED), "received_at", landing, waves)
+
+
+def replay_rows(rows: DataFrame, order: str, landing: str, waves: int) -> Iterator[int]:
+    """Land all rows by a non-null column, in `waves` about equal spans of it, pausing after each."""
+    quantiles = F.percentile_approx(order, [wave / waves for wave in range(1, waves + 1)])
+    ends, kind = rows.agg(quantiles.cast("array<string>")).first()[0] or [], rows.schema[order].dataType
     # The last wave has no end, so that no row depends on an estimate to land at all.
-    due_by_wave = [*(F.col("received_at") <= F.lit(end).cast(TIME) for end in ends[:-1]), F.lit(True)]
+    due_by_wave = [*(F.col(order) <= F.lit(end).cast(kind) for end in ends[:-1]), F.lit(True)]
     landed = F.lit(False)
     for wave, due in enumerate(due_by_wave, start=1):
-        spread(feed.filter(due & ~landed)).write.parquet(landing, "append")
+        spread(rows.filter(due & ~landed)).write.parquet(landing, "append")
         landed = due
         yield wave

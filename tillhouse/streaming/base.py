@@ -6,11 +6,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from tillhouse.plans.silver import MAX_QUANTITY
 from tillhouse.schemas import FEED
-from tillhouse.session import fill_in_settings
+from tillhouse.session import fill_in_settings, runs_locally
 from tillhouse.sources import files
 
+BATCH_BYTES = 8 * 2**30
+
 # RocksDB keeps state on disk rather than on the heap, and its changelog uploads only what changed.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,6 +23,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_LEAST_STATE_PARTITIONS = 512
 # On a local disk both managers commit by an atomic rename, but the default one forks for each.
 _LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -32,10 +37,22 @@ class Stream(ABC):
 
     A stream started again with the same `home` goes on where it stopped. Spark may then hand the
     last batch to the sink a second time, so every sink here gives the same result when it is repeated.
+    A backlog is taken in batches of about `batch_bytes` of files, or with None in a single one.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, home: str):
+    # The schema of the Parquet files that arrive.
+    source = FEED
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        home: str,
+        batch_bytes: int | None = BATCH_BYTES,
+        max_quantity: int = MAX_QUANTITY,
+    ):
         self.spark, self.landing, self.home = spark, landing, home
+        self.batch_bytes, self.max_quantity = batch_bytes, max_quantity
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -55,20 +72,28 @@ class Stream(ABC):
     def catch_up(self) -> None:
         self.start().awaitTermination()
 
+    def deliveries(self) -> DataFrame:
+        return watch_feed(self.spark, self.landing, self.source, self.batch_bytes)
+
 
-def watch_feed(spark: SparkSession, landing: str) -> DataFrame:
+def watch_feed(
+    spark: SparkSession, landing: str, schema: StructType = FEED, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """The deliveries in a landing folder of Parquet files, as a stream."""
-    return spark.readStream.schema(FEED).parquet(landing)
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(landing)
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession, home: str) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A stream copies them when it starts.
 
-    State keeps its number of partitions for good and Spark does not adapt it, so the default is one
-    per core rather than Spark's 200.
+    State keeps its number of partitions for good and Spark does not adapt it, so on a cluster the
+    default leaves room to grow, however few executors are up. One machine gets one per core.
     """
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if runs_locally(spark) else max(_LEAST_STATE_PARTITIONS, 2 * cores)
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}
     if files.is_local(spark, home):
         defaults |= _LOCAL_DEFAULTS
     filled_in = fill_in_settings(spark, defaults)

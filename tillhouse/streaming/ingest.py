@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.jobs.refresh import merge_into_silver
+from tillhouse.jobs.history import History
 from tillhouse.plans.bronze import parse_exports
 from tillhouse.schemas import BRONZE, MERGED_SILVER, MONTH_KEY, TEXT, record
 from tillhouse.sources import files
 from tillhouse.sources.csv_files import watch_export_lines
 from tillhouse.sources.layers import read_months
-from tillhouse.streaming.base import Stream, watch_feed
+from tillhouse.streaming.base import Stream
 
 
 class BronzeStream(Stream):
@@ -36,18 +36,20 @@ class SilverStream(Stream):
     """Clean arriving lines and append those that Silver does not hold yet, however late they come.
 
     Silver itself is the memory of what has been seen. The stream thus needs no state, and also
-    recognises lines that a batch job stored.
+    recognises lines that a batch job stored. A layer that exists keeps its own quantity limit.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, home: str, layer: str | None = None):
-        super().__init__(spark, landing, home)
+    def __init__(self, spark: SparkSession, landing: str, home: str, layer: str | None = None, **options: int | None):
+        super().__init__(spark, landing, home, **options)
         self.layer = layer or f"{home}/silver"
 
     def writer(self) -> DataStreamWriter:
-        return watch_feed(self.spark, self.landing).writeStream.foreachBatch(self.store)
+        if not files.exists(self.spark, self.layer):
+            History(self.spark, self.layer).begin(self.max_quantity)
+        return self.deliveries().writeStream.foreachBatch(self.store)
 
     def store(self, deliveries: DataFrame, batch_id: int) -> None:
-        merge_into_silver(deliveries, self.layer)
+        History(deliveries.sparkSession, self.layer).merge(deliveries)
 
     def read(self) -> DataFrame:
         return read_months(self.spark, self.layer, MERGED_SILVER)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import microseconds_between
 from tillhouse.schemas import DATE, FEED, LONG, record
-from tillhouse.streaming.base import Stream, watch_feed
+from tillhouse.streaming.base import Stream
 
 ALLOWED_DELAY_HOURS = 24
 
@@ -31,7 +31,7 @@ class LateLinesStream(Stream):
     """
 
     def writer(self) -> DataStreamWriter:
-        return watch_feed(self.spark, self.landing).writeStream.foreachBatch(self.store)
+        return self.deliveries().writeStream.foreachBatch(self.store)
 
     def store(self, deliveries: DataFrame, batch_id: int) -> None:
         conditions = [F.lit(True), _delay().isNull(), _delay() < 0, is_on_time(), is_late()]

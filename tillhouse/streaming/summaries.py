@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import as_instant, utc_day
 from tillhouse.functions.money import total
+from tillhouse.operators.joins import keep_keys, null_safe_join
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.repeats import drop_repeats, fingerprint
 from tillhouse.plans import gold, invoices, markets, silver
 from tillhouse.schemas import DATE, FACT_INVOICES, INT, LINE_COLUMNS, LONG, TEXT, TIME, TOTAL, record
+from tillhouse.sources import files
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.streaming.base import Stream, watch_feed
-from tillhouse.streaming.lateness import ALLOWED_DELAY_HOURS, is_on_time
+from tillhouse.sources.layers import append_rows
+from tillhouse.sources.scratch import materialize_measured
+from tillhouse.streaming.base import Stream
+from tillhouse.streaming.lateness import is_on_time
 
 
 class SummaryStream(Stream):
@@ -34,7 +37,7 @@ class SummaryStream(Stream):
         """The streaming aggregation. `rows` pass the cleaning rules but may repeat."""
 
     def writer(self) -> DataStreamWriter:
-        rows = gold.with_amounts(silver.valid_rows(watch_feed(self.spark, self.landing)))
+        rows = gold.with_amounts(silver.valid_rows(self.deliveries(), self.max_quantity))
         return self.summarize(rows).writeStream.outputMode("update").foreachBatch(self.store)
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
@@ -90,37 +93,46 @@ class CustomerStream(SummaryStream):
         )
 
 
-class DailyRevenueStream(SummaryStream):
+class DailyRevenueStream(Stream):
     """Revenue per day and sales region, from the lines that arrive within a day of their entry.
 
-    Since no older line counts, a watermark lets the state forget finished days. It trails by
-    `disorder_hours` more, for files that reach the landing folder out of order.
+    Files may land in any order and however late, so no watermark could tell when a day is over.
+    Instead of state, the counted lines lie in a folder per day, and a batch opens only its own days.
     """
 
     schema = record(invoice_day=DATE, sales_region=TEXT, line_count=LONG, sales_revenue=TOTAL, net_revenue=TOTAL)
     keys = ["invoice_day", "sales_region"]
 
-    def __init__(self, spark: SparkSession, landing: str, home: str, regions: DataFrame, disorder_hours: int = 24):
-        super().__init__(spark, landing, home)
-        self.regions, self.disorder_hours = regions, disorder_hours
+    def __init__(self, spark: SparkSession, landing: str, home: str, regions: DataFrame, **options: int | None):
+        super().__init__(spark, landing, home, **options)
+        self.regions, self.table = regions, KeyedTable(spark, f"{home}/table", self.schema, self.keys)
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        on_time = (
-            rows.filter(is_on_time())
-            .withColumns({"entered": as_instant("invoice_date"), "line": fingerprint(LINE_COLUMNS)})
-            .select("line", "entered", "country", "quantity", "revenue")
-            .withWatermark("entered", f"{ALLOWED_DELAY_HOURS + self.disorder_hours} hours 1 second")
-        )
-        return (
-            markets.with_region(drop_repeats(on_time, "line", event_time="entered"), self.regions)
-            .groupBy(F.window("entered", "1 day"), "sales_region")
-            .agg(
-                F.count("*").alias("line_count"),
-                total(F.when(F.col("quantity") > 0, F.col("revenue"))).alias("sales_revenue"),
-                total("revenue").alias("net_revenue"),
-            )
-            .withColumn("invoice_day", utc_day("window.start"))
+    def writer(self) -> DataStreamWriter:
+        on_time = gold.with_amounts(silver.valid_rows(self.deliveries(), self.max_quantity)).filter(is_on_time())
+        identity = fingerprint(LINE_COLUMNS).alias("line"), F.to_date("invoice_date").alias("invoice_day")
+        lines = markets.with_region(on_time, self.regions).select(*identity, "sales_region", "revenue")
+        return lines.writeStream.foreachBatch(self.store)
+
+    def store(self, lines: DataFrame, batch_id: int) -> None:
+        """Add the lines that their days lack, then total those days anew."""
+        spark, folder = lines.sparkSession, f"{self.home}/lines"
+        lines, found = materialize_measured(lines.distinct(), days=F.collect_set("invoice_day"))
+
+        def counted() -> DataFrame:
+            days = [path for day in found["days"] if files.exists(spark, path := f"{folder}/invoice_day={day}")]
+            return spark.read.schema(lines.schema).option("basePath", folder).parquet(*days) if days else lines.limit(0)
+
+        known = keep_keys(counted().select("line"), lines, ["line"])
+        append_rows(null_safe_join(lines, known, ["line"], "left_anti"), folder, by=["invoice_day"])
+        totals = counted().groupBy(*self.keys).agg(
+            F.count("*").alias("line_count"),
+            total(F.when(F.col("revenue") > 0, F.col("revenue"))).alias("sales_revenue"),
+            total("revenue").alias("net_revenue"),
         )
+        self.table.upsert(totals)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
 class TrendingStream(SummaryStream):
@@ -129,8 +141,8 @@ class TrendingStream(SummaryStream):
     schema = record(window_start=DATE, rank=INT, stock_code=TEXT, quantity_sold=LONG)
     keys = ["window_start", "rank"]
 
-    def __init__(self, spark: SparkSession, landing: str, home: str, days: int = 7, limit: int = 10):
-        super().__init__(spark, landing, home)
+    def __init__(self, spark: SparkSession, landing: str, home: str, days: int = 7, limit: int = 10, **options: int):
+        super().__init__(spark, landing, home, **options)
         self.days, self.limit = days, limit
 
     def summarize(self, rows: DataFrame) -> DataFrame:
