@@ -1,9 +1,11 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-1. Documents with equal sets collapse into one set. Shingles are ordered rarest first, and only
-   each set's prefix is shuffled. Most sets share no prefix shingle with any other and end here.
+1. Documents with equal sets collapse into one set. Shingles of rare words come first, and only a
+   set's prefix is shuffled. It is longer than the usual one, so that linked sets share not one but
+   many of its shingles (Wang, Li and Feng, SIGMOD 2012). Exact counts show that most sets share too
+   few with all others together, and those end here.
 2. The rest gather in blocks of bounded size, each set by the longest inverted list that it is on,
-   which brings near copies together. Two blocks form a tile if a prefix shingle connects them.
+   which brings near copies together. Two blocks form a tile if enough rare shingles connect them.
 3. Each tile is joined by set-relation skipping (see `set_relations`). Any two sets meet in at most
    one tile, which returns a count and one spanning edge per set instead of its pairs.
 """
@@ -22,16 +24,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.frames import distinct_texts, free_name, skew_join, store, sum_vectors
-from tillhouse.llm.set_relations import SetBlock, prefix_lengths, similar_sets
+from tillhouse.llm.set_relations import SetBlock, ceil_times, similar_sets
 from tillhouse.llm.texts import Texts, per_text, slices, text_bytes, text_digest
 from tillhouse.operators.components import connected_components
 
 # A block holds about this many shingles, or this many sets if they are small.
 BLOCK_SHINGLES = 2**18
 BLOCK_SETS = 512
+# A prefix is lengthened by this many times its usual length. More costs shuffle and prunes more sets.
+PREFIX_SURPLUS = 1
 
 _WORD_COUNTERS = 2**18
-_SUMMARY = "struct<size:long,checksum:struct<low:long,high:long>,prefix:array<long>>"
+_SUMMARY = "struct<size:long,needed:long,checksum:struct<low:long,high:long>,prefix:array<long>>"
 
 
 @dataclass(frozen=True)
@@ -71,11 +75,14 @@ class _Shingler:
         return arrays.lists(sizes, tokens)
 
     def summaries(self, texts: Texts) -> pa.Array:
+        """Each set's `size`, `checksum` and `prefix`, of which `needed` tokens are in the prefix of any partner."""
         tokens, sizes = self.sets(texts)
-        offsets, lengths = arrays.offsets_of(sizes), prefix_lengths(sizes, self.threshold)
+        overlaps = ceil_times(sizes, self.threshold)
+        needed = np.minimum(overlaps, ceil_times(overlaps, PREFIX_SURPLUS * (1 / self.threshold - 1)) + 4)
+        offsets, lengths = arrays.offsets_of(sizes), sizes - overlaps + needed
         low, high = (np.diff(arrays.offsets_of(v)[offsets]) for v in (tokens, arrays.mix(tokens).view(np.int64)))
         prefixes = arrays.lists(lengths, tokens[arrays.ranges(offsets[:-1], lengths)])
-        return arrays.records(size=sizes, checksum=arrays.records(low=low, high=high), prefix=prefixes)
+        return arrays.records(size=sizes, needed=needed, checksum=arrays.records(low=low, high=high), prefix=prefixes)
 
 
 def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -118,7 +125,7 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
     shingler = _Shingler(shingle_words, Fraction(threshold).limit_denominator(10**6), _word_commonness(docs))
     summary = per_text(shingler.summaries, _SUMMARY).alias("summary")
     rows = store(docs.select("doc_id", text_digest().alias("digest"), summary).select("doc_id", "digest", "summary.*"))
-    equal_sets = rows.filter("size > 0").groupBy("checksum", "size").agg(
+    equal_sets = rows.filter("size > 0").groupBy("checksum", "size", "needed").agg(
         F.count("*").alias("copies"),
         F.min("doc_id").alias("first_id"),
         F.min("digest").alias("digest"),
@@ -126,10 +133,8 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
     )
     sets = store(equal_sets.withColumn("set_id", F.monotonically_increasing_id()))
 
-    postings = _shared_postings(sets)
-    blocks = _blocks(postings)
-    memberships = _tile_memberships(postings.join(blocks.hint("merge"), "set_id"), shingler.threshold)
-    members = skew_join(blocks, memberships, ["block"]).join(sets.hint("merge"), "set_id")
+    blocked = _with_blocks(_candidates(sets))
+    members = skew_join(blocked, _tile_memberships(blocked, shingler.threshold), ["block"])
     members = store(members.select("set_id", "copies", "digest", "tiles"))
     with_tokens = members.join(distinct_texts(docs).hint("merge"), "digest").select(
         "set_id", "copies", "tiles", per_text(shingler.tokens, "array<long>").alias("tokens")
@@ -162,38 +167,59 @@ def _word_commonness(docs: DataFrame) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast((127 * levels / max(levels.max(), 1)).astype(np.uint8))
 
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
-    """The entries of all inverted lists of two sets or more. `rest` counts a set's tokens from this one on."""
-    entries = sets.select("set_id", "size", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.select("token", "set_id", "size", (F.col("size") - F.col("position")).alias("rest"))
+def _candidates(sets: DataFrame) -> DataFrame:
+    """The sets that share enough of their prefix, with their longest inverted list as `home`.
+
+    Each gives up its most frequent tokens, as many as leave a `quorum` of `tokens` in common with any partner.
+    """
+    entries = sets.select("set_id", F.explode("prefix").alias("token"))
     lists = store(entries.groupBy("token").agg(F.count("*").alias("listed")).filter("listed > 1"))
-    return store(entries.join(lists.hint("merge"), "token"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("listed", "token")))["token"].alias("tokens")
+    shared = entries.join(lists.hint("merge"), "token").groupBy("set_id").agg(rarest_first)
+    spare, quorum = F.size("tokens") - F.col("needed"), F.ceil(F.col("needed") / 3)
+    return store(
+        shared.join(sets.hint("merge"), "set_id")
+        .filter(spare >= 0)
+        .select(
+            "set_id",
+            "size",
+            "copies",
+            "digest",
+            F.element_at("tokens", -1).alias("home"),
+            quorum.alias("quorum"),
+            F.slice("tokens", 1, (spare + quorum).cast("int")).alias("tokens"),
+        )
+    )
 
 
-def _blocks(postings: DataFrame) -> DataFrame:
-    """(set_id, block). A block holds sets of like size that have the same longest list."""
-    longest_list = F.max(F.struct("listed", "token"))["token"].alias("home")
-    homes = postings.groupBy("set_id", "size").agg(longest_list).withColumn("band", F.floor(F.log2("size") * 2))
+def _with_blocks(candidates: DataFrame) -> DataFrame:
+    """Add a `block`, which holds sets of like size that have the same home."""
+    homes = candidates.withColumn("band", F.floor(F.log2("size") * 2))
     parts = F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).alias("parts")
     dealt = skew_join(homes, homes.groupBy("home", "band").agg(parts), ["home", "band"])
-    block = F.xxhash64("home", "band", F.pmod(F.xxhash64("set_id"), F.col("parts")))
-    return store(dealt.select("set_id", block.alias("block")))
+    return store(dealt.withColumn("block", F.xxhash64("home", "band", F.pmod(F.xxhash64("set_id"), F.col("parts")))))
 
 
-def _tile_memberships(postings: DataFrame, threshold: Fraction) -> DataFrame:
+def _tile_memberships(blocked: DataFrame, threshold: Fraction) -> DataFrame:
     """For each block, its `tiles`, and whether its sets probe in them, are probed for, or both."""
-    extents = postings.groupBy("token", "block").agg(
-        F.min("size").alias("smallest"), F.max("rest").alias("rest"), F.count("*").alias("sets")
+    lists = blocked.withColumn("token", F.explode("tokens")).groupBy("token", "block")
+    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
+    extents = store(lists.agg(*sizes, F.min("quorum").alias("quorum"), F.count("*").alias("sets")))
+    sizes_fit = (
+        F.least("l.largest", "r.largest") * threshold.denominator
+        >= F.greatest("l.smallest", "r.smallest") * threshold.numerator
+    )
+    meet = (F.col("l.token") == F.col("r.token")) & (F.col("l.block") < F.col("r.block")) & sizes_fit
+    pairs = (
+        extents.alias("l")
+        .join(extents.hint("merge").alias("r"), meet)
+        .select("l.block", "r.block", F.greatest("l.quorum", "r.quorum"))
+        .union(extents.filter("sets > 1").select("block", "block", "quorum"))
+        .toDF("probing", "probed", "quorum")
+        .groupBy("probing", "probed")
+        .agg((F.count("*") >= F.min("quorum")).alias("may_link"))
+        .filter("may_link")
     )
-    extents = store(extents)
-    left, right = extents.alias("l"), extents.hint("merge").alias("r")
-    # The first token that two linked sets share leaves both enough tokens for their overlap.
-    overlap = F.least("l.rest", "r.rest")
-    union = F.greatest(F.col("l.smallest") + F.col("r.smallest") - overlap, "l.smallest", "r.smallest")
-    may_link = overlap * threshold.denominator >= union * threshold.numerator
-    meet = (F.col("l.token") == F.col("r.token")) & (F.col("l.block") < F.col("r.block")) & may_link
-    within = extents.filter("sets > 1").select("block", "block")
-    pairs = left.join(right, meet).select("l.block", "r.block").union(within).toDF("probing", "probed").distinct()
     tiles = store(pairs.withColumn("tile", F.monotonically_increasing_id()))
     sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("probing", "probed"))))
     role = F.struct("tile", F.expr("block = probing").alias("probes"), F.expr("block = probed").alias("is_probed"))

@@ -12,12 +12,7 @@ import numpy as np
 from tillhouse.llm.arrays import offsets_of, owners_of, ranges, run_starts
 
 
-def prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Two sets in the same token order that are similar enough share one of this many first tokens."""
-    return np.minimum(sizes, sizes - _ceil_times(sizes, threshold) + 1)
-
-
-def _ceil_times(values: np.ndarray, factor: Fraction) -> np.ndarray:
+def ceil_times(values: np.ndarray, factor: Fraction) -> np.ndarray:
     return -(-values * factor.numerator // factor.denominator)
 
 
@@ -53,7 +48,8 @@ class SkippingIndex:
 
     def __init__(self, sets: SetBlock, threshold: Fraction):
         self.sets, self.threshold = sets, threshold
-        self.prefixes = prefix_lengths(sets.sizes, threshold)
+        # Two sets that are similar enough share one of this many first tokens.
+        self.prefixes = sets.sizes - ceil_times(sets.sizes, threshold) + 1
         self.radix = int(sets.sizes.max()) + 1
         owners, positions = owners_of(self.prefixes), ranges(0, self.prefixes)
         keys = sets.tokens[sets.offsets[owners] + positions] * self.radix + sets.sizes[owners]
@@ -71,11 +67,11 @@ class SkippingIndex:
         """
         size, threshold = int(self.sets.sizes[probe]), self.threshold
         lists = self.sets[probe][: self.prefixes[probe]] * self.radix
-        first = np.searchsorted(self.block_keys, lists + _ceil_times(size, threshold))
+        first = np.searchsorted(self.block_keys, lists + ceil_times(size, threshold))
         last = np.searchsorted(self.block_keys, lists + min(size // threshold, self.radix - 1), "right")
         blocks = ranges(first, last - first)
         sizes = self.block_keys[blocks] % self.radix
-        needed = _ceil_times(size + sizes, threshold / (1 + threshold))
+        needed = ceil_times(size + sizes, threshold / (1 + threshold))
         in_time = size - owners_of(last - first) >= needed
         blocks, latest = blocks[in_time], (sizes - needed)[in_time]
         starts = self.block_starts[blocks]
