@@ -70,10 +70,10 @@ def test_leaks_are_dropped_or_cut_without_a_shuffle(spark):
     docs = documents(spark, numbered(["clean", None, "né: the answer; b the answer"])).withColumn("overlap", F.lit(7))
     benchmark = frame(spark, [("q1", "The answer")], "item_id string, text string")
 
-    kept = drop_contaminated(docs.coalesce(1), benchmark)
+    kept, cut = (clean(docs.coalesce(1), benchmark) for clean in (drop_contaminated, cut_contamination))
 
     assert {(row["doc_id"], row["overlap"]) for row in collected(kept)} == {(0, 7), (1, 7)}
-    assert {row["text"] for row in collected(cut_contamination(docs.coalesce(1), benchmark))} == {"clean", None, "né: ; b "}
+    assert {row["text"] for row in collected(cut)} == {"clean", None, "né: ; b "}
     assert "Exchange" not in physical_plan(kept)
 
 

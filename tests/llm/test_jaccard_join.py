@@ -72,8 +72,8 @@ def test_derived_answers_equal_direct_ones(changes, tenths):
 
     assert sorted(found) == list(range(0, len(sets), 2))
     for probe, answers in found.items():
-        own = sets[probe]
-        assert answers.tolist() == [n for n, other in enumerate(sets) if 10 * len(own & other) >= tenths * len(own | other)]
+        is_similar = [10 * len(sets[probe] & other) >= tenths * len(sets[probe] | other) for other in sets]
+        assert answers.tolist() == np.flatnonzero(is_similar).tolist()
 
 
 def test_close_sets_share_one_probe(monkeypatch):

@@ -56,7 +56,9 @@ def test_every_notice_of_a_very_long_line_is_located(spark):
 def test_own_templates_tie_in_their_order_and_need_a_cue(spark, no_documents):
     templates = [("first", "House terms of use apply"), ("second", "House terms of use apply")]
 
-    assert notices_in(spark, ["house terms of use apply"], templates=templates, cues="terms")[0][0]["license"] == "first"
+    ((notice,),) = notices_in(spark, ["house terms of use apply"], templates=templates, cues="terms")
+
+    assert notice["license"] == "first"
     with pytest.raises(ValueError, match="no cue"):
         scan_licenses(no_documents, templates)
 

@@ -2,7 +2,6 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -53,9 +52,8 @@ def test_budgets_are_met_by_seed_alone_among_odd_rows_and_copies(spark, many_par
     rows += [document(n, "five words in every copy", "s0") for n in range(600, 900)] + odd_documents()
     docs, weights = documents(spark, rows), {"s0": 1, "s1": 4, "s2": 2, None: 1}
 
-    first, again, reseeded = (
-        collected(plan_mix(rows, weights, 0.15, seed=seed)) for rows, seed in [(docs, 1), (docs.repartition(3), 1), (docs, 2)]
-    )
+    runs = [(docs, 1), (docs.repartition(3), 1), (docs, 2)]
+    first, again, reseeded = (collected(plan_mix(dealt, weights, 0.15, seed=seed)) for dealt, seed in runs)
 
     def choice(found: list[dict]) -> Counter:
         return Counter((row["doc_id"], row["mix"]["copies"]) for row in found)

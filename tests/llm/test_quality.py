@@ -44,7 +44,8 @@ def test_held_out_scores_separate_junk_and_reflect_noisy_labels(spark):
     found = collected(with_quality(docs, fit_quality(docs, labels)))
 
     assert as_bag(found) == as_bag(rows + odd_documents()) and all(0 <= row["quality_score"] <= 1 for row in found)
-    assert len({(row["text"] or "", row["quality_score"]) for row in found}) == len({row["text"] or "" for row in found})
+    by_text = {row["text"] or "": row["quality_score"] for row in found}
+    assert all(row["quality_score"] == by_text[row["text"] or ""] for row in found)
     scores = {row["doc_id"]: row["quality_score"] for row in found}
     held_out, truth = np.array([scores[number] for number in range(1200, 1500)]), np.array(is_good[1200:])
     assert ((held_out >= 0.5) == truth).mean() > 0.97
@@ -61,4 +62,6 @@ def test_without_labelled_documents_everything_is_kept(spark, no_documents):
 def test_one_labelled_document_decides_for_all(spark):
     docs = documents(spark, numbered(["one", "and another"]))
 
-    assert {row.quality_score for row in with_quality(docs, fit_quality(docs, frame(spark, [(0, 0)], LABELS))).collect()} == {0}
+    model = fit_quality(docs, frame(spark, [(0, 0)], LABELS))
+
+    assert {row.quality_score for row in with_quality(docs, model).collect()} == {0}

@@ -35,7 +35,7 @@ def test_shards_are_even_runs_of_the_curve(spark, many_partitions, balance):
     assert all(row["placement"]["size"] == len((row["text"] or "").encode()) + 16 for row in found)
     places = sorted((row["placement"] for row in found), key=lambda place: (place["shard"], place["slot"]))
     counts, curve = Counter(place["shard"] for place in places), [place["curve_index"] for place in places]
-    assert [(p["shard"], p["slot"]) for p in places] == [(shard, n) for shard in range(11) for n in range(counts[shard])]
+    assert [place["slot"] for place in places] == [slot for shard in range(11) for slot in range(counts[shard])]
     assert curve == sorted(curve)
     weights = np.array([place["size"] if balance == "bytes" else 1 for place in places])
     loads = np.bincount([place["shard"] for place in places], weights)
@@ -44,7 +44,8 @@ def test_shards_are_even_runs_of_the_curve(spark, many_partitions, balance):
 
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     rng = random.Random(0)
-    rows = [document(n, "x", f"s{rng.randrange(40):02d}") | {"n_chars": int(2 ** rng.uniform(8, 24))} for n in range(2000)]
+    lengths = [int(2 ** rng.uniform(8, 24)) for _ in range(2000)]
+    rows = [document(n, "x", f"s{rng.randrange(40):02d}") | {"n_chars": length} for n, length in enumerate(lengths)]
 
     placed = assign_shards(documents(spark, rows), ["source", F.col("n_chars")], 64)
     write_shards(placed, f"{tmp_path}/shards")
@@ -58,5 +59,7 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
 
 
 def test_fewer_rows_than_shards(spark, no_documents):
+    only_nulls = documents(spark, [document(None, None, None, None)])
+
     assert assign_shards(no_documents, DIMENSIONS, 40).collect() == []
-    assert assign_shards(documents(spark, [document(None, None, None, None)]), DIMENSIONS, 40).first().placement.slot == 0
+    assert assign_shards(only_nulls, DIMENSIONS, 40).first().placement.slot == 0

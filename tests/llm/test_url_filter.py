@@ -35,8 +35,8 @@ CASES = [
 
 
 def test_the_longest_rule_decides_and_then_the_block_list(spark):
-    odd_rules = [("allow", "tie.org", "/a"), ("block", "TIE.org", "a"), ("block", "whole.org", None), (None, "org", "/")]
-    rules = frame(spark, [*URL_RULES * 2, *odd_rules, ("block", None, "/")], RULES)
+    odd_rules = [("allow", "tie.org", "/a"), ("block", "TIE.org", "a"), ("block", "whole.org", None)]
+    rules = frame(spark, [*URL_RULES * 2, *odd_rules, ("block", None, "/"), (None, "org", "/")], RULES)
     blocked = frame(spark, [("Spam.org",), ("spam.com",), ("spam.com",), (None,), ("",)], "host string")
     pages = with_clashes(frame(spark, [(case[0], "old") for case in CASES * 2], "url string, verdict string"))
 
