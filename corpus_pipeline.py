@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import recipe
 from tillhouse.llm.decontamination import drop_contaminated
-from tillhouse.llm.frames import store
 from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.recipe import corpus_table
 from tillhouse.llm.sharding import assign_shards
+from tillhouse.sources.scratch import store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

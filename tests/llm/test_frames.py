@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import physical_plan
 from tests.rows import frame, tuples
-from tillhouse.llm.frames import skew_join, store, sum_vectors, with_prefix_sums
-from tillhouse.sources.scratch import shared_folder
+from tillhouse.llm.frames import skew_join, sum_vectors, with_prefix_sums
+from tillhouse.sources.scratch import shared_folder, store
 
 
 def test_stored_rows_lie_in_the_shared_folder(spark):

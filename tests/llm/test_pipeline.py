@@ -3,7 +3,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, as_bag, collected, document, documents, junk, odd_documents, prose, words_of
 from tests.rows import frame
-from tillhouse.llm.frames import store
+from tillhouse.sources.scratch import store
 
 
 def write_corpus(spark, folder, docs: list[dict], labels: list[tuple], benchmark: list[tuple]) -> str:

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import free_name, store, store_counting
+from tillhouse.llm.frames import free_name, store_counting
+from tillhouse.sources.scratch import store
 
 # One cascade serves about this many listed keys, at 64 bits each at the very most. Longer lists are
 # split by hash into several, which are applied one after the other.

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.fm_index import FmIndex
-from tillhouse.llm.frames import store, with_column_once, with_prefix_sums
+from tillhouse.llm.frames import with_prefix_sums
 from tillhouse.llm.texts import ALPHANUMERIC, Texts, Words, per_text, text_bytes
+from tillhouse.operators.expand import with_computed_once
+from tillhouse.sources.scratch import store
 
 # The text under one index.
 SHARD_BYTES = 4 * 2**20
@@ -72,7 +74,7 @@ def mark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Dat
         in_block = items.filter(F.floor(F.col("weight_before") / BLOCK_BYTES) == block)
         phrases = docs.sparkSession.sparkContext.broadcast(_test_phrases(in_block.toArrow(), window))
         overlap = per_text(partial(_search_shard, phrases), schema, earlier, limit=SHARD_BYTES)
-        docs = with_column_once(docs, "overlap", overlap)
+        docs = with_computed_once(docs, "overlap", overlap)
     return docs
 
 

@@ -11,28 +11,7 @@ from pyspark.sql import types as T
 
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.texts import text_bytes, text_digest
-from tillhouse.session import fill_in_settings
-from tillhouse.sources.scratch import new_workspace
-
-# Once a result is written, nothing reads the shuffles behind it again.
-_WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
-
-def store(frame: DataFrame) -> DataFrame:
-    """Write the frame to the shared folder and read it back.
-
-    Like a checkpoint this fixes the rows and survives any executor, but Parquet takes a fraction of
-    the space and lets later steps read single columns.
-    """
-    spark = frame.sparkSession
-    folder = new_workspace(spark, "corpus")
-    filled_in = fill_in_settings(spark, _WHILE_STORING)
-    try:
-        frame.write.parquet(folder, compression="zstd")
-    finally:
-        for key in filled_in:
-            spark.conf.unset(key)
-    return spark.read.schema(frame.schema).parquet(folder)
+from tillhouse.sources.scratch import store
 
 
 def store_counting(frame: DataFrame, condition: Column) -> tuple[DataFrame, int]:
@@ -50,11 +29,6 @@ def free_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that a later filter on it does not make Spark compute it a second time."""
-    return frame.withColumn(name, F.explode(F.array(value)))
-
-
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A sort-merge join on equally named keys, where null matches null and Spark may split hot keys.
 

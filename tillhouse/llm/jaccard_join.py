@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import distinct_texts, free_name, skew_join, store, sum_vectors
+from tillhouse.llm.frames import distinct_texts, free_name, skew_join, sum_vectors
 from tillhouse.llm.set_relations import SetBlock, ceil_times, similar_sets
 from tillhouse.llm.texts import Texts, per_text, slices, text_bytes, text_digest
 from tillhouse.operators.components import connected_components
+from tillhouse.sources.scratch import store
 
 # A block holds about this many shingles, or this many sets if they are small.
 BLOCK_SHINGLES = 2**18

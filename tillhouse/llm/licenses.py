@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tillhouse.llm.frames import with_column_once
 from tillhouse.llm.license_templates import CUES, DECISIVE_WORDS, TEMPLATES
 from tillhouse.llm.texts import ALPHANUMERIC, Texts, per_text
+from tillhouse.operators.expand import with_computed_once
 
 _NOTICES = (
     "array<struct<license:string,status:string,start:long,stop:long,saving:double,"
@@ -58,7 +58,7 @@ def scan_licenses(
         notices = [scanner.scan(text) if cue else [] for text, cue in zip(lowered, has_cue.to_pylist())]
         return pa.array(notices, arrow_type)
 
-    return with_column_once(docs, "notices", per_text(scan, _NOTICES, limit=8 * 2**20))
+    return with_computed_once(docs, "notices", per_text(scan, _NOTICES, limit=8 * 2**20))
 
 
 def _across_separators(cues: str) -> str:

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import free_name, skew_join, store, with_prefix_sums
+from tillhouse.llm.frames import free_name, skew_join, with_prefix_sums
 from tillhouse.llm.texts import text_bytes, word_count
+from tillhouse.sources.scratch import store
 
 # The part of a budget that is left to the knapsack. The rest is filled evenly from all lengths.
 KNAPSACK_TOKENS = 2**16

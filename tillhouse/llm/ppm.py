@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import skew_join, store
+from tillhouse.llm.frames import skew_join
 from tillhouse.llm.scoring import CountModel, count_units
 from tillhouse.llm.texts import Texts
+from tillhouse.sources.scratch import store
 
 ALPHABET = 256
 # UTF-8 never uses this byte. It fills the context before a text, and is coded once after it.

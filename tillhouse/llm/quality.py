@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import skew_join, store, sum_vectors, with_column_once
+from tillhouse.llm.frames import skew_join, sum_vectors
 from tillhouse.llm.texts import Texts, per_text
+from tillhouse.operators.expand import with_computed_once
+from tillhouse.sources.scratch import store
 
 # Kinds of bytes whose shares describe a text. A byte is of the first kind that it fits.
 _BYTE_KINDS = {
@@ -164,7 +166,7 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null text scores like an empty one, equal texts score alike, and texts of any length are
     measured whole. An empty table gives an empty one.
     """
-    return with_column_once(docs, "quality_score", model.score())
+    return with_computed_once(docs, "quality_score", model.score())
 
 
 def isotonic(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import skew_join, store
+from tillhouse.llm.frames import skew_join
 from tillhouse.llm.texts import Texts, per_text, slices, text_bytes
+from tillhouse.sources.scratch import store
 
 # The most keys of one model that are broadcast, at 16 bytes each.
 BROADCAST_KEYS = 2**20

@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
-from tillhouse.llm.frames import distinct_texts, free_name, skew_join, store, store_counting, with_column_once
+from tillhouse.llm.frames import distinct_texts, free_name, skew_join, store_counting
 from tillhouse.llm.texts import Texts, per_text, text_bytes, text_digest
+from tillhouse.operators.expand import with_computed_once
+from tillhouse.sources.scratch import store
 from tillhouse.sources.tables import union_all
 
 # Suffixes with more ties than this are compared in parts of about this size, and then across parts.
@@ -97,7 +99,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     by_text = spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "stop")).alias(found))
     by_digest = store(by_text.join(texts.hint("merge"), "text_id").select(F.col("digest").alias(digest), found))
     marked = skew_join(docs.withColumn(digest, text_digest()), by_digest, [digest], "left")
-    return with_column_once(marked, "repeats", per_text(_cut_spans, _REPEATS, F.col(found))).drop(digest, found)
+    return with_computed_once(marked, "repeats", per_text(_cut_spans, _REPEATS, F.col(found))).drop(digest, found)
 
 
 def _sampled_suffixes(docs: DataFrame, sampling: _Sampling) -> DataFrame:
