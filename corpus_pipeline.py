@@ -2,6 +2,9 @@
 
 `sf_dir` holds the tables `documents`, `labels` and `benchmark`. Each stage works on what the one
 before it kept, and all but the last return the columns that they were given.
+
+Every stage takes texts of any length whole, passes further columns through whatever their names, and
+gives no rows for none. Its own docstring says what becomes of nulls, ties and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import recipe
 from tillhouse.llm.decontamination import drop_contaminated
+from tillhouse.llm.frames import free_name
 from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.recipe import corpus_table
@@ -17,18 +21,24 @@ from tillhouse.sources.scratch import store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. A null text is judged as empty; without labelled documents, all stay."""
+    """Drop what the classifier rejects; a score on the threshold stays.
+
+    Repeated rows share one fate, and a null text is judged as empty. Without labelled documents, all stay.
+    """
     model = recipe.quality_model(docs, corpus_table(spark, sf_dir, "labels"))
     return docs.filter(model.score() >= recipe.MIN_QUALITY)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of copies and near copies. Texts without words form no groups."""
+    """Keep the smallest doc_id of each group of copies and near copies, null ids last, and one of repeated rows.
+
+    Null and blank texts are near nothing.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that repeats a benchmark phrase. Texts without words stay."""
+    """Drop every row, repeated or not, that holds a benchmark phrase. Null and blank texts stay."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"), recipe.BENCHMARK_WINDOW)
 
 
@@ -39,8 +49,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, repeated or not, its `shard` and its own `slot`, in place of any columns of those names."""
-    placed = assign_shards(docs, recipe.SHARD_DIMENSIONS, recipe.SHARDS)
-    return placed.withColumns({name: F.col("placement")[name] for name in ("shard", "slot")}).drop("placement")
+    place = free_name(docs, "placement")
+    placed = assign_shards(docs, recipe.SHARD_DIMENSIONS, recipe.SHARDS, name=place)
+    return placed.withColumns({name: F.col(place)[name] for name in ("shard", "slot")}).drop(place)
 
 
 STAGES = [

@@ -26,8 +26,9 @@ def assign_shards(
     shards: int,
     balance: Literal["bytes", "rows"] = "bytes",
     bits: int = 8,
+    name: str = "placement",
 ) -> DataFrame:
-    """Add `placement`: a row's `size` in bytes, its `curve_index`, its `shard`, and its `slot` there, from 0.
+    """Add as `name` a row's `size` in bytes, its `curve_index`, its `shard`, and its `slot` there, from 0.
 
     Each dimension gets 2**bits cells. Numbers are ordered as numbers, and all else as text. Under
     `bytes` a shard misses the mean size by less than the largest row, which may leave one empty;
@@ -57,7 +58,7 @@ def assign_shards(
     cut = ordered.withColumn("shard", F.expr(f"CAST({middle} * {shards} DIV {max(2 * total, 1)} AS INT)"))
     starts = cut.groupBy("shard").agg(F.min("rows_before").alias("first_row"))
     placement = F.struct("size", "curve_index", "shard", (F.col("rows_before") - F.col("first_row")).alias("slot"))
-    placed = F.col("row").withField("placement", placement).alias("row")
+    placed = F.col("row").withField(name, placement).alias("row")
     return cut.join(F.broadcast(starts), "shard").select(placed).select("row.*")
 
 
