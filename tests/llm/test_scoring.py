@@ -1,12 +1,12 @@
 from collections import Counter, defaultdict
 from functools import cache
-from math import log10
+from math import log2, log10
 
 import pytest
 
-from tests.llm.corpus import documents, lower, numbered, odd_documents, prose, words_of
+from tests.llm.corpus import collected, documents, lower, numbered, odd_documents, prose, words_of
 from tillhouse.llm import scoring
-from tillhouse.llm.ppm import fit_ppm
+from tillhouse.llm.ppm import adaptive_code_length, fit_ppm
 from tillhouse.llm.scoring import fit_unigrams, score_documents
 
 ORDER = 3
@@ -18,25 +18,32 @@ def events(text: str | None) -> list[tuple[bytes, int]]:
     return [(data[at - ORDER : at], data[at]) for at in range(ORDER, len(data))]
 
 
-@pytest.fixture(scope="module")
-def probability():
-    """PPM with method C and exclusion, one context after the other."""
-    successors = defaultdict(Counter)
-    for context, symbol in (event for text in TRAINING for event in events(text)):
+class Textbook:
+    """PPM with method C and exclusion, one byte and one context after the other."""
+
+    def __init__(self):
+        self.successors = defaultdict(Counter)
+
+    def learn(self, context: bytes, symbol: int) -> None:
         for dropped in range(ORDER + 1):
-            successors[context[dropped:]][symbol] += 1
+            self.successors[context[dropped:]][symbol] += 1
 
-    @cache
-    def predict(context: bytes, symbol: int) -> float:
+    def predict(self, context: bytes, symbol: int) -> float:
         share, excluded = 1.0, set()
-        for seen in filter(None, (successors[context[dropped:]] for dropped in range(ORDER + 1))):
+        for seen in filter(None, (self.successors[context[dropped:]] for dropped in range(ORDER + 1))):
             total = sum(count for other, count in seen.items() if other not in excluded) + len(seen)
             if symbol in seen:
                 return share * seen[symbol] / total
             share, excluded = share * len(seen) / total, excluded | set(seen)
         return share / (256 - len(excluded))
 
-    return predict
+
+@pytest.fixture(scope="module")
+def probability():
+    model = Textbook()
+    for event in (event for text in TRAINING for event in events(text)):
+        model.learn(*event)
+    return cache(model.predict)
 
 
 @pytest.mark.parametrize("context", [b"ake", b"\xff\xff\xff", b"zza", b"zzz"])
@@ -65,6 +72,20 @@ def test_scores_equal_the_textbook_models_however_little_is_broadcast(spark, mon
         assert scores.ppm.log10 == pytest.approx(sum(log10(probability(*event)) for event in events(row["text"])), 1e-9)
 
 
+def test_adaptive_code_lengths_equal_learning_byte_by_byte(spark):
+    rows = numbered([*TRAINING[:3], "abracadabra " * 40]) + [row for row in odd_documents() if row["doc_id"] != -7]
+
+    found = collected(documents(spark, rows).coalesce(1).withColumn("bits", adaptive_code_length(ORDER)))
+
+    assert len(found) == len(rows)
+    for row in found:
+        model, bits = Textbook(), 0.0
+        for event in events(row["text"]):
+            bits -= log2(model.predict(*event))
+            model.learn(*event)
+        assert row["bits"] == pytest.approx(bits)
+
+
 def test_without_training_all_bytes_are_equally_likely(spark, no_documents):
     models = {"ppm": fit_ppm(no_documents), "words": fit_unigrams(no_documents)}
 

@@ -4,20 +4,22 @@ A byte is coded in the longest context that has seen it. Each longer context tha
 an escape, whose count is its number of different successors, and rules those successors out in the
 next shorter one. Below the empty context, all bytes not yet ruled out are equally likely.
 
-The trie is a table with one row per edge, so it can outgrow any machine. An edge's `gram` holds its
-`depth` context bytes, oldest lowest, and above them the byte that follows.
+A pretrained trie is a table with one row per edge, so it can outgrow any machine. An edge's `gram`
+holds its `depth` context bytes, oldest lowest, and above them the byte that follows. An adaptive trie
+belongs to one document, and grows as that is coded.
 """
 
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.frames import skew_join
 from tillhouse.llm.scoring import CountModel, count_units
-from tillhouse.llm.texts import Texts
+from tillhouse.llm.texts import Texts, per_text
 from tillhouse.sources.scratch import store
 
 ALPHABET = 256
@@ -31,9 +33,7 @@ def fit_ppm(docs: DataFrame, order: int = 5) -> CountModel:
     A score times -log2(10) is a text's code length in bits. Null texts count as empty and repeated
     rows each time. Without any document, all bytes are equally likely.
     """
-    if not 0 <= order <= 6:
-        raise ValueError("contexts hold 0 to 6 bytes")
-    cut = partial(_grams, order)
+    cut = partial(_grams, _checked(order))
     counts = _at_every_depth(count_units(docs, cut), order).groupBy("depth", "gram").agg(F.sum("count").alias("count"))
     # A context's mass is its successors' counts plus one escape for each of them.
     node = Window.partitionBy("depth", "context")
@@ -43,6 +43,69 @@ def fit_ppm(docs: DataFrame, order: int = 5) -> CountModel:
     return CountModel(cut, leaves, partial(_price_by_escapes, edges, _escapes(edges), order))
 
 
+def adaptive_code_length(order: int = 5) -> Column:
+    """The bits that `text` takes when the trie starts empty and learns from each byte once it is coded.
+
+    This needs no training and no shuffle, and is low for repetitive text. A null or empty text has
+    only its end, at 8 bits.
+    """
+    return per_text(partial(_adaptive_bits, _checked(order)), "double", limit=2**18)
+
+
+class _GrowingLevel:
+    """One depth of the documents' own tries, as it stands just before each byte is coded.
+
+    Sorting positions by edge, and by context, puts each one's history in front of it. That gives how
+    often its byte was `seen` in its context, and the context's `total` and `distinct` successors.
+    """
+
+    def __init__(self, grams: np.ndarray, owners: np.ndarray, depth: int):
+        self.size = len(grams)
+        by_edge, self.edge, self.seen = self._histories(owners << 48 | grams)
+        self.timeline = self.edge[by_edge] * self.size + by_edge
+        by_context, context, self.total = self._histories(owners << 48 | grams & ALPHABET**depth - 1)
+        is_new = self.seen[by_context] == 0
+        self.introductions, introduced = by_context[is_new], arrays.offsets_of(is_new)
+        self.first, self.distinct = introduced[context], introduced[context + self.total] - introduced[context]
+
+    def _histories(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions by key, and for each where its key starts in that order and how often it came before."""
+        order, places = np.argsort(keys, kind="stable"), np.empty(self.size, np.int64)
+        places[order] = np.arange(self.size)
+        starts = np.maximum.accumulate(arrays.run_starts(keys[order]) * np.arange(self.size))[places]
+        return order, starts, places - starts
+
+    def excluded_by(self, deeper: "_GrowingLevel", at: np.ndarray) -> np.ndarray:
+        """The summed counts here of the successors that the deeper context has at these positions."""
+        edges = self.edge[deeper.introductions[arrays.ranges(deeper.first[at], deeper.distinct[at])]]
+        asking = arrays.owners_of(deeper.distinct[at])
+        return np.bincount(asking, np.searchsorted(self.timeline, edges * self.size + at[asking]) - edges, len(at))
+
+    def bits(self, at: np.ndarray, excluded: np.ndarray | int) -> np.ndarray:
+        """The cost of the byte, or of an escape. A context that does not exist yet costs nothing."""
+        coded = np.where(self.seen[at] > 0, self.seen[at], self.distinct[at])
+        return np.log2(np.maximum(self.total[at] - excluded + self.distinct[at], 1) / np.maximum(coded, 1))
+
+
+def _adaptive_bits(order: int, texts: Texts) -> pa.Array:
+    grams, counts = _grams(order, texts)
+    owners, escaping = arrays.owners_of(counts), np.arange(len(grams))
+    level = _GrowingLevel(grams, owners, order)
+    bits = level.bits(escaping, 0)
+    for depth in reversed(range(order)):
+        escaping, deeper = escaping[level.seen[escaping] == 0], level
+        level = _GrowingLevel(grams >> 8 * (order - depth), owners, depth)
+        bits[escaping] += level.bits(escaping, level.excluded_by(deeper, escaping))
+    bits += np.where(level.seen == 0, np.log2(np.maximum(ALPHABET - level.distinct, 1)), 0)
+    return pa.array(np.bincount(owners, bits))
+
+
+def _checked(order: int) -> int:
+    if not 0 <= order <= 5:
+        raise ValueError("contexts hold 0 to 5 bytes")
+    return order
+
+
 def _grams(order: int, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Each byte and each text's end, with the `order` bytes before it."""
     framed = Texts.of([BORDER * order + text + BORDER for text in texts.lower()])
