@@ -47,10 +47,11 @@ def test_wording_differences_decide(spark):
 def test_every_notice_of_a_very_long_line_is_located(spark):
     text = f"All rights reserved. Under CC BY-NC 4.0. {prose(200_000, 1)} Offered under the MIT License"
 
-    (found,) = notices_in(spark, [text])
+    found, endless = notices_in(spark, [text, "All rights reserved. " * 20_000])
 
     passages = [text.encode()[notice["start"] : notice["stop"]] for notice in found]
     assert passages == [b"All rights reserved", b"Under CC BY-NC 4.0", b"under the MIT License"]
+    assert len(endless) == 20_000
 
 
 def test_own_templates_tie_in_their_order_and_need_a_cue(spark, no_documents):

@@ -10,6 +10,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +89,7 @@ class _Template:
 
 @dataclass(frozen=True)
 class _Match:
-    """A template aligned with the words of a text from `first` up to `last`."""
+    """A template aligned with the words of a block from `first` up to `last`."""
 
     template: _Template
     saving: float
@@ -117,6 +118,9 @@ class _Scanner:
         texts = [b" ".join(template.words) for template in templates]
         self.plain, *self.primed = (self._compressor(text) for text in (b"", *texts))
         self.full_savings = [self._saved(text, primed) for text, primed in zip(texts, self.primed)]
+        self.reach = max(map(self._radius, templates), default=0)
+        # Boilerplate brings the same block again and again.
+        self.best_match = lru_cache(4096)(self._best_match)
 
     @staticmethod
     def _compressor(template: bytes) -> zstandard.ZstdCompressor:
@@ -136,14 +140,16 @@ class _Scanner:
 
     def scan(self, text: bytes) -> list[dict]:
         words, starts = _split(text)
+        cues = np.searchsorted(starts, [found.start() for found in self.cues.finditer(text)], "right") - 1
         notices, done = [], 0
-        for cue in np.searchsorted(starts, [found.start() for found in self.cues.finditer(text)], "right") - 1:
-            if cue >= done and (match := self._best_match(words, int(cue), done)):
-                done = match.last
+        for cue in cues.tolist():
+            first = max(cue - self.reach, done)
+            if cue >= done and (match := self.best_match(tuple(words[first : cue + self.reach + 1]), cue - first)):
+                done = first + match.last
                 notices.append({
                     "license": match.template.license,
                     "status": match.status,
-                    "start": starts[match.first],
+                    "start": starts[first + match.first],
                     "stop": starts[done - 1] + len(words[done - 1]),
                     "saving": match.saving,
                     "missing": match.missing,
@@ -151,18 +157,18 @@ class _Scanner:
                 })
         return notices
 
-    def _best_match(self, words: list[bytes], cue: int, done: int) -> _Match | None:
+    def _best_match(self, words: Sequence[bytes], cue: int) -> _Match | None:
         """Rank the templates by what they save on the block around a cue, and confirm the best."""
         ranked = []
         for template, primed, full in zip(self.templates, self.primed, self.full_savings):
-            first, last = max(cue - self._radius(template), done), cue + self._radius(template) + 1
+            first, last = max(cue - self._radius(template), 0), cue + self._radius(template) + 1
             ranked.append((self._saved(b" ".join(words[first:last]), primed) / max(full, 1), template, first, last))
         ranked.sort(key=lambda entry: -entry[0])
         matches = (self._confirm(words, cue, *entry) for entry in ranked[: self.winners] if entry[0] > 0)
         return min(filter(None, matches), key=_Match.precedence, default=None)
 
     def _confirm(
-        self, words: list[bytes], cue: int, saving: float, template: _Template, first: int, last: int
+        self, words: Sequence[bytes], cue: int, saving: float, template: _Template, first: int, last: int
     ) -> _Match | None:
         edits, start, stop = closest_passage(template.words, words[first:last], cue - first)
         if edits > self.tolerance * len(template.words):
