@@ -9,7 +9,8 @@ import pytest
 
 from tests.compare import assert_matches_sql, sql_rows
 from tests.rows import tuples
-from tillhouse.queries import customers, marts, monthly, products, quality, streams
+from tillhouse.queries import customers, dashboard, marts, monthly, products, quality, store, streams
+from tillhouse.sources.scratch import materialize
 
 
 @pytest.fixture(params=["medium_tables", "odd_tables"])
@@ -97,3 +98,17 @@ def test_the_monitor_accounts_for_every_delivered_row(spark, odd_tables):
 
     assert [(row.event, row.batch_id) for row in events] == [("batch", number) for number in range(streams.WAVES)]
     assert sum(row.input_rows for row in events) == len(sql_rows(odd_tables, "SELECT * FROM invoice_feed"))
+
+
+def test_the_store_serves_the_overview_and_each_record_that_is_asked_for(spark, odd_tables):
+    served = materialize(store.store_dashboard(spark, odd_tables))
+
+    figures = served.filter("record IS NULL").selectExpr("section", "int(position)", "label", "double(value)")
+    assert_matches_sql(figures, odd_tables, dashboard.DASHBOARD_SNAPSHOT_SQL)
+    for section, sql in [("customer", dashboard.LOOKUP_CUSTOMER_SQL), ("invoice", dashboard.LOOKUP_INVOICE_SQL)]:
+        records = served.filter(served.section == section)
+        first_requests = f"""
+            SELECT min(request_id) AS position, {section}_id::VARCHAR AS label, total_revenue AS value
+            FROM ({sql}) WHERE {section}_id IS NOT NULL GROUP BY ALL"""
+        assert_matches_sql(records.select("position", "label", "value"), odd_tables, first_requests)
+        assert all(str(json.loads(row.record)[f"{section}_id"]) == row.label for row in records.collect())

@@ -8,6 +8,7 @@ from tillhouse import schemas
 from tillhouse.errors import StaleDatasetError
 from tillhouse.jobs.history import History, version_of
 from tillhouse.jobs.marts import MARTS, Mart
+from tillhouse.sources import files
 from tillhouse.sources.layers import Stored, read_layer, replace_layer
 
 LAYERS = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GOLD}
@@ -28,12 +29,15 @@ class Lake:
 
     def current(self, name: str) -> DataFrame:
         """Read Gold or a mart, but refuse one that lacks lines of Silver."""
-        mart = self.mart(name) if name in MARTS else None
-        rows, folder = (mart.read(), mart.folder) if mart else (self.read(name), self.path(name))
+        self.require_current(name)
+        return self.mart(name).read() if name in MARTS else self.read(name)
+
+    def require_current(self, name: str) -> None:
+        folder = self.mart(name).folder if name in MARTS else self.path(name)
+        files.require_complete(self.spark, folder)
         if version_of(self.spark, folder) != self.history().version():
-            remedy = "refresh the marts, or run the gold and marts stages" if mart else "run the gold stage"
+            remedy = "refresh the marts, or run the gold and marts stages" if name in MARTS else "run the gold stage"
             raise StaleDatasetError(f"{name} is older than silver; {remedy}")
-        return rows
 
     def replace(self, layer: str, rows: DataFrame, gathered: bool = False) -> Stored:
         return replace_layer(rows, self.path(layer), LAYERS[layer], gathered, ["invoice"] if layer == "silver" else [])

@@ -16,7 +16,7 @@ from tillhouse.schemas import conform
 from tillhouse.sources import files
 from tillhouse.sources.layers import Stored, write_counted
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import empty_table, union_all
+from tillhouse.sources.tables import empty_table
 
 # A base file is rewritten once this share of its rows has been replaced.
 REWRITE_SHARE = 0.25
@@ -143,12 +143,14 @@ class KeyedTable:
         return _State(base, overlay, key_bytes)
 
     def _latest(self, folders: list[str]) -> DataFrame:
-        """Each key's row from the last of the folders that has one."""
+        """Each key's row from the latest of the versions that has one."""
         if len(folders) < 2:
             return self._scan(folders)
         values = [name for name in self.schema.fieldNames() if name not in self.keys]
+        version = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1).cast("long")
         return (
-            union_all(self._scan([folder]).withColumn("_version", F.lit(place)) for place, folder in enumerate(folders))
+            self._scan(folders)
+            .withColumn("_version", version)
             .groupBy(*self.keys)
             .agg(F.max_by(F.struct(*values), "_version").alias("_row"))
             .select(*self.keys, "_row.*")
