@@ -9,6 +9,7 @@ from tests import odd_shop
 from tests.rows import write_tables
 from tests.sizes import AS_IF_HUGE, lower_size_limits
 from tillhouse.session import build_session
+from tillhouse.sources.scratch import shared_folder
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +53,13 @@ def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def scratch_folder(spark) -> Path:
+    """Where the session's checkpoints and intermediate tables lie."""
+    shared_folder(spark)
+    return Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Change session settings until the test ends."""

@@ -1,12 +1,10 @@
 import random
 from collections import Counter
-from pathlib import Path
 
 import pytest
 
 from tests.rows import frame, tuples
 from tillhouse.operators import cooccurrence
-from tillhouse.sources.scratch import shared_folder
 
 
 def random_baskets() -> list[set[str]]:
@@ -45,11 +43,11 @@ def test_counts_stay_exact_when_baskets_and_best_sellers_are_split(spark, monkey
     assert top_partners(spark, random_baskets(), 3, min_shared) == brute_force(random_baskets(), 3, min_shared)
 
 
-def test_two_long_baskets_full_of_ties_store_nothing_per_pair(spark):
+def test_two_long_baskets_full_of_ties_store_nothing_per_pair(spark, scratch_folder):
     items = sorted(f"{number:04d}" for number in range(3000))
-    before = set(Path(shared_folder(spark)).rglob("part-*"))
+    before = set(scratch_folder.rglob("part-*"))
 
     found = top_partners(spark, [set(items)] * 2, 2, 2)
 
     assert [row[1] for row in found] == [other for item in items for other in sorted({*items[:3]} - {item})[:2]]
-    assert sum(file.stat().st_size for file in set(Path(shared_folder(spark)).rglob("part-*")) - before) < 500 * 6000
+    assert 0 < sum(file.stat().st_size for file in set(scratch_folder.rglob("part-*")) - before) < 500 * 6000

@@ -40,3 +40,13 @@ def test_a_cache_is_released_after_a_failure(spark):
         assert rows.storageLevel.useMemory
         raise KeyError
     assert not rows.storageLevel.useMemory
+
+
+def test_only_the_steps_of_a_stored_result_are_removed(spark, scratch_folder):
+    given = scratch.store(spark.range(5))
+    before = set(scratch_folder.iterdir())
+
+    result = scratch.store_result(lambda rows: scratch.store(scratch.store(rows).filter("id > 2")), given)
+
+    assert (given.count(), result.count()) == (5, 2)
+    assert before < set(scratch_folder.iterdir()) and len(set(scratch_folder.iterdir()) - before) == 1

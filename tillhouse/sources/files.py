@@ -14,18 +14,18 @@ _JOB_TRACES = (
 )
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_local(spark: SparkSession, path: str) -> bool:
-    file_system, _ = _resolve(spark, path)
+    file_system, _ = resolve(spark, path)
     return file_system.getUri().getScheme() == "file"
 
 
@@ -47,21 +47,21 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, ascending; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     file_system.mkdirs(location)
 
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
-    file_system, draft = _resolve(spark, f"{folder}/.{name}.draft")
-    _, target = _resolve(spark, f"{folder}/{name}")
+    file_system, draft = resolve(spark, f"{folder}/.{name}.draft")
+    _, target = resolve(spark, f"{folder}/{name}")
     stream = file_system.create(draft, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -72,7 +72,7 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -2,16 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.session import fill_in_settings, runs_locally
+from tillhouse.sources import files
 
 # Once a result is written, nothing reads the shuffles behind it again.
 _WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The folders that `store` has made inside the innermost `store_result`.
+_steps: ContextVar[list[str]] = ContextVar("steps")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,9 +63,25 @@ def store(frame: DataFrame) -> DataFrame:
     finally:
         for key in filled_in:
             spark.conf.unset(key)
+    _steps.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def store_result(work: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """Store what `work` returns, and then remove the tables that this very call stored on the way to it."""
+    steps: list[str] = []
+    token = _steps.set(steps)
+    try:
+        frame = work(*arguments)
+    finally:
+        _steps.reset(token)
+    result = store(frame)
+    for folder in steps:
+        file_system, location = files.resolve(frame.sparkSession, folder)
+        file_system.delete(location, True)
+    return result
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions inside the block. Lost blocks are recomputed from lineage.
