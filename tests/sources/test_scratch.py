@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import tuples
-from tillhouse.sources import scratch
+from tillhouse.sources import files, scratch
 
 
 def test_workspaces_lie_in_the_folder_that_the_cluster_names():
@@ -42,11 +42,14 @@ def test_a_cache_is_released_after_a_failure(spark):
     assert not rows.storageLevel.useMemory
 
 
-def test_only_the_steps_of_a_stored_result_are_removed(spark, scratch_folder):
-    given = scratch.store(spark.range(5))
-    before = set(scratch_folder.iterdir())
+def test_only_the_steps_of_a_stored_result_are_removed(spark):
+    given, steps = scratch.store(spark.range(5)), []
 
-    result = scratch.store_result(lambda rows: scratch.store(scratch.store(rows).filter("id > 2")), given)
+    def work(rows):
+        steps.append(scratch.store(rows.filter("id > 2")))
+        return steps[0]
+
+    result = scratch.store_result(work, given)
 
     assert (given.count(), result.count()) == (5, 2)
-    assert before < set(scratch_folder.iterdir()) and len(set(scratch_folder.iterdir()) - before) == 1
+    assert {files.exists(spark, path) for path in steps[0].inputFiles()} == {False}
