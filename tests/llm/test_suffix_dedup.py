@@ -7,6 +7,7 @@ import pytest
 from tests.llm.corpus import as_bag, collected, documents, numbered, odd_documents, prose, reworded
 from tillhouse.llm import suffix_dedup
 from tillhouse.llm.suffix_dedup import remove_repeats
+from tillhouse.llm.texts import Texts
 
 
 def assert_like_brute_force(spark, rows: list[dict], length: int) -> dict:
@@ -36,6 +37,7 @@ def test_passages_copies_and_odd_rows(spark):
         f"<{just_enough}>", f"[[{just_enough}]]", f"<{one_short}>", f"[[{one_short}]]",
         just_enough[:200], just_enough[200:], one_short, one_short,
         "z" * 400, "y" * 401, "ha " * 500, passage + " and " + passage,
+        f"{prose(99, 3)} {'na ' * 100_000}{prose(99, 4)}", "na " * 130 + prose(99, 4)[:20], "-" * 399 + "+" + "-" * 399,
         *(reworded(base, 6, seed) for seed in range(8)),
         *(f"{prose(seed, seed)} {passage[seed:]} {prose(40, -seed)}" for seed in range(20, 40)),
     ]
@@ -49,7 +51,7 @@ def test_passages_copies_and_odd_rows(spark):
 def test_hot_cores_are_compared_across_parts(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(suffix_dedup, "PART_SIZE", 3)
     rng = random.Random(2)
-    pieces = ["".join(rng.choices("ab", k=rng.randint(1, 30))) for _ in range(12)]
+    pieces = ["".join(rng.choices("ab", k=rng.randint(1, 30))) for _ in range(12)] + ["a" * 50, "ab" * 20]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 9))) for _ in range(150)]
 
     spans = assert_like_brute_force(spark, numbered(texts), 43)
@@ -57,6 +59,12 @@ def test_hot_cores_are_compared_across_parts(spark, monkeypatch, many_partitions
     assert 20 < sum(map(bool, spans.values())) < 140
 
 
+def test_a_text_of_one_word_a_million_times_has_few_suffixes_to_rank():
+    (sample,) = suffix_dedup._sample(suffix_dedup._Sampling(400), Texts.of([b"word " * 1_000_000])).to_pylist()
+
+    assert len(sample["suffixes"]) < 200 and len(sample["echoes"]) == 1
+
+
 def test_no_documents(no_documents):
     assert remove_repeats(no_documents).collect() == []
 

@@ -11,8 +11,9 @@ belongs to the first sampled suffix in it.
 2. Suffixes that are still tied share that core. Comparing the few bytes on either side of it tells
    exactly which of their windows repeat.
 
-Sampling loses no repeat. First bytes and flanks are compared by 64-bit hashes, so a false match
-needs two windows that are equal but for a part whose hashes collide.
+Equal texts enter once, and so do the suffixes of one text that have the same windows, as in a line
+that is repeated a million times. Sampling loses no repeat. First bytes and flanks are compared by
+64-bit hashes, so a false match needs two windows that differ only where hashes collide.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +37,13 @@ from tillhouse.sources.tables import union_all
 PART_SIZE = 2048
 
 _GRAM = 8
-_SUFFIXES = "array<struct<start:int,samples:int,seed:long>>"
+# Only periodic text has more samples in a window. Its cores end here, and its flanks hold the rest.
+_CORE_SAMPLES = 16
+_SPANS = "array<struct<start:long,stop:long>>"
+_SAMPLE = f"struct<suffixes:array<struct<start:int,samples:int,seed:long,is_echo:boolean>>,echoes:{_SPANS}>"
 _FLANKS = "array<struct<core:long,ties:long,start:int,lead:int,windows:int,flank:binary>>"
 _MATCHES = "text_id long, start long, stop long, core long, window long"
-_REPEATS = "struct<spans:array<struct<start:long,stop:long>>,kept:binary>"
+_REPEATS = f"struct<spans:{_SPANS},kept:binary>"
 
 
 @dataclass(frozen=True)
@@ -57,8 +62,8 @@ class _Sampling:
         """The bytes that decide whether a suffix is sampled, and that give it its first rank."""
         return self.stride + _GRAM
 
-    def suffixes(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each sampled suffix's start, its text, and the number of the last sample in its core."""
+    def suffixes(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each sampled suffix's start, its first window's start, its text, and the last sample in its core."""
         grams = ((texts.octets() * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
         least, width = grams, 1
         while width <= self.stride:
@@ -69,7 +74,9 @@ class _Sampling:
         whole = starts + self.seed <= texts.offsets[owners + 1]
         starts, owners = starts[whole], owners[whole]
         core_limits = np.minimum(starts + self.min_length - self.stride + 1, texts.offsets[owners + 1])
-        return starts, owners, np.searchsorted(starts, core_limits - self.seed, "right") - 1
+        core_stops = np.searchsorted(starts, core_limits - self.seed, "right")
+        firsts = np.where(arrays.run_starts(owners), texts.offsets[owners], np.roll(starts, 1) + 1)
+        return starts, firsts, owners, np.minimum(core_stops, np.arange(len(starts)) + _CORE_SAMPLES) - 1
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
@@ -87,13 +94,12 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     sampling = _Sampling(min_length)
     long_enough = docs.select(text_bytes().alias("text")).filter(F.length("text") >= min_length)
     suffixes = _sampled_suffixes(long_enough, sampling)
-    texts = suffixes.filter("ordinal = 0").select(F.col("position").alias("text_id"), "digest", "copies", "length")
+    texts = suffixes.filter("ordinal = 0").select(F.col("position").alias("text_id"), "digest", "known")
 
     tied = _tied_suffixes(suffixes).groupBy("text_id").agg(F.collect_list("suffix").alias("tied"))
     with_text = tied.join(texts.hint("merge"), "text_id").join(distinct_texts(long_enough).hint("merge"), "digest")
     flanks = with_text.select("text_id", F.inline(per_text(partial(_cut_flanks, sampling), _FLANKS, F.col("tied"))))
-    copies = texts.filter("copies > 1").select("text_id", F.lit(0).alias("start"), F.col("length").alias("stop"))
-    spans = _repeated_windows(flanks, min_length).unionByName(copies)
+    spans = _repeated_windows(flanks, min_length).unionByName(texts.select("text_id", F.inline("known")))
 
     digest, found = free_name(docs, "digest"), free_name(docs, "found")
     by_text = spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "stop")).alias(found))
@@ -103,24 +109,47 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
 
 
 def _sampled_suffixes(docs: DataFrame, sampling: _Sampling) -> DataFrame:
-    """A row per sampled suffix of each different text. Those of one text have consecutive `position`s."""
-
-    def sample(texts: Texts) -> pa.Array:
-        starts, owners, core_ends = sampling.suffixes(texts)
-        found = arrays.records(
-            start=starts - texts.offsets[owners],
-            samples=core_ends - np.arange(len(starts)) + 1,
-            seed=texts.hashes(starts, starts + sampling.seed).view(np.int64),
+    """A row per sampled suffix of each different text, at consecutive `position`s.
+
+    An echo has no `ordinal`. The first row holds the spans that are `known` to repeat from the copies left out.
+    """
+    sample = per_text(partial(_sample, sampling), _SAMPLE).alias("sample")
+    sampled = docs.select(text_digest().alias("digest"), F.length("text").alias("length"), sample)
+    distinct = sampled.groupBy("digest", "length").agg(F.count("*").alias("copies"), F.first("sample").alias("sample"))
+    whole = F.array(F.struct(F.lit(0), "length")).cast(_SPANS)
+    known = F.when(F.col("copies") > 1, whole).otherwise(F.col("sample.echoes"))
+    texts = distinct.select("digest", known.alias("known"), "sample.suffixes")
+    return store(
+        texts.select("digest", "known", F.posexplode("suffixes").alias("number", "suffix")).select(
+            F.monotonically_increasing_id().alias("position"),
+            F.when(~F.col("suffix.is_echo"), F.col("number")).alias("ordinal"),
+            "suffix.*",
+            "digest",
+            F.when(F.col("number") == 0, F.col("known")).alias("known"),
         )
-        return arrays.lists(texts.count_per_text(starts), found)
+    )
+
 
-    sampled = docs.select(
-        text_digest().alias("digest"), F.length("text").alias("length"), per_text(sample, _SUFFIXES).alias("suffixes")
+def _sample(sampling: _Sampling, texts: Texts) -> pa.Array:
+    """The sampled suffixes, and the spans of those whose windows all equal another one's in the same text.
+
+    Of such suffixes the first stands for all. An echo of it stays only if it completes a core.
+    """
+    starts, firsts, owners, core_ends = sampling.suffixes(texts)
+    seeds, stops = texts.hashes(starts, starts + sampling.seed), starts + sampling.min_length
+    suspects = np.flatnonzero(pd.Index(seeds).duplicated(keep=False) & (stops <= texts.offsets[owners + 1]))
+    contexts = pd.Index(texts.hashes(firsts[suspects], stops[suspects]) ^ arrays.mix(owners[suspects]))
+    repeated, is_echo = suspects[contexts.duplicated(keep=False)], np.zeros(len(starts), bool)
+    is_echo[suspects[contexts.duplicated()]] = True
+    samples = np.maximum.accumulate(np.where(is_echo, 0, core_ends)) - np.arange(len(starts)) + 1
+    found = arrays.records(
+        start=starts - texts.offsets[owners], samples=samples, seed=seeds.view(np.int64), is_echo=is_echo
+    )
+    bases = texts.offsets[owners[repeated]]
+    return arrays.records(
+        suffixes=arrays.lists(texts.count_per_text(starts[samples > 0]), found.filter(samples > 0)),
+        echoes=_merged(texts, owners[repeated], firsts[repeated] - bases, stops[repeated] - bases),
     )
-    distinct = sampled.groupBy("digest", "length").agg(F.count("*").alias("copies"), F.first("suffixes").alias("all"))
-    rows = distinct.select("digest", "length", "copies", F.posexplode("all").alias("ordinal", "suffix"))
-    position = F.monotonically_increasing_id().alias("position")
-    return store(rows.select(position, "ordinal", "suffix.*", "digest", "length", "copies"))
 
 
 def _tied_suffixes(suffixes: DataFrame) -> DataFrame:
@@ -130,9 +159,9 @@ def _tied_suffixes(suffixes: DataFrame) -> DataFrame:
     for level in range(32):
         offset = 2**level
         ranked, unfinished = store_counting(_rerank(keyed, key), F.col("samples") > offset)
-        suffix = F.struct("ordinal", (F.col("rank") * 32 + level).alias("core"), "ties").alias("suffix")
+        suffix = F.struct("start", (F.col("rank") * 32 + level).alias("core"), "ties").alias("suffix")
         text_id = (F.col("position") - F.col("ordinal")).alias("text_id")
-        finished.append(ranked.filter(F.col("samples") <= offset).select(text_id, suffix))
+        finished.append(ranked.filter(F.col("samples") <= offset).select(text_id, suffix).dropna())
         if not unfinished:
             break
         # The last step overlaps the ranked prefix, so as to end exactly with the core. A suffix whose
@@ -161,11 +190,10 @@ def _cut_flanks(sampling: _Sampling, texts: Texts, tied: pa.ListArray) -> pa.Arr
 
     Window i starts at `start + i` in the text. Without its core, it starts at i in the `flank`.
     """
-    starts, owners, core_ends = sampling.suffixes(texts)
-    ordinals, cores, ties = (field.to_numpy() for field in tied.flatten().flatten())
-    own = np.repeat(np.searchsorted(starts, texts.offsets[:-1]), arrays.list_lengths(tied)) + ordinals
-    first = np.where(ordinals > 0, starts[own - 1] + 1, texts.offsets[owners[own]])
-    last = np.minimum(starts[own], texts.offsets[owners[own] + 1] - sampling.min_length)
+    starts, firsts, owners, core_ends = sampling.suffixes(texts)
+    places, cores, ties = (field.to_numpy() for field in tied.flatten().flatten())
+    own = np.searchsorted(starts, places + np.repeat(texts.offsets[:-1], arrays.list_lengths(tied)))
+    first, last = firsts[own], np.minimum(starts[own], texts.offsets[owners[own] + 1] - sampling.min_length)
     has_window = first <= last
     own, first, last = own[has_window], first[has_window], last[has_window]
     cuts = np.stack([first, starts[own], starts[core_ends[own]] + sampling.seed, last + sampling.min_length], axis=1)
@@ -232,17 +260,26 @@ def _compare_flanks(batch: pa.RecordBatch, min_length: int) -> Iterator[pa.Recor
     yield spans(kinds, kinds, is_settled=False)
 
 
-def _cut_spans(texts: Texts, found: pa.ListArray) -> pa.Array:
-    """Merge each text's spans and cut them out."""
+def _merged(texts: Texts, owners: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.ListArray:
+    """Each text's maximal spans, from spans within the texts that `owners` names."""
     # One unused position between texts keeps the spans of neighbours apart.
     bases = texts.offsets + np.arange(len(texts) + 1)
-    shift = np.repeat(bases[:-1], arrays.list_lengths(found))
-    starts, stops = arrays.merge_spans(*(field.to_numpy() + shift for field in found.flatten().flatten()))
+    starts, stops = arrays.merge_spans(starts + bases[owners], stops + bases[owners])
     counts = np.diff(np.searchsorted(starts, bases))
-    owners = arrays.owners_of(counts)
+    shifts = np.repeat(bases[:-1], counts)
+    return arrays.lists(counts, arrays.records(start=starts - shifts, stop=stops - shifts))
+
+
+def _cut_spans(texts: Texts, found: pa.ListArray) -> pa.Array:
+    """Merge each text's spans and cut them out."""
+
+    def unpacked(spans: pa.ListArray) -> tuple[np.ndarray, ...]:
+        return arrays.owners_of(arrays.list_lengths(spans)), *(end.to_numpy() for end in spans.flatten().flatten())
+
+    merged = _merged(texts, *unpacked(found))
+    owners, starts, stops = unpacked(merged)
     is_kept = np.ones(len(texts.data), bool)
-    is_kept[arrays.ranges(starts - owners, stops - starts)] = False
+    is_kept[arrays.ranges(starts + texts.offsets[owners], stops - starts)] = False
     removed = np.bincount(owners, stops - starts, len(texts)).astype(np.int64)
     kept = Texts(np.frombuffer(texts.data, np.uint8)[is_kept].tobytes(), arrays.offsets_of(texts.lengths - removed))
-    spans = arrays.records(start=starts - bases[owners], stop=stops - bases[owners])
-    return arrays.records(spans=arrays.lists(counts, spans), kept=pa.array(list(kept), pa.binary()))
+    return arrays.records(spans=merged, kept=pa.array(list(kept), pa.binary()))
