@@ -27,10 +27,13 @@ BLOCKED_HOSTS = [
     for ending in ("com", "net", "org")
 ]
 
+# Texts reach Python in batches of this size. Both sides hold a few of them outside the heap.
+_TEXT_TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": "12m"}
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open `documents`, `labels`, `benchmark` or `pages` in a data folder, and tune a plain session."""
-    fill_in_settings(spark, TUNING)
+    fill_in_settings(spark, TUNING | _TEXT_TUNING)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
