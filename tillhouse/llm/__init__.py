@@ -9,5 +9,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code that they run, so executors need only NumPy, Arrow and the hash and zstd bindings.
+# Tasks carry the code that they run, so executors need the libraries that it uses but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -30,7 +30,7 @@ from tillhouse.llm import arrays
 from tillhouse.llm.frames import distinct_texts, free_name, skew_join, store_counting
 from tillhouse.llm.texts import Texts, per_text, text_bytes, text_digest
 from tillhouse.operators.expand import with_computed_once
-from tillhouse.sources.scratch import store
+from tillhouse.sources.scratch import store, store_result
 from tillhouse.sources.tables import union_all
 
 # Suffixes with more ties than this are compared in parts of about this size, and then across parts.
@@ -91,21 +91,24 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     """
     if min_length < 4 * _GRAM:
         raise ValueError(f"min_length must be at least {4 * _GRAM}")
-    sampling = _Sampling(min_length)
-    long_enough = docs.select(text_bytes().alias("text")).filter(F.length("text") >= min_length)
+    digest, found = free_name(docs, "digest"), free_name(docs, "found")
+    spans = store_result(_repeated_spans, docs, _Sampling(min_length)).toDF(digest, found)
+    marked = skew_join(docs.withColumn(digest, text_digest()), spans, [digest], "left")
+    return with_computed_once(marked, "repeats", per_text(_cut_spans, _REPEATS, F.col(found))).drop(digest, found)
+
+
+def _repeated_spans(docs: DataFrame, sampling: _Sampling) -> DataFrame:
+    """The `digest` of each text that has repeats, with `spans` that cover them and may overlap."""
+    long_enough = docs.select(text_bytes().alias("text")).filter(F.length("text") >= sampling.min_length)
     suffixes = _sampled_suffixes(long_enough, sampling)
     texts = suffixes.filter("ordinal = 0").select(F.col("position").alias("text_id"), "digest", "known")
 
     tied = _tied_suffixes(suffixes).groupBy("text_id").agg(F.collect_list("suffix").alias("tied"))
     with_text = tied.join(texts.hint("merge"), "text_id").join(distinct_texts(long_enough).hint("merge"), "digest")
     flanks = with_text.select("text_id", F.inline(per_text(partial(_cut_flanks, sampling), _FLANKS, F.col("tied"))))
-    spans = _repeated_windows(flanks, min_length).unionByName(texts.select("text_id", F.inline("known")))
-
-    digest, found = free_name(docs, "digest"), free_name(docs, "found")
-    by_text = spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "stop")).alias(found))
-    by_digest = store(by_text.join(texts.hint("merge"), "text_id").select(F.col("digest").alias(digest), found))
-    marked = skew_join(docs.withColumn(digest, text_digest()), by_digest, [digest], "left")
-    return with_computed_once(marked, "repeats", per_text(_cut_spans, _REPEATS, F.col(found))).drop(digest, found)
+    spans = _repeated_windows(flanks, sampling.min_length).unionByName(texts.select("text_id", F.inline("known")))
+    by_text = spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return by_text.join(texts.hint("merge"), "text_id").select("digest", "spans")
 
 
 def _sampled_suffixes(docs: DataFrame, sampling: _Sampling) -> DataFrame:
