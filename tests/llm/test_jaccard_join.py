@@ -51,6 +51,19 @@ def test_groups_and_links_equal_brute_force(spark, monkeypatch, width, percent,
     assert sorted(map(tuple, found), key=repr) == sorted(brute_force(rows, width, percent), key=repr)
 
 
+def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 64)
+    tiles, deal = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *inputs: tiles.append(deal(*inputs)) or tiles[-1])
+    words = prose(150, 1).split()
+    texts = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(5000)]
+
+    found = similarity_groups(documents(spark, numbered(texts)))
+
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 4999, 5000)]
+    assert tiles[0].count() < 10 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = (prose(200, seed) for seed in range(3))
     kept = [document(1, first), document(5, second), document(None, third), document(7, ""), document(8, None)]

@@ -4,10 +4,12 @@
    set's prefix is shuffled. It is longer than the usual one, so that linked sets share not one but
    many of its shingles (Wang, Li and Feng, SIGMOD 2012). Exact counts show that most sets share too
    few with all others together, and those end here.
-2. The rest gather in blocks of bounded size, each set by the longest inverted list that it is on,
-   which brings near copies together. Two blocks form a tile if enough rare shingles connect them.
-3. Each tile is joined by set-relation skipping (see `set_relations`). Any two sets meet in at most
-   one tile, which returns a count and one spanning edge per set instead of its pairs.
+2. The rest gather in families, each set by the longest inverted list that it is on, which brings
+   near copies together. In a large family, the sets close to its consensus form a clique: they all
+   link with each other by the triangle inequality, and are counted instead of compared.
+3. Families that enough rare shingles connect meet in tiles of two bounded blocks, each joined by
+   set-relation skipping (see `set_relations`). Any two sets meet in at most one tile, which returns
+   a count and one spanning edge per set instead of its pairs.
 """
 
 from collections.abc import Iterator
@@ -109,8 +111,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     identity = F.struct("doc_id", "digest")
     first = F.min_by(identity, F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
     key, copy = free_name(docs, "identity"), free_name(docs, "copy")
-    chosen = groups.filter(F.col("group").isNotNull()).groupBy("group").agg(first.alias(key)).select(key)
-    kept = chosen.union(groups.filter(F.col("group").isNull()).select(identity))
+    kept = groups.groupBy("group", F.when(F.col("group").isNull(), identity)).agg(first.alias(key)).select(key)
 
     keyed = docs.withColumn(key, F.struct("doc_id", text_digest().alias("digest")))
     simple = [f"`{name.replace('`', '``')}`" for name, kind in docs.dtypes if "<" not in kind and kind != "variant"]
@@ -134,15 +135,13 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
     )
     sets = store(equal_sets.withColumn("set_id", F.monotonically_increasing_id()))
 
-    blocked = _with_blocks(_candidates(sets))
-    members = skew_join(blocked, _tile_memberships(blocked, shingler.threshold), ["block"])
-    members = store(members.select("set_id", "copies", "digest", "tiles"))
-    with_tokens = members.join(distinct_texts(docs).hint("merge"), "digest").select(
-        "set_id", "copies", "tiles", per_text(shingler.tokens, "array<long>").alias("tokens")
-    )
-    tiles = with_tokens.select(F.inline("tiles"), "set_id", "copies", "tokens").repartition("tile")
-    join_tiles = partial(_join_tiles, shingler.threshold)
-    links = store(tiles.sortWithinPartitions("tile").mapInArrow(join_tiles, "set_id long, root long, links long"))
+    with_text = _candidates(sets).join(distinct_texts(docs).hint("merge"), "digest")
+    candidates = store(with_text.withColumn("tokens", per_text(shingler.tokens, "array<long>")).drop("text", "digest"))
+    members = _with_families(candidates, shingler.threshold)
+    tiles = _tiles(members, _partners(members, shingler.threshold), candidates)
+    compared = tiles.mapInArrow(partial(_join_tiles, shingler.threshold), "set_id long, root long, links long")
+    counted = members.filter("family.is_clique").select("set_id", "family.root", F.col("documents") - F.col("copies"))
+    links = store(compared.union(counted))
 
     found = skew_join(rows.drop("prefix"), _components(sets, links), ["checksum", "size"], "left")
     return found.select(
@@ -169,9 +168,9 @@ def _word_commonness(docs: DataFrame) -> Broadcast:
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
-    """The sets that share enough of their prefix, with their longest inverted list as `home`.
+    """The sets that share enough of their prefix, with a `home` by their longest list and their size.
 
-    Each gives up its most frequent tokens, as many as leave a `quorum` of `tokens` in common with any partner.
+    Each gives up its most frequent tokens, as many as leave a `quorum` of `rare` ones in common with any partner.
     """
     entries = sets.select("set_id", F.explode("prefix").alias("token"))
     lists = store(entries.groupBy("token").agg(F.count("*").alias("listed")).filter("listed > 1"))
@@ -186,45 +185,68 @@ def _candidates(sets: DataFrame) -> DataFrame:
             "size",
             "copies",
             "digest",
-            F.element_at("tokens", -1).alias("home"),
+            F.xxhash64(F.element_at("tokens", -1), F.floor(F.log2("size") * 2)).alias("home"),
             quorum.alias("quorum"),
-            F.slice("tokens", 1, (spare + quorum).cast("int")).alias("tokens"),
+            F.slice("tokens", 1, (spare + quorum).cast("int")).alias("rare"),
         )
     )
 
 
-def _with_blocks(candidates: DataFrame) -> DataFrame:
-    """Add a `block`, which holds sets of like size that have the same home."""
-    homes = candidates.withColumn("band", F.floor(F.log2("size") * 2))
-    parts = F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).alias("parts")
-    dealt = skew_join(homes, homes.groupBy("home", "band").agg(parts), ["home", "band"])
-    return store(dealt.withColumn("block", F.xxhash64("home", "band", F.pmod(F.xxhash64("set_id"), F.col("parts")))))
-
+def _with_families(candidates: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets with their `family` (its first set as `root`, its `blocks`, whether it `is_clique`) and its `documents`.
 
-def _tile_memberships(blocked: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each block, its `tiles`, and whether its sets probe in them, are probed for, or both."""
-    lists = blocked.withColumn("token", F.explode("tokens")).groupBy("token", "block")
+    The consensus of a home holds the tokens that most of its sets have. A clique is named after its
+    consensus, so it also unites the homes that one group of near copies has spread over.
+    """
+    blocks = F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).alias("blocks")
+    large = candidates.groupBy("home").agg(blocks, F.count("*").alias("sets")).filter("blocks > 1")
+    votes = skew_join(candidates, large, ["home"]).select("home", "sets", F.explode("tokens").alias("token"))
+    agreed = votes.groupBy("home", "sets", "token").count().filter("2 * count > sets")
+    consensus = agreed.groupBy("home").agg(F.sort_array(F.collect_list("token")).alias("consensus"))
+
+    overlap, close = F.array_size(F.array_intersect("tokens", "consensus")).cast("long"), (1 + threshold) / 2
+    union = F.col("size") + F.array_size("consensus") - overlap
+    is_clique = (overlap * close.denominator >= union * close.numerator).eqNullSafe(True)
+    name = F.when(is_clique, F.xxhash64("consensus")).otherwise(F.col("home"))
+    members = skew_join(candidates, consensus, ["home"], "left")
+    members = store(members.withColumns({"is_clique": is_clique, "name": name}).drop("home", "tokens", "consensus"))
+    family = F.struct(F.min("set_id").alias("root"), blocks, "is_clique").alias("family")
+    families = members.groupBy("is_clique", "name").agg(family, F.sum("copies").alias("documents"))
+    return store(skew_join(members, families, ["is_clique", "name"]))
+
+
+def _partners(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each family, the `partners` that may hold links to it, itself among them."""
+    lists = members.withColumn("token", F.explode("rare")).groupBy("token", "family")
     sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
     extents = store(lists.agg(*sizes, F.min("quorum").alias("quorum"), F.count("*").alias("sets")))
     sizes_fit = (
         F.least("l.largest", "r.largest") * threshold.denominator
         >= F.greatest("l.smallest", "r.smallest") * threshold.numerator
     )
-    meet = (F.col("l.token") == F.col("r.token")) & (F.col("l.block") < F.col("r.block")) & sizes_fit
-    pairs = (
+    is_open = (F.col("l.family") != F.col("r.family")) | (F.col("l.sets") > 1) & ~F.col("l.family.is_clique")
+    return (
         extents.alias("l")
-        .join(extents.hint("merge").alias("r"), meet)
-        .select("l.block", "r.block", F.greatest("l.quorum", "r.quorum"))
-        .union(extents.filter("sets > 1").select("block", "block", "quorum"))
-        .toDF("probing", "probed", "quorum")
-        .groupBy("probing", "probed")
-        .agg((F.count("*") >= F.min("quorum")).alias("may_link"))
+        .join(extents.hint("merge").alias("r"), (F.col("l.token") == F.col("r.token")) & sizes_fit & is_open)
+        .groupBy("l.family", F.col("r.family").alias("partner"))
+        .agg((F.count("*") >= F.min(F.greatest("l.quorum", "r.quorum"))).alias("may_link"))
         .filter("may_link")
+        .groupBy("family")
+        .agg(F.collect_list("partner").alias("partners"))
     )
-    tiles = store(pairs.withColumn("tile", F.monotonically_increasing_id()))
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("probing", "probed"))))
-    role = F.struct("tile", F.expr("block = probing").alias("probes"), F.expr("block = probed").alias("is_probed"))
-    return sides.groupBy("block").agg(F.collect_list(role).alias("tiles"))
+
+
+def _tiles(members: DataFrame, partners: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each set's tokens once for every block that its own block meets, sorted by `tile`."""
+    meetings = skew_join(members, partners, ["family"]).select("set_id", "family", "partners")
+    visits = candidates.join(meetings.hint("merge"), "set_id").withColumn("partner", F.explode("partners"))
+    visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("partner.blocks") - 1)))
+    own = F.struct("family.root", F.pmod(F.xxhash64("set_id"), F.col("family.blocks")).alias("block"))
+    other = F.struct("partner.root", "block")
+    tile = F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile")
+    roles = (own <= other).alias("probes"), (own >= other).alias("is_probed")
+    dealt = visits.select(tile, *roles, "set_id", "copies", "tokens").repartition("tile")
+    return dealt.sortWithinPartitions("tile", "set_id")
 
 
 def _join_tiles(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +256,7 @@ def _join_tiles(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _join_tile(tile: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
-    """For each set with links in the tile, how many documents they lead to, and one set that names its cluster."""
+    """For each set with links in the tile, how many documents they lead to, and the first set of its cluster."""
     set_ids, copies, probes, is_probed = (
         tile[name].to_numpy(zero_copy_only=False) for name in ("set_id", "copies", "probes", "is_probed")
     )
@@ -245,8 +267,8 @@ def _join_tile(tile: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
         links[probe] += copies[partners].sum()
         links[partners[~probes[partners]]] += copies[probe]
         is_joined = np.zeros(len(sets), bool)
-        is_joined[roots[partners]] = True
-        roots[is_joined[roots]] = roots[probe]
+        is_joined[roots[partners]] = is_joined[roots[probe]] = True
+        roots[is_joined[roots]] = is_joined.argmax()
     linked = np.flatnonzero(links)
     return pa.record_batch({"set_id": set_ids[linked], "root": set_ids[roots[linked]], "links": links[linked]})
 
