@@ -29,7 +29,7 @@ from tillhouse.llm.frames import distinct_texts, free_name, skew_join, sum_vecto
 from tillhouse.llm.set_relations import SetBlock, ceil_times, similar_sets
 from tillhouse.llm.texts import Texts, per_text, slices, text_bytes, text_digest
 from tillhouse.operators.components import connected_components
-from tillhouse.sources.scratch import store
+from tillhouse.sources.scratch import store, store_result
 
 # A block holds about this many shingles, or this many sets if they are small.
 BLOCK_SHINGLES = 2**18
@@ -99,7 +99,7 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
     names no component, unless there is no other. Texts of any length are used whole, other columns
     are ignored, and an empty table gives an empty one.
     """
-    return _grouped(docs, shingle_words, threshold).drop("group")
+    return store_result(_grouped, docs, shingle_words, threshold).drop("group")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -107,7 +107,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Null ids come last, and the text decides between equal ids. Of rows that agree in both, one stays.
     """
-    groups = _grouped(docs, shingle_words, threshold)
+    groups = store_result(_grouped, docs, shingle_words, threshold)
     identity = F.struct("doc_id", "digest")
     first = F.min_by(identity, F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
     key, copy = free_name(docs, "identity"), free_name(docs, "copy")
@@ -117,7 +117,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     simple = [f"`{name.replace('`', '``')}`" for name, kind in docs.dtypes if "<" not in kind and kind != "variant"]
     among_repeats = Window.partitionBy(key).orderBy(F.xxhash64(*simple))
     distinct = keyed.withColumn(copy, F.row_number().over(among_repeats)).filter(F.col(copy) == 1)
-    return distinct.join(store(kept).hint("merge"), key, "left_semi").drop(key, copy)
+    return distinct.join(kept.hint("merge"), key, "left_semi").drop(key, copy)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
