@@ -29,6 +29,11 @@ def free_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def long_array(values: Iterable[int]) -> Column:
+    """An array literal that stays cheap to plan with thousands of values."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A sort-merge join on equally named keys, where null matches null and Spark may split hot keys.
 
@@ -91,8 +96,7 @@ def with_prefix_sums(frame: DataFrame, order: Sequence[Column | str], weight: st
     rows, weights = zip(*(totals.get(number, (0, 0)) for number in range(max(totals, default=0) + 1)))
 
     def with_earlier_ranges(name: str, sums: Sequence[int]) -> Column:
-        starts = F.split(F.lit(",".join(map(str, accumulate(sums, initial=0)))), ",").cast("array<long>")
-        return F.col(name) + F.get(starts, F.col("range"))
+        return F.col(name) + F.get(long_array(accumulate(sums, initial=0)), F.col("range"))
 
     shifted = {field.name: with_earlier_ranges(field.name, sums) for field, sums in zip(added, (rows, weights))}
     return summed.withColumns(shifted).drop("range"), sum(weights)

@@ -171,11 +171,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its place among 40 shards of near equal bytes, clustered by source, language and length."""
-    docs, law = corpus_table(spark, data_dir, "documents"), "bytes"
+    docs, law = corpus_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(text_bytes())), "bytes"
     return assign_shards(docs, recipe.SHARD_DIMENSIONS, recipe.SHARDS, law).select(
         "doc_id",
         "placement.size",
-        F.crc32(text_bytes()).alias("text_crc32"),
+        "text_crc32",
         F.lit(law).alias("law"),
         "placement.shard",
         "placement.slot",

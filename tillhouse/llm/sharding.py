@@ -4,17 +4,19 @@ Each dimension is quantised into cells of about equal population. Rows are sorte
 index on the curve, on which neighbours are close in every dimension, and the order is cut into runs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.llm.frames import with_prefix_sums
+from tillhouse.llm.frames import free_name, long_array, with_prefix_sums
 from tillhouse.llm.texts import text_bytes
+from tillhouse.operators.placement import task_count
+from tillhouse.sources.scratch import store
 
 # What a stored record takes besides its text.
 RECORD_OVERHEAD = 16
@@ -35,8 +37,8 @@ def assign_shards(
     under `rows` the counts are at most one apart.
 
     Nulls lie in a dimension's lowest cell, and a null text has only the overhead. Rows in one cell
-    are ordered by doc_id and text, so any hot value is cut like the rest. Repeated rows get slots of
-    their own. An empty table gives an empty one.
+    are ordered by a hash of doc_id and text, so any hot value is cut like the rest. Repeated rows get
+    slots of their own. An empty table gives an empty one.
     """
     if shards < 1 or balance not in ("bytes", "rows"):
         raise ValueError("ask for one shard at least, balanced by 'bytes' or 'rows'")
@@ -44,22 +46,40 @@ def assign_shards(
         raise ValueError("give dimensions of 1 to 16 bits each, and 62 bits in all")
     values = [_comparable(docs, dimension) for dimension in dimensions]
     size = F.length(text_bytes()).cast("long") + RECORD_OVERHEAD
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        size.alias("size"),
-        (size if balance == "bytes" else F.lit(1)).cast("long").alias("weight"),
-        _curve_index(values, _cell_limits(docs, values, 2**bits), bits).alias("curve_index"),
-        F.xxhash64(text_bytes()).alias("content"),
+    key, piece, start = (free_name(docs, column) for column in ("curve_key", "piece", "piece_start"))
+    keyed = docs.withColumn(
+        key,
+        F.struct(
+            _curve_index(values, _cell_limits(docs, values, 2**bits), bits).alias("curve_index"),
+            F.xxhash64("doc_id", text_bytes()).alias("tie"),
+            size.alias("size"),
+            (size if balance == "bytes" else F.lit(1)).cast("long").alias("weight"),
+        ),
     )
-    ordered, total = with_prefix_sums(rows, ["curve_index", "row.doc_id", "content"], "weight")
 
-    # A row goes to the shard that its middle falls into.
-    middle = "CAST(2 * weight_before + weight AS DECIMAL(24, 0))"
-    cut = ordered.withColumn("shard", F.expr(f"CAST({middle} * {shards} DIV {max(2 * total, 1)} AS INT)"))
-    starts = cut.groupBy("shard").agg(F.min("rows_before").alias("first_row"))
-    placement = F.struct("size", "curve_index", "shard", (F.col("rows_before") - F.col("first_row")).alias("slot"))
-    placed = F.col("row").withField(name, placement).alias("row")
-    return cut.join(F.broadcast(starts), "shard").select(placed).select("row.*")
+    # The keys alone are sorted first. That cuts the curve into pieces of equal bytes, one per task,
+    # and tells where each piece and shard starts. The documents then travel once, to their piece.
+    keys = store(keyed.select(F.col(key).alias("key"), f"{key}.size", f"{key}.weight"))
+    ordered, total = with_prefix_sums(keys, ["key"], "weight")
+    by_bytes = (ordered, total) if balance == "bytes" else with_prefix_sums(keys, ["key"], "size")
+    pieces, piece_of = _pieces(*by_bytes, task_count(docs))
+    first = F.min(F.struct("rows_before", "weight_before")).alias(start)
+    piece_starts = ordered.withColumn(piece, piece_of("key")).groupBy(piece).agg(first)
+
+    def shard_of(weight_before: Column, weight: Column) -> Column:
+        """A row goes to the shard that its middle falls into."""
+        scaled = (2 * weight_before + weight).cast("decimal(24,0)") * shards
+        return F.call_function("div", scaled, F.lit(max(2 * total, 1))).cast("int")
+
+    first_rows = dict(ordered.groupBy(shard_of(F.col("weight_before"), F.col("weight"))).min("rows_before").collect())
+    along = Window.partitionBy(piece).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    weight = F.col(key)["weight"]
+    shard = shard_of(F.col(start)["weight_before"] + F.sum(weight).over(along) - weight, weight)
+    first_row = F.get(long_array(first_rows.get(number, 0) for number in range(shards)), shard)
+    slot = F.col(start)["rows_before"] + F.row_number().over(along) - 1 - first_row
+    placement = F.struct(f"{key}.size", f"{key}.curve_index", shard.alias("shard"), slot.alias("slot"))
+    dealt = keyed.withColumn(piece, piece_of(key)).repartitionById(pieces, piece)
+    return dealt.join(F.broadcast(piece_starts), piece, "left").withColumn(name, placement).drop(key, piece, start)
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
@@ -100,6 +120,20 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return gray
 
 
+def _pieces(ordered: DataFrame, total: int, count: int) -> tuple[int, Callable[[str], Column]]:
+    """Cut ordered keys into at most `count` pieces of about equal weight: their number, and the piece of a key."""
+    starts = ordered.groupBy(F.floor(F.col("weight_before") / max(total, 1) * count)).agg(F.min("key")).collect()
+    layout = np.dtype([("curve_index", np.int64), ("tie", np.int64)])
+    bounds = np.array(sorted({first[:2] for _, first in starts})[1:], layout)
+
+    @F.arrow_udf("int")
+    def piece_of(keys: pa.Array) -> pa.Array:
+        places = np.rec.fromarrays([keys.field(name).to_numpy() for name in layout.names], dtype=layout)
+        return pa.array(bounds.searchsorted(places, "right"), pa.int32())
+
+    return len(bounds) + 1, piece_of
+
+
 def _comparable(docs: DataFrame, dimension: Column | str) -> Column:
     """A dimension as a `number` or a `label`, so that all dimensions share one type."""
     value = F.col(dimension) if isinstance(dimension, str) else dimension
