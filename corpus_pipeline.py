@@ -7,6 +7,8 @@ Every stage takes texts of any length whole, passes further columns through what
 gives no rows for none. Its own docstring says what becomes of nulls, ties and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from tillhouse.llm.frames import free_name
 from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.recipe import corpus_table
-from tillhouse.llm.sharding import assign_shards
-from tillhouse.sources.scratch import store
+from tillhouse.llm.sharding import assign_shards, write_shards
+from tillhouse.session import build_session
+from tillhouse.sources.scratch import store_result
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,5 +70,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
     docs = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(stage, spark, docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("out", help="new folder for one Parquet file per shard")
+    arguments = parser.parse_args()
+    write_shards(run(build_session(), arguments.tables), arguments.out, "shard", "slot")

@@ -82,13 +82,13 @@ def assign_shards(
     return dealt.join(F.broadcast(piece_starts), piece, "left").withColumn(name, placement).drop(key, piece, start)
 
 
-def write_shards(placed: DataFrame, path: str) -> None:
+def write_shards(placed: DataFrame, path: str, shard: str = "placement.shard", slot: str = "placement.slot") -> None:
     """Write a new folder with one Parquet file per shard, in slot order, under `shard=N`.
 
     Readers skip files by Parquet's own minimum and maximum per column.
     """
-    rows = placed.withColumn("shard", F.col("placement.shard"))
-    rows.repartition("shard").sortWithinPartitions("shard", "placement.slot").write.partitionBy("shard").parquet(path)
+    rows = placed.withColumn("shard", F.col(shard)).repartitionById(task_count(placed), "shard")
+    rows.sortWithinPartitions("shard", slot).write.partitionBy("shard").parquet(path)
 
 
 def shard_manifest(placed: DataFrame, columns: Sequence[str]) -> DataFrame:
