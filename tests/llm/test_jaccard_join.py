@@ -53,15 +53,15 @@ def test_groups_and_links_equal_brute_force(spark, monkeypatch, width, percent,
 
 def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 64)
-    tiles, deal = [], jaccard_join._tiles
-    monkeypatch.setattr(jaccard_join, "_tiles", lambda *inputs: tiles.append(deal(*inputs)) or tiles[-1])
+    shipped, deal = [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *inputs: shipped.append(deal(*inputs).count()) or deal(*inputs))
     words = prose(150, 1).split()
     texts = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(5000)]
 
     found = similarity_groups(documents(spark, numbered(texts)))
 
     assert found.groupBy("component_id", "n_links").count().collect() == [(0, 4999, 5000)]
-    assert tiles[0].count() < 10 * len(texts)
+    assert shipped[0] < 10 * len(texts)
 
 
 def test_one_row_of_each_group_stays(spark):
