@@ -51,17 +51,56 @@ def test_groups_and_links_equal_brute_force(spark, monkeypatch, width, percent,
     assert sorted(map(tuple, found), key=repr) == sorted(brute_force(rows, width, percent), key=repr)
 
 
-def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+def test_groups_joined_around_central_sets_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
+    rows = near_copies()
+
+    kept = drop_near_duplicates(documents(spark, rows)).select("doc_id").collect()
+
+    assert sorted(row.doc_id for row in kept) == sorted({name for _, _, name, _ in brute_force(rows, 5, 80)})
+
+
+@pytest.fixture
+def shipped(monkeypatch) -> list[int]:
+    """How many sets each join sends to its tiles, which hold blocks of 64."""
+    counts, deal = [], jaccard_join._tiles
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 64)
-    shipped, deal = [], jaccard_join._tiles
-    monkeypatch.setattr(jaccard_join, "_tiles", lambda *inputs: shipped.append(deal(*inputs).count()) or deal(*inputs))
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda *inputs: counts.append(deal(*inputs).count()) or deal(*inputs))
+    return counts
+
+
+def edited_copies(count: int, edits: int) -> list[str]:
+    """Copies of one text of 150 words, in each of which some evenly spaced words are its own."""
     words = prose(150, 1).split()
-    texts = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(5000)]
+    return [
+        " ".join(f"edit{n}" if (at - n) % (150 // edits) == 0 else word for at, word in enumerate(words))
+        for n in range(count)
+    ]
+
+
+def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, shipped):
+    texts = edited_copies(20_000, edits=1)
 
     found = similarity_groups(documents(spark, numbered(texts)))
 
-    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 4999, 5000)]
-    assert shipped[0] < 10 * len(texts)
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 19_999, 20_000)]
+    assert shipped[0] < 2 * len(texts)
+
+
+def test_copies_that_link_with_their_original_but_hardly_each_other_are_not_compared(spark, shipped):
+    texts = [*edited_copies(3000, edits=3), prose(150, 1)]
+
+    assert [row.doc_id for row in drop_near_duplicates(documents(spark, numbered(texts))).collect()] == [0]
+    assert shipped[0] < 5 * len(texts)
+
+
+def test_pages_of_one_template_are_not_compared(spark, shipped):
+    texts = [f"{prose(150, 1)} {prose(25, seed)}" for seed in range(2, 3002)]
+
+    found = similarity_groups(documents(spark, numbered([*texts, f"{texts[7]} again"])))
+
+    assert sorted(found.filter("n_links > 0").select("doc_id", "component_id").collect()) == [(7, 7), (3000, 7)]
+    assert shipped[0] < 5 * len(texts)
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -6,7 +6,9 @@
    few with all others together, and those end here.
 2. The rest gather in families, each set by the longest inverted list that it is on, which brings
    near copies together. In a large family, the sets close to its consensus form a clique: they all
-   link with each other by the triangle inequality, and are counted instead of compared.
+   link with each other by the triangle inequality, and are counted instead of compared. Where only
+   groups are asked for, all sets that link with its most central one are joined likewise. Sets with
+   too many shingles of their own, such as the pages of one template, are never compared either.
 3. Families that enough rare shingles connect meet in tiles of two bounded blocks, each joined by
    set-relation skipping (see `set_relations`). Any two sets meet in at most one tile, which returns
    a count and one spanning edge per set instead of its pairs.
@@ -21,7 +23,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
@@ -99,7 +101,7 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
     names no component, unless there is no other. Texts of any length are used whole, other columns
     are ignored, and an empty table gives an empty one.
     """
-    return store_result(_grouped, docs, shingle_words, threshold).drop("group")
+    return store_result(partial(_grouped, count_links=True), docs, shingle_words, threshold).drop("group")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -107,7 +109,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Null ids come last, and the text decides between equal ids. Of rows that agree in both, one stays.
     """
-    groups = store_result(_grouped, docs, shingle_words, threshold)
+    groups = store_result(partial(_grouped, count_links=False), docs, shingle_words, threshold)
     identity = F.struct("doc_id", "digest")
     first = F.min_by(identity, F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
     key, copy = free_name(docs, "identity"), free_name(docs, "copy")
@@ -120,7 +122,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return distinct.join(kept.hint("merge"), key, "left_semi").drop(key, copy)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _grouped(docs: DataFrame, shingle_words: int, threshold: float, count_links: bool) -> DataFrame:
     """The `similarity_groups` with a `group` that does not rely on ids. It is null for empty sets."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold lies above 0 and up to 1")
@@ -137,14 +139,14 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
 
     with_text = _candidates(sets).join(distinct_texts(docs).hint("merge"), "digest")
     candidates = store(with_text.withColumn("tokens", per_text(shingler.tokens, "array<long>")).drop("text", "digest"))
-    members = _with_families(candidates, shingler.threshold)
+    members = _with_families(candidates, shingler.threshold, count_links)
     tiles = _tiles(members, _partners(members, shingler.threshold), candidates)
     compared = tiles.mapInArrow(partial(_join_tiles, shingler.threshold), "set_id long, root long, links long")
-    counted = members.filter("family.is_clique").select("set_id", "family.root", F.col("documents") - F.col("copies"))
+    counted = members.filter("family.is_joined").select("set_id", "family.root", F.col("documents") - F.col("copies"))
     links = store(compared.union(counted))
 
     found = skew_join(rows.drop("prefix"), _components(sets, links), ["checksum", "size"], "left")
-    return found.select(
+    groups = found.select(
         "doc_id",
         "digest",
         F.col("size").alias("n_shingles"),
@@ -152,6 +154,7 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         "group",
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def _word_commonness(docs: DataFrame) -> Broadcast:
@@ -192,42 +195,98 @@ def _candidates(sets: DataFrame) -> DataFrame:
     )
 
 
-def _with_families(candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets with their `family` (its first set as `root`, its `blocks`, whether it `is_clique`) and its `documents`.
+def _with_families(candidates: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
+    """The sets with their `family`, its `documents`, and the size of their `widest` possible partner in the crowd.
 
-    The consensus of a home holds the tokens that most of its sets have. A clique is named after its
-    consensus, so it also unites the homes that one group of near copies has spread over.
+    The crowd is all sets in homes of more than one block. A family has its first set as `root`, its
+    `blocks`, its least `remoteness`, and whether it `is_joined` without comparing its sets.
     """
     blocks = F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).alias("blocks")
     large = candidates.groupBy("home").agg(blocks, F.count("*").alias("sets")).filter("blocks > 1")
-    votes = skew_join(candidates, large, ["home"]).select("home", "sets", F.explode("tokens").alias("token"))
-    agreed = votes.groupBy("home", "sets", "token").count().filter("2 * count > sets")
-    consensus = agreed.groupBy("home").agg(F.sort_array(F.collect_list("token")).alias("consensus"))
+    crowd = skew_join(candidates, large, ["home"])
+    ballots = crowd.withColumn("token", F.explode("tokens")).groupBy("home", "sets", "token")
+    votes = store(ballots.agg(F.count("*").alias("votes"), F.min("set_id").alias("set_id")))
+
+    centres, radius = _consensus(votes), (1 + threshold) / 2
+    if not count_links:
+        centres, radius = _most_central(candidates, centres), threshold
+    members = _with_remoteness(_with_centre(candidates, store(centres), radius), votes, threshold)
+    name = F.coalesce("centre", F.xxhash64("home", "remoteness"))
+    members = store(members.withColumns({"is_joined": F.isnotnull("centre"), "name": name}).drop("home", "centre"))
+    family = F.struct(F.min("set_id").alias("root"), blocks, F.min("remoteness").alias("remoteness"), "is_joined")
+    families = members.groupBy("is_joined", "name").agg(family.alias("family"), F.sum("copies").alias("documents"))
+    return store(skew_join(members, families, ["is_joined", "name"]))
+
+
+def _consensus(votes: DataFrame) -> DataFrame:
+    """Per large home, the tokens that most of its sets have as its `centre`, and its `leader`.
+
+    Copies whose edits hit their group's longest list have other homes. Those follow the largest home
+    that agrees on the same tokens, or every copy would be compared with a share of all others.
+    """
+    agreed = votes.filter("2 * votes > sets")
+    leaders = agreed.groupBy("token").agg(F.max(F.struct("sets", "home"))["home"].alias("leader"))
+    return skew_join(agreed, leaders, ["token"]).groupBy("home").agg(
+        F.mode("leader", deterministic=True).alias("leader"), F.collect_list("token").alias("centre")
+    )
+
+
+def _most_central(candidates: DataFrame, consensus: DataFrame) -> DataFrame:
+    """Move each centre to the set of its home that is nearest to it."""
+    overlap, union = _overlap_and_union(F.col("tokens"), F.col("centre"))
+    nearest = F.max_by("tokens", F.struct(overlap / union, "set_id")).alias("centre")
+    return skew_join(candidates, consensus, ["home"]).groupBy("home", "leader").agg(nearest)
+
+
+def _with_centre(candidates: DataFrame, centres: DataFrame, radius: Fraction) -> DataFrame:
+    """Add whether a set is `in_crowd`, and as `centre` the home whose centre it is this similar to, leaders first."""
+
+    def if_near(centre: str, home: str) -> Column:
+        overlap, union = _overlap_and_union(F.col("tokens"), F.col(centre))
+        return F.when(overlap * radius.denominator >= union * radius.numerator, F.col(home))
+
+    both = skew_join(centres, centres.selectExpr("home AS leader", "centre AS leading"), ["leader"])
+    centre = F.coalesce(if_near("leading", "leader"), if_near("centre", "home"))
+    placed = skew_join(candidates, both, ["home"], "left").withColumn("in_crowd", F.isnotnull("leader"))
+    return placed.withColumn("centre", centre).drop("tokens", "leader", "leading")
+
+
+def _with_remoteness(members: DataFrame, votes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Bound the partners that a set can have in the crowd by the tokens that it alone has there.
+
+    Its `remoteness` is 2 if it can have none, 1 if only smaller ones, and else 0. So two sets never
+    link if theirs add up to 2. Outside the crowd, this and `widest` are null.
+    """
+    holders = votes.groupBy("token").agg(F.sum("votes").alias("votes"), F.min("set_id").alias("set_id"))
+    private = holders.filter("votes = 1").groupBy("set_id").agg(F.count("*").alias("private"))
+    size, (numerator, denominator) = F.col("size"), threshold.as_integer_ratio()
+    shared = F.when(F.col("in_crowd"), size - F.coalesce("private", F.lit(0)))
+    widest = F.call_function("div", shared * (numerator + denominator), F.lit(numerator)) - size
+    remoteness = (widest < size).cast("int") + (shared * denominator < size * numerator).cast("int")
+    measured = members.join(private.hint("merge"), "set_id", "left")
+    return measured.withColumns({"widest": widest, "remoteness": remoteness}).drop("in_crowd", "private")
+
 
-    overlap, close = F.array_size(F.array_intersect("tokens", "consensus")).cast("long"), (1 + threshold) / 2
-    union = F.col("size") + F.array_size("consensus") - overlap
-    is_clique = (overlap * close.denominator >= union * close.numerator).eqNullSafe(True)
-    name = F.when(is_clique, F.xxhash64("consensus")).otherwise(F.col("home"))
-    members = skew_join(candidates, consensus, ["home"], "left")
-    members = store(members.withColumns({"is_clique": is_clique, "name": name}).drop("home", "tokens", "consensus"))
-    family = F.struct(F.min("set_id").alias("root"), blocks, "is_clique").alias("family")
-    families = members.groupBy("is_clique", "name").agg(family, F.sum("copies").alias("documents"))
-    return store(skew_join(members, families, ["is_clique", "name"]))
+def _overlap_and_union(one: Column, other: Column) -> tuple[Column, Column]:
+    overlap = F.array_size(F.array_intersect(one, other)).cast("long")
+    return overlap, F.array_size(one) - overlap + F.array_size(other)
 
 
 def _partners(members: DataFrame, threshold: Fraction) -> DataFrame:
     """For each family, the `partners` that may hold links to it, itself among them."""
     lists = members.withColumn("token", F.explode("rare")).groupBy("token", "family")
-    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
+    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("widest").alias("widest")
     extents = store(lists.agg(*sizes, F.min("quorum").alias("quorum"), F.count("*").alias("sets")))
     sizes_fit = (
         F.least("l.largest", "r.largest") * threshold.denominator
         >= F.greatest("l.smallest", "r.smallest") * threshold.numerator
     )
-    is_open = (F.col("l.family") != F.col("r.family")) | (F.col("l.sets") > 1) & ~F.col("l.family.is_clique")
+    remoteness = F.col("l.family.remoteness") + F.col("r.family.remoteness")
+    in_reach = remoteness.isNull() | (remoteness < 2) & F.expr("l.widest >= r.smallest AND r.widest >= l.smallest")
+    is_open = (F.col("l.family.root") != F.col("r.family.root")) | (F.col("l.sets") > 1) & ~F.col("l.family.is_joined")
     return (
         extents.alias("l")
-        .join(extents.hint("merge").alias("r"), (F.col("l.token") == F.col("r.token")) & sizes_fit & is_open)
+        .join(extents.hint("merge").alias("r"), (F.col("l.token") == F.col("r.token")) & sizes_fit & in_reach & is_open)
         .groupBy("l.family", F.col("r.family").alias("partner"))
         .agg((F.count("*") >= F.min(F.greatest("l.quorum", "r.quorum"))).alias("may_link"))
         .filter("may_link")
