@@ -42,6 +42,17 @@ def test_shards_are_even_runs_of_the_curve(spark, many_partitions, balance):
     assert np.abs(loads - loads.mean()).max() < weights.max()
 
 
+def test_one_much_repeated_row_is_spread_over_all_tasks(spark, many_partitions):
+    rows = [document(None, "the same row")] * 1200 + [document(n, f"row {n:08d}") for n in range(400)]
+
+    placed = assign_shards(documents(spark, rows), DIMENSIONS, 4)
+
+    found = collected(placed.withColumn("task", F.spark_partition_id()))
+    assert as_bag(found) == as_bag(rows)
+    assert {(row["placement"]["shard"], row["placement"]["slot"]) for row in found} == {*product(range(4), range(400))}
+    assert max(Counter(row["task"] for row in found).values()) <= len(rows) / 6
+
+
 def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     rng = random.Random(0)
     lengths = [int(2 ** rng.uniform(8, 24)) for _ in range(2000)]

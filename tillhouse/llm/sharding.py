@@ -21,6 +21,8 @@ from tillhouse.sources.scratch import store
 # What a stored record takes besides its text.
 RECORD_OVERHEAD = 16
 
+_PLACE = np.dtype([("curve_index", np.int64), ("tie", np.int64), ("copy", np.int64)])
+
 
 def assign_shards(
     docs: DataFrame,
@@ -38,7 +40,7 @@ def assign_shards(
 
     Nulls lie in a dimension's lowest cell, and a null text has only the overhead. Rows in one cell
     are ordered by a hash of doc_id and text, so any hot value is cut like the rest. Repeated rows get
-    slots of their own. An empty table gives an empty one.
+    slots of their own, and many of them are spread over tasks. An empty table gives an empty one.
     """
     if shards < 1 or balance not in ("bytes", "rows"):
         raise ValueError("ask for one shard at least, balanced by 'bytes' or 'rows'")
@@ -52,6 +54,7 @@ def assign_shards(
         F.struct(
             _curve_index(values, _cell_limits(docs, values, 2**bits), bits).alias("curve_index"),
             F.xxhash64("doc_id", text_bytes()).alias("tie"),
+            F.lit(0).cast("long").alias("copy"),
             size.alias("size"),
             (size if balance == "bytes" else F.lit(1)).cast("long").alias("weight"),
         ),
@@ -59,10 +62,12 @@ def assign_shards(
 
     # The keys alone are sorted first. That cuts the curve into pieces of equal bytes, one per task,
     # and tells where each piece and shard starts. The documents then travel once, to their piece.
-    keys = store(keyed.select(F.col(key).alias("key"), f"{key}.size", f"{key}.weight"))
-    ordered, total = with_prefix_sums(keys, ["key"], "weight")
-    by_bytes = (ordered, total) if balance == "bytes" else with_prefix_sums(keys, ["key"], "size")
-    pieces, piece_of = _pieces(*by_bytes, task_count(docs))
+    ordered, total, first_keys = _sorted_keys(keyed, key, balance)
+    if len(set(first_keys)) < len(first_keys):
+        # One repeated row fills whole pieces. Numbers tell its copies apart, and storing pins them.
+        keyed = store(keyed.withColumn(key, F.col(key).withField("copy", F.monotonically_increasing_id())))
+        ordered, total, first_keys = _sorted_keys(keyed, key, balance)
+    pieces, piece_of = max(len(first_keys), 1), _piece_finder(first_keys)
     first = F.min(F.struct("rows_before", "weight_before")).alias(start)
     piece_starts = ordered.withColumn(piece, piece_of("key")).groupBy(piece).agg(first)
 
@@ -120,18 +125,24 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return gray
 
 
-def _pieces(ordered: DataFrame, total: int, count: int) -> tuple[int, Callable[[str], Column]]:
-    """Cut ordered keys into at most `count` pieces of about equal weight: their number, and the piece of a key."""
-    starts = ordered.groupBy(F.floor(F.col("weight_before") / max(total, 1) * count)).agg(F.min("key")).collect()
-    layout = np.dtype([("curve_index", np.int64), ("tie", np.int64)])
-    bounds = np.array(sorted({first[:2] for _, first in starts})[1:], layout)
+def _sorted_keys(keyed: DataFrame, key: str, balance: str) -> tuple[DataFrame, int, list[tuple]]:
+    """The keys with their prefix sums, their whole weight, and the first key of each task's share of the bytes."""
+    keys = store(keyed.select(F.col(key).alias("key"), f"{key}.size", f"{key}.weight"))
+    ordered, total = with_prefix_sums(keys, ["key"], "weight")
+    by_bytes, size = (ordered, total) if balance == "bytes" else with_prefix_sums(keys, ["key"], "size")
+    shares = by_bytes.groupBy(F.floor(F.col("weight_before") / max(size, 1) * task_count(keyed)))
+    return ordered, total, sorted(first[: len(_PLACE)] for _, first in shares.agg(F.min("key")).collect())
+
+
+def _piece_finder(first_keys: list[tuple]) -> Callable[[str], Column]:
+    bounds = np.array(first_keys[1:], _PLACE)
 
     @F.arrow_udf("int")
     def piece_of(keys: pa.Array) -> pa.Array:
-        places = np.rec.fromarrays([keys.field(name).to_numpy() for name in layout.names], dtype=layout)
+        places = np.rec.fromarrays([keys.field(name).to_numpy() for name in _PLACE.names], dtype=_PLACE)
         return pa.array(bounds.searchsorted(places, "right"), pa.int32())
 
-    return len(bounds) + 1, piece_of
+    return piece_of
 
 
 def _comparable(docs: DataFrame, dimension: Column | str) -> Column:
