@@ -2,11 +2,13 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import as_bag, collected, document, documents, odd_documents, prose, words_of
+from tillhouse.llm import frames
 from tillhouse.llm.mixing import fill_budget, mix_sources, plan_mix
 
 
@@ -67,6 +69,18 @@ def test_budgets_are_met_by_seed_alone_among_odd_rows_and_copies(spark, many_par
         assert max(copies) <= min(min(copies) + 1, 3) and (source != "web" or copies == {0})
 
 
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
+def test_a_cut_among_repeated_rows_is_exact_and_moves_texts_only_if_it_must(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [document(None, "one and the same")] * 900 + [document(n, f"text {n}", None) for n in range(200)]
+
+    planned = plan_mix(documents(spark, rows), {"web": 9, None: 1}, budget_share=0.5)
+
+    taken = Counter((row["source"], row["mix"]["copies"]) for row in collected(planned))
+    assert taken == {("web", 0): 450, ("web", 1): 450, (None, 0): 100, (None, 1): 100}
+    assert ("hashpartitioning" in planned._jdf.queryExecution().executedPlan().toString()) == (not broadcast_bytes)
+
+
 def test_rows_are_repeated_unchanged(spark):
     small, large = [document(1, "a b", "small")], [document(2, "c d e f", "large")]
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.texts import text_bytes, text_digest
+from tillhouse.operators.joins import BROADCAST_BYTES, row_bytes
 from tillhouse.sources.scratch import store
 
 
@@ -40,9 +41,19 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     Spark splits a skewed partition only if both sides come straight from a shuffle. Packing the keys
     into one struct ensures this even where `table` was just grouped by them.
     """
+    return _packed_join(rows, table, keys, how, "merge")
+
+
+def lookup_join(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A `skew_join` that leaves the rows where they are if the stored table is measured to fit a broadcast."""
+    size = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
+    return _packed_join(rows, stored, keys, how, "broadcast" if size <= BROADCAST_BYTES else "merge")
+
+
+def _packed_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, strategy: str) -> DataFrame:
     packed = free_name(rows, "join_key")
     table = table.withColumn(packed, F.struct(*keys)).drop(*keys)
-    joined = rows.withColumn(packed, F.struct(*keys)).drop(*keys).join(table.hint("merge"), packed, how)
+    joined = rows.withColumn(packed, F.struct(*keys)).drop(*keys).join(table.hint(strategy), packed, how)
     return joined.withColumns({key: F.col(packed)[key] for key in keys}).drop(packed)
 
 

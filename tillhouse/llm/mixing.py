@@ -3,6 +3,7 @@
 Documents of one length are interchangeable for a budget, so the fitting needs only each source's
 count of documents per exact length. That table is bounded by the longest document, whatever a
 source's size. A bounded knapsack decides how many of each length to take, and a seeded order which.
+That order is cut on narrow tickets, so a document only compares its own draw with its length's cut.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,14 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import free_name, skew_join, with_prefix_sums
+from tillhouse.llm.frames import free_name, lookup_join, skew_join, store_counting, with_prefix_sums
 from tillhouse.llm.texts import text_bytes, word_count
 from tillhouse.sources.scratch import store
 
 # The part of a budget that is left to the knapsack. The rest is filled evenly from all lengths.
 KNAPSACK_TOKENS = 2**16
-# The documents of one source and length are ordered in this many lots, so no task ranks them all.
-_LOTS = 4096
+# This many leading bits of a draw name its lot. Of each source and length, only one lot is ever ranked.
+_LOT_BITS = 12
+_LENGTH = ("source", "size")
 
 
 def plan_mix(
@@ -44,25 +46,34 @@ def plan_mix(
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or budget_share < 0 or max_epochs < 1:
         raise ValueError("give weights and a budget that are not negative, and allow one epoch at least")
-    lot, draw, quota = (free_name(docs, name) for name in ("lot", "draw", "quota"))
-    drawn = docs.withColumn(draw, F.xxhash64(F.lit(seed), "doc_id", text_bytes()))
-    place = [F.col("source").cast("string").alias("source"), word_count().alias("size")]
-    drawn = drawn.withColumn(lot, F.struct(*place, F.pmod(draw, F.lit(_LOTS)).alias("number")))
-
-    lots = store(drawn.groupBy(lot).count().select(f"{lot}.*", "count"))
-    lengths = store(lots.groupBy("source", "size").agg(F.sum("count").alias("count")))
+    length, draw, quota = (free_name(docs, name) for name in ("length", "draw", "quota"))
+    drawn = docs.withColumns({
+        length: F.struct(F.col("source").cast("string").alias("source"), word_count().alias("size")),
+        draw: F.xxhash64(F.lit(seed), "doc_id", text_bytes()),
+    })
+
+    def tickets_of(rows: DataFrame) -> DataFrame:
+        return rows.select(f"{length}.*", F.col(draw).alias("draw"))
+
+    def with_mix(rows: DataFrame, tickets: DataFrame, fitted: DataFrame) -> DataFrame:
+        cuts, split_ties = store_counting(_cuts(tickets, fitted), F.expr("chosen < tied"))
+        quotas = cuts.select(F.struct(*_LENGTH).alias(length), F.struct(*cuts.drop(*_LENGTH).columns).alias(quota))
+        rows, own = lookup_join(rows, quotas, [length], "left"), F.col(quota)
+        copies = (own["epochs"] + (F.col(draw) <= own["cut"]).eqNullSafe(True).cast("int")).cast("int")
+        mix = F.struct(f"{length}.size", f"{quota}.source_size", f"{quota}.target", copies.alias("copies"))
+        if not split_ties:
+            return rows.withColumn("mix", mix)
+        # Where a cut falls among repeated rows, those draw again, each by a number of its own.
+        is_open = ((F.col(draw) == own["cut"]) & (own["chosen"] < own["tied"])).eqNullSafe(True)
+        tied = store(rows.filter(is_open).drop(quota).withColumn(draw, F.xxhash64(F.monotonically_increasing_id())))
+        redrawn = with_mix(tied, tickets_of(tied), cuts.filter("chosen < tied").drop("cut", "tied"))
+        return rows.filter(~is_open).withColumn("mix", mix).union(redrawn)
+
+    tickets = store(tickets_of(drawn))
+    lengths = store(tickets.groupBy(*_LENGTH).count())
     sources = _targets(lengths, weights, budget_share, max_epochs)
-    fitted = _fit_budgets(skew_join(lengths, sources, ["source"]), seed)
-
-    earlier_lots = Window.partitionBy("source", "size").orderBy("number")
-    left = (F.col("chosen") - F.sum("count").over(earlier_lots) + F.col("count")).alias("left")
-    quotas = skew_join(lots, fitted, ["source", "size"]).select(
-        F.struct("source", "size", "number").alias(lot), F.struct("source_size", "target", "epochs", left).alias(quota)
-    )
-    is_chosen = F.row_number().over(Window.partitionBy(lot).orderBy(draw, "doc_id")) <= F.col(quota)["left"]
-    copies = (F.col(quota)["epochs"] + is_chosen.cast("int")).cast("int").alias("copies")
-    mix = F.struct(f"{lot}.size", f"{quota}.source_size", f"{quota}.target", copies)
-    return drawn.join(store(quotas).hint("merge"), lot, "left").withColumn("mix", mix).drop(lot, draw, quota)
+    fitted = store(_fit_budgets(skew_join(lengths, sources, ["source"]), seed))
+    return with_mix(drawn, tickets, fitted).drop(length, draw, quota)
 
 
 def mix_sources(
@@ -163,3 +174,18 @@ def _fit_budgets(lengths: DataFrame, seed: int) -> DataFrame:
 
     schema = "source string, size long, source_size long, target double, epochs long, chosen long"
     return lengths.groupBy("source").applyInArrow(fit, schema)
+
+
+def _cuts(tickets: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Add to each length its last chosen draw as `cut`. Of the documents `tied` there, `chosen` are taken."""
+
+    def where_chosen_end(counts: DataFrame, order: str) -> DataFrame:
+        before = F.sum("count").over(Window.partitionBy(*_LENGTH).orderBy(order)) - F.col("count")
+        return counts.withColumn("chosen", F.col("chosen") - before).filter("chosen BETWEEN 1 AND count")
+
+    tickets = tickets.withColumn("lot", F.shiftright("draw", 64 - _LOT_BITS))
+    lots = skew_join(tickets.groupBy(*_LENGTH, "lot").count(), fitted.select(*_LENGTH, "chosen"), _LENGTH)
+    last_lots = store(where_chosen_end(lots, "lot").drop("count"))
+    draws = lookup_join(tickets, last_lots, [*_LENGTH, "lot"]).groupBy(*_LENGTH, "chosen", "draw").count()
+    last_draws = where_chosen_end(draws, "draw").withColumnsRenamed({"draw": "cut", "count": "tied"})
+    return skew_join(fitted.drop("chosen"), last_draws, _LENGTH, "left")
