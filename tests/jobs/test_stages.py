@@ -111,3 +111,14 @@ def test_the_outlier_threshold_is_inclusive_and_can_be_set(spark, tmp_path):
 def test_a_stage_without_its_input_is_refused(spark, tmp_path, stage, error, message):
     with pytest.raises(error, match=message):
         stages.run_stages(spark, str(tmp_path), stage=stage)
+
+
+def test_the_silver_stage_reports_on_tens_of_millions_of_lines(spark, tmp_path, monkeypatch):
+    lines = spark.range(25_000_000).crossJoin(bronze_frame(spark, [line()]))
+    monkeypatch.setattr(Lake, "read", lambda *_: lines)
+    monkeypatch.setattr(stages, "replace_silver", lambda *_: stages.Stored(lines, 22_000_000))
+
+    stages.run_stages(spark, str(tmp_path), stage="silver")
+
+    (file,) = tmp_path.glob("reports/data_quality_report/*.csv")
+    assert file.read_text().splitlines()[-1] == "10,Data Quality Rate (%),88.0"
