@@ -51,3 +51,14 @@ def test_two_long_baskets_full_of_ties_store_nothing_per_pair(spark, scratch_fol
 
     assert [row[1] for row in found] == [other for item in items for other in sorted({*items[:3]} - {item})[:2]]
     assert 0 < sum(file.stat().st_size for file in set(scratch_folder.rglob("part-*")) - before) < 500 * 6000
+
+
+def test_nine_million_entries_are_too_many_for_one_tally(spark, monkeypatch):
+    kind, tasks = type(spark.range(0)), []
+    deal = kind.repartitionById
+    monkeypatch.setattr(kind, "repartitionById", lambda rows, count, by: tasks.append(count) or deal(rows, count, by))
+    monkeypatch.setattr(cooccurrence, "cores", lambda _: 1)
+
+    found = top_partners(spark, [{f"{number:03d}" for number in range(1000)}] * 9, 1, 2)
+
+    assert found[:2] == [("000", "001", 9, 1), ("001", "000", 9, 1)] and tasks == [5]
