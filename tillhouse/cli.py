@@ -230,7 +230,7 @@ def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
 def _store(lake: Lake, args: argparse.Namespace) -> DocumentStore:
     if args.mongo_database:
         return MongoStore(os.environ[MONGO_URI_VARIABLE], args.mongo_database)
-    return FolderStore(lake.spark, lake.path("documents"))
+    return FolderStore(lake.spark, lake.path("documents"), compression="gzip")
 
 
 def _feed(lake: Lake, args: argparse.Namespace) -> DataFrame:
