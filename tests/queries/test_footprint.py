@@ -42,3 +42,9 @@ def test_an_invoice_that_is_read_in_parts_still_becomes_one_document(spark, tmp_
     lake = build_lake(spark, tmp_path, LINES[:6], ["fact_invoices"])
 
     assert tuples(lake.current("fact_invoices"), "invoice_id", "total_items") == [("0", 3), ("1", 3)]
+
+
+def test_loaded_collections_take_a_fraction_of_their_text(run, shared):
+    assert tuples(run("mart_document_load"), "documents") == [(4,), (7,), (60,)]
+
+    assert 0 < sum(file.stat().st_size for file in shared.glob("documents-*/*/part-*")) < 40 * len(LINES)

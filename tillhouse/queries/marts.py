@@ -6,10 +6,9 @@ from tillhouse.jobs import publish
 from tillhouse.jobs.marts import MARTS
 from tillhouse.operators.placement import place
 from tillhouse.plans import invoices, silver
-from tillhouse.queries.inputs import gold_lines_by_invoice, lake_with_marts, new_lake, raw_lines, refine
+from tillhouse.queries.inputs import gold_lines_by_invoice, lake_with_marts, new_lake, new_store, raw_lines, refine
 from tillhouse.queries.shared_sql import over_clean_lines
 from tillhouse.schemas import LINE_ITEM
-from tillhouse.sources.documents import FolderStore
 from tillhouse.sources.scratch import materialize, new_workspace
 
 
@@ -70,7 +69,7 @@ DIM_PRODUCTS_SQL = over_clean_lines(PRODUCT_ROWS_SQL)
 
 def mart_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the marts as JSON collections, then again over them, and measure what is stored."""
-    marts, store = _stored_marts(spark, data_dir), FolderStore(spark, new_workspace(spark, "documents"))
+    marts, store = _stored_marts(spark, data_dir), new_store(spark)
     publish.publish_marts(marts, store)
     publish.publish_marts(marts, store)
     return publish.collection_totals(store)
