@@ -1,8 +1,8 @@
 """How many baskets two items share, counted exactly, with no row per pair of a basket.
 
 This is the "stripes" method (Lin and Dyer, "Data-Intensive Text Processing with MapReduce", 2010).
-Items are dealt to tallies of bounded size. A tally receives each basket of its items once, as
-arrays, finishes their counts inside one task, and passes on only the partners that were asked for.
+Items are dealt to tallies of bounded size. A tally receives each basket of its items once, as packed
+item numbers, finishes their counts inside one task, and passes on only the partners that were asked for.
 Two measures keep the tallies even:
 
 * A best seller is too much for one tally. Its counts are split by partner instead, and every task
@@ -17,14 +17,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_back
+from tillhouse.functions.packing import packed, unpacker
+from tillhouse.operators.joins import join_back, join_lookup
 from tillhouse.operators.placement import cores, group_for_lists, task_count, with_group_size
-from tillhouse.operators.ranking import top_per_group
-from tillhouse.schemas import LONG, TEXT, record
+from tillhouse.operators.ranking import top_per_group, with_position
+from tillhouse.schemas import LONG, record
 from tillhouse.sources.scratch import materialize, materialize_measured
 
 # About how many items one piece of a basket holds.
@@ -40,15 +40,27 @@ def top_partners(memberships: DataFrame, limit: int, min_shared: int) -> DataFra
 
     `memberships` is a stored or checkpointed frame of distinct, non-null (basket, item) texts.
     """
-    return top_per_group(_count(memberships, min_shared, limit), ["item"], [F.desc("shared"), "partner"], limit)
+    counts, names = _count(memberships, min_shared, limit)
+    return _named(top_per_group(counts, ["item"], [F.desc("shared"), "partner"], limit), names)
 
 
 def frequent_partners(memberships: DataFrame, min_shared: int) -> DataFrame:
     """(item, partner, shared), both ways round, for all items that share at least `min_shared` baskets."""
-    return _count(memberships, min_shared, math.inf)
+    return _named(*_count(memberships, min_shared, math.inf))
 
 
-def _count(memberships: DataFrame, min_shared: int, limit: float) -> DataFrame:
+def _named(pairs: DataFrame, names: DataFrame) -> DataFrame:
+    for role in ("item", "partner"):
+        named = join_lookup(materialize(pairs), names.toDF(role, "name"), [role])
+        pairs = named.withColumn(role, F.col("name")).drop("name")
+    return pairs
+
+
+def _count(memberships: DataFrame, min_shared: int, limit: float) -> tuple[DataFrame, DataFrame]:
+    """The counts by item number, and each number's name.
+
+    Numbers follow the order of the names, which is the order that breaks ties. Those of best sellers are odd.
+    """
     members = materialize(with_group_size(memberships, ["basket"], "size").filter(F.col("size") > 1))
     # An unopened giant is shared by many items of a tally, so each is charged one piece of it.
     spared = F.greatest(F.max("size") - PIECE_ITEMS, F.lit(0)) if min_shared > 1 else F.lit(0)
@@ -59,25 +71,52 @@ def _count(memberships: DataFrame, min_shared: int, limit: float) -> DataFrame:
         entries=F.sum(F.when(~is_best_seller, F.col("entries"))),
         best_sellers=F.count_if(is_best_seller),
     )
-    members = join_back(members, items, ["item"]).dropna(subset="entries")
-    placed = members.withColumn("piece", F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / PIECE_ITEMS)))
-    pieces = group_for_lists(placed, "basket", "piece").agg(F.collect_list("item").alias("partners")).hint("merge")
-
+    number = (2 * F.col("position") + is_best_seller.cast("long")).alias("number")
+    items = with_position(items, ["item"], "position").select(number, "item", "weight")
     tallies = cores(members) * math.ceil((found["entries"] or 1) / TALLY_ENTRIES / cores(members))
-    tally = F.pmod(F.xxhash64("item"), F.lit(tallies)).cast("int").alias("tally")
-    claims = members.filter(~is_best_seller).select(tally, "basket", "item")
-    # toDF gives the columns an identity of their own, which the two sides of a cogroup need.
-    supplies = claims.select("tally", "basket").toDF("tally", "basket").distinct().join(pieces, "basket")
-    tasks = min(tallies, task_count(members))
-    left, right = (side.repartitionById(tasks, "tally").groupBy("tally") for side in (claims, supplies))
-    counts = left.cogroup(right).applyInArrow(
-        _tally(limit, min_shared, STEP_ENTRIES), record(item=TEXT, partner=TEXT, shared=LONG)
+    pieces = _pieces(join_back(members, items, ["item"]).dropna(subset="number"))
+    counts = (
+        _supplies(pieces, tallies)
+        .repartitionById(min(tallies, task_count(members)), "tally")
+        .groupBy("tally")
+        .applyInArrow(_tally(tallies, limit, min_shared, STEP_ENTRIES), record(item=LONG, partner=LONG, shared=LONG))
+    )
+    if found["best_sellers"]:
+        counts = counts.unionByName(_count_best_sellers(pieces, min_shared))
+    return counts, items.drop("weight")
+
+
+def _pieces(members: DataFrame) -> DataFrame:
+    """Each basket as lists of ascending `partners`, and whether one list `is_whole` basket."""
+    piece = F.pmod(F.xxhash64("number"), F.ceil(F.col("size") / PIECE_ITEMS)).alias("piece")
+    placed = members.select("basket", "number", piece, (F.col("size") <= PIECE_ITEMS).alias("is_whole"))
+    partners = F.sort_array(F.collect_list("number")).alias("partners")
+    return materialize(group_for_lists(placed, "basket", "piece", "is_whole").agg(partners).drop("piece"))
+
+
+def _deal(pieces: DataFrame, takers: Column, name: str, content: Column) -> DataFrame:
+    """The `content` of all pieces of a basket, once for each of the `takers` that any of them lists.
+
+    Only the pieces of a basket that has several say which `basket` that is.
+    """
+    whole, parts = pieces.filter("is_whole"), pieces.filter(~F.col("is_whole"))
+    claims = parts.select("basket", F.explode(takers).alias(name)).distinct()
+    dealt = whole.select(content.alias("partners"), F.array_distinct(takers).alias(name))
+    return dealt.withColumn(name, F.explode(name)).unionByName(
+        claims.join(parts.select("basket", content.alias("partners")).hint("merge"), "basket"), allowMissingColumns=True
     )
-    if not found["best_sellers"]:
-        return counts
-    return counts.unionByName(
-        members.filter(is_best_seller)
-        .join(pieces, "basket")
+
+
+def _supplies(pieces: DataFrame, tallies: int) -> DataFrame:
+    """The packed baskets of each `tally`. Items are dealt to the tallies in turn."""
+    ordinary = F.filter("partners", lambda number: number % 2 == 0)
+    takers = F.transform(ordinary, lambda number: (F.shiftright(number, 1) % tallies).cast("int"))
+    return _deal(pieces, takers, "tally", packed("partners"))
+
+
+def _count_best_sellers(pieces: DataFrame, min_shared: int) -> DataFrame:
+    return (
+        _deal(pieces, F.filter("partners", lambda number: number % 2 == 1), "item", F.col("partners"))
         .select("item", F.explode("partners").alias("partner"))
         .groupBy("item", "partner")
         .agg(F.count("*").alias("shared"))
@@ -85,25 +124,25 @@ def _count(memberships: DataFrame, min_shared: int, limit: float) -> DataFrame:
     )
 
 
-def _tally(limit: float, min_shared: int, step_entries: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _tally(tallies: int, limit: float, min_shared: int, step_entries: int) -> Callable[[pa.Table], pa.Table]:
+    unpack = unpacker()
+
     def place_in_run(ascending: np.ndarray) -> np.ndarray:
         return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
-    def tally(claims: pa.Table, supplies: pa.Table) -> pa.Table:
-        """`claims` says which item is in which basket; `supplies` holds the pieces of those baskets once."""
-        partners, baskets = supplies["partners"].combine_chunks(), supplies["basket"].unique()
-        # Items are numbered in the order of their names, which is the order that breaks ties.
-        names = partners.flatten().unique().sort()
-
-        def numbers(values: pa.Array, among: pa.Array) -> np.ndarray:
-            return pc.index_in(values, among).to_numpy().astype(np.int64)
+    def tally(supplies: pa.Table) -> pa.Table:
+        """`supplies` holds once each piece of every basket that has an item of this tally."""
+        numbers, sizes = unpack(supplies["partners"])
+        names, listed = np.unique(numbers, return_inverse=True)
+        labels = supplies["basket"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        baskets, holder = np.unique(np.where(labels < 0, -1 - np.arange(len(labels)), labels), return_inverse=True)
 
-        holders = np.repeat(numbers(supplies["basket"], baskets), partners.value_lengths())
-        held = np.sort(holders * len(names) + numbers(partners.flatten(), names))
+        held = np.sort(np.repeat(holder, sizes) * len(names) + listed)
         starts = np.searchsorted(held, np.arange(len(baskets) + 1) * len(names))
         contents = pa.LargeListArray.from_arrays(starts, held % len(names))
 
-        owner, basket = numbers(claims["item"], names), numbers(claims["basket"], baskets)
+        is_own = names % (2 * tallies) == 2 * supplies["tally"][0].as_py()
+        basket, owner = np.divmod(held[is_own[contents.values.to_numpy()]], len(names))
         size = contents.value_lengths().to_numpy()[basket]
         longest_first = np.lexsort((-size, owner))
         owner, basket, size = owner[longest_first], basket[longest_first], size[longest_first]
@@ -126,6 +165,6 @@ def _tally(limit: float, min_shared: int, step_entries: int) -> Callable[[pa.Tab
         step = (np.cumsum(size) // step_entries)[np.searchsorted(owner, owner)]
         steps = np.split(np.arange(len(owner)), np.flatnonzero(np.diff(step)) + 1)
         item, partner, shared = np.hstack([count_step(owner[own], contents.take(basket[own])) for own in steps])
-        return pa.table({"item": names.take(item), "partner": names.take(partner), "shared": shared})
+        return pa.table({"item": names[item], "partner": names[partner], "shared": shared})
 
     return tally
