@@ -48,3 +48,9 @@ def test_loaded_collections_take_a_fraction_of_their_text(run, shared):
     assert tuples(run("mart_document_load"), "documents") == [(4,), (7,), (60,)]
 
     assert 0 < sum(file.stat().st_size for file in shared.glob("documents-*/*/part-*")) < 40 * len(LINES)
+
+
+def test_the_dashboard_is_served_from_compressed_documents(run, shared):
+    assert run("store_dashboard").filter("section = 'top_products'").count() == 4
+
+    assert {file.suffix for file in shared.glob("documents-*/*/part-*")} == {".gz"}
