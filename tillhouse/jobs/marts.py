@@ -212,5 +212,8 @@ class ProductMart(Dimension):
     combine = staticmethod(products.combine_tallies)
     finish = staticmethod(products.finish_mart)
 
+    def _replace_from_stored(self, lines: DataFrame) -> Stored:
+        return self._store(products.stored_product_tallies(lines))
+
 
 MARTS: dict[str, type[Mart]] = {mart.name: mart for mart in (InvoiceMart, CustomerMart, ProductMart)}

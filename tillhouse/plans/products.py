@@ -3,7 +3,7 @@
 A product is a (stock_code, description) pair; an article is a stock code under any description.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_index
@@ -12,7 +12,7 @@ from tillhouse.functions.text import ascii_upper
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.heavy_hitters import heavy_hitters
 from tillhouse.operators.joins import join_back
-from tillhouse.operators.placement import group_for_lists
+from tillhouse.operators.placement import group_for_lists, slice_keys
 from tillhouse.plans.gold import dated, purchases, sales, with_popularity_rank
 from tillhouse.schemas import DIM_PRODUCTS, PRODUCT_KEY
 from tillhouse.sources.scratch import materialize
@@ -40,7 +40,19 @@ def product_tallies(lines: DataFrame) -> DataFrame:
 
     Lines are added up per order first, which spreads a best seller's lines over all tasks.
     """
-    is_sale, order = F.col("quantity") >= 0, ["invoice", *PRODUCT_KEY]
+    return combine_tallies(_country_tallies(lines, PRODUCT_KEY))
+
+
+def stored_product_tallies(lines: DataFrame) -> DataFrame:
+    """The `product_tallies` of stored lines in which no invoice is hot, with one shuffle of the lines."""
+    needed = lines.select("invoice", *PRODUCT_KEY, "quantity", "price", "revenue", "country")
+    keys = ["slice", *PRODUCT_KEY]
+    by_country = _country_tallies(slice_keys(needed, PRODUCT_KEY, "invoice", "slice"), keys)
+    return combine_tallies(_merged(by_country.sortWithinPartitions(*keys).groupBy(*keys)))
+
+
+def _country_tallies(lines: DataFrame, keys: list[str]) -> DataFrame:
+    is_sale, order = F.col("quantity") >= 0, ["invoice", *keys]
 
     def sold(name: str) -> Column:
         return F.when(is_sale, F.col(name))
@@ -58,16 +70,20 @@ def product_tallies(lines: DataFrame) -> DataFrame:
     is_first = F.coalesce("index", F.lit(0)) == 0
     by_country = (
         orders.select("*", F.posexplode_outer("countries").alias("index", "country"))
-        .groupBy(*PRODUCT_KEY, "country")
+        .groupBy(*keys, "country")
         .agg(*[F.sum(F.when(is_first, F.col(name))).alias(name) for name in (*_COUNTS, *_AMOUNTS)])
     )
-    return combine_tallies(by_country.withColumn("countries_sold", F.array("country")))
+    return by_country.withColumn("countries_sold", F.array("country"))
 
 
 def combine_tallies(tallies: DataFrame) -> DataFrame:
     """Merge `product_tallies` taken over different invoices into one row per product."""
+    return _merged(group_for_lists(tallies, *PRODUCT_KEY))
+
+
+def _merged(tallies: GroupedData) -> DataFrame:
     countries = F.array_compact(F.array_distinct(F.flatten(F.collect_list("countries_sold"))))
-    return group_for_lists(tallies, *PRODUCT_KEY).agg(
+    return tallies.agg(
         *[F.sum(name).alias(name) for name in _COUNTS],
         *[total(name).alias(name) for name in _AMOUNTS],
         F.sort_array(countries).alias("countries_sold"),
