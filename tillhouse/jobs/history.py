@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import IncompleteDatasetError
-from tillhouse.operators.joins import keep_keys, null_safe_join
 from tillhouse.operators.key_ranges import near_keys
 from tillhouse.plans import silver
-from tillhouse.plans.deliveries import touched_lines
+from tillhouse.plans.deliveries import lines_after_merge, unknown_lines
 from tillhouse.schemas import LINE_COLUMNS, MERGED_SILVER, MONTH_KEY, SILVER, conform
 from tillhouse.sources import files
 from tillhouse.sources.layers import append_rows, month_folder, read_months
 from tillhouse.sources.scratch import materialize, materialize_measured
+from tillhouse.sources.tables import empty_table
 
 
 class Version(NamedTuple):
@@ -65,7 +65,7 @@ class History:
     def merge(self, feed: DataFrame) -> int:
         """Append the feed's clean lines that Silver lacks, and return how many that were."""
         version = self.settle()
-        delivered = materialize(conform(silver.clean_deliveries(feed, version.max_quantity), MERGED_SILVER))
+        delivered = materialize(conform(silver.valid_deliveries(feed, version.max_quantity), MERGED_SILVER))
         new, found = materialize_measured(self._lacking(delivered), rows=F.count("*"))
         if found["rows"]:
             new.write.parquet(self._log(version.merges + 1), "overwrite")
@@ -79,16 +79,16 @@ class History:
         """
         new = self._logged(earlier.merges, current.merges)
         nearby = read_months(self.spark, self.path, SILVER).filter(near_keys(new, "invoice"))
-        return touched_lines(nearby, new, history_has_them=True)
+        return lines_after_merge(nearby, new)
 
     def _lacking(self, lines: DataFrame) -> DataFrame:
         """A line's copies all lie in its own month and invoice, so only those parts of Silver are read."""
         folders = (month_folder(self.path, *month) for month in lines.select(*MONTH_KEY).distinct().collect())
         present = [folder for folder in folders if files.exists(self.spark, folder)]
-        if not present:
-            return lines
-        nearby = read_months(self.spark, self.path, SILVER, *present).filter(near_keys(lines, "invoice"))
-        return null_safe_join(lines, keep_keys(nearby, lines, ["invoice"]), LINE_COLUMNS, "left_anti")
+        nearby = empty_table(self.spark, SILVER)
+        if present:
+            nearby = read_months(self.spark, self.path, SILVER, *present).filter(near_keys(lines, "invoice"))
+        return conform(silver.with_silver_columns(unknown_lines(nearby, lines)), MERGED_SILVER)
 
     def _append(self, lines: DataFrame, version: Version) -> None:
         append_rows(lines, self.path, order=["invoice"])

@@ -4,12 +4,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
-from tillhouse.operators.joins import keep_keys
+from tillhouse.operators.joins import join_back, keep_keys
 from tillhouse.plans.gold import with_amounts
 from tillhouse.plans.silver import MAX_QUANTITY, valid_rows
 from tillhouse.schemas import LINE_COLUMNS
 
 
+def unknown_lines(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each delivered line that the history lacks, once, with the earliest of its `first_received_at`.
+
+    One grouping finds both the repeats among the deliveries and the lines that are known already.
+    """
+    known = keep_keys(history, delivered, ["invoice"]).select(*LINE_COLUMNS, F.lit(True).alias("is_known"))
+    return (
+        delivered.select(*LINE_COLUMNS, "first_received_at")
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy(*LINE_COLUMNS)
+        .agg(F.min("first_received_at").alias("first_received_at"), F.max("is_known").alias("is_known"))
+        .filter(F.col("is_known").isNull())
+        .drop("is_known")
+    )
+
+
+def lines_after_merge(history: DataFrame, merged: DataFrame) -> DataFrame:
+    """The `touched_lines` of lines that the history has taken in. Both inputs hold each line once.
+
+    An invoice with no more lines in the history than were merged is all new, so only the others are compared.
+    """
+    signed = history.select("invoice", F.lit(1).alias("sign")).union(merged.select("invoice", F.lit(-1)))
+    sizes = signed.groupBy("invoice").agg(F.sum("sign").alias("older"), F.count_if(F.col("sign") < 0).alias("weight"))
+    marked = join_back(merged, sizes.filter(F.col("weight") > 0), ["invoice"])
+    all_new = with_amounts(marked.filter(F.col("older") <= 0).select(*LINE_COLUMNS, F.lit(True).alias("is_new")))
+    return touched_lines(history, marked.filter(F.col("older") > 0), history_has_them=True).unionByName(all_new)
+
+
 def touched_lines(history: DataFrame, delivered: DataFrame, history_has_them: bool = False) -> DataFrame:
     """Each line, once, of every invoice that has a delivered one. Both inputs hold valid lines only.
 
