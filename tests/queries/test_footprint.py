@@ -54,3 +54,10 @@ def test_the_dashboard_is_served_from_compressed_documents(run, shared):
     assert run("store_dashboard").filter("section = 'top_products'").count() == 4
 
     assert {file.suffix for file in shared.glob("documents-*/*/part-*")} == {".gz"}
+
+
+def test_exported_chunks_take_a_fraction_of_their_text(run, shared):
+    text = "".join(row.document for row in run("invoice_json_export").collect())
+
+    (chunk,) = shared.glob("export-*/chunk_number=1/part-*.gz")
+    assert chunk.stat().st_size < len(text) / 5

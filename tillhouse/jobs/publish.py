@@ -147,12 +147,14 @@ def collection_totals(store: FolderStore) -> DataFrame:
     )
 
 
-def export_invoice_chunks(invoices: DataFrame, folder: str, chunk_size: int = BATCH_DOCUMENTS) -> DataFrame:
+def export_invoice_chunks(
+    invoices: DataFrame, folder: str, chunk_size: int = BATCH_DOCUMENTS, compression: str = "none"
+) -> DataFrame:
     """Write the stored invoice mart to a new folder as chunks of JSON lines, and return what was written.
 
     Chunks follow the order of `invoice_id`, so the same mart always gives the same chunks and a
     reader can resume at any of them. Only the ids are numbered, to find where runs of whole chunks
-    end. The documents are then shuffled once, by run.
+    end. The documents are then shuffled once, by run. A large export calls for a `compression` such as 'gzip'.
     """
     count = invoices.count()
     run_size = chunk_size * max(math.ceil(count / chunk_size / MAX_EXPORT_RUNS), 1)
@@ -168,7 +170,7 @@ def export_invoice_chunks(invoices: DataFrame, folder: str, chunk_size: int = BA
         F.to_json(F.struct(*invoices.columns), DOCUMENT_FORMAT).alias("document"),
         F.ceil(position / chunk_size).alias("chunk_number"),
     )
-    chunks.write.partitionBy("chunk_number").text(folder)
+    chunks.write.partitionBy("chunk_number").text(folder, compression)
 
     written = invoices.sparkSession.read.schema(record(document=TEXT, chunk_number=LONG)).text(folder)
     verify_equal("exported documents", count, written.count())

@@ -101,7 +101,8 @@ RECORD_POSITIONS_SQL = over_clean_lines("""
 
 def invoice_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the invoice mart as JSON documents in stable, numbered chunks."""
-    return publish.export_invoice_chunks(fact_invoices(spark, data_dir), new_workspace(spark, "export"))
+    mart, folder = fact_invoices(spark, data_dir), new_workspace(spark, "export")
+    return publish.export_invoice_chunks(mart, folder, compression="gzip")
 
 
 INVOICE_TOTALS_SQL = over_clean_lines("SELECT invoice_id, total_items, total_revenue FROM invoices")
