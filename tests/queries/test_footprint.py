@@ -61,3 +61,10 @@ def test_exported_chunks_take_a_fraction_of_their_text(run, shared):
 
     (chunk,) = shared.glob("export-*/chunk_number=1/part-*.gz")
     assert chunk.stat().st_size < len(text) / 5
+
+
+def test_sorted_copies_are_compressed_densely_and_hold_whole_invoices(spark, run, shared):
+    run("invoice_index_lookup")
+
+    copies = [str(file) for file in shared.glob("lake-*/access_paths/*/part-*.zstd.parquet")]
+    assert sum(len(row.line_items) for row in spark.read.parquet(*copies).collect()) == 2 * len(LINES)
