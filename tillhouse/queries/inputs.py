@@ -9,16 +9,18 @@ from tillhouse.jobs.lake import Lake
 from tillhouse.jobs.marts import MARTS
 from tillhouse.operators.placement import co_locate
 from tillhouse.plans import bronze, gold, silver
-from tillhouse.session import STORAGE, TUNING, fill_in_settings
+from tillhouse.session import STORAGE, TUNING, fill_in_settings, fit_tasks_to
 from tillhouse.sources.documents import FolderStore
+from tillhouse.sources.files import stored_bytes
 from tillhouse.sources.replay import restore_exports
 from tillhouse.sources.scratch import new_workspace
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_table, table_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str, check: bool = False) -> DataFrame:
     """Open an input table. Every query starts here, so this is also where a plain session is tuned."""
     fill_in_settings(spark, TUNING | STORAGE)
+    fit_tasks_to(spark, stored_bytes(spark, table_path(data_dir, name)))
     return read_table(spark, data_dir, name, check)
 
 
