@@ -9,6 +9,7 @@ from tillhouse.queries.catalog import all_queries
 QUERIES = [
     "popularity_join_by_code",
     "quantity_summary",
+    "quality_report",
 ]
 
 
