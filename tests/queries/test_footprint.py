@@ -1,9 +1,12 @@
 """What the jobs move and store on the way to their results."""
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.compare import physical_plan
 from tests.rows import build_lake, line, tuples, write_tables
 from tillhouse.jobs import marts
 from tillhouse.queries.catalog import all_queries
@@ -24,6 +27,19 @@ def run(spark, tmp_path, shared):
     return lambda name: all_queries()[name](spark, write_tables(tmp_path, invoice_lines=LINES))
 
 
+@pytest.fixture
+def shuffles_before(spark, monkeypatch):
+    """Gives the shuffles in the plan of the first frame with some column that is written during the test."""
+    written = []
+    writer = property(lambda rows: written.append(rows) or DataFrameWriter(rows))
+    monkeypatch.setattr(type(spark.range(0)), "write", writer)
+
+    def shuffles(column: str) -> list[str]:
+        return re.findall(r"- Exchange (.*)", physical_plan(next(rows for rows in written if column in rows.columns)))
+
+    return shuffles
+
+
 def test_a_refreshed_store_and_its_lake_are_compressed_densely(run, shared):
     assert run("store_refresh").count() == 60 + 7 + 4
 
@@ -68,3 +84,10 @@ def test_sorted_copies_are_compressed_densely_and_hold_whole_invoices(spark, run
 
     copies = [str(file) for file in shared.glob("lake-*/access_paths/*/part-*.zstd.parquet")]
     assert sum(len(row.line_items) for row in spark.read.parquet(*copies).collect()) == 2 * len(LINES)
+
+
+def test_gold_lines_are_shuffled_once_and_baskets_span_months(run, shuffles_before):
+    sizes = dict(tuples(run("gold_features"), "invoice", "basket_size"))
+
+    assert sizes == {str(number): 4 if number in (7, 8) else 3 for number in range(60)}
+    assert len(shuffles_before("basket_size")) == 1

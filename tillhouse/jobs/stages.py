@@ -102,7 +102,7 @@ def store_gold(lake: Lake) -> Stored:
     """Replace Gold from stored Silver, and check that the joins neither lost nor multiplied lines."""
     version, silver_rows = lake.history().settle(), lake.read("silver")
     silver_count = silver_rows.count()
-    stored = lake.replace("gold", gold.build_gold(silver_rows))
+    stored = lake.replace("gold", gold.build_gold(silver_rows), gathered=True)
     logger.info("gold: %d rows from %d silver rows", stored.row_count, silver_count)
     verify_equal("gold rows", silver_count, stored.row_count)
     files.add_note(lake.spark, lake.path("gold"), silver=version)

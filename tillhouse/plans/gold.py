@@ -1,15 +1,16 @@
 """Gold: features of each clean line, from the line itself and from its invoice, customer and product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_name, month_name
+from tillhouse.functions.dates import day_name, month_index, month_name
 from tillhouse.functions.money import line_revenue, percent, total
 from tillhouse.operators import joins
-from tillhouse.operators.placement import with_group_size
+from tillhouse.operators.placement import slice_groups, with_group_size
 from tillhouse.operators.ranking import with_position
 from tillhouse.plans.silver import is_return
 from tillhouse.schemas import GOLD, MONTH_KEY, MONTHLY_GOLD, PRODUCT_KEY
+from tillhouse.sources.layers import by_month
 from tillhouse.sources.scratch import materialize
 
 
@@ -66,7 +67,26 @@ def product_popularity(lines: DataFrame) -> DataFrame:
 
 
 def build_gold(silver: DataFrame) -> DataFrame:
-    """One Gold row per Silver row. `silver` is read four times, so pass a stored frame."""
+    """One Gold row per Silver row, gathered by month. `silver` is read five times, so pass a stored frame.
+
+    Unless an invoice is hot, one shuffle both counts the baskets and lays out the files. Only invoices
+    with lines in several months get their size by a join.
+    """
+    month, size = month_index("invoice_date"), F.count("*")
+    spans = (F.min(month) < F.max(month)) | F.count(month).between(1, size - 1)
+    baskets = silver.groupBy("invoice").agg(size.alias("basket_size"), size.alias("weight"), spans.alias("spans"))
+    joined = _with_spend_and_rank(silver, silver)
+    sized = joins.join_back(joined, baskets.filter("spans").drop("spans"), ["invoice"])
+    sliced = slice_groups(sized, month, "invoice", "slice", source=silver)
+    if sliced is None:
+        gold = by_month(joins.join_back(joined, baskets.drop("spans"), ["invoice"]))
+    else:
+        in_slice = size.over(Window.partitionBy("invoice", "slice"))
+        gold = sliced.withColumn("basket_size", F.coalesce("basket_size", in_slice))
+    return with_line_features(gold).select(*GOLD.fieldNames())
+
+
+def _with_spend_and_rank(rows: DataFrame, silver: DataFrame) -> DataFrame:
     lines = with_line_features(silver)
     # Products that nobody purchased sort last, where they take no rank from the others.
     products = lines.groupBy(*PRODUCT_KEY).agg(
@@ -77,10 +97,7 @@ def build_gold(silver: DataFrame) -> DataFrame:
     ranks = with_popularity_rank(products).select(*PRODUCT_KEY, rank.alias("popularity_rank"), "weight")
 
     # The joins carry only Silver's columns; the line features are added after the last shuffle.
-    gold = with_group_size(silver, ["invoice"], "basket_size")
-    gold = joins.join_back(gold, customer_spend(lines), ["customer_id"])
-    gold = joins.join_back(gold, ranks, PRODUCT_KEY)
-    return with_line_features(gold).select(*GOLD.fieldNames())
+    return joins.join_back(joins.join_back(rows, customer_spend(lines), ["customer_id"]), ranks, PRODUCT_KEY)
 
 
 def build_monthly_gold(silver: DataFrame, known_even: bool = False) -> DataFrame:
