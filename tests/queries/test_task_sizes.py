@@ -11,6 +11,7 @@ QUERIES = [
     "quantity_summary",
     "quality_report",
     "quality_assessment",
+    "product_country_sales",
 ]
 
 
