@@ -12,6 +12,7 @@ QUERIES = [
     "quality_report",
     "quality_assessment",
     "product_country_sales",
+    "frequent_bundles",
 ]
 
 
