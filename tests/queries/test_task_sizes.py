@@ -13,6 +13,7 @@ QUERIES = [
     "quality_assessment",
     "product_country_sales",
     "frequent_bundles",
+    "rejected_lines",
 ]
 
 
