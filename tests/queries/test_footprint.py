@@ -91,3 +91,9 @@ def test_gold_lines_are_shuffled_once_and_baskets_span_months(run, shuffles_befo
 
     assert sizes == {str(number): 4 if number in (7, 8) else 3 for number in range(60)}
     assert len(shuffles_before("basket_size")) == 1
+
+
+def test_reports_rest_on_gold_that_was_shuffled_once(run, shuffles_before):
+    assert ("sales_by_country", 1, 2 * len(LINES)) in tuples(run("report_pack"))
+
+    assert len(shuffles_before("basket_size")) == 1
