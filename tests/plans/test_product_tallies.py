@@ -4,6 +4,7 @@ import re
 from tests.compare import assert_same_rows, physical_plan
 from tests.odd_shop import random_lines
 from tests.rows import gold_frame, line
+from tests.shuffles import shuffled_by
 from tillhouse.plans import products
 from tillhouse.sources.scratch import materialize
 
@@ -16,3 +17,16 @@ def test_stored_lines_are_shuffled_once_even_with_a_best_seller(spark, as_if_hug
 
     assert len(re.findall("- Exchange", physical_plan(tallies))) == 2
     assert_same_rows(tallies, products.product_tallies(lines))
+
+
+def test_stored_lines_travel_in_a_fraction_of_their_size(spark):
+    chance = random.Random(5)
+    names = {str(code): chance.randbytes(12).hex() for code in range(500)}
+    baskets = [chance.sample(list(names), 10) for _ in range(3000)]
+    sold = [line(str(n), code, description=names[code]) for n, codes in enumerate(baskets) for code in codes]
+    lines = materialize(gold_frame(spark, sold).coalesce(1))
+    plain = lines.select("invoice", "stock_code", "description", "quantity", "price").repartition("stock_code")
+
+    moved = shuffled_by(spark, products.stored_product_tallies(lines).collect)
+
+    assert moved.bytes < shuffled_by(spark, plain.toArrow).bytes * 0.6

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_index
-from tillhouse.functions.money import percent, ratio, total
+from tillhouse.functions.money import line_revenue, percent, ratio, total
 from tillhouse.functions.text import ascii_upper
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.heavy_hitters import heavy_hitters
@@ -45,9 +45,10 @@ def product_tallies(lines: DataFrame) -> DataFrame:
 
 def stored_product_tallies(lines: DataFrame) -> DataFrame:
     """The `product_tallies` of stored lines in which no invoice is hot, with one shuffle of the lines."""
-    needed = lines.select("invoice", *PRODUCT_KEY, "quantity", "price", "revenue", "country")
+    needed = lines.select(*PRODUCT_KEY, "price", "country", "quantity", "invoice")
+    sliced = slice_keys(needed, PRODUCT_KEY, "invoice", "slice").withColumn("revenue", line_revenue())
     keys = ["slice", *PRODUCT_KEY]
-    by_country = _country_tallies(slice_keys(needed, PRODUCT_KEY, "invoice", "slice"), keys)
+    by_country = _country_tallies(sliced, keys)
     return combine_tallies(_merged(by_country.sortWithinPartitions(*keys).groupBy(*keys)))
 
 
