@@ -32,3 +32,13 @@ def test_bytes_that_are_no_valid_text_arrive_unchanged(spark):
     moved = transit.move_as_text(rows, ["code"], lambda packed: packed.repartition("id"))
 
     assert tuples(moved.select(F.hex("code"))) == [("41FF30",), ("41FF31",)]
+
+
+def test_lists_arrive_unchanged_and_in_order_whatever_they_hold(spark, monkeypatch):
+    monkeypatch.setattr(transit, "MAX_PACKED_RECORDS", 6)
+    lists = [None, [], [None], RECORDS, RECORDS[:3], 3 * RECORDS[:3], *([record] for record in RECORDS)]
+    rows = frame(spark, enumerate(lists), f"id int, items array<struct<{RECORD}>>")
+
+    moved = transit.move_with_lists_deflated(rows, lambda packed: packed.orderBy(F.desc("id")))
+
+    assert moved.dtypes == rows.dtypes and moved.collect() == rows.collect()[::-1]
