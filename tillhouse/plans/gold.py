@@ -67,7 +67,7 @@ def product_popularity(lines: DataFrame) -> DataFrame:
 
 
 def build_gold(silver: DataFrame) -> DataFrame:
-    """One Gold row per Silver row, gathered by month. `silver` is read five times, so pass a stored frame.
+    """One Gold row per Silver row, gathered by month. `silver` is read many times, so pass a stored frame.
 
     Unless an invoice is hot, one shuffle both counts the baskets and lays out the files. Only invoices
     with lines in several months get their size by a join.
@@ -97,7 +97,8 @@ def _with_spend_and_rank(rows: DataFrame, silver: DataFrame) -> DataFrame:
     ranks = with_popularity_rank(products).select(*PRODUCT_KEY, rank.alias("popularity_rank"), "weight")
 
     # The joins carry only Silver's columns; the line features are added after the last shuffle.
-    return joins.join_back(joins.join_back(rows, customer_spend(lines), ["customer_id"]), ranks, PRODUCT_KEY)
+    with_spend = joins.join_back(rows, customer_spend(lines), ["customer_id"], stored=True)
+    return joins.join_back(with_spend, ranks, PRODUCT_KEY, stored=True)
 
 
 def build_monthly_gold(silver: DataFrame, known_even: bool = False) -> DataFrame:
