@@ -35,6 +35,14 @@ def test_partitions_that_would_be_too_large_are_split(even, monkeypatch):
     assert together.select(F.spark_partition_id()).distinct().count() == 2 * placement.shuffle_partitions(even)
 
 
+def test_partitions_with_many_narrow_rows_are_not_merged(even, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+    together = placement.co_locate(even, "key")
+
+    assert together.rdd.getNumPartitions() == placement.shuffle_partitions(even)
+
+
 def test_rows_with_a_hot_key_are_left_where_they_are(skewed):
     assert placement.co_locate(skewed, "key") is skewed
 
