@@ -19,6 +19,16 @@ def test_stored_lines_are_shuffled_once_even_with_a_best_seller(spark, as_if_hug
     assert_same_rows(tallies, products.product_tallies(lines))
 
 
+def test_tallies_of_evenly_spread_products_are_not_shuffled_again(spark):
+    lines = materialize(gold_frame(spark, random_lines(random.Random(3), 300)))
+
+    tallies, expected = products.stored_product_tallies(lines), products.product_tallies(lines)
+
+    assert len(re.findall("- Exchange", physical_plan(tallies))) == 1
+    assert tallies.dtypes == expected.dtypes
+    assert_same_rows(tallies, expected)
+
+
 def test_stored_lines_travel_in_a_fraction_of_their_size(spark):
     chance = random.Random(5)
     names = {str(code): chance.randbytes(12).hex() for code in range(500)}

@@ -46,10 +46,11 @@ def product_tallies(lines: DataFrame) -> DataFrame:
 def stored_product_tallies(lines: DataFrame) -> DataFrame:
     """The `product_tallies` of stored lines in which no invoice is hot, with one shuffle of the lines."""
     needed = lines.select(*PRODUCT_KEY, "price", "country", "quantity", "invoice")
-    sliced = slice_keys(needed, PRODUCT_KEY, "invoice", "slice").withColumn("revenue", line_revenue())
+    sliced, is_cut = slice_keys(needed, PRODUCT_KEY, "invoice", "slice")
     keys = ["slice", *PRODUCT_KEY]
-    by_country = _country_tallies(sliced, keys)
-    return combine_tallies(_merged(by_country.sortWithinPartitions(*keys).groupBy(*keys)))
+    by_country = _country_tallies(sliced.withColumn("revenue", line_revenue()), keys)
+    by_slice = _merged(by_country.sortWithinPartitions(*keys).groupBy(*keys))
+    return combine_tallies(by_slice) if is_cut else by_slice.drop("slice")
 
 
 def _country_tallies(lines: DataFrame, keys: list[str]) -> DataFrame:
