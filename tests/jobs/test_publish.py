@@ -8,6 +8,7 @@ import pytest
 
 from tests.odd_shop import random_lines
 from tests.rows import gold_frame, tuples
+from tests.shuffles import rows_read_by
 from tillhouse.jobs import publish, stages
 from tillhouse.jobs.lake import Lake
 from tillhouse.sources.csv_files import write_report
@@ -60,6 +61,17 @@ def test_each_file_of_an_access_path_holds_one_run_of_its_order(marts, tmp_path)
         assert len(runs) == 3 and all((tmp_path / file).is_file() for file in runs)
 
 
+def test_both_copies_of_the_invoices_are_whole_and_come_from_one_read_of_the_mart(spark, marts, tmp_path):
+    invoices, customers, products = (mart.count() for mart in marts.values())
+
+    read = rows_read_by(spark, lambda: publish.write_access_paths(marts, str(tmp_path), file_count=2))
+
+    # So few invoices are all read to prime the compressor. Each copy is read for its index, which has two rows.
+    assert read <= 4 * invoices + 3 * (customers + products) + 4 * 2
+    for name in ("invoices_by_customer", "invoices_by_date"):
+        assert tuples(spark.read.parquet(str(tmp_path / name))) == tuples(marts["fact_invoices"])
+
+
 def test_reports_replace_earlier_files_and_keep_their_order(spark, lines, tmp_path):
     write_report(spark.range(3), str(tmp_path / "top_products"), ["id"])
 

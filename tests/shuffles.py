@@ -1,4 +1,4 @@
-"""How much a piece of work shuffles, as the session itself has counted it."""
+"""How much a piece of work reads and shuffles, as the session itself has counted it."""
 
 import uuid
 from collections.abc import Callable
@@ -13,6 +13,16 @@ class Shuffled(NamedTuple):
 
 
 def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> Shuffled:
+    stages = _stages_of(spark, work)
+    return Shuffled(sum(s.shuffleWriteBytes() for s in stages), sum(s.shuffleWriteRecords() for s in stages))
+
+
+def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that scans of files yield. Spark does not count those of checkpoints."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -22,5 +32,4 @@ def shuffled_by(spark: SparkSession, work: Callable[[], object]) -> Shuffled:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, counts = context.statusTracker(), context._jsc.sc().statusStore()
     ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = [counts.lastStageAttempt(stage) for stage in ids]
-    return Shuffled(sum(s.shuffleWriteBytes() for s in stages), sum(s.shuffleWriteRecords() for s in stages))
+    return [counts.lastStageAttempt(stage) for stage in ids]

mart_layout: stop repeating passes for each sorted copy

Symptom: mart_layout read and compressed every invoice's line items four times, and scanned each sorted copy once more just to count its rows per file.
Evidence: On 6.0 million lines, both invoice sorts ran the compression for Spark's range sample and again for the shuffle: four stages with 85 of 291 task seconds.
Fix: The line items are compressed once into a checkpoint that both sorts read, and positions come from row counts that the scan for the file index now records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3692 -> 3146 s, shuffle 6.88 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 4.81 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 16594 -> 14326 s, shuffle 44.64 -> 44.79 GB, spill 0.00 -> 0.00 GB, read 43.66 -> 29.12 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 4252 -> 3159 s, shuffle 7.50 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 5.08 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -17,6 +17,7 @@ from tillhouse.jobs.concurrency import in_parallel
 from tillhouse.jobs.mart_collections import MartCollections
 from tillhouse.jobs.marts import MARTS
 from tillhouse.operators.ranking import with_position
+from tillhouse.operators.transit import deflate_once
 from tillhouse.plans import dashboard, reports, search
 from tillhouse.plans.reports import most_first
 from tillhouse.schemas import LONG, MONTH_KEY, PRODUCT_KEY, TEXT, TOTAL, record
@@ -183,10 +184,11 @@ def export_invoice_chunks(
 def write_access_paths(marts: Mapping[str, DataFrame], folder: str, file_count: int | None = None) -> DataFrame:
     """Write a sorted copy of a mart for every access path, and list where each record went."""
     spark = _session_of(marts)
+    deflated = {name: deflate_once(marts[name]) for name in {path.mart for path in ACCESS_PATHS}}
 
     def lay_out(path: AccessPath) -> DataFrame:
         mart, target = MARTS[path.mart], f"{folder}/{path.name}"
-        write_sorted(marts[path.mart], path, mart.keys, target, file_count)
+        write_sorted(marts[path.mart], path, mart.keys, target, file_count, deflated[path.mart])
         return read_with_places(spark, target, mart.schema).select(
             F.lit(path.name).alias("access_path"),
             "position",

@@ -7,12 +7,15 @@ not read back, say for a null in it, travels as it is.
 
 import zlib
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.sources.scratch import materialize
+
 Move = Callable[[DataFrame], DataFrame]
 
 _SEPARATOR = "\x1f"
@@ -22,6 +25,13 @@ MAX_PACKED_RECORDS = 50_000
 _PRIMER_BYTES = 32 * 2**10
 
 
+class Deflated(NamedTuple):
+    """Rows whose lists of records are compressed, and what primed the compressor for each such column."""
+
+    rows: DataFrame
+    primers: dict[str, bytes]
+
+
 def move_as_text(rows: DataFrame, columns: Sequence[str], move: Move) -> DataFrame:
     """Apply `move` while the `columns` are joined into one text; it may use all other columns.
 
@@ -43,12 +53,31 @@ def move_as_text(rows: DataFrame, columns: Sequence[str], move: Move) -> DataFra
     return moved.withColumns(values).select(*rows.columns)
 
 
-def move_with_lists_deflated(rows: DataFrame, move: Move) -> DataFrame:
+def move_with_lists_deflated(rows: DataFrame, move: Move, deflated: Deflated | None = None) -> DataFrame:
     """Apply `move` to stored rows while their lists of records are compressed; it may use all other columns.
 
-    One list is too short to compress well, so a few of them prime the compressor with the words that all share.
-    The rows keep the tasks and the order that `move` gives them.
+    The rows keep the tasks and the order that `move` gives them. Several moves can share one `deflate_once` of them.
     """
+    packed, primers = deflated or _deflate_lists(rows)
+    moved = move(packed)
+    for name, primer in primers.items():
+        moved = moved.withColumn("_values", F.split(_inflated(F.col(f"_packed_{name}"), primer), _SEPARATOR))
+        moved = moved.withColumn(name, F.coalesce(name, _list_of(F.col("_values"), rows.schema[name])))
+    return moved.select(*rows.columns)
+
+
+def deflate_once(rows: DataFrame) -> Deflated:
+    """Compress the lists of stored rows into a checkpoint, which takes about as much disk as one move of them.
+
+    Without it every move compresses them anew, and a move by range twice, since Spark samples whole rows first.
+    Rows without lists are left where they are.
+    """
+    packed, primers = _deflate_lists(rows)
+    return Deflated(materialize(packed) if primers else packed, primers)
+
+
+def _deflate_lists(rows: DataFrame) -> Deflated:
+    """One list is too short to compress well, so a few of them prime the compressor with the words that all share."""
     packed, primers = rows, {}
     for field in filter(_holds_records, rows.schema):
         text, blob = _list_as_text(field), f"_packed_{field.name}"
@@ -57,12 +86,7 @@ def move_with_lists_deflated(rows: DataFrame, move: Move) -> DataFrame:
         readable = _if_readable(F.col("_text"), F.array_size(field.name).cast("long") * len(field.dataType.elementType))
         packed = packed.withColumn("_text", text).withColumn(blob, _deflated(readable, primers[field.name]))
         packed = packed.withColumn(field.name, F.when(F.col(blob).isNull(), F.col(field.name))).drop("_text")
-
-    moved = move(packed)
-    for name, primer in primers.items():
-        moved = moved.withColumn("_values", F.split(_inflated(F.col(f"_packed_{name}"), primer), _SEPARATOR))
-        moved = moved.withColumn(name, F.coalesce(name, _list_of(F.col("_values"), rows.schema[name])))
-    return moved.select(*rows.columns)
+    return Deflated(packed, primers)
 
 
 def _if_readable(text: Column, value_count: Column) -> Column:
