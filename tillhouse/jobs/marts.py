@@ -7,6 +7,7 @@ is noted last: a refresh that dies halfway does not count, and is simply done ag
 import logging
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql.types import NumericType, StructType
 from tillhouse import schemas
 from tillhouse.jobs.history import Version, version_of
 from tillhouse.operators.adjacent import gather_adjacent
+from tillhouse.operators.census import Census, take_census
 from tillhouse.operators.joins import keep_keys, null_safe_join
 from tillhouse.operators.placement import place
 from tillhouse.plans import customers, invoices, products
@@ -56,11 +58,11 @@ class Mart(ABC):
         """The mart's rows for the given Gold lines, without storing them."""
 
     @abstractmethod
-    def _replace(self, lines: DataFrame, known_even: bool) -> Stored:
+    def _replace(self, lines: DataFrame, known_even: bool, census: Census | None) -> Stored:
         """Store the table anew, which also clears everything else under `folder`."""
 
     @abstractmethod
-    def _replace_from_stored(self, lines: DataFrame) -> Stored:
+    def _replace_from_stored(self, lines: DataFrame, census: Census | None) -> Stored:
         """Like `_replace`, for stored lines in which no invoice is hot."""
 
     @abstractmethod
@@ -79,16 +81,23 @@ class Mart(ABC):
         files.require_complete(self.spark, self.folder)
         return version_of(self.spark, self.folder)
 
-    def rebuild(self, lines: DataFrame, version: Version | None = None, known_even: bool = False) -> Stored:
+    def rebuild(
+        self, lines: DataFrame, version: Version | None = None, known_even: bool = False, census: Census | None = None
+    ) -> Stored:
         """Replace the mart by one built from these Gold lines, and check its document count.
 
         A caller who knows that no invoice is too long for one task sets `known_even`, which spares a pass.
+        So does a `census` from `measure_lines`.
         """
-        return self._begin(self._replace(lines, known_even), version)
+        return self._begin(self._replace(lines, known_even, census), version)
 
-    def rebuild_from_stored(self, lines: DataFrame, version: Version | None, is_even: bool) -> Stored:
+    def rebuild_from_stored(
+        self, lines: DataFrame, version: Version | None, is_even: bool, census: Census | None = None
+    ) -> Stored:
         """Like `rebuild`, for lines that are cheap to read again. Measuring them first spares most shuffles."""
-        return self._begin(self._replace_from_stored(lines), version) if is_even else self.rebuild(lines, version)
+        if not is_even:
+            return self.rebuild(lines, version, census=census)
+        return self._begin(self._replace_from_stored(lines, census), version)
 
     def _begin(self, stored: Stored, version: Version | None) -> Stored:
         files.add_note(self.spark, self.folder, build=uuid.uuid4().hex, refresh=_FULL_BUILD, silver=version)
@@ -123,18 +132,18 @@ class InvoiceMart(Mart):
     max_changes = 24
     describe = staticmethod(invoices.build_fact_invoices)
 
-    def _replace(self, lines: DataFrame, known_even: bool) -> Stored:
-        return self._table.replace(invoices.build_fact_invoices(lines, known_even))
+    def _replace(self, lines: DataFrame, known_even: bool, census: Census | None) -> Stored:
+        return self._table.replace(invoices.build_fact_invoices(lines, known_even, census and census.groups))
 
-    def _replace_from_stored(self, lines: DataFrame) -> Stored:
+    def _replace_from_stored(self, lines: DataFrame, census: Census | None) -> Stored:
         """The layers keep most invoices' lines together, so only the other invoices are shuffled."""
-        gathered = gather_adjacent(invoices.document_parts(lines), "invoice")
+        gathered = gather_adjacent(invoices.document_parts(lines), (census and census.groups) or "invoice")
         if gathered:
             stored = self._table.replace(invoices.documents_from_parts(gathered))
             if stored.row_count == gathered.group_count:
                 return stored
             logger.warning("%s: the lines were not read as they were measured; shuffling them all", self.name)
-        return self._replace(*place(lines, "invoice"))
+        return self._replace(*place(lines, "invoice"), census)
 
     def _changed_rows(self, touched: DataFrame, merges: int) -> DataFrame:
         return self.describe(keep_keys(touched, touched.filter("is_new"), ["invoice"]))
@@ -169,10 +178,10 @@ class Dimension(Mart):
     def describe(cls, lines: DataFrame) -> DataFrame:
         return cls.finish(cls.tally(lines))
 
-    def _replace(self, lines: DataFrame, known_even: bool) -> Stored:
+    def _replace(self, lines: DataFrame, known_even: bool, census: Census | None) -> Stored:
         return self._store(self.tally(lines))
 
-    def _replace_from_stored(self, lines: DataFrame) -> Stored:
+    def _replace_from_stored(self, lines: DataFrame, census: Census | None) -> Stored:
         return self._store(self.tally(lines))
 
     def _store(self, tallies: DataFrame) -> Stored:
@@ -212,8 +221,14 @@ class ProductMart(Dimension):
     combine = staticmethod(products.combine_tallies)
     finish = staticmethod(products.finish_mart)
 
-    def _replace_from_stored(self, lines: DataFrame) -> Stored:
-        return self._store(products.stored_product_tallies(lines))
+    def _replace_from_stored(self, lines: DataFrame, census: Census | None) -> Stored:
+        return self._store(products.stored_product_tallies(lines, census))
 
 
 MARTS: dict[str, type[Mart]] = {mart.name: mart for mart in (InvoiceMart, CustomerMart, ProductMart)}
+
+
+def measure_lines(lines: DataFrame, names: Collection[str]) -> Census:
+    """All that the named marts have to know of stored lines before they are built, from one scan."""
+    other_keys = [ProductMart.keys] if ProductMart.name in names else []
+    return take_census(lines, "invoice", other_keys, with_groups=InvoiceMart.name in names)

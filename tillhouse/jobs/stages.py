@@ -16,7 +16,7 @@ from tillhouse.functions.money import total
 from tillhouse.jobs.concurrency import in_parallel
 from tillhouse.jobs.history import version_of
 from tillhouse.jobs.lake import LAYERS, Lake
-from tillhouse.jobs.marts import MARTS
+from tillhouse.jobs.marts import MARTS, measure_lines
 from tillhouse.jobs.publication import Publication
 from tillhouse.operators.placement import slice_groups, spreads_evenly
 from tillhouse.plans import bronze, gold, markets, silver
@@ -111,9 +111,13 @@ def store_gold(lake: Lake) -> Stored:
 
 def store_marts(lake: Lake, lines: DataFrame, names: Collection[str] = MARTS) -> dict[str, Stored]:
     """Replace the marts, side by side, from stored lines that reflect the lake's Silver, if it has one."""
-    version, is_even = version_of(lake.spark, lake.path("silver")), spreads_evenly(lines, ["invoice"])
-    built = in_parallel(lake.spark, lambda name: lake.mart(name).rebuild_from_stored(lines, version, is_even), names)
-    return dict(zip(names, built))
+    version, census = version_of(lake.spark, lake.path("silver")), measure_lines(lines, names)
+    is_even = spreads_evenly(lines, ["invoice"], census)
+
+    def build(name: str) -> Stored:
+        return lake.mart(name).rebuild_from_stored(lines, version, is_even, census)
+
+    return dict(zip(names, in_parallel(lake.spark, build, names)))
 
 
 def inventory(lake: Lake) -> DataFrame:

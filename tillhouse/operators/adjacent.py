@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tillhouse.operators import joins
+from tillhouse.operators.census import Groups, take_census
 from tillhouse.sources.scratch import materialize_measured
 
 Batches = Iterator[pa.RecordBatch]
@@ -24,21 +25,18 @@ class Gathered(NamedTuple):
     group_count: int
 
 
-def gather_adjacent(rows: DataFrame, key: str) -> Gathered | None:
+def gather_adjacent(rows: DataFrame, by: str | Groups) -> Gathered | None:
     """Fold each group that one task reads in one go into its key and a list of values for every other column.
 
     Which groups those are is measured from the keys alone, so `rows` has to be stored. Should Spark cut
     the files differently on a later read, a group can come out in parts, which `group_count` reveals.
     Hot groups are left to the rest. Returns None if the keys of the rest are too many to broadcast.
+    `by` is the key, or its groups if a census of the rows has measured them already.
     """
-    size, span = F.count("*"), F.max("_place") - F.min("_place") + 1
-    groups = (
-        rows.select(key, F.monotonically_increasing_id().alias("_place"))
-        .groupBy(key)
-        .agg(((span > size) | (size > joins.HOT_KEY_ROWS)).alias("_is_apart"))
-    )
+    key, groups = by if isinstance(by, Groups) else take_census(rows, by, with_groups=True).groups
+    is_apart = ~F.col("is_adjacent") | (F.col("weight") > joins.HOT_KEY_ROWS)
     counted = Observation()
-    apart = groups.observe(counted, F.count("*").alias("groups")).filter("_is_apart").select(key)
+    apart = groups.observe(counted, F.count("*").alias("groups")).filter(is_apart).select(key)
     apart, found = materialize_measured(apart, bytes=F.sum(joins.row_bytes(apart)))
     if (found["bytes"] or 0) > joins.BROADCAST_BYTES:
         return None

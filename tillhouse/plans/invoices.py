@@ -7,6 +7,7 @@ from tillhouse.functions.dates import day_name, month_columns
 from tillhouse.functions.money import sum_or_zero, total
 from tillhouse.operators import joins
 from tillhouse.operators.adjacent import Gathered
+from tillhouse.operators.census import Groups
 from tillhouse.operators.placement import group_for_lists
 from tillhouse.operators.ranking import with_position_in_group
 from tillhouse.schemas import FACT_INVOICES, LINE_ITEM, MONTH_KEY, MONTHLY_INVOICES, TOTAL
@@ -54,15 +55,17 @@ def invoice_summaries(lines: DataFrame) -> DataFrame:
     return _summaries(lines, "invoice").withColumnRenamed("invoice", "invoice_id")
 
 
-def build_fact_invoices(lines: DataFrame, known_even: bool = False) -> DataFrame:
+def build_fact_invoices(lines: DataFrame, known_even: bool = False, groups: Groups | None = None) -> DataFrame:
     """One document per invoice, with all its lines embedded in ascending order.
 
     Unless the invoices are `known_even`, the long ones are looked for first. All tasks sort those
     into pages together, so the one task that builds such a document only lays its pages end to end.
+    Given the `groups` that a census of the lines found by invoice, the search does not read the lines.
     """
     if known_even:
         return _documents(lines)
-    sizes = lines.groupBy("invoice").agg(F.count("*").alias("weight"), F.lit(True).alias("is_long"))
+    sizes = groups.measures if groups else lines.groupBy("invoice").agg(F.count("*").alias("weight"))
+    sizes = sizes.select("invoice", "weight", F.lit(True).alias("is_long"))
     sizes, found = materialize_measured(sizes.filter(F.col("weight") > joins.HOT_KEY_ROWS), invoices=F.count("*"))
     if not found["invoices"]:
         return _documents(lines)

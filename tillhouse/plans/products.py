@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_index
 from tillhouse.functions.money import line_revenue, percent, ratio, total
 from tillhouse.functions.text import ascii_upper
+from tillhouse.operators.census import Census
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.heavy_hitters import heavy_hitters
 from tillhouse.operators.joins import join_back
@@ -43,10 +44,10 @@ def product_tallies(lines: DataFrame) -> DataFrame:
     return combine_tallies(_country_tallies(lines, PRODUCT_KEY))
 
 
-def stored_product_tallies(lines: DataFrame) -> DataFrame:
+def stored_product_tallies(lines: DataFrame, census: Census | None = None) -> DataFrame:
     """The `product_tallies` of stored lines in which no invoice is hot, with one shuffle of the lines."""
     needed = lines.select(*PRODUCT_KEY, "price", "country", "quantity", "invoice")
-    sliced, is_cut = slice_keys(needed, PRODUCT_KEY, "invoice", "slice")
+    sliced, is_cut = slice_keys(needed, PRODUCT_KEY, "invoice", "slice", census)
     keys = ["slice", *PRODUCT_KEY]
     by_country = _country_tallies(sliced.withColumn("revenue", line_revenue()), keys)
     by_slice = _merged(by_country.sortWithinPartitions(*keys).groupBy(*keys))
