@@ -5,13 +5,15 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.odd_shop import random_lines
-from tests.rows import build_lake, feed, file_states, frame, gold_frame, line, spoil_rows, tuples
+from tests.rows import build_lake, delivered, feed, file_states, frame, gold_frame, line, spoil_rows, tuples
+from tests.shuffles import rows_read_by
 from tillhouse.errors import IncompleteDatasetError, StaleDatasetError
 from tillhouse.jobs import history, stages
 from tillhouse.jobs.lake import Lake
 from tillhouse.jobs.marts import MARTS
 from tillhouse.jobs.refresh import apply_deliveries, refresh_marts
 from tillhouse.plans import gold, silver
+from tillhouse.schemas import FEED
 from tillhouse.sources import files
 
 INVOICES = ["fact_invoices"]
@@ -86,6 +88,42 @@ def test_a_small_delivery_reads_no_rows_of_the_files_that_it_does_not_affect(spa
     assert tuples(lake.current("fact_invoices").filter("total_items = 2"), "invoice_id") == [("207",), ("512",)]
 
 
+def test_touched_invoices_are_found_in_one_scan_of_silver(spark, tmp_path):
+    stored = [line("1", quantity=quantity) for quantity in range(100)]
+    layer = build_lake(spark, tmp_path, stored, marts=[]).history()
+    layer.merge(frame(spark, [delivered(line("1", "B"), "2012-01-01")], FEED))
+    earlier = layer.version()
+    layer.merge(frame(spark, [delivered(line("1", "C"), "2012-01-02")], FEED))
+
+    read = rows_read_by(spark, lambda: layer.touched_between(earlier, layer.version()).collect())
+
+    assert len(stored) < read < 2 * len(stored)
+
+
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [
+        ("2012-03-25 02:30:00.000001", "2012-03-25 02:30:00.000002"),
+        ("2012-01-01", "2012-01-01"),
+        ("2012-01-02", "2012-01-01"),
+        (None, "2012-01-01"),
+        ("2012-01-01", None),
+    ],
+)
+def test_new_lines_are_told_from_old_ones_whenever_they_arrived(spark, tmp_path, configure, first, second):
+    configure("spark.sql.session.timeZone", "Europe/Berlin")
+    stored, merged, late = line("1", None, date=None), line("1", "B", country=None), line("1", "C")
+    layer = build_lake(spark, tmp_path, [stored, stored, line("2")], marts=[]).history()
+    layer.merge(frame(spark, [delivered(merged, first)], FEED))
+    earlier, repeats = layer.version(), [delivered(row, second) for row in (stored, merged, late, late)]
+    layer.merge(frame(spark, [*repeats, delivered(line("3", None), "2013-01-01")], FEED))
+
+    touched = layer.touched_between(earlier, layer.version())
+
+    expected = [("1", None, False), ("1", "B", False), ("1", "C", True), ("3", None, True)]
+    assert tuples(touched, "invoice", "stock_code", "is_new") == expected
+
+
 @pytest.mark.parametrize("dies_in", ["append", "silver", "marts"])
 def test_a_delivery_that_died_halfway_can_be_repeated(spark, tmp_path, monkeypatch, dies_in):
     stored, new, add_note = [line("1"), line("2")], [line("2", "B"), line("3", customer=2)], files.add_note

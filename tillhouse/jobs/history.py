@@ -9,14 +9,14 @@ import uuid
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import IncompleteDatasetError
 from tillhouse.operators.key_ranges import near_keys
 from tillhouse.plans import silver
 from tillhouse.plans.deliveries import lines_after_merge, unknown_lines
-from tillhouse.schemas import LINE_COLUMNS, MERGED_SILVER, MONTH_KEY, SILVER, conform
+from tillhouse.schemas import LINE_COLUMNS, MERGED_SILVER, MONTH_KEY, SILVER, TIME, conform
 from tillhouse.sources import files
 from tillhouse.sources.layers import append_rows, month_folder, read_months
 from tillhouse.sources.scratch import materialize, materialize_measured
@@ -77,9 +77,24 @@ class History:
 
         Silver's files are sorted by invoice, so the scan skips what lies between the merged invoices.
         """
-        new = self._logged(earlier.merges, current.merges)
-        nearby = read_months(self.spark, self.path, SILVER).filter(near_keys(new, "invoice"))
-        return lines_after_merge(nearby, new)
+        new, arrivals, time = self._logged(earlier.merges, current.merges), Observation(), F.col("first_received_at")
+        # As text, the time passes through no time zone. It is null if any line lacks one.
+        earliest = F.when(F.bool_and(time.isNotNull()), F.min(time)).cast("string")
+        is_near = near_keys(new.observe(arrivals, earliest.alias("earliest")), "invoice")
+        nearby = read_months(self.spark, self.path, MERGED_SILVER).filter(is_near)
+        return lines_after_merge(nearby, new, self._belongs_to(earlier, arrivals.get["earliest"]))
+
+    def _belongs_to(self, version: Version, next_arrival: str | None) -> Column | None:
+        """A filter for just the lines of a version, given the earliest arrival of those merged after it.
+
+        There is none unless the version's own merges all arrived before then. Lines of the full build have no arrival.
+        """
+        if next_arrival is None:
+            return None
+        is_later = F.col("first_received_at") >= F.lit(next_arrival).cast(TIME)
+        if version.merges and not self._logged(0, version.merges).filter(is_later).isEmpty():
+            return None
+        return ~is_later.eqNullSafe(True)
 
     def _lacking(self, lines: DataFrame) -> DataFrame:
         """A line's copies all lie in its own month and invoice, so only those parts of Silver are read."""

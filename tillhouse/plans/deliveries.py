@@ -26,11 +26,14 @@ def unknown_lines(history: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def lines_after_merge(history: DataFrame, merged: DataFrame) -> DataFrame:
+def lines_after_merge(history: DataFrame, merged: DataFrame, is_older: Column | None = None) -> DataFrame:
     """The `touched_lines` of lines that the history has taken in. Both inputs hold each line once.
 
     An invoice with no more lines in the history than were merged is all new, so only the others are compared.
+    Nothing is counted or compared if `is_older` picks out exactly the history's lines that are not among the merged.
     """
+    if is_older is not None:
+        return touched_lines(history.filter(is_older), merged, known_distinct=True)
     signed = history.select("invoice", F.lit(1).alias("sign")).union(merged.select("invoice", F.lit(-1)))
     sizes = signed.groupBy("invoice").agg(F.sum("sign").alias("older"), F.count_if(F.col("sign") < 0).alias("weight"))
     marked = join_back(merged, sizes.filter(F.col("weight") > 0), ["invoice"])
@@ -38,18 +41,23 @@ def lines_after_merge(history: DataFrame, merged: DataFrame) -> DataFrame:
     return touched_lines(history, marked.filter(F.col("older") > 0), history_has_them=True).unionByName(all_new)
 
 
-def touched_lines(history: DataFrame, delivered: DataFrame, history_has_them: bool = False) -> DataFrame:
+def touched_lines(
+    history: DataFrame, delivered: DataFrame, history_has_them: bool = False, known_distinct: bool = False
+) -> DataFrame:
     """Each line, once, of every invoice that has a delivered one. Both inputs hold valid lines only.
 
     `is_new` marks the lines that the history lacks; or, if they were merged into it already, all
     delivered ones. Most delivered invoices are new, so the touched ones of the history are usually
     few enough to be picked out while it is read, with no shuffle of the rest.
+    A caller who knows that both inputs together hold no line twice sets `known_distinct`, which spares a shuffle.
     """
 
     def tagged(rows: DataFrame, is_delivered: bool) -> DataFrame:
         return rows.select(*LINE_COLUMNS, F.lit(is_delivered).alias("is_delivered"))
 
     copies = keep_keys(tagged(history, False), delivered, ["invoice"]).unionByName(tagged(delivered, True))
+    if known_distinct:
+        return with_amounts(copies.withColumnRenamed("is_delivered", "is_new"))
     is_new = F.bool_or("is_delivered") if history_has_them else F.bool_and("is_delivered")
     return with_amounts(copies.groupBy(*LINE_COLUMNS).agg(is_new.alias("is_new")))
 
